@@ -62,5 +62,6 @@ def _unescape(piece: Column) -> Column:
         F.when(piece.rlike(HEX_ESCAPE), F.substring(piece, 3, 8)),
         F.when(piece.rlike(OCTAL_ESCAPE), F.conv(F.substring(piece, 2, 3), 8, 16)),
     )
-    character = F.decode(F.unhex(F.lpad(code_point, 8, "0")), "UTF-32")
+    # The decoder swallows a leading byte order mark, so it is given one that is not part of the text.
+    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(code_point, 8, "0"))), "UTF-32")
     return F.coalesce(F.try_element_at(simple, piece), character, piece)

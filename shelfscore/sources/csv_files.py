@@ -15,7 +15,7 @@ from shelfscore.sources import files
 # Files with line breaks inside quotes cannot be split, so their size sets a reader's parallelism.
 RECORDS_PER_FILE = 1_000_000
 
-QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
     **QUOTING,
     "header": True,
