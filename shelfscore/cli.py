@@ -11,12 +11,22 @@ from pyspark.sql import SparkSession
 from shelfscore.jobs import analysis, collection, curation, exports, maintenance, rebuild, validation
 from shelfscore.jobs.results import JobResult
 from shelfscore.plans.selection import Selection
+from shelfscore.queries.registry import all_queries
 from shelfscore.session import build_session, exact_column_names
-from shelfscore.sources.files import MissingInput
+from shelfscore.sources.files import MissingInput, child
+from shelfscore.sources.tables import store_csv
 from shelfscore.streaming import jobs as streams
 from shelfscore.streaming.runner import Landing
 
+
+def answer_query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobResult:
+    """Run one named query over a folder of ``NAME.parquet`` tables, and write its result as CSV."""
+    result = store_csv(all_queries()[name](spark, data_dir), child(output, name))
+    return JobResult({name: result}, {"rows": result.count()})
+
+
 JOBS: dict[str, Callable[..., JobResult]] = {
+    "query": answer_query,
     "ingest-pages": collection.ingest_pages,
     "extract-details": collection.extract_details,
     "collect": collection.collect,
@@ -99,6 +109,8 @@ def _parameters(job: Callable[..., JobResult]) -> list[inspect.Parameter]:
 def _options(parameter: inspect.Parameter) -> dict[str, dict]:
     if parameter.annotation in OPTION_GROUPS:
         return OPTION_GROUPS[parameter.annotation]
+    if parameter.name == "name":
+        return {"name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY", "help": "%(choices)s"}}
     if parameter.annotation is int:
         return {parameter.name: {"type": int, "default": parameter.default, "help": f"default: {parameter.default}"}}
     return {parameter.name: {"metavar": "LOCATION", "required": parameter.default is parameter.empty}}

@@ -1,7 +1,7 @@
 """Small building blocks for conditions, labels and named columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +20,15 @@ def named(columns: Mapping[str, object]) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in columns.items()]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it.
+
+    The body is also kept out of generated code. That matters for long, rarely taken branches,
+    since the JVM never compiles a method that has grown beyond 8 KB.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def holds(condition: Column) -> Column:
     """True where the condition is true, and false where it is false or null."""
     return condition.eqNullSafe(True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import first_label
+from shelfscore.functions.logic import first_label, let
 from shelfscore.functions.numeric import finite
 
 # Groups: sign, digits before the point, digits after it, exponent.
@@ -42,22 +42,9 @@ def number(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """Decimal text whose value is whole and fits 64 bits, such as ``347.0`` or ``2e3``.
-
-    The point is moved within the digits themselves; a detour through a double would change
-    integers above 2^53 and hide tiny fractions.
-    """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = shift + F.length(whole) - F.length(digits)
-    return (
-        F.when(text.rlike(r"^-?\d+(?:\.0*)?\z"), F.substring_index(text, ".", 1))
-        .when(text.isNull() | ~text.rlike(DECIMAL), None)
-        .when(digits == "", "0")
-        .when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
-        .try_cast("bigint")
-    )
+    """Decimal text whose value is whole and fits 64 bits, such as ``347.0`` or ``2e3``."""
+    plain = F.when(text.rlike(r"^-?\d+(?:\.0*)?\z"), F.substring_index(text, ".", 1))
+    return plain.when(text.rlike(DECIMAL), let(text, _whole_digits)).try_cast("bigint")
 
 
 def iso_date(text: Column) -> Column:
@@ -99,4 +86,18 @@ def json_document(text: Column, data_type: str) -> Column:
         well_formed = result["suspect"].isNull() | F.try_parse_json(result["suspect"]).isNotNull()
         return F.when((F.size(result["items"]) == 2) & well_formed, F.get(result["items"], 0))
 
-    return F.explode(F.transform(F.array(parsed), document))
+    return F.explode(F.array(let(parsed, document)))
+
+
+def _whole_digits(decimal: Column) -> Column:
+    """Decimal text rewritten without point and exponent, if its value is whole and of a plausible size.
+
+    The point is moved within the digits themselves; a detour through a double would change
+    integers above 2^53 and hide tiny fractions.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(decimal, DECIMAL, group) for group in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = shift + F.length(whole) - F.length(digits)
+    padded = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(digits == "", "0").when(zeros.between(0, 18), padded)

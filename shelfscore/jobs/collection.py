@@ -35,13 +35,14 @@ def collect(spark: SparkSession, pages: str, responses: str, output: str) -> Job
 
     If no page counts, the job fails and writes nothing, so an earlier raw table stays as it is.
     """
-    landed = read_table(spark, pages, schemas.STATS_PAGES), read_table(spark, responses, schemas.STORE_RESPONSES)
-    matched = checkpoint(collection.match_sources(*landed))
+    answers = read_table(spark, responses, schemas.STORE_RESPONSES)
+    matched = checkpoint(collection.match_sources(read_table(spark, pages, schemas.STATS_PAGES), answers))
     rows_after = {step.step_name: step.row_count for step in collection.collection_funnel(matched).collect()}
     raw_games = collection.raw_games(matched)
     if not rows_after["listings"]:
         return JobResult({"raw_games": raw_games}, {"rows_after": rows_after}, failure=f"No page counts in {pages}.")
 
-    tables = deliver(spark, output, raw_games=lambda: raw_games, unenriched=lambda: collection.unenriched(matched))
+    unenriched = collection.unenriched(matched, answers)
+    tables = deliver(spark, output, raw_games=lambda: raw_games, unenriched=lambda: unenriched)
     price_range = tuple(raw_games.agg(F.min("price"), F.max("price")).first())
     return JobResult(tables, {"rows_after": rows_after, "price_range": price_range})

@@ -48,10 +48,9 @@ def audit(spark: SparkSession, release: str, docs: str, output: str) -> JobResul
 
 def enforce_code_book(spark: SparkSession, release: str, output: str) -> JobResult:
     """Split a release into unchanged ``accepted`` rows and ``quarantined`` ones with the constraints they fail."""
-    judged = validation.with_failed_constraints(read_release(spark, release))
-    passes = F.size("failed") == 0
+    accepted, quarantined = validation.split_by_constraints(read_release(spark, release))
     tables = {
-        "accepted": store_parquet(judged.where(passes).drop("failed"), child(output, "accepted")),
-        "quarantined": store_parquet(judged.where(~passes), child(output, "quarantined")),
+        "accepted": store_parquet(accepted, child(output, "accepted")),
+        "quarantined": store_parquet(quarantined, child(output, "quarantined")),
     }
     return JobResult(tables, {f"{name}_rows": table.count() for name, table in tables.items()})

@@ -14,7 +14,7 @@ from shelfscore.functions.distributions import f_p_value, t_critical_value, t_p_
 from shelfscore.functions.logic import grade
 from shelfscore.functions.numeric import clip, correlation, finite, finite_pair, sample_std, sample_variance, varies
 from shelfscore.operators.joins import lookup
-from shelfscore.operators.ordering import with_running_total
+from shelfscore.operators.ordering import with_centred_ranks
 from shelfscore.session import checkpoint
 
 MIN_GROUP_SIZE = 30
@@ -70,7 +70,8 @@ def one_way_anova(df: DataFrame, value: Column, factor: Column, by: Sequence[str
     Needs two levels, two values in every level, and different values in at least one.
     """
     value, size, mean = F.when(factor.isNotNull(), finite(value)), F.col("size"), F.col("mean")
-    df, keys = _with_group_key(df, by)
+    # Without groups the whole table is one, which still needs a key for its mean to be joined on.
+    df, keys = (df, by) if by else (df.withColumn("whole_table", F.lit(True)), ["whole_table"])
     levels = checkpoint(
         df.groupBy(*keys, factor.alias("level")).agg(
             F.count(value).alias("size"), F.avg(value).alias("mean"), sample_variance(value).alias("variance")
@@ -112,18 +113,22 @@ def pearson_test(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) ->
 def spearman_test(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -> DataFrame:
     """Like ``pearson_test``, on exact ranks; tied values share the mean of their ranks.
 
-    Equal pairs are counted first and only distinct values are ranked, so ties cost nothing.
+    Only distinct values are ranked, so ties cost nothing. The ranks of ``x`` are summed per value
+    of ``y`` before that is ranked in turn, which saves joining the second ranking back to the rows.
     """
     x, y = finite_pair(x, y)
-    df, keys = _with_group_key(df, by)
-    pairs = checkpoint(df.groupBy(*keys, x.alias("x"), y.alias("y")).agg(F.count(x).alias("size")))
-    ranked = pairs
-    for variable in ("x", "y"):
-        ranked = lookup(ranked, _centred_ranks(pairs, variable, keys), [*keys, variable], "left")
-    size, x_rank, y_rank = F.col("size"), F.col("x_rank"), F.col("y_rank")
-    spread = F.sqrt(F.sum(size * x_rank * x_rank) * F.sum(size * y_rank * y_rank))
-    r = clip(F.try_divide(F.sum(size * x_rank * y_rank), spread), -1.0, 1.0)
-    return _judge_correlation(ranked.groupBy(*by).agg(F.zeroifnull(F.sum(size)).alias("n"), r.alias("r")), by)
+    pairs = df.select(*by, x.alias("x"), y.alias("y"))
+    ties, x_rank, y_rank = F.count("x").alias("ties"), F.col("x_rank"), F.col("y_rank")
+    x_ranks = with_centred_ranks(pairs.groupBy(*by, "x").agg(ties), "x_rank", "x", "ties", by).drop("ties")
+    y_values = (
+        lookup(pairs, x_ranks, [*by, "x"], "left")
+        .groupBy(*by, "y")
+        .agg(ties, F.sum(x_rank).alias("x_sum"), F.sum(x_rank * x_rank).alias("x_squares"))
+    )
+    ranked = with_centred_ranks(y_values, "y_rank", "y", "ties", by)
+    spread = F.sqrt(F.sum("x_squares") * F.sum(F.col("ties") * y_rank * y_rank))
+    r = clip(F.try_divide(F.sum(F.col("x_sum") * y_rank), spread), -1.0, 1.0)
+    return _judge_correlation(ranked.groupBy(*by).agg(F.zeroifnull(F.sum("ties")).alias("n"), r.alias("r")), by)
 
 
 def trend_line(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -156,20 +161,6 @@ def mean_intervals(df: DataFrame, value: Column, by: Sequence[str], confidence_p
     )
 
 
-def _with_group_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Without groups the whole table is one, which still needs a key for its totals to be joined on."""
-    return (df, list(by)) if by else (df.withColumn("whole_table", F.lit(True)), ["whole_table"])
-
-
-def _centred_ranks(pairs: DataFrame, variable: str, by: Sequence[str]) -> DataFrame:
-    """Each distinct value's mean rank, less the mean rank of its whole group."""
-    distinct = pairs.groupBy(*by, variable).agg(F.sum("size").alias("ties"))
-    counted = with_running_total(distinct, "so_far", "ties", [variable], by)
-    totals = pairs.groupBy(*by).agg(F.sum("size").alias("n"))
-    rank = F.col("so_far") - (F.col("ties") + F.col("n")) / 2
-    return lookup(counted, totals, by).select(*by, variable, rank.alias(f"{variable}_rank"))
-
-
 def _judge_correlation(coefficients: DataFrame, by: Sequence[str]) -> DataFrame:
     n, r = F.col("n"), F.col("r")
     t = F.coalesce(r * F.sqrt(F.try_divide(n - 2, 1 - r * r)), F.lit(math.inf))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.functions.logic import any_of
 from shelfscore.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.shelfscore.broadcastLimitBytes"
@@ -26,11 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         return rows.join(F.broadcast(table), on, how)
 
     frequent = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    hot_keys = F.broadcast(checkpoint(frequent.select(*on)))
+    hot_keys = F.broadcast(checkpoint(frequent.select(*on, F.lit(True).alias("_hot"))))
     hot_entries = F.broadcast(table.join(hot_keys, on, "left_semi"))
-    hot = rows.join(hot_keys, on, "left_semi").join(hot_entries, on, how)
-    rest = rows.join(hot_keys, on, "left_anti").join(table.hint("merge"), on, how)
-    return hot.unionByName(rest)
+    # Rows with a null key match nothing, but a shuffle would still send them all to one task.
+    marked, stays = rows.join(hot_keys, on, "left"), F.isnotnull("_hot") | any_of(map(F.isnull, on))
+    hot = marked.where(stays).join(hot_entries, on, how)
+    rest = marked.where(~stays).join(table.hint("merge"), on, how)
+    return hot.unionByName(rest).drop("_hot")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

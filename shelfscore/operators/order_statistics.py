@@ -8,18 +8,20 @@ Inputs are in long form: one or more non-null key columns and a finite double ``
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.functions.distributions import normal_cdf
-from shelfscore.functions.numeric import clip
 from shelfscore.operators.joins import lookup
 from shelfscore.session import checkpoint
 
 FIRST_SCAN_BITS = 10
 PARTS_PER_SPLIT = 1024
-SORT_LIMIT = 200_000
+SORT_LIMIT = 1_000_000
+VARIETY_ERROR = 0.2
+LARGEST_SPLITTABLE = 1e290
 
 
 def quantiles(values: DataFrame, keys: Sequence[str], parts: int, sort_limit: int = SORT_LIMIT) -> DataFrame:
@@ -61,14 +63,14 @@ def ks_distances(
     expected = {f"at_{end}": normal_cdf(F.col(f"z_{end}")) for end in ("low", "high")}
 
     def compared(ranges: DataFrame) -> DataFrame:
-        return lookup(ranges, normals, keys).withColumns(z_scores).withColumns(expected)
+        return ranges.join(normals, list(keys)).withColumns(z_scores).withColumns(expected)
 
     def largest_known(gaps: DataFrame) -> DataFrame:
         return gaps.groupBy(*keys).agg(F.max(known_gap).alias("ks_distance"))
 
     def promising(ranges: DataFrame) -> DataFrame:
-        gaps = compared(checkpoint(ranges))
-        contenders = lookup(gaps, largest_known(gaps), keys).where(possible_gap >= F.col("ks_distance"))
+        gaps = checkpoint(compared(ranges))
+        contenders = gaps.join(largest_known(gaps), list(keys)).where(possible_gap >= F.col("ks_distance"))
         return contenders.select(*ranges.columns)
 
     return largest_known(compared(_narrow_to_values(values, keys, promising, sort_limit)))
@@ -81,28 +83,39 @@ def _narrow_to_values(
 
     A range has its extremes ``low`` and ``high``, its ``size``, the number of values ``below`` it
     and its group's size ``n``. In the result ``low`` equals ``high``. Ranges are split evenly until
-    none has more than ``sort_limit`` values; only then are values sorted, range by range.
+    none has more than ``sort_limit`` different values; only then are values sorted, range by range.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = values.select(*keys, value, F.lit(0).cast("bigint").alias("start"), _leading_bits(value).alias("part"))
-    ranges = _count_ranges(inside, keys).withColumn("n", F.sum("size").over(Window.partitionBy(*keys, "start")))
+    ranges = _count_ranges(inside, keys, variety=F.count("*"))
+    ranges = ranges.withColumn("n", F.sum("size").over(Window.partitionBy(*keys, "start")))
+    single_values = []
     while True:
         kept = checkpoint(keep(ranges))
-        sortable = kept.where((low < high) & (F.col("size") > sort_limit)).isEmpty()
-        even_part = F.when(low < high, F.floor((value - low) / (high - low) * PARTS_PER_SPLIT)).otherwise(0)
-        inside = lookup(inside, kept, [*keys, "start", "part"]).select(
-            *keys, value, "n", F.col("below").alias("start"), (value if sortable else even_part).alias("part")
-        )
-        ranges = _count_ranges(inside, [*keys, "n"])
+        single_values.append(kept.where(low == high))
+        wide = kept.where(low < high)
+        most_values = wide.agg(F.max("variety")).first()[0]
+        if most_values is None:
+            break
+        sortable = most_values <= sort_limit
+        part = value if sortable else F.floor((value - low) / (high - low) * PARTS_PER_SPLIT)
+        inside = lookup(inside.drop("n"), wide, [*keys, "start", "part"])
+        inside = inside.select(*keys, "n", value, F.col("below").alias("start"), part.alias("part"))
         if sortable:
-            return ranges
-        inside = inside.drop("n")
+            single_values.append(_count_ranges(inside, [*keys, "n"], variety=F.lit(1)))
+            break
+        # A range may be large only because one value is frequent, and then needs no further split.
+        ranges = _count_ranges(inside, [*keys, "n"], variety=F.approx_count_distinct(value, VARIETY_ERROR))
+    return reduce(DataFrame.unionByName, single_values)
 
 
-def _count_ranges(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ranges from values marked with their ``part`` of the range that has ``start`` values below it."""
+def _count_ranges(inside: DataFrame, keys: Sequence[str], variety: Column) -> DataFrame:
+    """Ranges from values marked with their ``part`` of the range that has ``start`` values below it.
+
+    ``variety`` is an aggregate that estimates, or bounds, a range's number of different values.
+    """
     ranges = inside.groupBy(*keys, "start", "part").agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), variety.alias("variety")
     )
     so_far = F.sum("size").over(Window.partitionBy(*keys, "start").orderBy("low"))
     return ranges.withColumn("below", F.col("start") + so_far - F.col("size"))
@@ -113,6 +126,6 @@ def _leading_bits(value: Column) -> Column:
 
     This keeps the order and yields a bounded number of ranges without knowing the data's extremes.
     """
-    value = clip(value, -1e290, 1e290)
+    value = F.least(F.greatest(value, F.lit(-LARGEST_SPLITTABLE)), F.lit(LARGEST_SPLITTABLE))
     spread = value * float(2 ** (53 - FIRST_SCAN_BITS) + 1)
     return spread - (spread - value)

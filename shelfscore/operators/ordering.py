@@ -1,4 +1,4 @@
-"""First and last rows, top-k lists, row numbers and running totals, without one task per group."""
+"""First and last rows, top-k lists, row numbers and ranks, without one task per group."""
 
 from collections.abc import Callable, Sequence
 
@@ -46,13 +46,17 @@ def with_row_numbers(df: DataFrame, name: str, order_by: Order, by: Sequence[str
     return numbered.select(*map(column, df.columns), number.alias(name))
 
 
-def with_running_total(df: DataFrame, name: str, amount: str, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
-    """The sum of ``amount`` up to and including each row of its group, sliced as for row numbers."""
-    sliced = _sorted_slices(df, [*by, *order_by])
-    slices = sliced.groupBy(*by, "_slice").agg(F.sum(amount).alias("_total"))
-    in_slice = F.sum(amount).over(Window.partitionBy(*by, "_slice").orderBy("_place"))
-    totalled = lookup(sliced, _with_earlier_totals(slices, by), [*by, "_slice"])
-    return totalled.select(*map(column, df.columns), (F.col("_earlier") + in_slice).alias(name))
+def with_centred_ranks(df: DataFrame, name: str, value: str, ties: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rank distinct values, each standing for ``ties`` rows: their mean rank less that of the whole group.
+
+    The running total behind a rank is taken slice by slice, as for row numbers.
+    """
+    sliced = _sorted_slices(df, [*by, value])
+    slices = _with_earlier_totals(sliced.groupBy(*by, "_slice").agg(F.sum(ties).alias("_total")), by)
+    slices = slices.withColumn("_all", F.sum("_total").over(Window.partitionBy(*by)))
+    so_far = F.col("_earlier") + F.sum(ties).over(Window.partitionBy(*by, "_slice").orderBy("_place"))
+    rank = so_far - (F.col(ties) + F.col("_all")) / 2
+    return lookup(sliced, slices, [*by, "_slice"]).select(*map(column, df.columns), rank.alias(name))
 
 
 def _one_per_key(

@@ -1,11 +1,14 @@
-"""Per-column counts and whole-table fingerprints, each from one scan."""
+"""Per-column counts and whole-table fingerprints."""
+
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import column
+from shelfscore.functions.logic import column, named
 from shelfscore.functions.numeric import nan_to_null, percentage
-from shelfscore.operators.reshape import aggregate_to_rows, literal_table
+from shelfscore.operators.reshape import aggregate_to_rows, with_empty_groups
 
 KINDS = {
     "tinyint": "int",
@@ -43,31 +46,30 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def exact_profile(df: DataFrame) -> DataFrame:
     """Per column: ``kind``, ``non_null``, ``null_pct`` and the exact number of ``distinct_values``.
 
-    Cells are stacked into narrow rows with one slot per data type. Several ``count_distinct`` in
-    one aggregation would instead copy each row at its full width once per column.
+    The columns of each data type are stacked into narrow rows. Several ``count_distinct`` in one
+    aggregation would instead copy each row at its full width once per column.
     """
-    empty_slots = {data_type: F.lit(None).cast(data_type) for _, data_type in df.dtypes}
-    slots = [f"slot_{no}" for no in range(len(empty_slots))]
-    stacked = []
-    for no, (_, data_type, value) in enumerate(_cells(df)):
-        stacked += [F.lit(no), *{**empty_slots, data_type: value}.values()]
-    cells = df.select(F.stack(F.lit(len(df.columns)), *stacked).alias("column_no", *slots))
-
-    filled = F.coalesce(*(F.when(F.col(slot).isNotNull(), F.col("count")) for slot in slots))
-    counts = (
-        cells.groupBy("column_no", *slots)
-        .count()
-        .groupBy("column_no")
-        .agg(F.sum("count").alias("rows"), F.sum(filled).alias("non_null"), F.count(filled).alias("distinct_values"))
-    )
-    columns = literal_table(
-        df.sparkSession,
-        [(no, name, kind_of(data_type)) for no, (name, data_type) in enumerate(df.dtypes)],
-        {"column_no": "int", "column_name": "string", "kind": "string"},
+    by_type = defaultdict(dict)
+    for name, data_type, value in _cells(df):
+        by_type[data_type][name] = value
+
+    def value_counts(columns: dict[str, Column]) -> DataFrame:
+        cells = df.select(*named(columns)).unpivot([], list(map(column, columns)), "column_name", "value")
+        return cells.groupBy("column_name", "value").count().select("column_name", "count", F.isnotnull("value").alias("filled"))
+
+    values = reduce(DataFrame.unionByName, map(value_counts, by_type.values()))
+    kinds = F.create_map(*(F.lit(text) for name, data_type in df.dtypes for text in (name, kind_of(data_type))))
+    rows, non_null = F.sum("count"), F.zeroifnull(F.sum(F.when(F.col("filled"), F.col("count"))))
+    return (
+        with_empty_groups(values, ["column_name"], [(name,) for name in df.columns])
+        .groupBy("column_name")
+        .agg(
+            kinds[F.col("column_name")].alias("kind"),
+            non_null.alias("non_null"),
+            F.bround(percentage(rows - non_null, rows), 2).alias("null_pct"),
+            F.count_if("filled").alias("distinct_values"),
+        )
     )
-    profile = columns.join(F.broadcast(counts), "column_no", "left").fillna(0)
-    null_pct = F.bround(percentage(F.col("rows") - F.col("non_null"), F.col("rows")), 2)
-    return profile.select("column_name", "kind", "non_null", null_pct.alias("null_pct"), "distinct_values")
 
 
 def approximate_profile(df: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Declarative quality rules. A whole list of them is evaluated in one scan."""
+"""Declarative quality rules. A whole list of them shares one scan."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,14 @@ from shelfscore.operators.reshape import aggregate_to_rows, tag
 
 @dataclass(frozen=True)
 class Check:
-    """A number of ``violations`` and a text that explains it; each is an aggregate or a constant."""
+    """A number of ``violations`` and a text that explains it; each is an aggregate or a constant.
+
+    A check that ``shuffles`` keys is run apart, or the others' counters would travel with every key.
+    """
 
     violations: Column | int
     details: Column | str
+    shuffles: bool = False
 
 
 def no_rows_where(broken: Column, details: Column | str) -> Check:
@@ -34,7 +40,7 @@ def within(value: Column, low: float, high: float = float("inf"), nulls_pass: bo
 def unique(key: str) -> Check:
     """Violated by each row beyond the first of its key, and by each row without a key."""
     rows, keys = F.count("*"), F.count_distinct(key)
-    return Check(rows - keys, F.format_string(f"%d different values of {key} in %d rows", keys, rows))
+    return Check(rows - keys, F.format_string(f"%d different values of {key} in %d rows", keys, rows), shuffles=True)
 
 
 def without_columns(df: DataFrame, unwanted: Sequence[str]) -> Check:
@@ -50,17 +56,19 @@ def status(violations: Column) -> Column:
 
 def run_checks(df: DataFrame, checks: Mapping[str, Check], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``check_name``: ``status``, ``violations``, ``rows_checked`` and ``details``."""
-    rows = (
-        {
-            "check_name": name,
-            "status": status(F.lit(check.violations)),
-            "violations": F.lit(check.violations).cast("bigint"),
-            "rows_checked": F.count("*"),
-            "details": check.details,
-        }
-        for name, check in checks.items()
-    )
-    return aggregate_to_rows(df, rows, by)
+    rows_by_scan = defaultdict(list)
+    for name, check in checks.items():
+        violations = F.lit(check.violations).cast("bigint")
+        rows_by_scan[check.shuffles].append(
+            {
+                "check_name": name,
+                "status": status(violations),
+                "violations": violations,
+                "rows_checked": F.count("*"),
+                "details": check.details,
+            }
+        )
+    return reduce(DataFrame.unionByName, (aggregate_to_rows(df, rows, by) for rows in rows_by_scan.values()))
 
 
 def first_violations(df: DataFrame, rules: Mapping[str, Column], order_by: str, samples: int) -> DataFrame:

@@ -25,26 +25,17 @@ def match_sources(
     listing_fields: Sequence[str] = tuple(pages.LISTING),
     store_fields: Sequence[str] = responses.DETAILS,
 ) -> DataFrame:
-    """One row per listed key: its first listing, and what came of the requests to the store.
+    """One row per listed key: its first listing and, in ``store``, its first usable response if it is wanted.
 
-    ``store`` holds the first usable response, if any; ``attempts`` and ``last_status`` cover all.
     Both sides are reduced to one row per key before the join, so repeated keys cannot skew it.
     """
     listed = pages.counted_listings(landed_pages, listing_fields).drop("crawl_id", "page_no")
     first_listings = first_per_key(listed, ["app_key"], ["fetched_at", "page_id"], F.count("*").alias("times_listed"))
 
+    usable = responses.parse(landed_responses).where(is_wanted() & F.col("usable"))
     arrival = F.struct("fetched_at", "response_id")
-    requests = (
-        responses.parse(landed_responses)
-        .where(is_wanted())
-        .groupBy("app_key")
-        .agg(
-            F.min_by(F.struct("response_id", *store_fields), F.when(F.col("usable"), arrival)).alias("store"),
-            F.count_distinct("response_id").alias("attempts"),
-            F.max_by("http_status", arrival).alias("last_status"),
-        )
-    )
-    return first_listings.join(requests, "app_key", "left")
+    first_responses = usable.groupBy("app_key").agg(F.min_by(F.struct("response_id", *store_fields), arrival).alias("store"))
+    return first_listings.join(first_responses, "app_key", "left")
 
 
 def raw_games(matched: DataFrame) -> DataFrame:
@@ -70,13 +61,17 @@ def raw_games(matched: DataFrame) -> DataFrame:
     return games.select(*(name for name in schemas.RAW_GAMES if name != "row_no"))
 
 
-def unenriched(matched: DataFrame) -> DataFrame:
+def unenriched(matched: DataFrame, landed_responses: DataFrame) -> DataFrame:
     """The wanted games without a usable response, and why, so that they can be requested again."""
+    requests = landed_responses.groupBy("app_key").agg(
+        F.count_distinct("response_id").alias("attempts"),
+        F.max_by("http_status", F.struct("fetched_at", "response_id")).alias("last_status"),
+    )
     reason = first_label(
         {"not_requested": F.col("attempts").isNull(), "http_error": fails(F.col("last_status") == 200)},
         otherwise="no_data",
     )
-    waiting = matched.where(is_wanted() & F.col("store").isNull())
+    waiting = matched.where(is_wanted() & F.col("store").isNull()).join(requests, "app_key", "left")
     return waiting.select("appid", F.zeroifnull("attempts").alias("attempts"), "last_status", reason.alias("reason"))
 
 

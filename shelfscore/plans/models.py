@@ -1,7 +1,5 @@
 """Linear models on a release: collinearity of the flags, the effect of price, and a score predictor."""
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,14 +98,15 @@ def predict_scores(games: DataFrame) -> DataFrame:
     labelled = examples.where(F.col("actual").isNotNull())
     by_fold = cross_product_matrices(labelled, [*map(F.col, features), F.col("actual")], F.col("fold"), FOLDS)
 
+    weights = {name: f"weight_of_{name}" for name in features}
     models = literal_table(
         games.sparkSession,
         [(fold, *_train(np.delete(by_fold, fold, axis=0).sum(axis=0))) for fold in range(FOLDS)],
-        {"fold": "int", "baseline": "double", "weights": "array<double>"},
+        {"fold": "int", **dict.fromkeys(["baseline", *weights.values()], "double not null")},
     )
-    predicted = sum(F.col(name) * F.col("weights")[no] for no, name in enumerate(features))
-    scored = examples.join(F.broadcast(models), "fold").withColumn("predicted", predicted)
-    return scored.select("row_no", "fold", "actual", clip(F.col("predicted"), 0.0, 1.0).alias("predicted"), "baseline")
+    linear = sum(F.col(feature) * F.col(weight) for feature, weight in weights.items())
+    predicted = F.least(F.greatest(linear, F.lit(0.0)), F.lit(1.0)).alias("predicted")
+    return examples.join(F.broadcast(models), "fold").select("row_no", "fold", "actual", predicted, "baseline")
 
 
 def held_out_errors(predictions: DataFrame) -> DataFrame:
@@ -137,12 +136,13 @@ def _features(games: DataFrame) -> list[Column]:
     ]
 
 
-def _train(matrix: np.ndarray) -> tuple[float, list[float]]:
-    """The mean label and the model's weights, from X'X with the intercept first and the label last."""
-    if matrix[0, 0] == 0 or not math.isfinite(matrix[:-1].sum()):
-        return UNINFORMED_SCORE, [UNINFORMED_SCORE] + [0.0] * (len(matrix) - 2)
-    weights = ridge_coefficients(matrix, RIDGE_PENALTY)
-    return matrix[0, -1] / matrix[0, 0], [round(weight, COEFFICIENT_DECIMALS) for weight in weights.tolist()]
+def _train(matrix: np.ndarray) -> list[float]:
+    """The mean label and then the model's weights, from X'X with the intercept first and the label last."""
+    rows, label_sum = matrix[0, 0], matrix[0, -1]
+    if rows == 0:
+        return [UNINFORMED_SCORE, UNINFORMED_SCORE] + [0.0] * (len(matrix) - 2)
+    weights = ridge_coefficients(matrix, RIDGE_PENALTY).tolist()
+    return [label_sum / rows, *(round(weight, COEFFICIENT_DECIMALS) for weight in weights)]
 
 
 def _flag_terms(games: DataFrame) -> dict[str, Column]:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import column, holds
+from shelfscore.functions.logic import column, first_label, holds, let
 from shelfscore.functions.parsing import iso_date_or_time, number, whole_number
 from shelfscore.schemas import FLAG_PREFIX
 
@@ -41,8 +41,10 @@ def _repair_for(name: str) -> Callable[[Column], Column] | None:
 
 
 def _genre_flag(text: Column) -> Column:
-    return holds(number(text) >= 1).cast("int")
+    """Most flags are a plain 0, which needs no parsing."""
+    return holds((text != "0") & (let(text, number) >= 1)).cast("int")
 
 
 def _truth_flag(text: Column) -> Column:
-    return F.when(F.lower(text) == "true", 1).when(F.lower(text) == "false", 0).otherwise((number(text) != 0).cast("int"))
+    word = F.lower(text)
+    return first_label({1: word == "true", 0: word == "false"}, otherwise=(number(text) != 0).cast("int"))

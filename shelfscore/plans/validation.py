@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscore import schemas, study
 from shelfscore.functions.games import PRICE_GROUPS, flag_columns, genre_conditions, in_study_period, total_ratings
-from shelfscore.functions.logic import all_of, any_of, column, fails, first_label, holds, true_labels
+from shelfscore.functions.logic import all_of, column, fails, first_label, holds, true_labels
 from shelfscore.functions.numeric import correlation, nan_to_null
 from shelfscore.operators import profiling
 from shelfscore.operators.joins import lookup
@@ -32,6 +32,7 @@ GAP_HANDLING = {
 
 def release_checklist(games: DataFrame) -> DataFrame:
     """The ten checks that a release should pass. A missing value fails the check of its column."""
+    listed, flagged = _genre_sets(games)
     checks = {
         "AppID Uniqueness": unique("appid"),
         "Price Non-Negativity": within(nan_to_null("price"), 0),
@@ -42,7 +43,7 @@ def release_checklist(games: DataFrame) -> DataFrame:
         "Redundant Columns": without_columns(games, DERIVABLE_COLUMNS + UNMERGED_CREDITS),
         "MNAR owners_min": _owners_masked(),
         "is_free/price Consistency": _free_games_cost_nothing(),
-        "Genre Encoding": no_rows_where(_flags_disagree(games), "Flags and genre list must name the same labels"),
+        "Genre Encoding": no_rows_where(listed != flagged, "Flags and genre list must name the same labels"),
     }
     return run_checks(games, checks)
 
@@ -115,18 +116,17 @@ def redundancy(games: DataFrame) -> DataFrame:
 
 def flag_mismatches(games: DataFrame) -> DataFrame:
     """The games whose flags disagree with their genre list, with the labels found on one side only."""
-    listed = F.array_compact(F.coalesce("genres", F.array()))
-    flagged = true_labels(genre_conditions(games))
-    return games.where(_flags_disagree(games)).select(
+    listed, flagged = _genre_sets(games)
+    return games.where(listed != flagged).select(
         "row_no",
         "appid",
-        F.sort_array(F.array_except(listed, flagged)).alias("only_listed"),
-        F.sort_array(F.array_except(flagged, listed)).alias("only_flagged"),
+        F.array_except(listed, flagged).alias("only_listed"),
+        F.array_except(flagged, listed).alias("only_flagged"),
     )
 
 
-def with_failed_constraints(games: DataFrame) -> DataFrame:
-    """Every row with ``failed``: the names of the code book's constraints that it breaks, sorted."""
+def split_by_constraints(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet all the code book's constraints, and the others with the sorted names they ``failed``."""
     price, is_free, low = nan_to_null("price"), F.col("is_free"), F.col("owners_min")
     known = F.col("owners_min_known")
     constraints = {
@@ -142,11 +142,13 @@ def with_failed_constraints(games: DataFrame) -> DataFrame:
         "scores": F.col("rating_ratio").between(0, 1) & F.col("wilson_score").between(0, 1),
         "owners": (~known & low.isNull()) | (known & low.between(0, F.col("owners_max"))),
         "ccu": F.isnull("ccu") | (F.col("ccu") >= 0),
-        "flags": all_of(column(name).isin(0, 1) for name in flag_columns(games)),
+        "flags": F.forall(F.array(*map(column, flag_columns(games))), lambda flag: flag.isin(0, 1)),
     }
     shared_ids = games.groupBy("appid").agg(F.count("appid").alias("appid_rows")).where(F.col("appid_rows") > 1)
     failed = true_labels({name: fails(constraints[name]) for name in sorted(constraints)})
-    return lookup(games, shared_ids, ["appid"], "left").select(*map(column, games.columns), failed.alias("failed"))
+    judged, sound = lookup(games, shared_ids, ["appid"], "left"), holds(all_of(constraints.values()))
+    stored = [column(name) for name in games.columns]
+    return judged.where(sound).select(*stored), judged.where(~sound).select(*stored, failed.alias("failed"))
 
 
 def _owners_masked() -> Check:
@@ -158,9 +160,8 @@ def _free_games_cost_nothing() -> Check:
     return no_rows_where(free_but_priced(), "Free games must not have a price")
 
 
-def _flags_disagree(games: DataFrame) -> Column:
+def _genre_sets(games: DataFrame) -> tuple[Column, Column]:
+    """The labels in a game's list and those whose flag is 1, each sorted and without repeats."""
+    listed = F.sort_array(F.array_except(F.coalesce("genres", F.array()), F.array(F.lit(None))))
     flags = genre_conditions(games)
-    flagged = F.array(F.lit(None).cast("string"), *(F.when(is_set, label) for label, is_set in flags.items()))
-    listed = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
-    # Both arrays hold a null, so nulls never count as a difference.
-    return any_of(holds(F.size(F.array_except(*sides)) > 0) for sides in ((listed, flagged), (flagged, listed)))
+    return listed, true_labels({label: flags[label] for label in sorted(flags)})

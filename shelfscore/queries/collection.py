@@ -49,7 +49,7 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unenriched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that were listed but got no usable response from the store."""
-    return collection.unenriched(_matched(spark, data_dir, store_fields=[]))
+    return collection.unenriched(_matched(spark, data_dir, store_fields=[]), table(spark, data_dir, "store_responses"))
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

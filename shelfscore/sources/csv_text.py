@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscore.functions.logic import let
 from shelfscore.sources import files
 
 # RFC 4180: a doubled quote reads as two quoted runs in a row, which is all that splitting needs.
@@ -36,17 +37,15 @@ def records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     mapped = split.select("file_id", "records", F.size(header).alias("width"), places.alias("places"))
     numbered = mapped.select("file_id", "width", "places", F.posexplode_outer("records").alias("record_no", "record"))
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    parsed = numbered.where(F.col("record_no") > 0).withColumn("fields", fields)
+
     malformed = F.size("fields") != F.col("width")
-    cells = (F.when(~malformed, _unquote(F.get("fields", F.get("places", no)))) for no in range(len(names)))
-    return (
-        numbered.where(F.col("record_no") > 0)
-        .withColumn("fields", fields)
-        .select(
-            "file_id",
-            F.col("record_no").cast("bigint"),
-            malformed.alias("malformed"),
-            *(cell.alias(name) for name, cell in zip(names, cells, strict=True)),
-        )
+    cells = F.transform("places", lambda place: let(F.get("fields", place), _unquote))
+    return parsed.withColumns({"malformed": malformed, "cells": F.when(~malformed, cells)}).select(
+        "file_id",
+        F.col("record_no").cast("bigint"),
+        "malformed",
+        *(F.get("cells", no).alias(name) for no, name in enumerate(names)),
     )
 
 

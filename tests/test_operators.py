@@ -2,9 +2,9 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,10 +47,13 @@ def test_lookup_of_a_large_table_equals_a_plain_join(spark, nothing_fits_a_broad
     assert_same_rows(joins.lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
 
-def test_lookup_of_a_large_table_keeps_a_hot_key_spread_out(spark, nothing_fits_a_broadcast):
-    rows = spark.range(0, 4000, numPartitions=8).select(F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).alias("id"))
-    joined = joins.lookup(rows, spark.range(4000), ["id"])
-    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_lookup_of_a_large_table_keeps_a_hot_key_spread_out(spark, nothing_fits_a_broadcast, hot_key):
+    key = F.when(F.col("id") % 4 > 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(0, 4000, numPartitions=8).select(key.alias("id"))
+    joined = joins.lookup(rows, spark.range(4000), ["id"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 500
 
 
 @pytest.mark.parametrize("parts", [4, 101])
@@ -79,13 +82,19 @@ def test_moments_ignore_shift_and_scale(spark):
     assert_same_rows(shapes.moments(long_form(spark, cases), ["name"]), expected, 1e-5)
 
 
-def test_row_numbers_and_running_totals_cross_slice_borders(spark):
+def test_row_numbers_cross_slice_borders(spark):
     rows = spark.range(300).withColumn("side", F.when(F.col("id") % 10 == 0, "rare").otherwise("hot"))
     sides = {"rare": list(range(290, -1, -10)), "hot": [no for no in range(299, -1, -1) if no % 10]}
     numbers = [(no, side, place) for side, ids in sides.items() for place, no in enumerate(ids, start=1)]
-    totals = [(no, side, total) for side, ids in sides.items() for no, total in zip(ids, accumulate(ids))]
     assert_same_rows(ordering.with_row_numbers(rows, "place", [F.desc("id")], ["side"]), numbers)
-    assert_same_rows(ordering.with_running_total(rows, "total", "id", [F.desc("id")], ["side"]), totals)
+
+
+def test_ranks_cross_slice_borders(spark):
+    values = spark.range(300).withColumns({"side": F.col("id") % 10 == 0, "ties": F.col("id") % 7 + 1})
+    rows = values.toPandas().loc[lambda table: table.index.repeat(table.ties)]
+    rows["rank"] = rows.groupby("side").id.transform(lambda ids: ids.rank() - ids.rank().mean())
+    expected = rows.drop_duplicates().itertuples(index=False)
+    assert_same_rows(ordering.with_centred_ranks(values, "rank", "id", "ties", ["side"]), expected)
 
 
 @pytest.mark.parametrize("links_per_task", [60, 10_000])

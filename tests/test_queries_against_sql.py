@@ -1,28 +1,21 @@
 """Every query that has reference SQL returns what that SQL returns in DuckDB."""
 
-import importlib
-import pkgutil
+from importlib import import_module
 
 import pytest
 
-from shelfscore import queries
 from shelfscore.queries import quality, quality_sql
+from shelfscore.queries.registry import all_queries
 from tests.helpers import assert_same_rows
 
+STATED_QUERIES = [
+    pytest.param(query, statement, id=name)
+    for name, query in all_queries().items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL", None))
+]
 
-def stated_queries() -> list:
-    """Each query ``name`` for which the neighbouring SQL module has a ``NAME_SQL``."""
-    modules = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    pairs = []
-    for area in sorted(name for name in modules if f"{name}_sql" in modules):
-        functions, statements = (importlib.import_module(f"shelfscore.queries.{name}") for name in (area, f"{area}_sql"))
-        for name, query in vars(functions).items():
-            if statement := getattr(statements, f"{name.upper()}_SQL", None):
-                pairs.append(pytest.param(query, statement, id=name))
-    return pairs
 
-
-@pytest.mark.parametrize(("query", "statement"), stated_queries())
+@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
 def test_whole_result(spark, data_dir, sql, query, statement):
     expected = sql.sql(statement)
     result = query(spark, data_dir)
