@@ -40,14 +40,18 @@ def scan_exports(spark: SparkSession, source: str, output: str) -> JobResult:
     """Load a folder of CSV files, or a table of their contents, into one typed table of ``records``."""
     export_files, failure = _read_exports(spark, source)
     records = exports.scan(export_files)
-    return JobResult({"records": records if failure else store_parquet(records, child(output, "records"))}, failure=failure)
+    if failure:
+        return JobResult({"records": records}, failure=failure)
+    return JobResult({"records": store_parquet(records, child(output, "records"))})
 
 
 def verify_exports(spark: SparkSession, source: str, output: str) -> JobResult:
     """Write a ``manifest`` with the checksum, size and header verdict of each exported file."""
     export_files, failure = _read_exports(spark, source)
     manifest = exports.verify(export_files)
-    return JobResult({"manifest": manifest if failure else store_csv(manifest, child(output, "manifest"))}, failure=failure)
+    if failure:
+        return JobResult({"manifest": manifest}, failure=failure)
+    return JobResult({"manifest": store_csv(manifest, child(output, "manifest"))})
 
 
 def _read_exports(spark: SparkSession, source: str) -> tuple[DataFrame, str | None]:

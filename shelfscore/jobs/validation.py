@@ -1,7 +1,6 @@
 """Jobs that check a release. They report what they find; a failed check does not stop them."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from shelfscore import schemas
 from shelfscore.jobs.results import JobResult, deliver

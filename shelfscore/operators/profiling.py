@@ -55,7 +55,8 @@ def exact_profile(df: DataFrame) -> DataFrame:
 
     def value_counts(columns: dict[str, Column]) -> DataFrame:
         cells = df.select(*named(columns)).unpivot([], list(map(column, columns)), "column_name", "value")
-        return cells.groupBy("column_name", "value").count().select("column_name", "count", F.isnotnull("value").alias("filled"))
+        counts = cells.groupBy("column_name", "value").count()
+        return counts.select("column_name", "count", F.isnotnull("value").alias("filled"))
 
     values = reduce(DataFrame.unionByName, map(value_counts, by_type.values()))
     kinds = F.create_map(*(F.lit(text) for name, data_type in df.dtypes for text in (name, kind_of(data_type))))

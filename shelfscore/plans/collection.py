@@ -33,9 +33,8 @@ def match_sources(
     first_listings = first_per_key(listed, ["app_key"], ["fetched_at", "page_id"], F.count("*").alias("times_listed"))
 
     usable = responses.parse(landed_responses).where(is_wanted() & F.col("usable"))
-    arrival = F.struct("fetched_at", "response_id")
-    first_responses = usable.groupBy("app_key").agg(F.min_by(F.struct("response_id", *store_fields), arrival).alias("store"))
-    return first_listings.join(first_responses, "app_key", "left")
+    first = F.min_by(F.struct("response_id", *store_fields), F.struct("fetched_at", "response_id"))
+    return first_listings.join(usable.groupBy("app_key").agg(first.alias("store")), "app_key", "left")
 
 
 def raw_games(matched: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.games import genre_conditions, total_ratings
-from shelfscore.functions.logic import column
+from shelfscore.functions.logic import column, named
 from shelfscore.functions.numeric import finite, is_finite, nan_to_null
 from shelfscore.operators.ordering import with_row_numbers
 from shelfscore.operators.reshape import literal_table, tag
@@ -53,8 +53,9 @@ def games_by_year(games: DataFrame, filters: SavedFilters) -> DataFrame:
 def filter_domains(games: DataFrame) -> DataFrame:
     """What each ``setting`` offers: numbered years, genres and developers, and the highest price."""
     years = games.select(F.lit("year").alias("setting"), "year").dropna().distinct()
-    developers = games.select(F.lit("developer").alias("setting"), F.col("developer").alias("choice")).dropna().distinct()
-    choices = years.withColumn("choice", F.col("year").cast("string")).unionByName(developers, allowMissingColumns=True)
+    years = years.withColumn("choice", F.col("year").cast("string"))
+    developers = games.select(F.lit("developer").alias("setting"), F.col("developer").alias("choice"))
+    choices = years.unionByName(developers.dropna().distinct(), allowMissingColumns=True)
     parts = [
         with_row_numbers(choices, "choice_no", ["year", "choice"], by=["setting"]),
         literal_table(
@@ -62,7 +63,7 @@ def filter_domains(games: DataFrame) -> DataFrame:
             [("genre", no, genre) for no, genre in enumerate(sorted(genre_conditions(games)), start=1)],
             {"setting": "string", "choice_no": "bigint", "choice": "string"},
         ),
-        games.agg(F.lit("price_max").alias("setting"), F.lit(1).alias("choice_no"), F.max(finite("price")).alias("amount")),
+        games.agg(*named({"setting": "price_max", "choice_no": 1, "amount": F.max(finite("price"))})),
     ]
     domains = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return domains.select("setting", "choice_no", "choice", "amount")

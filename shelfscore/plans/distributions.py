@@ -40,7 +40,8 @@ BY_FACET = ["facet", "label"]
 
 def variables(games: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of the named columns, or of ``total_ratings``, in long form."""
-    return finite_values(games, {name: total_ratings() if name == "total_ratings" else F.col(name) for name in names}, keep)
+    columns = {name: total_ratings() if name == "total_ratings" else F.col(name) for name in names}
+    return finite_values(games, columns, keep)
 
 
 def scores_by_facet(games: DataFrame, *facets: str) -> DataFrame:

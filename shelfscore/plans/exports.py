@@ -9,22 +9,21 @@ from shelfscore.functions.parsing import integer, iso_date, number
 from shelfscore.schemas import FLAG_PREFIX, RELEASE_CORE
 from shelfscore.sources import csv_text
 
-SCANNED_COLUMNS = ("appid", "name", "developer", "release_date", "price", "positive_ratings", "owners_min_known", "genres")
-
 
 def scan(export_files: DataFrame) -> DataFrame:
     """The records of all files as one typed table. A cell that does not fit its type is null."""
     truth = F.lower("owners_min_known")
-    return csv_text.records(export_files, SCANNED_COLUMNS).withColumns(
-        {
-            "appid": integer(F.col("appid")),
-            "release_date": iso_date(F.col("release_date")),
-            "price": number(F.col("price")),
-            "positive_ratings": integer(F.col("positive_ratings")),
-            "owners_min_known": first_label({True: truth == "true", False: truth == "false"}),
-            "genres": parse_list_literal(F.col("genres")),
-        }
-    )
+    columns = {
+        "appid": integer(F.col("appid")),
+        "name": F.col("name"),
+        "developer": F.col("developer"),
+        "release_date": iso_date(F.col("release_date")),
+        "price": number(F.col("price")),
+        "positive_ratings": integer(F.col("positive_ratings")),
+        "owners_min_known": first_label({True: truth == "true", False: truth == "false"}),
+        "genres": parse_list_literal(F.col("genres")),
+    }
+    return csv_text.records(export_files, list(columns)).withColumns(columns)
 
 
 def verify(export_files: DataFrame) -> DataFrame:

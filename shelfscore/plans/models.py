@@ -8,7 +8,12 @@ from shelfscore import study
 from shelfscore.functions.games import genre_conditions, known_owners
 from shelfscore.functions.logic import holds
 from shelfscore.functions.numeric import clip, finite, is_finite, varies
-from shelfscore.operators.least_squares import cross_product_matrices, cross_product_matrix, fit_term, ridge_coefficients
+from shelfscore.operators.least_squares import (
+    cross_product_matrices,
+    cross_product_matrix,
+    fit_term,
+    ridge_coefficients,
+)
 from shelfscore.operators.reshape import literal_table
 from shelfscore.schemas import FLAG_PREFIX
 

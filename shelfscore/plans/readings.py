@@ -14,7 +14,8 @@ RECENCY = ("fetched_at", "reading_id")
 
 def first_readings(readings: DataFrame) -> DataFrame:
     """Each game's first reading in order of arrival, unchanged, and how many later rows were dropped."""
-    return first_per_key(readings.drop("fetched_at"), ["appid"], ["reading_id"], (F.count("*") - 1).alias("rows_dropped"))
+    rows_dropped = (F.count("*") - 1).alias("rows_dropped")
+    return first_per_key(readings.drop("fetched_at"), ["appid"], ["reading_id"], rows_dropped)
 
 
 def valid(readings: DataFrame) -> DataFrame:
@@ -74,5 +75,6 @@ def merge(target: DataFrame, readings: DataFrame) -> DataFrame:
         "merge_action": F.when(published, "updated").otherwise("inserted"),
     }
     columns = {name: column(name) for name in target.columns}
-    changes = {name: F.when(applies, new).otherwise(columns[name]) for name, new in refreshed.items() if name in columns}
-    return both.select(*named({**columns, **changes}))
+    for name in columns.keys() & refreshed.keys():
+        columns[name] = F.when(applies, refreshed[name]).otherwise(columns[name])
+    return both.select(*named(columns))

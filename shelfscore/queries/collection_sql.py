@@ -42,7 +42,8 @@ WITH {LANDED_PAGES}
 SELECT page_id, app_key, crawl_id, page_no, appid, listing ->> 'name' AS name, listing ->> 'developer' AS developer,
     listing ->> 'publisher' AS publisher, listing ->> 'owners' AS owners,
     (listing ->> 'positive')::BIGINT AS positive, (listing ->> 'negative')::BIGINT AS negative,
-    (listing ->> 'average_forever')::BIGINT AS average_forever, (listing ->> 'median_forever')::BIGINT AS median_forever,
+    (listing ->> 'average_forever')::BIGINT AS average_forever,
+    (listing ->> 'median_forever')::BIGINT AS median_forever,
     (listing ->> 'ccu')::BIGINT AS ccu, {LISTED_INTEGER.format("price")} AS price,
     {LISTED_INTEGER.format("initialprice")} AS initialprice, {LISTED_INTEGER.format("discount")} AS discount
 FROM listings"""

@@ -2,7 +2,8 @@
 
 from shelfscore.queries.shared_sql import RAW_GAMES, WILSON_SCORE
 
-RANGE_END = r"try_cast(regexp_extract(trim(replace(string_split(owners, ' .. ')[{}], ',', ''), ' '), '^-?\d+$') AS BIGINT)"
+RANGE_END = r"""try_cast(
+    regexp_extract(trim(replace(string_split(owners, ' .. ')[{}], ',', ''), ' '), '^-?\d+$') AS BIGINT)"""
 
 OWNER_COLUMNS = f"""CASE WHEN owners <> '0 .. 20,000' THEN {RANGE_END.format(1)} END AS owners_min,
     {RANGE_END.format(2)} AS owners_max, floor((owners_min + owners_max) / 2)::BIGINT AS owners_midpoint,
@@ -26,7 +27,7 @@ SELECT 'price' AS topic, * FROM spread
     UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (COLUMNS(* EXCLUDE subject)))
 UNION ALL SELECT 'playtime', * FROM playtime
     UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (average_forever, median_forever))
-UNION ALL SELECT 'playtime', 'all', 'zero_pct', 100 * count(*) FILTER (average_forever = 0) / nullif(count(*), 0) FROM raw
+UNION ALL SELECT 'playtime', 'all', 'zero_pct', 100 * avg(coalesce(average_forever = 0, false)::INT) FROM raw
 UNION ALL (
     SELECT 'owners', owners, 'count', count(*) FROM raw WHERE owners IS NOT NULL
     GROUP BY owners ORDER BY count(*) DESC, owners LIMIT 5)
@@ -141,7 +142,7 @@ WITH numbers AS (
     FROM legacy_games),
 counts AS (
     SELECT *, [CASE WHEN x = floor(x) THEN try_cast(x AS BIGINT) END
-               FOR x IN [year, discount, positive_ratings, negative_ratings, total_ratings, owners_min, owners_max, ccu]]
+        FOR x IN [year, discount, positive_ratings, negative_ratings, total_ratings, owners_min, owners_max, ccu]]
         AS whole
     FROM numbers)
 SELECT row_no, appid, name,

@@ -17,7 +17,8 @@ FROM saved_filters LEFT JOIN matches USING (filter_id) GROUP BY filter_id"""
 
 FILTER_DOMAINS_SQL = f"""
 WITH {PUBLISHED_GAMES}
-SELECT 'year' AS setting, row_number() OVER (ORDER BY year) AS choice_no, year::VARCHAR AS choice, NULL::DOUBLE AS amount
+SELECT 'year' AS setting, row_number() OVER (ORDER BY year) AS choice_no, year::VARCHAR AS choice,
+        NULL::DOUBLE AS amount
     FROM games WHERE year IS NOT NULL GROUP BY year
 UNION ALL SELECT 'genre', row_number() OVER (ORDER BY genre), genre, NULL FROM genre_names
 UNION ALL SELECT 'developer', row_number() OVER (ORDER BY developer), developer, NULL

@@ -5,8 +5,8 @@ from shelfscore.queries.shared_sql import FACETED_SCORES, PUBLISHED_GAMES
 # variables: the finite values of every numeric column in long form.
 VARIABLES = f"""{PUBLISHED_GAMES},
 numbers AS (
-    SELECT year, price, discount, positive_ratings, negative_ratings, rating_ratio, wilson_score, owners_min, owners_max,
-        owners_midpoint, ccu, total_ratings
+    SELECT year, price, discount, positive_ratings, negative_ratings, rating_ratio, wilson_score, owners_min,
+        owners_max, owners_midpoint, ccu, total_ratings
     FROM games),
 variable_names AS (SELECT column_name FROM (SELECT count(COLUMNS(*)) FROM numbers) UNPIVOT (n FOR column_name IN (*))),
 variables AS (FROM (SELECT COLUMNS(*)::DOUBLE FROM numbers) UNPIVOT (x FOR column_name IN (*)) WHERE isfinite(x))"""

@@ -11,13 +11,14 @@ members AS (
     UNION ALL SELECT 'developer', developer, 3, row_no FROM games)
 SELECT facet, label, count(*) AS games, avg(p) AS avg_price, avg(r) AS avg_rating, avg(w) AS avg_wilson,
     {WEIGHTED_WILSON} AS weighted_wilson
-FROM members JOIN games USING (row_no) WHERE label IS NOT NULL GROUP BY facet, label, needed HAVING count(*) >= needed"""
+FROM members JOIN games USING (row_no) WHERE label IS NOT NULL
+GROUP BY facet, label, needed HAVING count(*) >= needed"""
 
 POPULARITY_TIERS_SQL = f"""
 WITH {PUBLISHED_GAMES}
 SELECT row_no, appid, owners_midpoint, tier AS tier_no,
-    ['1. Very Low (<20k)', '2. Low (20k-100k)', '3. Medium (100k-500k)', '4. High (500k-2M)', '5. Very High (>2M)'][tier]
-        AS popularity_tier
+    ['1. Very Low (<20k)', '2. Low (20k-100k)', '3. Medium (100k-500k)', '4. High (500k-2M)',
+     '5. Very High (>2M)'][tier] AS popularity_tier
 FROM games"""
 
 PRICE_GROUP_SUMMARY_SQL = f"""

@@ -14,7 +14,8 @@ MID_PRICED_THINKING_GAMES = Selection(years=(2023, 2024, 2025), price_min=5, pri
 def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the detail table of recent puzzle and tactics games from 5 to 30 dollars, best score first."""
     release = location(data_dir, "published_games")
-    return jobs.export_selection(spark, release, new_work_folder(spark), MID_PRICED_THINKING_GAMES).tables["selected_games"]
+    exported = jobs.export_selection(spark, release, new_work_folder(spark), MID_PRICED_THINKING_GAMES)
+    return exported.tables["selected_games"]
 
 
 def search_export(spark: SparkSession, data_dir: str) -> DataFrame:

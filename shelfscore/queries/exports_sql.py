@@ -3,28 +3,30 @@
 from shelfscore.queries.shared_sql import FILTER_MATCHES
 from shelfscore.schemas import RELEASE_CORE
 
-FILTERED_EXPORT_SQL = """
-SELECT row_no, row_number() OVER (ORDER BY if(isnan(g.wilson_score), NULL, g.wilson_score) DESC NULLS LAST, row_no) AS rank_no, name, price,
-    price_group, if(isnan(rating_ratio), NULL, rating_ratio) AS rating_ratio, if(isnan(wilson_score), NULL, wilson_score) AS wilson_score, year,
-    developer, genres, positive_ratings + negative_ratings AS total_ratings
-FROM published_games g
+WITHOUT_NAN = """* REPLACE (
+    if(isnan(price), NULL, price) AS price, if(isnan(rating_ratio), NULL, rating_ratio) AS rating_ratio,
+    if(isnan(wilson_score), NULL, wilson_score) AS wilson_score)"""
+
+FILTERED_EXPORT_SQL = f"""
+SELECT row_no, row_number() OVER (ORDER BY wilson_score DESC NULLS LAST, row_no) AS rank_no, name, price, price_group,
+    rating_ratio, wilson_score, year, developer, genres, positive_ratings + negative_ratings AS total_ratings
+FROM (SELECT {WITHOUT_NAN} FROM published_games)
 WHERE year IN (2023, 2024, 2025) AND price BETWEEN 5 AND 30 AND (genre_puzzle = 1 OR genre_tactics = 1)"""
 
 SEARCH_EXPORT_SQL = f"""
 WITH {FILTER_MATCHES}
 SELECT filter_id, row_no,
-    row_number() OVER (PARTITION BY filter_id ORDER BY if(isnan(m.wilson_score), NULL, m.wilson_score) DESC NULLS LAST, row_no) AS rank_no,
-    appid, name, m.developer, if(isnan(price), NULL, price) AS price, year, total_ratings,
-    if(isnan(rating_ratio), NULL, rating_ratio) AS rating_ratio, if(isnan(wilson_score), NULL, wilson_score) AS wilson_score
-FROM matches m JOIN saved_filters f USING (filter_id)
+    row_number() OVER (PARTITION BY filter_id ORDER BY wilson_score DESC NULLS LAST, row_no) AS rank_no,
+    appid, name, m.developer, price, year, total_ratings, rating_ratio, wilson_score
+FROM (SELECT {WITHOUT_NAN} FROM matches) m JOIN saved_filters f USING (filter_id)
 WHERE (name_pattern <> '' OR f.developer NOT IN ('', 'All'))
   AND (coalesce(name_pattern, '') = '' OR try(regexp_matches(name, name_pattern, 'i')))
   AND (coalesce(f.developer, '') IN ('', 'All') OR m.developer = f.developer)"""
 
-CSV_ROUND_TRIP_SQL = """
-SELECT row_no, appid, name, release_date, developer, publisher, if(isnan(price), NULL, price) AS price,
-    if(isnan(wilson_score), NULL, wilson_score) AS wilson_score, owners_min, owners_min_known, genres, genre_arcade
-FROM published_games"""
+CSV_ROUND_TRIP_SQL = f"""
+SELECT row_no, appid, name, release_date, developer, publisher, price, wilson_score, owners_min, owners_min_known,
+    genres, genre_arcade
+FROM (SELECT {WITHOUT_NAN} FROM published_games)"""
 
 VERIFY_EXPORT_FILES_SQL = rf"""
 WITH files AS (

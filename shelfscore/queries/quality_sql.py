@@ -29,7 +29,8 @@ offences AS (
 CODE_BOOK = """
 entries AS (
     SELECT c.*, d.* EXCLUDE (column_name), lower(doc_type) AS documented FROM stored_columns c LEFT JOIN column_docs d
-      ON d.column_name = c.column_name OR (starts_with(c.column_name, 'genre_') AND starts_with(d.column_name, 'genre_X'))
+      ON d.column_name = c.column_name
+      OR (starts_with(c.column_name, 'genre_') AND starts_with(d.column_name, 'genre_X'))
     QUALIFY row_number() OVER (PARTITION BY c.column_name ORDER BY d.column_name <> c.column_name, entry_no) = 1),
 code_book AS (
     SELECT column_name, column_no, kind AS actual_kind, doc_type, origin, description, qa_rule,
@@ -55,7 +56,8 @@ counted AS (
     FROM (SELECT column_name, kind FROM stored_columns UNION SELECT 'total_ratings', 'int')
     LEFT JOIN (FROM cells UNPIVOT (cell FOR column_name IN (COLUMNS(*)))) USING (column_name)
     GROUP BY column_name, kind),
-filled AS (SELECT *, round_even(10000 * missing / nullif(missing + non_null, 0), 0) / 100 AS missing_pct FROM counted)"""
+filled AS (
+    SELECT *, round_even(10000 * missing / nullif(missing + non_null, 0), 0) / 100 AS missing_pct FROM counted)"""
 
 # chart_prices: the prices of both stages as they are charted.
 CHART_PRICES = f"""{PUBLISHED_GAMES},
@@ -73,7 +75,8 @@ counts AS (
         count(*) FILTER ((year BETWEEN 2022 AND 2026) IS NOT TRUE) AS "Year Range",
         count(*) FILTER ((total_ratings >= 100) IS NOT TRUE) AS "Min Ratings Threshold",
         (SELECT count(*) FROM stored_columns WHERE column_name IN
-            ('owners', 'total_ratings', 'initialprice', 'store_name', 'developer_x', 'publisher_x')) AS "Redundant Columns",
+            ('owners', 'total_ratings', 'initialprice', 'store_name', 'developer_x', 'publisher_x'))
+            AS "Redundant Columns",
         count(owners_min) FILTER (NOT owners_min_known) AS "MNAR owners_min",
         count(*) FILTER (is_free = 1 AND price > 0 AND NOT isnan(price)) AS "is_free/price Consistency",
         (SELECT count(*) FROM mismatches) AS "Genre Encoding"
@@ -87,7 +90,8 @@ header AS (SELECT list(column_name ORDER BY column_no) AS stored FROM stored_col
 counts AS (
     SELECT count(*) AS rows_checked, count(*) - count(appid) AS appid_present, count(*) - count(name) AS name_present,
         (SELECT count(*) FROM header
-         WHERE stored <> {list(RELEASE_CORE)} || list_sort([x FOR x IN stored IF starts_with(x, 'genre_')])) AS column_order
+         WHERE stored <> {list(RELEASE_CORE)} || list_sort([x FOR x IN stored IF starts_with(x, 'genre_')]))
+            AS column_order
     FROM games)
 SELECT check_name, if(violations = 0, 'PASS', 'FAIL') AS status, violations, rows_checked
 FROM counts UNPIVOT (violations FOR check_name IN (COLUMNS(* EXCLUDE rows_checked)))"""
@@ -133,8 +137,10 @@ DATA_DICTIONARY_SQL = f"WITH {PUBLISHED_GAMES}, {CODE_BOOK} SELECT * FROM code_b
 DATA_QUALITY_OVERVIEW_SQL = f"""
 WITH {CHART_PRICES},
 gaps AS (
-    SELECT subject, gap::DOUBLE AS nulls, round_even(10000 * gap / (SELECT count(*) FROM raw_games), 0) / 100 AS null_pct
-    FROM (SELECT count(*) - count(COLUMNS(*)) FROM (SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM raw_games))
+    SELECT subject, gap::DOUBLE AS nulls,
+        round_even(10000 * gap / (SELECT count(*) FROM raw_games), 0) / 100 AS null_pct
+    FROM (SELECT count(*) - count(COLUMNS(*))
+          FROM (SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM raw_games))
     UNPIVOT (gap FOR subject IN (COLUMNS(*))) WHERE gap > 0),
 spread AS (
     SELECT stage, count(x)::DOUBLE AS count, min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,

@@ -86,7 +86,8 @@ PRICE_GROUP_FIGURES = """price_group, list_position(['Free', '<$10', '$10-30', '
 # listings: those of pages before their crawl's first bad one.
 LANDED_PAGES = r"""
 landed_pages AS (
-    SELECT *, CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed' WHEN document::VARCHAR IN ('{}', '[]') THEN 'empty'
+    SELECT *, CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
+                   WHEN document::VARCHAR IN ('{}', '[]') THEN 'empty'
                    WHEN json_type(document) = 'OBJECT' THEN NULL ELSE 'malformed' END AS problem
     FROM (SELECT DISTINCT *, json(CASE WHEN json_valid(body) THEN body END) AS document FROM stats_pages)),
 judged_pages AS (

@@ -24,7 +24,8 @@ def refresh_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's earliest listing, from the pages read as a stream."""
-    return streams.track_listings(spark, location(data_dir, "stats_pages"), new_work_folder(spark)).tables["first_listings"]
+    tracked = streams.track_listings(spark, location(data_dir, "stats_pages"), new_work_folder(spark))
+    return tracked.tables["first_listings"]
 
 
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:

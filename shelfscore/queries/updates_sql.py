@@ -43,8 +43,8 @@ FROM earliest"""
 
 STREAM_ENRICH_LISTINGS_SQL = f"""
 WITH {EARLIEST_LISTINGS}, {STORE_RESPONSES}
-SELECT appid, page_id, response_id, if(response_id IS NULL, 'pending', 'enriched') AS status, listing ->> 'name' AS name,
-    coalesce(first_usable.developer, listing ->> 'developer') AS developer, store_price
+SELECT appid, page_id, response_id, if(response_id IS NULL, 'pending', 'enriched') AS status,
+    listing ->> 'name' AS name, coalesce(first_usable.developer, listing ->> 'developer') AS developer, store_price
 FROM earliest LEFT JOIN first_usable USING (appid) WHERE appid >= 1500000"""
 
 STREAM_CURATE_GENRE_SCORES_SQL = f"""

@@ -39,10 +39,10 @@ def read_release(spark: SparkSession, location: str, keep_stored_types: bool = F
         release = csv_files.read_csv(spark, location, schemas.release_layout(dict.fromkeys(header, "string")), header)
     else:
         release = spark.read.parquet(location)
-        stored = schemas.layout_of(release)
-        wrong = {name: declared for name, declared in schemas.release_layout(stored).items() if declared != stored[name]}
+        declared = schemas.release_layout(schemas.layout_of(release))
+        wrong = [name for name, stored_type in release.dtypes if stored_type != declared[name]]
         if wrong and not keep_stored_types:
-            release = release.withColumns({name: column(name).try_cast(declared) for name, declared in wrong.items()})
+            release = release.withColumns({name: column(name).try_cast(declared[name]) for name in wrong})
     return release if "row_no" in release.columns else _numbered(release)
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each can be stopped and started again with the same ``output`` without losing or doubling rows."""
+"""The streaming jobs. Started again with the same ``output``, each resumes without losing or doubling rows."""
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +17,9 @@ def track_listings(spark: SparkSession, pages: str, output: str, landing: Landin
     return JobResult({"first_listings": table})
 
 
-def enrich_listings(spark: SparkSession, pages: str, responses: str, output: str, landing: Landing = CATCH_UP) -> JobResult:
+def enrich_listings(
+    spark: SparkSession, pages: str, responses: str, output: str, landing: Landing = CATCH_UP
+) -> JobResult:
     """Keep ``enriched_listings``: listings matched with store responses, whichever of the two lands first."""
     landed = landing.read(spark, pages, schemas.STATS_PAGES), landing.read(spark, responses, schemas.STORE_RESPONSES)
     table = maintain(plans.enriched_listings(*landed), output, "enriched_listings", ["appid"], landing)
@@ -39,4 +41,5 @@ def track_ratings(spark: SparkSession, readings: str, output: str, landing: Land
 def monitor_quality(spark: SparkSession, readings: str, output: str, landing: Landing = CATCH_UP) -> JobResult:
     """Keep a PASS or FAIL per day and rule in ``daily_quality``; late readings correct their day."""
     updates = plans.daily_quality(landing.read(spark, readings, schemas.STATS_READINGS))
-    return JobResult({"daily_quality": maintain(updates, output, "daily_quality", ["fetch_date", "rule_name"], landing)})
+    table = maintain(updates, output, "daily_quality", ["fetch_date", "rule_name"], landing)
+    return JobResult({"daily_quality": table})

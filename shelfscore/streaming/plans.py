@@ -21,7 +21,8 @@ def first_listings(landed_pages: DataFrame) -> DataFrame:
     fields = ["name", "developer", "owners", "positive", "negative"]
     good = pages.parse(landed_pages, fields).where(pages.is_good()).drop("body").dropDuplicates(["page_id"])
     listed = pages.listings(good).where(F.col("appid").isNotNull()).select("appid", "fetched_at", "page_id", *fields)
-    return first_per_key(listed, ["appid"], ["fetched_at", "page_id"], F.count("*").alias("times_listed")).drop("fetched_at")
+    times_listed = F.count("*").alias("times_listed")
+    return first_per_key(listed, ["appid"], ["fetched_at", "page_id"], times_listed).drop("fetched_at")
 
 
 def enriched_listings(landed_pages: DataFrame, landed_responses: DataFrame) -> DataFrame:
@@ -32,10 +33,9 @@ def enriched_listings(landed_pages: DataFrame, landed_responses: DataFrame) -> D
     """
     listed = pages.listings(pages.parse(landed_pages, ["name", "developer"]).where(pages.is_good()))
     answered = responses.parse(landed_responses).where("usable")
-    arrivals = listed.select("appid", F.struct("fetched_at", "page_id", "name", "developer").alias("listing")).unionByName(
-        answered.select("appid", F.struct("fetched_at", "response_id", "developer", "store_price").alias("store")),
-        allowMissingColumns=True,
-    )
+    listings = listed.select("appid", F.struct("fetched_at", "page_id", "name", "developer").alias("listing"))
+    answers = answered.select("appid", F.struct("fetched_at", "response_id", "developer", "store_price").alias("store"))
+    arrivals = listings.unionByName(answers, allowMissingColumns=True)
     earliest = (F.min(side).alias(side) for side in ("listing", "store"))
     games = arrivals.where(collection.is_wanted()).groupBy("appid").agg(*earliest)
     return games.where(F.col("listing").isNotNull()).select(
@@ -89,8 +89,9 @@ def daily_quality(landed_readings: DataFrame) -> DataFrame:
         F.col("fetched_at").cast("date").alias("fetch_date"),
         *(condition.alias(rule) for rule, condition in broken.items()),
     )
+    violations = {rule: F.count_if(rule) for rule in broken}
     rows = (
-        {"rule_name": rule, "readings": F.count("*"), "violations": F.count_if(rule), "status": status(F.count_if(rule))}
-        for rule in broken
+        {"rule_name": rule, "readings": F.count("*"), "violations": count, "status": status(count)}
+        for rule, count in violations.items()
     )
     return aggregate_to_rows(judged.dropDuplicates(["reading_id"]), rows, ["fetch_date"])

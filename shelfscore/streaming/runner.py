@@ -66,7 +66,8 @@ def maintain(
 
 
 def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoints: str, landing: Landing) -> None:
-    trigger = {"processingTime": f"{landing.follow_seconds} seconds"} if landing.follow_seconds else {"availableNow": True}
+    interval = landing.follow_seconds
+    trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     running = []
     try:
         with temporary_setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)):

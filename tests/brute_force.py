@@ -66,7 +66,8 @@ def pearson(x: pd.Series, y: pd.Series) -> tuple:
 
 def popularity_correlations(games: pd.DataFrame) -> list[tuple]:
     """The rows of Pearson's test on log owners and of Spearman's."""
-    known = games[(games.owners_min_known.isin([True]) & (games.owners_midpoint > 0)).fillna(False)].dropna(subset=["w"])
+    measured = games.owners_min_known.isin([True]) & (games.owners_midpoint > 0)
+    known = games[measured.fillna(False)].dropna(subset=["w"])
     owners = known.owners_midpoint.astype(float)
     return [("pearson_log", *pearson(np.log10(owners), known.w)), ("spearman", *pearson(owners.rank(), known.w.rank()))]
 

@@ -19,7 +19,7 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with doubles equal up to a relative tolerance."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     got, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -28,7 +28,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(got) == len(wanted)
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type: str = "string"
+) -> list:
     """The function's result for each value."""
     table = literal_table(spark, list(enumerate(values)), {"no": "int", "value": data_type}).repartition(2)
     return [result for _, result in table.select("no", function(F.col("value"))).orderBy("no").collect()]

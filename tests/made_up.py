@@ -18,7 +18,8 @@ from shelfscore.sources.catalog import LAYOUTS
 GENRES = ("arcade", "cozy", "kids' `corner`", "puzzle", "tactics", "unused", "v2.0 retro")
 LEGACY_TEXT_COLUMNS = (
     *("release_date", "year", "price", "is_free", "discount", "positive_ratings", "negative_ratings"),
-    *("total_ratings", "owners_min", "owners_max", "ccu", "genre_arcade", "genre_cozy", "genre_puzzle", "genre_tactics"),
+    *("total_ratings", "owners_min", "owners_max", "ccu"),
+    *("genre_arcade", "genre_cozy", "genre_puzzle", "genre_tactics"),
 )
 TABLES = {
     **LAYOUTS,
@@ -42,7 +43,10 @@ ODD_TEXTS = (None, "", " ", "NA", "null", ' "a", b\\', "two\r\nlines\n", "cr\ron
 ODD_COUNTS = (None, 0, -1, 3, 50, 100, 999_999_999_999)
 ODD_CENTS = (None, -1, 0, 1000, 1001, 3000, 3001, 20_001, 99_999, 100_000)
 ODD_DOUBLES = (None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.0, -0.25, 1.5)
-ODD_OWNERS = (None, "", "0 .. 20,000", "0 .. 20000", "5 .. ", " 7 ..  2 ", "-7 .. 0", "1 .. 2 .. 3", "1 ab 2", "1.5 .. 3")
+ODD_OWNERS = (
+    *(None, "", "0 .. 20,000", "0 .. 20000", " 7 ..  2 ", "-7 .. 0"),
+    *("5 .. ", "1 .. 2 .. 3", "1 ab 2", "1.5 .. 3"),
+)
 ODD_DAYS = (None, "", "2023-02-30", "2023-3-5", " 2023-03-05", "2023-03-05\n", "2021-12-31", "2026-12-31", "2027-01-01")
 ODD_LISTS = (
     *(None, "", "[]", "['cozy', 'cozy']", "['Cozy']", "['arcade', 'puz", "'arcade'", "[1]", "['a', None]", "['']"),
@@ -89,8 +93,8 @@ def store_data(**changes: object) -> dict:
 
 def response(response_id: int, key: object, data: dict | None, **changes: object) -> dict:
     """A successful response of the store."""
-    body = _as_json({str(key): {"success": True, "data": data}})
-    return {"response_id": response_id, "app_key": str(key), "fetched_at": JUNE, "http_status": 200, "body": body, **changes}
+    landed = {"response_id": response_id, "app_key": str(key), "fetched_at": JUNE, "http_status": 200}
+    return {**landed, "body": _as_json({str(key): {"success": True, "data": data}}), **changes}
 
 
 def reading(reading_id: int, **changes: object) -> dict:
@@ -191,7 +195,9 @@ def _pages(chance: random.Random) -> list[dict]:
 
 
 def _responses(chance: random.Random) -> list[dict]:
-    days = ("MAR 05, 2024", " 5 mar, 2022 ", "2023-3-5", "31 Apr, 2023", "Q3 2024", "5 March, 2023", "1 Jan, 2027", "", None)
+    days = ("MAR 05, 2024", " 5 mar, 2022 ", "2023-3-5", "1 Jan, 2027")
+    non_days = ("31 Apr, 2023", "Q3 2024", "5 March, 2023", "", None)
+    labels = ("Cozy", "cozy", "cozy", 'it\'s "a\\b"', "", "v2.0")
     rows = []
     for no in range(300):
         key = chance.choice([*range(1_499_995, 1_500_130), "sub-1"])
@@ -204,12 +210,13 @@ def _responses(chance: random.Random) -> list[dict]:
             developers=(None, [], [""], ["Éclat", "Other"]),
             publishers=([], ["Heron\nPress"]),
             price_overview=(None, {}),
-            genres=(None, [], [{"description": label} for label in ("Cozy", "cozy", "cozy", "it's \"a\\b\"", "", "v2.0")]),
-            release_date=(None, *({"date": day} for day in days)),
+            genres=(None, [], [{"description": label} for label in labels]),
+            release_date=(None, *({"date": day} for day in days + non_days)),
         )
         row = response(no, key, chance.choices([data, {}, None, {"type": "game"}, {"name": None}], [20, 1, 1, 1, 1])[0])
         body = row["body"]
-        bodies = (None, "", "null", body[:-1], body + "]", body.replace("true", "false", 1), body.replace(str(key), "9", 1))
+        refused, misdirected = body.replace("true", "false", 1), body.replace(str(key), "9", 1)
+        bodies = (None, "", "null", body[:-1], body + "]", refused, misdirected)
         rows.append(_spoiled(chance, {**row, "fetched_at": _some_time(chance)}, http_status=(None, 429), body=bodies))
     return rows
 
@@ -240,7 +247,8 @@ def _raw_games(chance: random.Random) -> list[dict]:
         )
         texts = dict.fromkeys(("name", "developer_x", "developer_y", "publisher_x", "publisher_y"), ODD_TEXTS[:5])
         numbers = {"positive": ODD_COUNTS, "negative": ODD_COUNTS, "initialprice": ODD_CENTS, "price": ODD_DOUBLES}
-        rows.append(_spoiled(chance, row, owners=ODD_OWNERS, release_date=ODD_DAYS, genres=ODD_LISTS, **texts, **numbers))
+        coded = {"owners": ODD_OWNERS, "release_date": ODD_DAYS, "genres": ODD_LISTS}
+        rows.append(_spoiled(chance, row, **coded, **texts, **numbers))
     return rows + [raw_game(2000 + no, genres=text) for no, text in enumerate(ODD_LISTS)]
 
 

@@ -31,22 +31,29 @@ def test_numbers(spark):
 def test_whole_numbers_are_exact_at_any_size(spark):
     mantissas = ["0", "-0.00", "12.50", "+120", "0.001", "007", "9007199254740993.0", "1.00000000000000000000000000001"]
     mantissas += ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "9.223372036854775807"]
-    texts = [mantissa + exponent for mantissa in mantissas for exponent in ("", "e0", "e1", "E-1", "e+3", "e18", "e-400", "e400")]
-    exact = {text: Decimal(text) for text in texts}
-    cases = {text: int(value) if value == int(value) and -(2**63) <= value < 2**63 else None for text, value in exact.items()}
+    exponents = ["", "e0", "e1", "E-1", "e+3", "e18", "e-400", "e400"]
+    cases = {}
+    for text in (mantissa + exponent for mantissa in mantissas for exponent in exponents):
+        value = Decimal(text)
+        cases[text] = int(value) if value == int(value) and -(2**63) <= value < 2**63 else None
     assert_cases(spark, parsing.whole_number, {**cases, "": None, "x": None, None: None, "1e99999999999": None})
 
 
 def test_store_dates(spark):
     accepted = ["5 Mar, 2023", "05 MAR, 2023", " mar 5, 2023 ", "2023-3-5", "2023-03-05"]
-    rejected = ["31 Apr, 2023", "29 Feb, 2023", "5 March, 2023", "5 Mar 2023", "5 Foo, 2023", "Mar 2025", "0000-01-01", ""]
+    rejected = ["31 Apr, 2023", "29 Feb, 2023", "0000-01-01"]
+    rejected += ["5 March, 2023", "5 Mar 2023", "5 Foo, 2023", "Mar 2025", ""]
     assert_cases(spark, parsing.store_date, {**dict.fromkeys(accepted, date(2023, 3, 5)), **dict.fromkeys(rejected)})
 
 
 def test_json_must_be_valid_to_its_end_but_may_hold_a_wrong_type(spark):
-    invalid = ['{"a":{"n":1}} x', '{"a":{"n":1}', '{"a":{}},{"b":{}}', "{'a':{}}", '{"a":{"s":tru,"n":1}}', '[{"a":{}}]', ""]
-    cases = {' {"a":{"n":1}}\n': {"a": (1,)}, '{"a":{"n":"x"},"b":{"n":2}}': {"a": (None,), "b": (2,)}}
-    assert_cases(spark, lambda text: parsing.json_document(text, "map<string, struct<n: int>>"), {**cases, **dict.fromkeys(invalid)})
+    cases = {
+        ' {"a":{"n":1}}\n': {"a": (1,)},
+        '{"a":{"n":"x"},"b":{"n":2}}': {"a": (None,), "b": (2,)},
+        **dict.fromkeys(['{"a":{"n":1}} x', '{"a":{"n":1}', '{"a":{}},{"b":{}}', "{'a':{}}"]),
+        **dict.fromkeys(['{"a":{"s":tru,"n":1}}', '[{"a":{}}]', ""]),
+    }
+    assert_cases(spark, lambda text: parsing.json_document(text, "map<string, struct<n: int>>"), cases)
 
 
 def test_list_literals_agree_with_python_in_both_directions(spark):
@@ -62,7 +69,8 @@ def test_list_literals_agree_with_python_in_both_directions(spark):
 
 def test_list_literal_edges(spark):
     rejected = ["['a'", "['a]", "['a',,]", "[,]", "['a'] x", "('a',)", "[1]", "[None]", "[['a']]", "['a\nb']", "", None]
-    cases = {" [ 'a' ,\n\"b\" , ] ": ["a", "b"], r"['\101\q\\n\a']": ["A\\q\\n\a"], repr(["\\'"] * 20_000): ["\\'"] * 20_000}
+    long = ["\\'"] * 20_000
+    cases = {" [ 'a' ,\n\"b\" , ] ": ["a", "b"], r"['\101\q\\n\a']": ["A\\q\\n\a"], repr(long): long}
     assert_cases(spark, parse_list_literal, {**cases, **dict.fromkeys(rejected)})
 
 

@@ -44,12 +44,14 @@ def run(capsys, job: str, **options: object) -> tuple[int, dict]:
 
 def test_ingestion_reports_what_it_could_not_use(spark, tmp_path):
     pages = [made_up.page(0, {"5": {}}), made_up.page(1, "{}"), made_up.page(2, "<html>"), made_up.page(2, "<html>")]
-    ingested = collection.ingest_pages(spark, made_up.write_table(tmp_path / "p.parquet", "stats_pages", pages), str(tmp_path))
+    landed = made_up.write_table(tmp_path / "p.parquet", "stats_pages", pages)
+    ingested = collection.ingest_pages(spark, landed, str(tmp_path))
     assert ingested.facts == {"bad_pages": {"empty": 1, "malformed": 1}} and not ingested.failure
 
     responses = [made_up.response(1, 5, made_up.store_data())] * 2 + [made_up.response(2, 5, {})]
     landed = made_up.write_table(tmp_path / "r.parquet", "store_responses", responses)
-    assert collection.extract_details(spark, landed, str(tmp_path)).facts == {"usable_responses": 1, "failed_responses": 1}
+    extracted = collection.extract_details(spark, landed, str(tmp_path))
+    assert extracted.facts == {"usable_responses": 1, "failed_responses": 1}
 
 
 def test_collection_writes_every_field_and_a_rerun_replaces_it(spark, tmp_path, awkward, sound):
@@ -80,7 +82,8 @@ def test_cleaning_writes_flags_quarantine_and_checks(spark, tmp_path):
     first, second = csv_rows(tmp_path / "release")
     assert list(first) == [*schemas.RELEASE_CORE, "genre_RPG", "genre_rpg", "genre_v2.0"]
     assert [list(row.values())[-3:] for row in (first, second)] == [["0", "1", "1"], ["1", "0", "0"]]
-    assert [(row["row_no"], row["reason"]) for row in csv_rows(tmp_path / "quarantine")] == [("3", "bad_price, negative_count")]
+    (rejected,) = csv_rows(tmp_path / "quarantine")
+    assert (rejected["row_no"], rejected["reason"]) == ("3", "bad_price, negative_count")
     assert [name for name, status in result.facts["checks"].items() if status == "FAIL"] == ["AppID Uniqueness"]
     assert result.facts["rows"] == 2 and result.facts["columns"]["publisher"] == "string, 2 null"
 
@@ -120,7 +123,8 @@ def test_repair_survives_a_stop_and_is_idempotent(spark, monkeypatch, tmp_path,
 
     for _ in range(2):
         facts = maintenance.repair(spark, str(table)).facts
-        assert [list(row.values()) for row in csv_rows(table)] == [[" as is ", "2000", "0", "1", "1.0E-4"], ["x", "", "", "0", ""]]
+        records = [list(row.values()) for row in csv_rows(table)]
+        assert records == [[" as is ", "2000", "0", "1", "1.0E-4"], ["x", "", "", "0", ""]]
     assert (facts["rows"], facts["column_count"], facts["types"]["ccu"]) == (2, 5, "bigint")
 
 
@@ -137,11 +141,15 @@ def test_refresh_gives_the_same_table_however_readings_are_split_or_repeated(spa
 
 def test_refresh_keeps_derived_columns_in_step_and_quarantines_invalid_readings(spark, tmp_path, sound):
     later = made_up.JUNE + timedelta(days=1)
-    readings = [made_up.reading(1, positive=300, negative=0, initialprice=3500), made_up.reading(2, negative=-1, fetched_at=later)]
+    readings = [
+        made_up.reading(1, positive=300, negative=0, initialprice=3500),
+        made_up.reading(2, negative=-1, fetched_at=later),
+    ]
     landed = made_up.write_table(tmp_path / "readings.parquet", "stats_readings", readings)
     tables = maintenance.refresh_ratings(spark, sound["published_games"], landed, str(tmp_path)).tables
     game = tables["refreshed"].where("appid = 1").first()
-    assert (game.price, game.is_free, game.price_group, game.rating_ratio, game.genre_puzzle) == (35.0, 0, ">$30", 1.0, 1)
+    assert (game.price, game.is_free, game.price_group, game.rating_ratio) == (35.0, 0, ">$30", 1.0)
+    assert game.genre_puzzle == 1
     assert tables["invalid_readings"].select("reading_id", "reason").collect() == [(2, "valid_counts")]
 
 
@@ -170,9 +178,11 @@ def test_rebuild_resumes_after_a_stop_without_exposing_a_draft(spark, monkeypatc
 @pytest.mark.parametrize(("tables", "verdict"), [("sound", "PASS"), ("awkward", "FAIL")])
 def test_validation_delivers_everything_whatever_the_verdict(spark, capsys, request, tmp_path, tables, verdict):
     inputs = request.getfixturevalue(tables)
-    status, report = run(capsys, "validate", release=inputs["published_games"], docs=inputs["column_docs"], output=tmp_path)
+    options = {"release": inputs["published_games"], "docs": inputs["column_docs"], "output": tmp_path}
+    status, report = run(capsys, "validate", **options)
     assert (status, report["facts"]["verdict"], len(report["facts"]["checksum"])) == (0, verdict, 16)
-    assert {"checklist", "profile", "code_book", "missingness", "redundancy"} <= {path.name for path in tmp_path.iterdir()}
+    for name in ("checklist", "profile", "code_book", "missingness", "redundancy"):
+        assert (tmp_path / name / "_SUCCESS").exists()
 
 
 def test_the_audit_report_is_one_file_that_explains_type_mismatches(spark, tmp_path, awkward):
@@ -190,7 +200,8 @@ def test_every_row_is_either_accepted_or_quarantined(spark, tmp_path, awkward):
 
 
 def test_a_missing_release_is_reported(spark, capsys, tmp_path, sound):
-    status, report = run(capsys, "dashboard", release=tmp_path / "absent", filters=sound["saved_filters"], output=tmp_path)
+    options = {"release": tmp_path / "absent", "filters": sound["saved_filters"], "output": tmp_path}
+    status, report = run(capsys, "dashboard", **options)
     assert status == 1 and "absent" in report["failure"]
 
 
@@ -211,7 +222,8 @@ def test_statistics_take_their_parameters_and_refuse_too_little_data(spark, caps
 
 def test_predictions_never_see_their_own_fold_or_the_ratings(spark, tmp_path):
     def predictions(games: list[dict]) -> dict:
-        result = analysis.predict(spark, made_up.write_table(tmp_path / "games.parquet", "published_games", games), str(tmp_path))
+        release = made_up.write_table(tmp_path / "games.parquet", "published_games", games)
+        result = analysis.predict(spark, release, str(tmp_path))
         assert set(result.facts) == {"labelled_rows", "model_rmse", "baseline_rmse"}
         return {row.row_no: (row.fold, row.predicted) for row in result.tables["predictions"].collect()}
 
@@ -225,7 +237,8 @@ def test_predictions_never_see_their_own_fold_or_the_ratings(spark, tmp_path):
 
 
 def test_selection_export_is_sorted_and_skips_absent_columns(spark, tmp_path, awkward):
-    read_release(spark, awkward["published_games"]).drop("developer", "negative_ratings").write.parquet(str(tmp_path / "narrow"))
+    narrow = read_release(spark, awkward["published_games"]).drop("developer", "negative_ratings")
+    narrow.write.parquet(str(tmp_path / "narrow"))
     exports.export_selection(spark, str(tmp_path / "narrow"), str(tmp_path), Selection(years=[2023]))
     rows = csv_rows(tmp_path / "selected_games")
     assert list(rows[0]) == ["name", "price", "price_group", "rating_ratio", "wilson_score", "year", "genres"]

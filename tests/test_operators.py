@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,7 +101,8 @@ def test_components_follow_chains_and_hubs(spark, links_per_task):
     chain = random.Random(2).sample([f"chain {no}" for no in range(400)], 400)
     spokes = [f"spoke {no}" for no in range(300)]
     pairs = [(f"left {no}", f"right {no}") for no in range(20)]
-    links = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), *pairs, *pairs, ("alone", "alone"), ("x", None)]
+    links = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), *pairs, *pairs]
+    links += [("alone", "alone"), ("x", None)]
     found = connected_components(literal_table(spark, links, {"a": "string", "b": "string"}), links_per_task)
     members = [row.nodes for row in found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()]
     assert sorted(map(sorted, members)) == sorted(map(sorted, [chain, ["hub", *spokes], *pairs]))
@@ -121,7 +121,8 @@ def test_samples_and_bootstraps_do_not_depend_on_the_layout(spark):
 def test_bootstrap_keeps_its_width_when_rows_share_buckets(spark):
     rows = spark.range(400_000).withColumns({"side": F.col("id") >= 0, "value": F.col("id") / 400_000})
     interval, error = sampling.bootstrap_means(rows, ["side"], "id").first(), (12 * 400_000) ** -0.5
-    assert [interval.ci_low, interval.ci_high] == pytest.approx([0.5 - 1.96 * error, 0.5 + 1.96 * error], abs=0.3 * error)
+    theory = [0.5 - 1.96 * error, 0.5 + 1.96 * error]
+    assert [interval.ci_low, interval.ci_high] == pytest.approx(theory, abs=0.3 * error)
 
 
 def test_fingerprint_sees_every_change_but_no_order(spark):
@@ -141,7 +142,8 @@ def test_fingerprint_sees_every_change_but_no_order(spark):
         [first, ("b", "c", None)],
         [("b", None, ["x", None]), ("a", "c", [])],
     ]
-    tables = [literal_table(spark, rows, {"one": "string", "two": "string", "many": "array<string>"}) for rows in variants]
+    layout = {"one": "string", "two": "string", "many": "array<string>"}
+    tables = [literal_table(spark, rows, layout) for rows in variants]
     reordered = tables[0].orderBy(F.desc("one")).select("many", "two", "one").repartition(3)
     *prints, reordered_print = (profiling.fingerprint(table).first().fingerprint for table in [*tables, reordered])
     assert len(set(prints)) == len(variants) and reordered_print == prints[0]

@@ -38,7 +38,8 @@ def flags(games) -> pd.DataFrame:
 @pytest.fixture(scope="session")
 def slices(sql) -> dict[int, pd.DataFrame]:
     matches = sql.sql(f"WITH {FILTER_MATCHES} FROM matches").df()
-    return {key: matches[matches.filter_id == key] for (key,) in sql.sql("SELECT filter_id FROM saved_filters").fetchall()}
+    filters = sql.sql("SELECT filter_id FROM saved_filters").fetchall()
+    return {key: matches[matches.filter_id == key] for (key,) in filters}
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +66,8 @@ def test_anova_of_price_groups(spark, data_dir, slices):
 
 
 def test_anova_of_tiers(spark, data_dir, games):
-    expected = [(int(year), *brute_force.anova(rows, "tier")) for year, rows in games.dropna(subset="w").groupby("year")]
+    years = games.dropna(subset="w").groupby("year")
+    expected = [(int(year), *brute_force.anova(rows, "tier")) for year, rows in years]
     assert_same_rows(inference.anova_popularity_tiers(spark, data_dir), expected, P_VALUE_TOLERANCE)
 
 
@@ -188,8 +190,8 @@ def test_scatter_sample_is_fair_and_unchanged(spark, data_dir, sql, games):
     sample = dashboard.scatter_sample(spark, data_dir).collect()
     eligible, drawn = games.dropna(subset=["r", "w"]), {row.row_no for row in sample}
     assert len(sample) == len(drawn) == min(2000, len(eligible))
-    shown = "name, if(isnan(price), NULL, price), price_group, owners_midpoint, r, w, total_ratings, try(log10(total_ratings))"
-    rows = sql.sql(f"WITH {PUBLISHED_GAMES} SELECT row_no, {shown} FROM games").fetchall()
+    copied = "row_no, name, if(isnan(price), NULL, price), price_group, owners_midpoint, r, w, total_ratings"
+    rows = sql.sql(f"WITH {PUBLISHED_GAMES} SELECT {copied}, try(log10(total_ratings)) FROM games").fetchall()
     assert_same_rows(sample, [row for row in rows if row[0] in drawn])
     for name in ("row_no", "wilson_score") if drawn else ():
         mean = np.mean([row[name] for row in sample])
@@ -307,5 +309,6 @@ def test_export_files_are_read_as_pythons_csv_module_reads_them(spark, data_dir,
         header, *records = list(filter(None, csv.reader(io.StringIO(content, newline="")))) or [[]]
         for no, record in enumerate(records, start=1):
             malformed = len(record) != len(header)
-            expected.append((file_id, no, malformed, *typed_record({} if malformed else dict(zip(header[::-1], record[::-1])))))
+            first_of_each_name = {} if malformed else dict(zip(header[::-1], record[::-1]))
+            expected.append((file_id, no, malformed, *typed_record(first_of_each_name)))
     assert_same_rows(exports.scan_export_files(spark, data_dir), expected)

@@ -19,22 +19,32 @@ from tests.test_functions import TRICKY_CHARACTERS
 def test_csv_keeps_any_text_and_list(spark, tmp_path):
     chance = random.Random(4)
     texts = [*made_up.ODD_TEXTS, *("".join(chance.choices(TRICKY_CHARACTERS + "#", k=no % 5)) for no in range(3000))]
-    rows = [(text, no, chance.choice([None, [], chance.sample(texts, 2), [None]]), chance.choice(texts)) for no, text in enumerate(texts)]
-    table = literal_table(spark, rows, {"first": "string", "no": "int", "a.`b`, \"c\"": "array<string>", "last": "string"})
+    rows = [
+        (text, no, chance.choice([None, [], chance.sample(texts, 2), [None]]), chance.choice(texts))
+        for no, text in enumerate(texts)
+    ]
+    layout = {"first": "string", "no": "int", 'a.`b`, "c"': "array<string>", "last": "string"}
+    table = literal_table(spark, rows, layout)
     once = tables.store_csv(table.repartition(3), str(tmp_path / "once"))
     assert_same_rows(once, rows)
     assert_same_rows(tables.store_csv(once, str(tmp_path / "twice")), rows)
 
 
 def test_csv_keeps_numbers_and_dates_exactly(spark, tmp_path):
-    rows = [(0.1 + 0.2, 2**63 - 1, date(1, 1, 1), True), (5e-324, -(2**63), date(9999, 12, 31), False), (-math.inf, 0, None, None)]
-    table = literal_table(spark, [*rows, (math.nan, None, None, None)], {"x": "double", "n": "bigint", "day": "date", "yes": "boolean"})
+    rows = [
+        (0.1 + 0.2, 2**63 - 1, date(1, 1, 1), True),
+        (5e-324, -(2**63), date(9999, 12, 31), False),
+        (-math.inf, 0, None, None),
+    ]
+    layout = {"x": "double", "n": "bigint", "day": "date", "yes": "boolean"}
+    table = literal_table(spark, [*rows, (math.nan, None, None, None)], layout)
     assert set(map(tuple, tables.store_csv(table, str(tmp_path / "table")).collect())) == {*rows, (None,) * 4}
 
 
 def test_a_release_written_by_other_tools_is_read_with_declared_types(spark, tmp_path):
     text = "appid,owners_min,owners_min_known,release_date,genres,genre_cozy,note,note\r\n"
-    (tmp_path / "release.csv").write_bytes((text + "7,20000.0,True,2023-03-05 00:00:00,\"['cozy', 'x']\",1,a,b\r\n").encode())
+    text += "7,20000.0,True,2023-03-05 00:00:00,\"['cozy', 'x']\",1,a,b\r\n"
+    (tmp_path / "release.csv").write_bytes(text.encode())
     release = tables.read_release(spark, str(tmp_path / "release.csv"))
     assert release.collect() == [(0, 7, 20_000, True, date(2023, 3, 5), ["cozy", "x"], 1, "a")]
 

@@ -10,16 +10,16 @@ from shelfscore.streaming.runner import Landing
 from tests import made_up
 from tests.helpers import assert_same_rows, open_tables
 
-STREAMS = [
-    pytest.param(jobs.track_listings, ["stats_pages"], updates_sql.STREAM_FIRST_LISTINGS_SQL, id="listings"),
-    pytest.param(jobs.enrich_listings, ["stats_pages", "store_responses"], updates_sql.STREAM_ENRICH_LISTINGS_SQL, id="enrichment"),
-    pytest.param(jobs.score_genres, ["raw_games"], updates_sql.STREAM_CURATE_GENRE_SCORES_SQL, id="genres"),
-    pytest.param(jobs.track_ratings, ["stats_readings"], updates_sql.STREAM_LATEST_RATINGS_SQL, id="ratings"),
-    pytest.param(jobs.monitor_quality, ["stats_readings"], updates_sql.STREAM_QUALITY_MONITOR_SQL, id="quality"),
-]
+STREAMS = {
+    "listings": (jobs.track_listings, ["stats_pages"], updates_sql.STREAM_FIRST_LISTINGS_SQL),
+    "enrichment": (jobs.enrich_listings, ["stats_pages", "store_responses"], updates_sql.STREAM_ENRICH_LISTINGS_SQL),
+    "genres": (jobs.score_genres, ["raw_games"], updates_sql.STREAM_CURATE_GENRE_SCORES_SQL),
+    "ratings": (jobs.track_ratings, ["stats_readings"], updates_sql.STREAM_LATEST_RATINGS_SQL),
+    "quality": (jobs.monitor_quality, ["stats_readings"], updates_sql.STREAM_QUALITY_MONITOR_SQL),
+}
 
 
-@pytest.mark.parametrize(("job", "inputs", "statement"), STREAMS)
+@pytest.mark.parametrize(("job", "inputs", "statement"), list(STREAMS.values()), ids=list(STREAMS))
 def test_stops_and_late_rows_change_nothing(spark, data_dirs, monkeypatch, tmp_path, job, inputs, statement):
     rows, upsert = made_up.awkward(), KeyedTable.upsert
 
@@ -29,7 +29,7 @@ def test_stops_and_late_rows_change_nothing(spark, data_dirs, monkeypatch, tmp_p
                 made_up.write_table(tmp_path / name / f"{part}.parquet", name, rows[name][part::3])
 
     def run() -> list:
-        result = job(spark, *(str(tmp_path / name) for name in inputs), str(tmp_path / "out"), Landing(files_per_batch=1))
+        result = job(spark, *(str(tmp_path / name) for name in [*inputs, "out"]), Landing(files_per_batch=1))
         (table,) = result.tables.values()
         return table.collect()
 
@@ -51,7 +51,7 @@ def test_stops_and_late_rows_change_nothing(spark, data_dirs, monkeypatch, tmp_p
 
 def test_a_game_waits_until_its_response_lands(spark, tmp_path):
     def statuses() -> list:
-        result = jobs.enrich_listings(spark, str(tmp_path / "pages"), str(tmp_path / "responses"), str(tmp_path / "out"))
+        result = jobs.enrich_listings(spark, *(str(tmp_path / name) for name in ("pages", "responses", "out")))
         return result.tables["enriched_listings"].select("status", "developer").collect()
 
     (tmp_path / "pages").mkdir()
@@ -65,9 +65,10 @@ def test_a_game_waits_until_its_response_lands(spark, tmp_path):
 
 def test_bad_pages_are_set_aside_with_their_body(spark, tmp_path):
     pages = [made_up.page(0, "<html>"), made_up.page(1, {"5": made_up.listing()})]
-    result = jobs.track_listings(spark, made_up.write_table(tmp_path / "pages.parquet", "stats_pages", pages), str(tmp_path))
-    assert result.tables["first_listings"].count() == 1
-    assert spark.read.parquet(str(tmp_path / "bad_pages")).select("body", "problem").collect() == [("<html>", "malformed")]
+    landed = made_up.write_table(tmp_path / "pages.parquet", "stats_pages", pages)
+    assert jobs.track_listings(spark, landed, str(tmp_path)).tables["first_listings"].count() == 1
+    set_aside = spark.read.parquet(str(tmp_path / "bad_pages"))
+    assert set_aside.select("body", "problem").collect() == [("<html>", "malformed")]
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
