@@ -43,7 +43,9 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "rebuild": rebuild.rebuild,
     "dashboard": analysis.refresh_dashboard,
     "explore": analysis.explore,
+    "charts": analysis.feed_charts,
     "statistics": analysis.run_statistics,
+    "assumptions": analysis.check_assumptions,
     "predict": analysis.predict,
     "export-release": exports.export_release,
     "export-selection": exports.export_selection,

@@ -1,6 +1,6 @@
 """Jobs that produce the tables behind the dashboard's charts and tests."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore import schemas
@@ -46,6 +46,49 @@ def explore(spark: SparkSession, release: str, output: str, selection: Selection
     return JobResult(tables, {"rows": rows, "year_range": tuple(limits[:2]), "price_range": tuple(limits[2:])})
 
 
+def feed_charts(spark: SparkSession, release: str, output: str, selection: Selection = EVERYTHING) -> JobResult:
+    """Deliver the figures behind the bar charts, heat map, treemap, box and scatter plots of the selected games."""
+    games = selection.apply(read_release(spark, release))
+    if failure := _too_little_data(games):
+        return JobResult({}, failure=failure)
+    tables = deliver(
+        spark,
+        output,
+        genre_ranking=lambda: exploration.genre_ranking(games),
+        genre_cooccurrence=lambda: exploration.genre_cooccurrence(games),
+        genre_trends=lambda: exploration.genre_trends(games),
+        price_groups=lambda: exploration.price_group_summary(games),
+        developer_treemap=lambda: exploration.developer_treemap(games),
+        score_boxes=lambda: distributions.score_boxes(games),
+        score_density=lambda: distributions.score_density(games),
+        bootstrap_intervals=lambda: hypotheses.bootstrap_intervals(games),
+        scatter_points=lambda: dashboard.scatter_points(games),
+        trend_lines=lambda: hypotheses.trend_lines(games),
+        popularity_correlation=lambda: hypotheses.popularity_correlation(games),
+    )
+    return JobResult(tables)
+
+
+def check_assumptions(spark: SparkSession, release: str, output: str, selection: Selection = EVERYTHING) -> JobResult:
+    """Deliver what tells whether the tests suit the selected games: shapes, normality and collinearity."""
+    games = selection.apply(read_release(spark, release))
+    if failure := _too_little_data(games):
+        return JobResult({}, failure=failure)
+    tables = deliver(
+        spark,
+        output,
+        summary=lambda: distributions.describe(games),
+        histograms=lambda: distributions.histograms(games),
+        densities=lambda: distributions.variable_density(games),
+        qq_points=lambda: distributions.qq_points(games),
+        normality_tests=lambda: distributions.normality_tests(games),
+        score_divergence=lambda: distributions.score_divergence(games),
+        genre_vif=lambda: models.genre_vif(games),
+    )
+    inflated = tables["genre_vif"].where(F.col("status").isin("high", "dependent")).collect()
+    return JobResult(tables, {"collinear_genres": sorted(row.genre for row in inflated)})
+
+
 def run_statistics(
     spark: SparkSession,
     release: str,
@@ -54,11 +97,9 @@ def run_statistics(
     confidence_pct: int = 95,
     min_group_size: int = MIN_GROUP_SIZE,
 ) -> JobResult:
-    """Test how price and popularity relate to the score of the selected games, and check the tests' assumptions."""
+    """Test how price and popularity relate to the score of the selected games."""
     games = selection.apply(read_release(spark, release))
-    rows = games.limit(MIN_ROWS_TO_ANALYSE).count()
-    if rows < MIN_ROWS_TO_ANALYSE:
-        failure = f"Too little data: {rows} games are selected, and at least {MIN_ROWS_TO_ANALYSE} are needed."
+    if failure := _too_little_data(games):
         return JobResult({"tests": hypotheses.summary(games, min_group_size)}, failure=failure)
     tables = deliver(
         spark,
@@ -74,3 +115,9 @@ def predict(spark: SparkSession, release: str, output: str) -> JobResult:
     """Store held-out ``predictions`` of every game's score, and report their error beside that of the mean."""
     predictions = store_parquet(models.predict_scores(read_release(spark, release)), child(output, "predictions"))
     return JobResult({"predictions": predictions}, models.held_out_errors(predictions).first().asDict())
+
+
+def _too_little_data(games: DataFrame) -> str | None:
+    if (rows := len(games.select("row_no").take(MIN_ROWS_TO_ANALYSE))) < MIN_ROWS_TO_ANALYSE:
+        return f"Too little data: {rows} games are selected, and at least {MIN_ROWS_TO_ANALYSE} are needed."
+    return None

@@ -61,7 +61,7 @@ def describe_free_and_paid(games: DataFrame) -> DataFrame:
     return shapes.describe(scores_by_facet(games, "is_free"), ["label"])
 
 
-def histograms(games: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
+def histograms(games: DataFrame, names: Sequence[str] = PLOTTED_VARIABLES, bins: int = 30) -> DataFrame:
     """The ``games`` in each of ``bins`` equal bins of each variable."""
     return shapes.histogram(variables(games, names), BY_VARIABLE, bins).withColumnRenamed("count", "games")
 

@@ -23,12 +23,12 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain rating share and the Wilson score in fifty bins each."""
-    return distributions.histograms(release(spark, data_dir), distributions.SCORES, 50)
+    return distributions.histograms(release(spark, data_dir), distributions.SCORES, bins=50)
 
 
 def variable_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating share, price and score in thirty bins each, to judge their normality by eye."""
-    return distributions.histograms(release(spark, data_dir), distributions.PLOTTED_VARIABLES, 30)
+    return distributions.histograms(release(spark, data_dir))
 
 
 def score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The Spark session, and the shared folder that holds checkpoints and working copies."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out and get a temporary folder: on a cluster,
     the executors could not see it.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir() or ""
+        if configured and posixpath.normpath(urlparse(configured).path or "/") not in current:
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfscore-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscore-"))
         return context.getCheckpointDir()
 
 
@@ -51,7 +55,8 @@ def new_work_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns identities of their own, so that the result can be joined with its source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 @contextmanager

@@ -14,12 +14,13 @@ from shelfscore.operators.ordering import first_per_key, last_per_key
 from shelfscore.operators.reshape import aggregate_to_rows
 from shelfscore.operators.rules import status
 from shelfscore.plans import collection, curation, exploration, pages, readings, responses
+from shelfscore.streaming.deliveries import without_redeliveries
 
 
 def first_listings(landed_pages: DataFrame) -> DataFrame:
     """Each game's listing on the earliest good page, and on how many different pages it was listed."""
     fields = ["name", "developer", "owners", "positive", "negative"]
-    good = pages.parse(landed_pages, fields).where(pages.is_good()).drop("body").dropDuplicates(["page_id"])
+    good = without_redeliveries(pages.parse(landed_pages, fields).where(pages.is_good()).drop("body"), "page_id")
     listed = pages.listings(good).where(F.col("appid").isNotNull()).select("appid", "fetched_at", "page_id", *fields)
     times_listed = F.count("*").alias("times_listed")
     return first_per_key(listed, ["appid"], ["fetched_at", "page_id"], times_listed).drop("fetched_at")
@@ -63,7 +64,7 @@ def genre_scores(raw: DataFrame) -> DataFrame:
 def latest_ratings(landed_readings: DataFrame) -> DataFrame:
     """Each game's ratings, price and score by its latest valid reading, and how many valid ones it has had."""
     valid = readings.valid(landed_readings).select("appid", *readings.RECENCY, "positive", "negative", "initialprice")
-    distinct = valid.dropDuplicates(["reading_id"])
+    distinct = without_redeliveries(valid, "reading_id")
     return last_per_key(distinct, ["appid"], readings.RECENCY, F.count("*").alias("valid_readings")).select(
         "appid",
         "reading_id",
@@ -94,4 +95,4 @@ def daily_quality(landed_readings: DataFrame) -> DataFrame:
         {"rule_name": rule, "readings": F.count("*"), "violations": count, "status": status(count)}
         for rule, count in violations.items()
     )
-    return aggregate_to_rows(judged.dropDuplicates(["reading_id"]), rows, ["fetch_date"])
+    return aggregate_to_rows(without_redeliveries(judged, "reading_id"), rows, ["fetch_date"])

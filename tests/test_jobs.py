@@ -210,6 +210,20 @@ def test_exploration_reports_the_extent_of_the_selection(spark, capsys, tmp_path
     assert report["facts"] == {"rows": 30, "year_range": [2023, 2023], "price_range": [9.99, 9.99]}
 
 
+@pytest.mark.parametrize(("job", "reports"), [("charts", 11), ("assumptions", 7)])
+def test_chart_jobs_deliver_every_report_of_a_selection_or_none(spark, capsys, tmp_path, awkward, job, reports):
+    options = {"release": awkward["published_games"], "output": tmp_path}
+    assert run(capsys, job, **options, years=1999)[0] == 1 and not list(tmp_path.iterdir())
+    assert run(capsys, job, **options, years=2023)[0] == 0
+    assert sum(bool(csv_rows(folder)) for folder in tmp_path.iterdir()) == reports
+
+
+def test_any_query_runs_from_the_command_line(spark, capsys, tmp_path, data_dirs):
+    _, report = run(capsys, "query", name="genre_counts", data_dir=data_dirs["uniform"], output=tmp_path)
+    assert report["facts"] == {"rows": len(made_up.GENRES)}
+    assert csv_rows(tmp_path / "genre_counts")[0] == {"genre": "puzzle", "games": "61", "rank_no": "1"}
+
+
 def test_statistics_take_their_parameters_and_refuse_too_little_data(spark, capsys, tmp_path, awkward):
     options = {"release": awkward["published_games"], "output": tmp_path}
     assert run(capsys, "statistics", **options, confidence_pct=80, min_group_size=500)[0] == 0

@@ -191,7 +191,8 @@ def test_scatter_sample_is_fair_and_unchanged(spark, data_dir, sql, games):
     eligible, drawn = games.dropna(subset=["r", "w"]), {row.row_no for row in sample}
     assert len(sample) == len(drawn) == min(2000, len(eligible))
     copied = "row_no, name, if(isnan(price), NULL, price), price_group, owners_midpoint, r, w, total_ratings"
-    rows = sql.sql(f"WITH {PUBLISHED_GAMES} SELECT {copied}, try(log10(total_ratings)) FROM games").fetchall()
+    log_ratings = "CASE WHEN total_ratings > 0 THEN log10(total_ratings) END"
+    rows = sql.sql(f"WITH {PUBLISHED_GAMES} SELECT {copied}, {log_ratings} FROM games").fetchall()
     assert_same_rows(sample, [row for row in rows if row[0] in drawn])
     for name in ("row_no", "wilson_score") if drawn else ():
         mean = np.mean([row[name] for row in sample])

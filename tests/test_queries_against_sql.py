@@ -4,15 +4,18 @@ from importlib import import_module
 
 import pytest
 
+from shelfscore.operators.joins import BROADCAST_LIMIT_SETTING
 from shelfscore.queries import quality, quality_sql
 from shelfscore.queries.registry import all_queries
-from tests.helpers import assert_same_rows
+from shelfscore.session import temporary_setting
+from tests.helpers import assert_same_rows, open_tables
 
 STATED_QUERIES = [
     pytest.param(query, statement, id=name)
     for name, query in all_queries().items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL", None))
 ]
+WITH_LOOKUPS = ("crawl_status", "describe_columns", "score_box_stats", "codebook_quarantine", "search_export")
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
@@ -34,3 +37,13 @@ def test_whole_result(spark, data_dir, sql, query, statement):
 )
 def test_result_apart_from_free_text(spark, data_dir, sql, query, statement, free_text):
     assert_same_rows(query(spark, data_dir).drop(free_text), sql.sql(statement).fetchall())
+
+
+@pytest.mark.parametrize(("query", "statement"), [case for case in STATED_QUERIES if case.id in WITH_LOOKUPS])
+def test_result_when_nothing_fits_a_broadcast(spark, data_dirs, query, statement):
+    expected = open_tables(data_dirs["awkward"]).sql(statement).fetchall()
+    with (
+        temporary_setting(spark, BROADCAST_LIMIT_SETTING, "0"),
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        assert_same_rows(query(spark, data_dirs["awkward"]), expected)
