@@ -6,6 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfscore.jobs import analysis, collection, curation, exports, maintenance, rebuild, validation
@@ -76,7 +77,7 @@ OPTION_GROUPS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print its facts as JSON. The exit status is 1 if it failed or an input is missing."""
+    """Run one job and print its facts as JSON. The exit status is 1 if it failed or its inputs are unfit."""
     options = vars(_parser().parse_args(arguments))
     job = JOBS[options["job"]]
     values = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
@@ -84,8 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with exact_column_names(spark):
             result = job(spark, **values)
-    except MissingInput as missing:
-        result = JobResult({}, failure=str(missing))
+    except (MissingInput, AnalysisException, ValueError) as unfit:
+        result = JobResult({}, failure=str(unfit).splitlines()[0])
     report = {"facts": result.facts, "warnings": list(result.warnings), "failure": result.failure}
     json.dump(report, sys.stdout, indent=2, default=str)
     print()

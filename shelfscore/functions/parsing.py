@@ -96,7 +96,7 @@ def _whole_digits(decimal: Column) -> Column:
     integers above 2^53 and hide tiny fractions.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(decimal, DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_extract(F.concat(whole, fraction), r"^\d*[1-9]", 0)
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     zeros = shift + F.length(whole) - F.length(digits)
     padded = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))

@@ -101,14 +101,15 @@ def run_statistics(
     games = selection.apply(read_release(spark, release))
     if failure := _too_little_data(games):
         return JobResult({"tests": hypotheses.summary(games, min_group_size)}, failure=failure)
+    group_means = hypotheses.mean_intervals(games, [confidence_pct])
     tables = deliver(
         spark,
         output,
         tests=lambda: hypotheses.summary(games, min_group_size),
-        group_means=lambda: hypotheses.mean_intervals(games, [confidence_pct]),
+        group_means=lambda: group_means,
         normality=lambda: distributions.shape_verdicts(games),
     )
-    return JobResult(tables)
+    return JobResult(tables, {test.test_name: test.interpretation for test in tables["tests"].collect()})
 
 
 def predict(spark: SparkSession, release: str, output: str) -> JobResult:

@@ -103,6 +103,7 @@ def summary(games: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> DataFrame
 
 def _summary_row(test: DataFrame, name: Column, statistic: str, effect_size: str, finding: Column) -> DataFrame:
     significant = F.col("p_value") < SIGNIFICANCE
+    no_finding = F.when(F.col(statistic) == 0, "Too few games, or too alike, to tell").otherwise("Within chance")
     return test.select(
         name.alias("test_name"),
         "n",
@@ -110,5 +111,5 @@ def _summary_row(test: DataFrame, name: Column, statistic: str, effect_size: str
         "p_value",
         F.col(effect_size).alias("effect_size"),
         significant.alias("significant"),
-        F.when(significant, finding).otherwise("Nothing beyond chance").alias("interpretation"),
+        F.when(significant, finding).otherwise(no_finding).alias("interpretation"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import schemas
 from shelfscore.sources import files
-from shelfscore.sources.tables import read_release, read_table
+from shelfscore.sources.tables import read_release
 
 LAYOUTS = {
     "stats_pages": schemas.STATS_PAGES,
@@ -24,7 +24,7 @@ def location(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables with a fixed layout."""
-    return read_table(spark, location(data_dir, name), LAYOUTS[name])
+    return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(location(data_dir, name))
 
 
 def release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Folders on any file system that Hadoop knows, and how one is replaced without a gap or a loss.
 
-Nothing here deletes. A replaced folder ``NAME`` moves to ``_NAME.versions`` beside it, where Spark's
+Nothing here deletes. A replaced folder ``NAME`` moves to ``_versions/NAME`` beside it, where Spark's
 readers ignore it and the storage's retention policy can expire it.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 class MissingInput(FileNotFoundError):
-    """There is no table or folder at a location that was given as input."""
+    """A location that was given as input does not hold the table that is needed."""
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
 
 def _versions_folder(spark: SparkSession, location: str) -> str:
     _, path = _open(spark, location)
-    return child(path.getParent().toString(), f"_{path.getName()}.versions")
+    return child(path.getParent().toString(), f"_versions/{path.getName()}")
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

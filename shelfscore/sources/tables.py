@@ -18,14 +18,23 @@ def stored_format(spark: SparkSession, location: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """A table with exactly the layout's columns. CSV files without ``row_no`` get it from their order."""
+    """A table with exactly the layout's columns. Files without ``row_no`` get it from their order.
+
+    Spark would fill any other absent column with nulls, and a job given the wrong table would
+    then publish an empty result. That is an error here.
+    """
     location = files.locate(spark, location)
     file_format = stored_format(spark, location)
-    if file_format != "csv":
-        return spark.read.load(location, file_format, schemas.ddl(layout))
-    header = csv_files.read_header(spark, location)
-    table = csv_files.read_csv(spark, location, layout, header)
-    return _numbered(table.drop("row_no")) if "row_no" in layout and "row_no" not in header else table
+    if file_format == "csv":
+        stored = csv_files.read_header(spark, location)
+        table = csv_files.read_csv(spark, location, layout, stored)
+    else:
+        names_its_columns = file_format == "parquet" and any(files.entries(spark, location))
+        stored = spark.read.parquet(location).columns if names_its_columns else list(layout)
+        table = spark.read.load(location, file_format, schemas.ddl(layout))
+    if absent := [name for name in layout if name not in stored and name != "row_no"]:
+        raise files.MissingInput(f"The table at {location} lacks the columns {', '.join(absent)}.")
+    return _numbered(table.drop("row_no")) if "row_no" in layout and "row_no" not in stored else table
 
 
 def read_release(spark: SparkSession, location: str, keep_stored_types: bool = False) -> DataFrame:

@@ -205,6 +205,15 @@ def test_a_missing_release_is_reported(spark, capsys, tmp_path, sound):
     assert status == 1 and "absent" in report["failure"]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_the_wrong_table_is_refused_before_anything_is_written(spark, capsys, tmp_path, file_format):
+    spark.range(3).toDF("appid").write.save(str(tmp_path / "wrong"), file_format, header=True)
+    status, report = run(capsys, "curate", raw=tmp_path / "wrong", output=tmp_path / "out")
+    assert status == 1 and "lacks the columns name," in report["failure"] and not (tmp_path / "out").exists()
+    status, report = run(capsys, "predict", release=tmp_path / "wrong", output=tmp_path / "out")
+    assert status == 1 and "cannot be resolved" in report["failure"] and not (tmp_path / "out").exists()
+
+
 def test_exploration_reports_the_extent_of_the_selection(spark, capsys, tmp_path, sound):
     _, report = run(capsys, "explore", release=sound["published_games"], output=tmp_path, price_min=1, genres="puzzle")
     assert report["facts"] == {"rows": 30, "year_range": [2023, 2023], "price_range": [9.99, 9.99]}
@@ -226,6 +235,7 @@ def test_any_query_runs_from_the_command_line(spark, capsys, tmp_path, data_dirs
 
 def test_statistics_take_their_parameters_and_refuse_too_little_data(spark, capsys, tmp_path, awkward):
     options = {"release": awkward["published_games"], "output": tmp_path}
+    assert run(capsys, "statistics", **options, confidence_pct=100)[0] == 1 and not list(tmp_path.iterdir())
     assert run(capsys, "statistics", **options, confidence_pct=80, min_group_size=500)[0] == 0
     assert {row["confidence_pct"] for row in csv_rows(tmp_path / "group_means")} == {"80"}
     assert next(row for row in csv_rows(tmp_path / "tests") if row["test_name"] == "welch")["p_value"] == "1.0"
