@@ -8,7 +8,7 @@ from shelfscore.functions.numeric import finite
 from shelfscore.jobs.results import JobResult, deliver
 from shelfscore.operators.inference import MIN_GROUP_SIZE
 from shelfscore.plans import dashboard, distributions, exploration, hypotheses, models
-from shelfscore.plans.selection import EVERYTHING, Selection, all_slices, load_filters
+from shelfscore.plans.selection import EVERYTHING, Selection, all_slices
 from shelfscore.sources.files import child
 from shelfscore.sources.tables import read_release, read_table, store_parquet
 
@@ -18,7 +18,7 @@ MIN_ROWS_TO_ANALYSE = 5
 def refresh_dashboard(spark: SparkSession, release: str, filters: str, output: str) -> JobResult:
     """Deliver the front page under every saved filter: headline figures, games per year and price correlation."""
     games = read_release(spark, release)
-    saved = load_filters(read_table(spark, filters, schemas.SAVED_FILTERS))
+    saved = read_table(spark, filters, schemas.SAVED_FILTERS)
     tables = deliver(
         spark,
         output,

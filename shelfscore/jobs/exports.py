@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import schemas
 from shelfscore.jobs.results import JobResult
-from shelfscore.operators.reshape import literal_table
+from shelfscore.operators.reshape import collect_bounded, literal_table
 from shelfscore.plans import dashboard, exports
-from shelfscore.plans.selection import EVERYTHING, Selection, load_filters
+from shelfscore.plans.selection import EVERYTHING, Selection, selections
 from shelfscore.sources import csv_text
 from shelfscore.sources.csv_files import write_csv
 from shelfscore.sources.files import MissingInput, child, locate
 from shelfscore.sources.tables import read_release, read_table, store_csv, store_parquet, stored_format
 
+# Each search has its pattern checked and planned, and gets a folder of its own.
+MAX_SEARCHES = 2000
+
 
 def export_release(spark: SparkSession, release: str, output: str) -> JobResult:
     """Write every column of a release to ``release_csv``, from which the same values can be loaded."""
@@ -27,7 +30,7 @@ def export_selection(spark: SparkSession, release: str, output: str, selection:
 
 def export_searches(spark: SparkSession, release: str, filters: str, output: str) -> JobResult:
     """Write the hits of every saved search to ``hits/filter_id=N``. An invalid pattern only costs its own search."""
-    saved = load_filters(read_table(spark, filters, schemas.SAVED_FILTERS))
+    saved = selections(collect_bounded(read_table(spark, filters, schemas.SAVED_FILTERS), MAX_SEARCHES, "filters"))
     errors = {key: error for key, selection in saved.items() if (error := selection.pattern_error(spark))}
     searches = {key: selection for key, selection in saved.items() if selection.is_search and key not in errors}
     hits = dashboard.search(read_release(spark, release), searches)

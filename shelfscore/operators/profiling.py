@@ -22,6 +22,7 @@ KINDS = {
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
+MERGE_GROUPS = 512
 
 
 def kind_of(data_type: str) -> str:
@@ -73,20 +74,30 @@ def exact_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def merge_group() -> Column:
+    """An extra grouping key that merges the sketches of many scan tasks in two stages rather than in one task."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def approximate_profile(df: DataFrame) -> DataFrame:
     """Per column: exact ``non_null`` and ``null_count``, and ``approx_distinct`` from a fixed-size sketch."""
-
-    def profile(name: str, value: Column) -> dict[str, object]:
+    partials = {"rows": F.count("*")}
+    for no, (_, _, value) in enumerate(_cells(df)):
+        partials[f"filled_{no}"] = F.count(value)
         # Sketching hashes admits every type, and empty text, which the sketch itself would skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        partials[f"sketch_{no}"] = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+
+    def profile(no: int, name: str) -> dict[str, object]:
+        non_null = F.zeroifnull(F.sum(f"filled_{no}"))
         return {
             "column_name": name,
-            "non_null": F.count(value),
-            "null_count": F.count("*") - F.count(value),
-            "approx_distinct": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
+            "non_null": non_null,
+            "null_count": F.zeroifnull(F.sum("rows")) - non_null,
+            "approx_distinct": F.least(F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{no}")), non_null),
         }
 
-    return aggregate_to_rows(df, (profile(name, value) for name, _, value in _cells(df)))
+    sketches = df.groupBy(merge_group()).agg(*named(partials))
+    return aggregate_to_rows(sketches, (profile(no, name) for no, name in enumerate(df.columns)))
 
 
 def fingerprint(df: DataFrame) -> DataFrame:

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from shelfscore.functions.numeric import sample_std, varies
 from shelfscore.operators.joins import lookup
 from shelfscore.operators.order_statistics import quantiles, quartiles
+from shelfscore.operators.profiling import merge_group
 from shelfscore.operators.reshape import literal_table
 
 WHISKER_REACH = 1.5
 
+# A sketch of this size misses the rank of a quantile by about 0.1%.
+QUANTILE_SKETCH_SIZE = 2000
+
 # Density curves, in bandwidths: the margin beyond the extremes, the width of the cells in which
 # values are pooled, and the distance beyond which a kernel is below 1e-21 of its peak.
 CURVE_MARGIN = 3
@@ -39,6 +43,23 @@ def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return described.select(*keys, "n", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
 
 
+def estimated_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact count and extremes of each group, with quartiles from a KLL sketch: a single scan."""
+    sketches = values.groupBy(*keys, merge_group()).agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    return sketches.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        *(F.kll_sketch_get_quantile_double(merged, F.lit(pct / 100)).alias(f"q{pct}") for pct in (25, 50, 75)),
+        F.max("max_value").alias("max_value"),
+    )
+
+
 def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """The ``count`` in each of ``bins`` equal bins between a group's extremes, empty bins included.
 

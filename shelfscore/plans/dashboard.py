@@ -1,6 +1,6 @@
 """The tables behind the dashboard's front page, its filter widgets and its search."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from shelfscore.functions.numeric import finite, is_finite, nan_to_null
 from shelfscore.operators.ordering import with_row_numbers
 from shelfscore.operators.reshape import literal_table, tag
 from shelfscore.operators.sampling import sample_rows
-from shelfscore.plans.selection import SavedFilters, Selection, all_slices, slices
+from shelfscore.plans.selection import Selection, all_slices, slices
 
 DETAIL_COLUMNS = (
     "name",
@@ -28,7 +28,7 @@ DETAIL_COLUMNS = (
 SCATTER_POINTS = 2000
 
 
-def overview(games: DataFrame, filters: SavedFilters) -> DataFrame:
+def overview(games: DataFrame, filters: DataFrame) -> DataFrame:
     """The headline figures under each filter; they are 0 where nothing matches."""
     return (
         all_slices(games.withColumn("matched", F.lit(True)), filters)
@@ -44,7 +44,7 @@ def overview(games: DataFrame, filters: SavedFilters) -> DataFrame:
     )
 
 
-def games_by_year(games: DataFrame, filters: SavedFilters) -> DataFrame:
+def games_by_year(games: DataFrame, filters: DataFrame) -> DataFrame:
     """The number of games per filter and release year."""
     dated = games.where(F.col("year").isNotNull())
     return slices(dated, filters).groupBy("filter_id", "year").agg(F.count("*").alias("games"))
@@ -76,7 +76,7 @@ def detail_table(games: DataFrame, selection: Selection) -> DataFrame:
     return _best_first(shown.select("row_no", *columns)).select("row_no", "rank_no", *columns)
 
 
-def search(games: DataFrame, searches: SavedFilters) -> DataFrame:
+def search(games: DataFrame, searches: Mapping[int, Selection]) -> DataFrame:
     """All hits of each search, with every column, ranked by score. The patterns must be valid."""
     hits = tag(games, "filter_id", {key: selection.finds(games) for key, selection in searches.items()}, "bigint")
     return _best_first(_for_display(hits), by=["filter_id"])

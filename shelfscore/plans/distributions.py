@@ -31,9 +31,6 @@ MAIN_VARIABLES = (*PLOTTED_VARIABLES, "total_ratings")
 # Dearer games are rare bundles and special editions, which would squeeze the rest into a few bins.
 HISTOGRAM_PRICE_LIMIT = 60
 
-# Estimated quantiles miss their rank by at most one part in this many.
-SKETCH_ACCURACY = 1000
-
 BY_VARIABLE = ["column_name"]
 BY_FACET = ["facet", "label"]
 
@@ -136,13 +133,7 @@ def estimated_genre_quartiles(
 ) -> DataFrame:
     """Quartiles per genre and variable from mergeable sketches, in one scan; counts and extremes are exact."""
     values = variables(tag(games, "genre", genre_conditions(games)), names, keep=["genre"])
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
-    return values.groupBy("genre", "column_name").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        *(quartiles[no].alias(name) for no, name in enumerate(("q25", "q50", "q75"))),
-        F.max("value").alias("max_value"),
-    )
+    return shapes.estimated_quartiles(values, ["genre", *BY_VARIABLE])
 
 
 def _every_variable(games: DataFrame, names: Sequence[str]) -> DataFrame:

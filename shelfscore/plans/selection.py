@@ -1,21 +1,23 @@
 """Dashboard selections, as plain predicates that Spark can push into the scan."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import all_of, any_of, column
-from shelfscore.operators.reshape import collect_bounded, tag, with_empty_groups
+from shelfscore.functions.games import genre_conditions
+from shelfscore.functions.logic import all_of, any_of, column, fails, true_labels
+from shelfscore.functions.numeric import nan_to_null
+from shelfscore.operators.reshape import tag
 from shelfscore.schemas import FLAG_PREFIX
 
 ANY_DEVELOPER = "All"
 
-# Selections become part of the query plan, so their number has to stay that of hand-made settings.
-MAX_SAVED_FILTERS = 2000
+# Beyond this many filters, planning their predicates costs more than joining them.
+MAX_INLINED_FILTERS = 40
 
 # Ignore case, let classes such as \w cover all of Unicode, and end lines only at \n.
 PATTERN_FLAGS = "(?iUd)"
@@ -83,20 +85,48 @@ class Selection:
 
 EVERYTHING = Selection()
 
-SavedFilters = Mapping[int, Selection]
 
-
-def load_filters(saved: DataFrame) -> SavedFilters:
-    """The selections of a table of saved filters, by ``filter_id``."""
-    rows = (row.asDict() for row in collect_bounded(saved, MAX_SAVED_FILTERS, "saved filters"))
+def selections(saved: Iterable[Row]) -> dict[int, Selection]:
+    """Rows of a table of saved filters as selections, by ``filter_id``."""
+    rows = (row.asDict() for row in saved)
     return {settings.pop("filter_id"): Selection(**settings) for settings in rows}
 
 
-def slices(games: DataFrame, filters: SavedFilters) -> DataFrame:
-    """Each game once per filter that it matches, with the ``filter_id``: one scan serves all filters."""
-    return tag(games, "filter_id", {key: selection.matches(games) for key, selection in filters.items()}, "bigint")
+def slices(games: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each game once per saved filter that it matches, with the ``filter_id``: one scan serves all filters.
+
+    A few filters become predicates, which read only the columns they name. More are joined.
+    """
+    few = saved.take(MAX_INLINED_FILTERS + 1)
+    if len(few) > MAX_INLINED_FILTERS:
+        return _joined_slices(games, saved)
+    return tag(games, "filter_id", {key: chosen.matches(games) for key, chosen in selections(few).items()}, "bigint")
 
 
-def all_slices(games: DataFrame, filters: SavedFilters) -> DataFrame:
+def all_slices(games: DataFrame, saved: DataFrame) -> DataFrame:
     """``slices`` plus a row of nulls per filter, so that a filter without matches still gets a result."""
-    return with_empty_groups(slices(games, filters), ["filter_id"], [(key,) for key in filters])
+    return slices(games, saved).unionByName(saved.select("filter_id"), allowMissingColumns=True)
+
+
+def _joined_slices(games: DataFrame, saved: DataFrame) -> DataFrame:
+    """``Selection.matches`` as a join, in which a game meets only the filters that are open to its year."""
+    flags, any_year = genre_conditions(games), F.lit("any")
+    years = F.when(F.size("years") > 0, F.array_distinct("years").cast("array<string>")).otherwise(F.array(any_year))
+    filters = saved.select(
+        "filter_id",
+        "chart_year",
+        F.coalesce("price_min", "price_max").isNull().alias("any_price"),
+        F.coalesce("price_min", F.lit(-math.inf)).alias("price_min"),
+        nan_to_null(F.coalesce("price_max", F.lit(math.inf))).alias("price_max"),
+        F.array_intersect("genres", F.lit(list(flags))).alias("chosen_genres"),
+        F.explode(years).alias("year_key"),
+    )
+    keyed = games.withColumn("flagged_genres", true_labels(flags))
+    keyed = keyed.withColumn("year_key", F.explode(F.array(F.col("year").cast("string"), any_year)))
+    return (
+        keyed.join(filters, "year_key")
+        .where(F.isnull("chart_year") | (F.col("year") == F.col("chart_year")))
+        .where(F.col("any_price") | F.col("price").between(F.col("price_min"), F.col("price_max")))
+        .where(fails(F.size("chosen_genres") > 0) | F.arrays_overlap("chosen_genres", "flagged_genres"))
+        .select(*map(column, games.columns), "filter_id")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.jobs.analysis import refresh_dashboard
 from shelfscore.plans import dashboard, exploration, hypotheses
-from shelfscore.plans.selection import SavedFilters, all_slices, load_filters, slices
+from shelfscore.plans.selection import all_slices, slices
 from shelfscore.session import new_work_folder
 from shelfscore.sources.catalog import location, release, table
 
@@ -67,5 +67,5 @@ def popularity_correlation_by_filter(spark: SparkSession, data_dir: str) -> Data
     return hypotheses.popularity_correlation(all_slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
 
 
-def _games_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SavedFilters]:
-    return release(spark, data_dir), load_filters(table(spark, data_dir, "saved_filters"))
+def _games_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return release(spark, data_dir), table(spark, data_dir, "saved_filters")

@@ -9,7 +9,7 @@ from shelfscore.jobs import validation as jobs
 from shelfscore.jobs.curation import review_quality
 from shelfscore.operators import profiling
 from shelfscore.plans import audit, codebook, diagnosis, validation
-from shelfscore.plans.selection import load_filters, slices
+from shelfscore.plans.selection import slices
 from shelfscore.session import new_work_folder
 from shelfscore.sources.catalog import location, release, table
 from shelfscore.sources.tables import read_release
@@ -63,7 +63,7 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_checks_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's checklist on the games that each saved filter selects."""
-    filters = load_filters(table(spark, data_dir, "saved_filters"))
+    filters = table(spark, data_dir, "saved_filters")
     return validation.slice_checklist(slices(release(spark, data_dir), filters), ["filter_id"])
 
 

@@ -54,15 +54,20 @@ def test_filters_on_parsed_pages_do_not_repeat_the_parsing(spark, data_dirs, pla
         "trend_lines",
         "moment_profile",
         "missingness_report",
-        "approx_genre_quartiles",
     ],
 )
 def test_all_filters_genres_and_columns_share_one_scan_and_one_shuffle(spark, data_dirs, plan_of, name):
     plan = plan_of(all_queries()[name](spark, data_dirs["sample"]))
-    assert steps(plan, "Scan parquet") == steps(plan, "Exchange") == 1
+    assert plan.count("published_games.parquet") == steps(plan, "Exchange") == 1
     assert steps(plan, "BroadcastNestedLoopJoin") == steps(plan, "CartesianProduct") == 0
 
 
+@pytest.mark.parametrize("name", ["approx_genre_quartiles", "approx_column_profile"])
+def test_sketches_come_from_one_scan_and_merge_in_two_stages(spark, data_dirs, plan_of, name):
+    plan = plan_of(all_queries()[name](spark, data_dirs["sample"]))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 2)
+
+
 @pytest.mark.parametrize(
     ("name", "reduction"),
     [
