@@ -7,7 +7,7 @@ from shelfscore.jobs.results import JobResult
 from shelfscore.plans import readings as reading_plans
 from shelfscore.plans.repair import repair_types
 from shelfscore.session import exact_column_names
-from shelfscore.sources.csv_files import read_csv, read_header, write_csv
+from shelfscore.sources.csv_files import read_back, read_csv, read_header, write_csv
 from shelfscore.sources.files import MissingInput, child, locate
 from shelfscore.sources.tables import read_release, read_table, store_parquet, stored_format
 
@@ -24,7 +24,7 @@ def repair(spark: SparkSession, table: str, output: str | None = None) -> JobRes
     as_text = dict.fromkeys(header, "string")
     with exact_column_names(spark):
         write_csv(repair_types(read_csv(spark, source, as_text, header)), target)
-        repaired = read_csv(spark, target, schemas.release_layout(as_text), list(as_text))
+        repaired = read_back(spark, target, schemas.release_layout(as_text))
     facts = {"rows": repaired.count(), "column_count": len(as_text), "types": schemas.layout_of(repaired)}
     return JobResult({"release": repaired}, facts)
 

@@ -1,11 +1,12 @@
 """Restoring the column types of a release that was stored as text."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import column, first_label, holds, let
+from shelfscore.functions.logic import column, first_label, holds
 from shelfscore.functions.parsing import iso_date_or_time, number, whole_number
 from shelfscore.schemas import FLAG_PREFIX
 
@@ -28,8 +29,18 @@ def repair_types(release: DataFrame) -> DataFrame:
     Known columns may be absent, and other columns pass through. No value is checked against a
     range or recomputed, and repairing a repaired table changes nothing.
     """
-    repairs = {name: repair for name in release.columns if (repair := _repair_for(name))}
-    return release.withColumns({name: repair(F.trim(column(name).cast("string"))) for name, repair in repairs.items()})
+    families = defaultdict(list)
+    for name in release.columns:
+        if repair := _repair_for(name):
+            families[repair].append(name)
+
+    # Columns of a kind pass through their parser as one array, so the plan holds each parser once.
+    repaired = release
+    for repair, names in families.items():
+        cells = F.array(*(F.trim(column(name).cast("string")) for name in names))
+        repaired = repaired.withColumn("_cells", F.transform(cells, repair))
+        repaired = repaired.withColumns({name: F.get("_cells", no) for no, name in enumerate(names)})
+    return repaired.drop("_cells")
 
 
 def _repair_for(name: str) -> Callable[[Column], Column] | None:
@@ -42,7 +53,7 @@ def _repair_for(name: str) -> Callable[[Column], Column] | None:
 
 def _genre_flag(text: Column) -> Column:
     """Most flags are a plain 0, which needs no parsing."""
-    return holds((text != "0") & (let(text, number) >= 1)).cast("int")
+    return holds((text != "0") & (number(text) >= 1)).cast("int")
 
 
 def _truth_flag(text: Column) -> Column:

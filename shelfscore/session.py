@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond this size the JVM would interpret a generated method, as happens with many genres or filters.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column operation doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -31,38 +31,51 @@ READ_OPTIONS = {**QUOTING, "multiLine": True, "nullValue": uuid.uuid4().hex}
 
 def write_csv(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder at ``location`` with the table as UTF-8 CSV files, each with a header."""
-    cells = df.select(*(_to_cell(column(name), data_type).alias(name) for name, data_type in df.dtypes))
+    special = [(name, data_type) for name, data_type in df.dtypes if data_type.startswith(("double", "array"))]
+    cells = df.withColumns({name: _to_cell(column(name), data_type) for name, data_type in special})
     with files.replacing(df.sparkSession, location) as folder:
         cells.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
 
 
+def read_back(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+    """The table that ``write_csv`` wrote with this layout."""
+    lists = {name: data_type for name, data_type in layout.items() if data_type.startswith("array")}
+    stored_types = ["string" if name in lists else data_type for name, data_type in layout.items()]
+    table = _scan(spark, location, list(layout), stored_types, lineSep="\n").toDF(*layout)
+    return table.withColumns({name: _from_cell(column(name), data_type) for name, data_type in lists.items()})
+
+
 def read_header(spark: SparkSession, location: str) -> list[str]:
     """The column names of a CSV table exactly as written, without reading its records."""
     header = spark.read.options(**READ_OPTIONS).csv(location).first()
-    return [name or "" for name in header or ()]
+    if header is None:
+        raise files.MissingInput(f"The CSV table at {location} has no header.")
+    return [name or "" for name in header]
 
 
 def read_csv(spark: SparkSession, location: str, layout: Layout, header: Sequence[str]) -> DataFrame:
-    """The layout's columns from CSV files with the given header; a file with another header is an error.
+    """Those of the layout's columns that the header has, from CSV files written by any program.
 
-    Of columns named twice the first counts. Absent columns, and cells that don't fit their type, are null.
+    Of columns named twice the first counts. Cells that don't fit their type are null.
     """
+    text = _scan(spark, location, header, ["string"] * len(header))
+    cells = {name: column(text.columns[header.index(name)]) for name in layout if name in header}
+    return text.select(*(_from_cell(cell, layout[name]).alias(name) for name, cell in cells.items()))
+
+
+def _scan(spark: SparkSession, location: str, header: Sequence[str], types: Sequence[str], **options: str) -> DataFrame:
+    """One column per field of the header, in order; a file with another header is an error."""
     # Spark refuses names that differ only in case, so such a header can only be read by position.
     by_position = len({name.lower() for name in header if name}) < len(header)
-    fields = [f"field_{no}" for no in range(len(header))] if by_position else list(header)
-    text = spark.read.options(**READ_OPTIONS, header=True, enforceSchema=by_position).csv(
-        location, ddl(dict.fromkeys(fields or layout, "string"))
-    )
-    cells = {name: column(fields[header.index(name)]) if name in header else F.lit(None) for name in layout}
-    return text.select(*(_from_cell(cell.cast("string"), layout[name]).alias(name) for name, cell in cells.items()))
+    names = [f"field_{no}" for no in range(len(header))] if by_position else header
+    reader = spark.read.options(**READ_OPTIONS, **options, header=True, enforceSchema=by_position)
+    return reader.csv(location, ddl(dict(zip(names, types, strict=True))))
 
 
 def _to_cell(value: Column, data_type: str) -> Column:
-    if data_type == "array<string>":
-        return to_list_literal(value)
-    if data_type.startswith("array"):
-        return F.to_json(value)
-    return nan_to_null(value) if data_type == "double" else value
+    if data_type == "double":
+        return nan_to_null(value)
+    return to_list_literal(value) if data_type == "array<string>" else F.to_json(value)
 
 
 def _from_cell(cell: Column, data_type: str) -> Column:

@@ -66,7 +66,7 @@ def store_parquet(df: DataFrame, location: str) -> DataFrame:
 def store_csv(df: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` with CSV files, and return it as loaded from them."""
     csv_files.write_csv(df, location)
-    return csv_files.read_csv(df.sparkSession, location, schemas.layout_of(df), df.columns)
+    return csv_files.read_back(df.sparkSession, location, schemas.layout_of(df))
 
 
 def _numbered(df: DataFrame) -> DataFrame:

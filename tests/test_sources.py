@@ -23,7 +23,7 @@ def test_csv_keeps_any_text_and_list(spark, tmp_path):
         (text, no, chance.choice([None, [], chance.sample(texts, 2), [None]]), chance.choice(texts))
         for no, text in enumerate(texts)
     ]
-    layout = {"first": "string", "no": "int", 'a.`b`, "c"': "array<string>", "last": "string"}
+    layout = {"first": "string", "no": "int", 'a.`b`, "c"': "array<string>", " la\rst ": "string"}
     table = literal_table(spark, rows, layout)
     once = tables.store_csv(table.repartition(3), str(tmp_path / "once"))
     assert_same_rows(once, rows)
@@ -56,6 +56,12 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         tables.read_release(spark, str(tmp_path)).collect()
 
 
+def test_a_csv_file_without_a_header_is_no_table(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("\n")
+    with pytest.raises(files.MissingInput, match="no header"):
+        tables.read_table(spark, str(tmp_path), schemas.RAW_GAMES)
+
+
 def test_landed_rows_may_be_json_lines(spark, tmp_path):
     (tmp_path / "pages.jsonl").write_text('{"page_id": 1, "fetched_at": "2026-06-01T23:59:00", "body": "{}"}\n')
     page = tables.read_table(spark, str(tmp_path), schemas.STATS_PAGES).first()
