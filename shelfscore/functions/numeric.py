@@ -67,5 +67,5 @@ def finite_pair(x: Column, y: Column) -> tuple[Column, Column]:
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r over the finite pairs; null unless both variables vary."""
     x, y = finite_pair(x, y)
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    r = finite(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return F.when(varies(x) & varies(y), clip(r, -1.0, 1.0))

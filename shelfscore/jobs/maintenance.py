@@ -15,7 +15,8 @@ from shelfscore.sources.tables import read_release, read_table, store_parquet, s
 def repair(spark: SparkSession, table: str, output: str | None = None) -> JobResult:
     """Restore the column types of a CSV release and rewrite it in place, or at ``output`` if that is given.
 
-    The columns keep their order. A stop at any moment leaves the old or the new table whole.
+    The columns keep their order, and a single file becomes a folder of the same name. A stop at
+    any moment leaves the old or the new table whole.
     """
     source, target = locate(spark, table), output or table
     if stored_format(spark, source) != "csv":

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.distributions import SIGNIFICANCE, SMALLEST_P_VALUE
-from shelfscore.functions.numeric import varies
+from shelfscore.functions.numeric import finite, varies
 from shelfscore.functions.shapiro_wilk import MAX_SAMPLE_SIZE, shapiro_wilk
 from shelfscore.operators.order_statistics import ks_distances
 from shelfscore.operators.sampling import sample_rows
@@ -17,7 +17,7 @@ from shelfscore.session import checkpoint
 def whole_table_tests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The Jarque-Bera test and the Kolmogorov-Smirnov distance to the fitted normal, on all values.
 
-    Null values are ignored. Groups with fewer than three values, or only equal ones, get nulls.
+    Groups with fewer than three values, or only equal ones, get nulls.
     """
     value = F.col("value")
     testable = (F.count(value) >= 3) & varies(value)
@@ -26,12 +26,12 @@ def whole_table_tests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         values.groupBy(*keys).agg(
             F.count(value).alias("n"),
             F.avg(value).alias("mean"),
-            F.when(testable, F.stddev_samp(value)).alias("std"),
-            F.when(testable, statistic).alias("jarque_bera"),
+            F.when(testable, finite(F.stddev_samp(value))).alias("std"),
+            F.when(testable, finite(statistic)).alias("jarque_bera"),
         )
     )
     normals = fits.where(F.col("std") > 0).select(*keys, "mean", "std")
-    distances = ks_distances(values.where(value.isNotNull()), keys, normals)
+    distances = ks_distances(values, keys, normals)
     tail = F.exp(-F.col("jarque_bera") / 2)
     return fits.join(distances, list(keys), "left").select(
         *keys,

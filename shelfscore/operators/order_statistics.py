@@ -17,10 +17,15 @@ from shelfscore.functions.distributions import normal_cdf
 from shelfscore.operators.joins import lookup
 from shelfscore.session import checkpoint
 
+# The first scan's ranges are about 0.1% wide; each further scan splits a range this many times.
 FIRST_SCAN_BITS = 10
 PARTS_PER_SPLIT = 1024
+
+# The most different values that one task sorts, and the error allowed in estimating their number.
 SORT_LIMIT = 1_000_000
 VARIETY_ERROR = 0.2
+
+FEW_PARTS = 500
 LARGEST_SPLITTABLE = 1e290
 
 
@@ -94,9 +99,12 @@ def _narrow_to_values(
         kept = checkpoint(keep(ranges))
         single_values.append(kept.where(low == high))
         wide = kept.where(low < high)
-        most_values = wide.agg(F.max("variety")).first()[0]
-        if most_values is None:
+        most_values, parts = wide.agg(F.max("variety"), F.slice(F.collect_set("part"), 1, FEW_PARTS + 1)).first()
+        if not parts:
             break
+        if len(parts) <= FEW_PARTS:
+            # This is cheaper than probing the join, and turns away nearly all values.
+            inside = inside.where(F.col("part").isin(parts))
         sortable = most_values <= sort_limit
         part = value if sortable else F.floor((value - low) / (high - low) * PARTS_PER_SPLIT)
         inside = lookup(inside.drop("n"), wide, [*keys, "start", "part"])

@@ -1,7 +1,6 @@
 """The shape of a distribution: summaries, histograms, box plots, density curves and moments.
 
 Inputs are in long form: one or more non-null key columns and a finite double ``value``.
-``describe`` and ``moments`` also take null values, which stand for a group without adding to it.
 """
 
 import math
@@ -39,7 +38,7 @@ def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
-    described = summary.join(quartiles(values.where(value.isNotNull()), keys), list(keys), "left")
+    described = summary.join(quartiles(values, keys), list(keys))
     return described.select(*keys, "n", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
 
 

@@ -36,6 +36,7 @@ def data_dictionary(games: DataFrame, docs: DataFrame) -> DataFrame:
     type_status = first_label(
         {"undocumented": fails(doc_type != ""), "match": documented_kind == F.col("actual_kind")}, otherwise="mismatch"
     )
-    return columns.join(F.broadcast(entries.drop("column_name")), name == F.col("target"), "left").select(
+    one_per_column = F.broadcast(entries.drop("column_name"))
+    return columns.join(one_per_column, name == F.col("target"), "left").select(
         *columns.columns, "doc_type", "origin", "description", "qa_rule", type_status.alias("type_status")
     )

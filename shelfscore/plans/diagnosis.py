@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.games import dollars, owner_columns
 from shelfscore.functions.numeric import clip, finite, percentage
 from shelfscore.operators.profiling import missing_counts
-from shelfscore.operators.reshape import aggregate_to_rows, finite_values, with_empty_groups
+from shelfscore.operators.reshape import aggregate_to_rows, finite_values, for_every_variable
 from shelfscore.operators.shapes import box_plot, describe
 from shelfscore.plans.curation import rating_count, release_year
 
@@ -121,9 +121,8 @@ def _chart_prices(raw: DataFrame | None, games: DataFrame) -> DataFrame:
 
 
 def _spread(values: DataFrame, subjects: list[str]) -> DataFrame:
-    complete = with_empty_groups(values, ["column_name"], [(subject,) for subject in subjects])
     names = {"column_name": "subject", "n": "count", "min_value": "min", "max_value": "max"}
-    return describe(complete, ["column_name"]).withColumnsRenamed(names)
+    return for_every_variable(describe(values, ["column_name"]), subjects).withColumnsRenamed(names)
 
 
 def _metric(topic: str, subject: str, metric: str, value: Column) -> dict[str, object]:

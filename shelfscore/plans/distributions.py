@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.games import facet_labels, genre_conditions, total_ratings
 from shelfscore.functions.numeric import correlation, is_finite
 from shelfscore.operators import normality, shapes
-from shelfscore.operators.reshape import finite_values, tag, with_empty_groups, with_facets
+from shelfscore.operators.reshape import finite_values, for_every_variable, tag, with_empty_groups, with_facets
 
 NUMERIC_VARIABLES = (
     "year",
@@ -50,7 +50,7 @@ def scores_by_facet(games: DataFrame, *facets: str) -> DataFrame:
 
 def describe(games: DataFrame, names: Sequence[str] = NUMERIC_VARIABLES) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each variable."""
-    return shapes.describe(_every_variable(games, names), BY_VARIABLE)
+    return for_every_variable(shapes.describe(variables(games, names), BY_VARIABLE), names)
 
 
 def describe_free_and_paid(games: DataFrame) -> DataFrame:
@@ -90,12 +90,12 @@ def qq_points(games: DataFrame, names: Sequence[str] = PLOTTED_VARIABLES) -> Dat
 
 def moments(games: DataFrame, names: Sequence[str] = MAIN_VARIABLES) -> DataFrame:
     """Skewness and excess kurtosis of each variable."""
-    return shapes.moments(_every_variable(games, names), BY_VARIABLE)
+    return for_every_variable(shapes.moments(variables(games, names), BY_VARIABLE), names)
 
 
 def normality_tests(games: DataFrame, names: Sequence[str] = MAIN_VARIABLES) -> DataFrame:
     """Jarque-Bera and Kolmogorov-Smirnov figures of each variable, from all rows."""
-    return normality.whole_table_tests(_every_variable(games, names), BY_VARIABLE)
+    return for_every_variable(normality.whole_table_tests(variables(games, names), BY_VARIABLE), names)
 
 
 def shapiro_tests(games: DataFrame, names: Sequence[str] = MAIN_VARIABLES) -> DataFrame:
@@ -105,8 +105,8 @@ def shapiro_tests(games: DataFrame, names: Sequence[str] = MAIN_VARIABLES) -> Da
 
 def shape_verdicts(games: DataFrame) -> DataFrame:
     """Each main variable's moments beside the verdict of the Shapiro-Wilk test."""
-    verdicts = shapiro_tests(games).select("column_name", "p_value", "is_normal")
-    return moments(games).join(F.broadcast(verdicts), "column_name", "left")
+    one_per_variable = shapiro_tests(games).select("column_name", "p_value", "is_normal")
+    return moments(games).join(F.broadcast(one_per_variable), "column_name", "left")
 
 
 def score_divergence(games: DataFrame) -> DataFrame:
@@ -134,7 +134,3 @@ def estimated_genre_quartiles(
     """Quartiles per genre and variable from mergeable sketches, in one scan; counts and extremes are exact."""
     values = variables(tag(games, "genre", genre_conditions(games)), names, keep=["genre"])
     return shapes.estimated_quartiles(values, ["genre", *BY_VARIABLE])
-
-
-def _every_variable(games: DataFrame, names: Sequence[str]) -> DataFrame:
-    return with_empty_groups(variables(games, names), BY_VARIABLE, [(name,) for name in names])

@@ -108,7 +108,10 @@ def genre_metrics_long(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def genre_cooccurrence(games: DataFrame) -> DataFrame:
-    """The games that have both of two genres: the lower triangle of the flags' X'X, with its diagonal."""
+    """The games that have both of two genres: the lower triangle of the flags' X'X, with its diagonal.
+
+    Pairs are formed only from that matrix, which has one row per flag, and never from the games.
+    """
     conditions = genre_conditions(games)
     genres = sorted(conditions)
     rows = literal_table(games.sparkSession, list(enumerate(genres)), {"term_no": "int", "genre_a": "string"})
@@ -122,13 +125,13 @@ def genre_trends(games: DataFrame) -> DataFrame:
     """Each genre's releases, share of all releases, price and score per year of the study period."""
     year, count = F.col("year"), F.col("games")
     in_period = games.where(in_study_period(year))
-    releases = in_period.groupBy("year").agg(F.count("*").alias("releases"))
+    one_per_study_year = in_period.groupBy("year").agg(F.count("*").alias("releases"))
     year_before = Window.partitionBy("genre").orderBy(year).rangeBetween(-1, -1)
     return (
         tag(in_period, "genre", genre_conditions(games))
         .groupBy("genre", "year")
         .agg(*figures("games", "avg_price", "weighted_wilson"))
-        .join(F.broadcast(releases), "year")
+        .join(F.broadcast(one_per_study_year), "year")
         .select(
             "genre",
             year,

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder that holds checkpoints and working copies."""
 
+import atexit
 import posixpath
 import tempfile
 import threading
@@ -34,8 +35,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out and get a temporary folder: on a cluster,
-    the executors could not see it.
+    Only a local session may leave the setting out and get a temporary folder, which lasts as long
+    as the program: on a cluster, the executors could not see it.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
@@ -45,7 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscore-"))
+            own_folder = tempfile.TemporaryDirectory(prefix="shelfscore-", ignore_cleanup_errors=True)
+            atexit.register(own_folder.cleanup)
+            context.setCheckpointDir(own_folder.name)
         return context.getCheckpointDir()
 
 

@@ -246,7 +246,8 @@ def test_price_effect(spark, data_dir, games, flags):
     x = design[kept].to_numpy()
     coefficients = np.linalg.lstsq(x, y)[0]
     unexplained = ((y - x @ coefficients) ** 2).sum()
-    errors = np.sqrt(np.linalg.inv(x.T @ x).diagonal() * unexplained / max(len(y) - len(kept), 1))
+    dof = len(y) - len(kept)
+    errors = np.sqrt(np.linalg.inv(x.T @ x).diagonal() * unexplained / dof) if dof else [None] * len(kept)
     r_squared = 1 - unexplained / ((y - y.mean()) ** 2).sum() if brute_force.varies(y) else None
     fitted = dict(zip(kept, zip(coefficients, errors)))
     expected = [(term, *fitted.get(term, (None, None)), len(y), r_squared) for term in design]
