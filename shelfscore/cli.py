@@ -67,6 +67,8 @@ OPTION_GROUPS = {
         "price_min": {"type": float, "help": "lowest price in dollars"},
         "price_max": {"type": float, "help": "highest price in dollars"},
         "genres": {"nargs": "+", "help": "keep games with any of these genres"},
+        "name_pattern": {"help": "a regular expression that the name must contain, in any case"},
+        "developer": {"help": "the exact name of the developer"},
     },
     Landing: {
         "files_per_batch": {"type": int, "default": Landing.files_per_batch, "help": "most files in a micro-batch"},

@@ -24,7 +24,7 @@ def repair(spark: SparkSession, table: str, output: str | None = None) -> JobRes
     header = read_header(spark, source)
     as_text = dict.fromkeys(header, "string")
     with exact_column_names(spark):
-        write_csv(repair_types(read_csv(spark, source, as_text, header)), target)
+        write_csv(repair_types(read_csv(spark.read, source, as_text, header)), target)
         repaired = read_back(spark, target, schemas.release_layout(as_text))
     facts = {"rows": repaired.count(), "column_count": len(as_text), "types": schemas.layout_of(repaired)}
     return JobResult({"release": repaired}, facts)
@@ -33,7 +33,8 @@ def repair(spark: SparkSession, table: str, output: str | None = None) -> JobRes
 def refresh_ratings(spark: SparkSession, release: str, readings: str, output: str) -> JobResult:
     """Merge the newest valid readings into the table ``refreshed``; the others go to ``invalid_readings``.
 
-    The first run starts from the release, and later runs from the table that the last one left.
+    The first run starts from the release, and later runs from the table that the last one left;
+    a new release therefore needs a new ``output``.
     """
     new_readings = read_table(spark, readings, schemas.STATS_READINGS)
     location = child(output, "refreshed")

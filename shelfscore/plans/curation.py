@@ -53,7 +53,7 @@ def quarantined(raw: DataFrame) -> DataFrame:
 
 
 def curate(raw: DataFrame) -> DataFrame:
-    """``row_no`` and the core columns of every raw game that meets the requirements."""
+    """The core columns of every raw game that meets the requirements, after its ``row_no`` if it has one."""
     price, positive, negative = dollars(F.col("initialprice")), F.col("positive"), F.col("negative")
     games = raw.where(all_of(requirements().values())).withColumns(
         {
@@ -72,7 +72,7 @@ def curate(raw: DataFrame) -> DataFrame:
             "genres": genre_list(),
         }
     )
-    return games.select("row_no", *schemas.RELEASE_CORE)
+    return games.select(*(name for name in ("row_no", *schemas.RELEASE_CORE) if name in games.columns))
 
 
 def as_release(games: DataFrame) -> DataFrame:

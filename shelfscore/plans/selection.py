@@ -79,8 +79,10 @@ class Selection:
         return None
 
     def apply(self, games: DataFrame) -> DataFrame:
-        """The matching games."""
-        return games.where(self.matches(games))
+        """The games that all settings select, those of a search included."""
+        if error := self.pattern_error(games.sparkSession):
+            raise ValueError(f"The name pattern is invalid: {error}.")
+        return games.where(self.finds(games))
 
 
 EVERYTHING = Selection()

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfscore.functions.list_literals import parse_list_literal, to_list_literal
 from shelfscore.functions.logic import column
@@ -12,6 +13,8 @@ from shelfscore.functions.numeric import nan_to_null
 from shelfscore.schemas import Layout, ddl
 from shelfscore.sources import files
 
+Reader = DataFrameReader | DataStreamReader
+
 # Files with line breaks inside quotes cannot be split, so their size sets a reader's parallelism.
 RECORDS_PER_FILE = 1_000_000
 
@@ -41,7 +44,7 @@ def read_back(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """The table that ``write_csv`` wrote with this layout."""
     lists = {name: data_type for name, data_type in layout.items() if data_type.startswith("array")}
     stored_types = ["string" if name in lists else data_type for name, data_type in layout.items()]
-    table = _scan(spark, location, list(layout), stored_types, lineSep="\n").toDF(*layout)
+    table = _scan(spark.read.option("lineSep", "\n"), location, list(layout), stored_types).toDF(*layout)
     return table.withColumns({name: _from_cell(column(name), data_type) for name, data_type in lists.items()})
 
 
@@ -53,22 +56,22 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
     return [name or "" for name in header]
 
 
-def read_csv(spark: SparkSession, location: str, layout: Layout, header: Sequence[str]) -> DataFrame:
+def read_csv(reader: Reader, location: str, layout: Layout, header: Sequence[str]) -> DataFrame:
     """Those of the layout's columns that the header has, from CSV files written by any program.
 
     Of columns named twice the first counts. Cells that don't fit their type are null.
     """
-    text = _scan(spark, location, header, ["string"] * len(header))
+    text = _scan(reader, location, header, ["string"] * len(header))
     cells = {name: column(text.columns[header.index(name)]) for name in layout if name in header}
     return text.select(*(_from_cell(cell, layout[name]).alias(name) for name, cell in cells.items()))
 
 
-def _scan(spark: SparkSession, location: str, header: Sequence[str], types: Sequence[str], **options: str) -> DataFrame:
+def _scan(reader: Reader, location: str, header: Sequence[str], types: Sequence[str]) -> DataFrame:
     """One column per field of the header, in order; a file with another header is an error."""
     # Spark refuses names that differ only in case, so such a header can only be read by position.
     by_position = len({name.lower() for name in header if name}) < len(header)
     names = [f"field_{no}" for no in range(len(header))] if by_position else header
-    reader = spark.read.options(**READ_OPTIONS, **options, header=True, enforceSchema=by_position)
+    reader = reader.options(**READ_OPTIONS, header=True, enforceSchema=by_position)
     return reader.csv(location, ddl(dict(zip(names, types, strict=True))))
 
 

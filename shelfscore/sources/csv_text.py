@@ -16,6 +16,9 @@ from shelfscore.sources import files
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
 
+# The records of a longer file are dealt out to many tasks before their fields are parsed.
+LONG_FILE_BYTES = 4 * 1024 * 1024
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.csv`` file of a folder: ``file_id`` (a hash of the name), ``file_name`` and ``content``."""
@@ -31,13 +34,11 @@ def records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     A record is malformed, and all its cells null, if it has another number of fields than its
     header. Blank lines aren't records. Absent columns and empty fields give null.
     """
-    split = csv_files.select("file_id", F.regexp_extract_all("content", F.lit(RECORD), 0).alias("records"))
-    header = F.split(F.get("records", 0), ",")
-    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
-    mapped = split.select("file_id", "records", F.size(header).alias("width"), places.alias("places"))
-    numbered = mapped.select("file_id", "width", "places", F.posexplode_outer("records").alias("record_no", "record"))
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    spread_out = _split_records(csv_files.where(is_long), names).repartition("file_id", "record_no")
+    numbered = _split_records(csv_files.where(~is_long), names).unionByName(spread_out)
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    parsed = numbered.where(F.col("record_no") > 0).withColumn("fields", fields)
+    parsed = numbered.withColumn("fields", fields)
 
     malformed = F.size("fields") != F.col("width")
     cells = F.transform("places", lambda place: let(F.get("fields", place), _unquote))
@@ -49,6 +50,16 @@ def records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _split_records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each data ``record`` as text, with its header's ``width`` and the ``places`` of the named columns in it."""
+    split = csv_files.select("file_id", F.regexp_extract_all("content", F.lit(RECORD), 0).alias("records"))
+    header = F.split(F.get("records", 0), ",")
+    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
+    mapped = split.select("file_id", "records", F.size(header).alias("width"), places.alias("places"))
+    numbered = mapped.select("file_id", "width", "places", F.posexplode_outer("records").alias("record_no", "record"))
+    return numbered.where(F.col("record_no") > 0)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))

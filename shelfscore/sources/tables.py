@@ -1,5 +1,7 @@
 """Stored tables in Parquet, CSV or JSON lines. Types are always declared, never guessed from the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +19,24 @@ def stored_format(spark: SparkSession, location: str) -> str:
     return next((FORMATS_BY_SUFFIX[suffix] for suffix in suffixes if suffix in FORMATS_BY_SUFFIX), "parquet")
 
 
-def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """A table with exactly the layout's columns. Files without ``row_no`` get it from their order.
+def require_columns(location: str, stored: Sequence[str], layout: Layout) -> None:
+    """Spark would fill absent columns with nulls, and a job given the wrong table would publish an empty result."""
+    if absent := [name for name in layout if name not in stored and name != "row_no"]:
+        raise files.MissingInput(f"The table at {location} lacks the columns {', '.join(absent)}.")
 
-    Spark would fill any other absent column with nulls, and a job given the wrong table would
-    then publish an empty result. That is an error here.
-    """
+
+def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+    """A table with exactly the layout's columns. Files without ``row_no`` get it from their order."""
     location = files.locate(spark, location)
     file_format = stored_format(spark, location)
     if file_format == "csv":
         stored = csv_files.read_header(spark, location)
-        table = csv_files.read_csv(spark, location, layout, stored)
+        table = csv_files.read_csv(spark.read, location, layout, stored)
     else:
         names_its_columns = file_format == "parquet" and any(files.entries(spark, location))
         stored = spark.read.parquet(location).columns if names_its_columns else list(layout)
         table = spark.read.load(location, file_format, schemas.ddl(layout))
-    if absent := [name for name in layout if name not in stored and name != "row_no"]:
-        raise files.MissingInput(f"The table at {location} lacks the columns {', '.join(absent)}.")
+    require_columns(location, stored, layout)
     return _numbered(table.drop("row_no")) if "row_no" in layout and "row_no" not in stored else table
 
 
@@ -45,7 +48,8 @@ def read_release(spark: SparkSession, location: str, keep_stored_types: bool = F
     location = files.locate(spark, location)
     if stored_format(spark, location) == "csv":
         header = csv_files.read_header(spark, location)
-        release = csv_files.read_csv(spark, location, schemas.release_layout(dict.fromkeys(header, "string")), header)
+        declared = schemas.release_layout(dict.fromkeys(header, "string"))
+        release = csv_files.read_csv(spark.read, location, declared, header)
     else:
         release = spark.read.parquet(location)
         declared = schemas.release_layout(schemas.layout_of(release))

@@ -11,7 +11,8 @@ from shelfscore.operators.reshape import literal_table
 from shelfscore.schemas import Layout, ddl, layout_of
 from shelfscore.session import temporary_setting
 from shelfscore.sources import files
-from shelfscore.sources.tables import stored_format
+from shelfscore.sources.csv_files import read_csv, read_header
+from shelfscore.sources.tables import require_columns, stored_format
 from shelfscore.streaming.keyed_table import KeyedTable
 
 # State grows with the number of games, so by default it is kept on disk rather than on the heap.
@@ -24,7 +25,7 @@ class Landing:
     """How landed files are taken in.
 
     Without ``follow_seconds`` a stream handles what has landed and ends; with it, the stream keeps
-    looking for files at that interval. ``file_format`` is needed only if the folder starts empty.
+    looking for files at that interval. An empty folder is taken to be for Parquet, or for ``file_format``.
     """
 
     files_per_batch: int = 1000
@@ -35,12 +36,14 @@ class Landing:
         """The files at a location as a stream with a declared schema."""
         location = files.locate(spark, location)
         file_format = self.file_format or stored_format(spark, location)
-        if file_format == "csv":
-            raise ValueError(f"Streams read Parquet or JSON lines, but {location} holds CSV files.")
-        if not files.is_folder(spark, location):
-            # A file source takes a single file only in the guise of a pattern.
-            location = re.sub(r"([^/]+)$", r"{\1}", location)
-        return spark.readStream.load(location, file_format, ddl(layout), maxFilesPerTrigger=self.files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # A file source takes a single file only in the guise of a pattern.
+        source = location if files.is_folder(spark, location) else re.sub(r"([^/]+)$", r"{\1}", location)
+        if file_format != "csv":
+            return reader.load(source, file_format, ddl(layout))
+        header = read_header(spark, location)
+        require_columns(location, header, layout)
+        return read_csv(reader, source, layout, header)
 
 
 CATCH_UP = Landing()

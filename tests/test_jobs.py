@@ -270,6 +270,15 @@ def test_selection_export_is_sorted_and_skips_absent_columns(spark, tmp_path, aw
     assert scores == sorted(scores, reverse=True) and {row["year"] for row in rows} == {"2023"}
 
 
+def test_a_search_can_be_given_on_the_command_line(spark, capsys, tmp_path, awkward):
+    options = {"release": awkward["published_games"], "output": tmp_path, "developer": "moth works"}
+    assert run(capsys, "export-selection", **options, name_pattern="OT+ER")[0] == 0
+    hits = csv_rows(tmp_path / "selected_games")
+    assert {(row["name"], row["developer"]) for row in hits} == {("Tin Otter", "moth works")}
+    status, report = run(capsys, "export-selection", **options, name_pattern="(otter")
+    assert status == 1 and "Unclosed group" in report["failure"]
+
+
 def test_each_search_gets_its_files_and_invalid_patterns_are_reported(spark, tmp_path, awkward):
     result = exports.export_searches(spark, awkward["published_games"], awkward["saved_filters"], str(tmp_path))
     assert len(result.warnings) == 2 and any("Unclosed group" in warning for warning in result.warnings)

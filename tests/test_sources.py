@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscore import schemas, session
 from shelfscore.operators.reshape import literal_table
-from shelfscore.sources import files, tables
+from shelfscore.sources import csv_text, files, tables
 from tests import made_up
 from tests.helpers import assert_same_rows
 from tests.test_functions import TRICKY_CHARACTERS
@@ -62,6 +62,15 @@ def test_a_csv_file_without_a_header_is_no_table(spark, tmp_path):
         tables.read_table(spark, str(tmp_path), schemas.RAW_GAMES)
 
 
+def test_a_long_csv_file_is_parsed_by_several_tasks(spark):
+    filler = "x" * (csv_text.LONG_FILE_BYTES // 1000)
+    long = "note,appid\n" + "".join(f"{filler},{no}\n" for no in range(1, 1001))
+    contents = literal_table(spark, [(1, "long.csv", long), (2, "short.csv", "appid\n1")], schemas.EXPORT_FILES)
+    records = csv_text.records(contents, ["appid"])
+    assert_same_rows(records, [(2, 1, False, "1"), *((1, no, False, str(no)) for no in range(1, 1001))])
+    assert max(size for _, size in records.groupBy(F.spark_partition_id()).count().collect()) < 400
+
+
 def test_landed_rows_may_be_json_lines(spark, tmp_path):
     (tmp_path / "pages.jsonl").write_text('{"page_id": 1, "fetched_at": "2026-06-01T23:59:00", "body": "{}"}\n')
     page = tables.read_table(spark, str(tmp_path), schemas.STATS_PAGES).first()

@@ -1,7 +1,9 @@
 """Streams end up with the batch result, whatever the order of arrival, the batch borders and the stops."""
 
+import pandas as pd
 import pytest
 
+from shelfscore import schemas
 from shelfscore.operators.reshape import literal_table
 from shelfscore.queries import updates_sql
 from shelfscore.streaming import jobs
@@ -71,6 +73,15 @@ def test_bad_pages_are_set_aside_with_their_body(spark, tmp_path):
     assert set_aside.select("body", "problem").collect() == [("<html>", "malformed")]
 
 
+def test_raw_games_may_land_as_csv(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    games = pd.DataFrame(made_up.uniform()["raw_games"], columns=list(schemas.RAW_GAMES)).drop(columns="row_no")
+    for delivery in (1, 2):
+        games.to_csv(tmp_path / f"raw/{delivery}.csv", index=False)
+        scores = jobs.score_genres(spark, str(tmp_path / "raw"), str(tmp_path / "out")).tables["genre_scores"]
+        assert scores.select("genre", "games").collect() == [("cozy", 30 * delivery)]
+
+
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     table, layout = KeyedTable(str(tmp_path), ["key"]), {"key": "int", "value": "int"}
     batches = [[(key, 0) for key in range(3000)], [(1, 1), (-1, 1)], [(key, 2) for key in range(2, 9000)]]
