@@ -21,16 +21,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     lowest random priority that any task connects it to, and the links are rewritten. Even a chain
     loses half of its nodes per step (Boegeholz et al. 2020, "In-database connected component analysis").
     """
-    steps = []
-    while True:
-        links = _distinct_links(links)
-        tasks = max(1, math.ceil(links.count() / links_per_task))
+    links, steps = _distinct_links(links), []
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_task))
+    while tasks > 1:
         steps.append(_merge_targets(links.repartition(tasks, "a", "b"), seed=len(steps)))
-        if tasks == 1:
-            break
-        links = _relabel(_relabel(links, "a", steps[-1]), "b", steps[-1])
+        links = _distinct_links(_relabel(_relabel(links, "a", steps[-1]), "b", steps[-1]))
+        tasks = math.ceil(links.count() / links_per_task)
 
-    components = steps.pop()
+    # What the steps have left fits one task, which therefore sees each remaining component whole.
+    components = _merge_targets(links.repartition(1), seed=len(steps))
     for earlier in reversed(steps):
         components = _relabel(earlier, "component", components)
     return components

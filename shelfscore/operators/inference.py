@@ -1,7 +1,7 @@
 """Hypothesis tests, trend lines and confidence intervals from sufficient statistics.
 
-Each operator gives its result per group of ``by`` and ignores values that are not finite. A test
-that cannot be run reports no effect: statistic 0, p-value 1 and the label ``N/A``.
+Each operator gives its result per group of the non-null columns ``by``, and ignores values that are
+not finite. A test that cannot be run reports no effect: statistic 0, p-value 1 and the label ``N/A``.
 """
 
 import math

@@ -34,7 +34,7 @@ def top_k(df: DataFrame, k: int, order_by: Order, by: Sequence[str] = ()) -> Dat
 
 
 def with_row_numbers(df: DataFrame, name: str, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1. ``order_by`` must leave no ties.
+    """Number all rows of each group from 1. ``by`` must hold no nulls, and ``order_by`` leave no ties.
 
     The rows are sorted into slices of similar size, across group borders. A row's number is its
     place in its slice plus the group's rows in earlier slices, so the data is shuffled once.

@@ -44,15 +44,20 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
-def entries(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, in no particular order, without hidden ones; none if it is absent."""
+def entries(spark: SparkSession, folder: str, recursive: bool = False) -> Iterator[str]:
+    """The names in a folder, or of all files below it, in no particular order and without hidden ones."""
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return
     listing = file_system.listStatusIterator(path)
     while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        entry = listing.next()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if recursive and entry.isDirectory():
+            yield from entries(spark, child(folder, name), recursive)
+        else:
             yield name
 
 

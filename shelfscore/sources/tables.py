@@ -15,7 +15,8 @@ FORMATS_BY_SUFFIX = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl"
 
 def stored_format(spark: SparkSession, location: str) -> str:
     """The first format that the names of a table's files show; Parquet if they show none."""
-    suffixes = (suffix for name in files.entries(spark, location) for suffix in reversed(name.split(".")[1:]))
+    names = files.entries(spark, location, recursive=True)
+    suffixes = (suffix for name in names for suffix in reversed(name.split(".")[1:]))
     return next((FORMATS_BY_SUFFIX[suffix] for suffix in suffixes if suffix in FORMATS_BY_SUFFIX), "parquet")
 
 
@@ -33,9 +34,9 @@ def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
         stored = csv_files.read_header(spark, location)
         table = csv_files.read_csv(spark.read, location, layout, stored)
     else:
-        names_its_columns = file_format == "parquet" and any(files.entries(spark, location))
+        names_its_columns = file_format == "parquet" and any(files.entries(spark, location, recursive=True))
         stored = spark.read.parquet(location).columns if names_its_columns else list(layout)
-        table = spark.read.load(location, file_format, schemas.ddl(layout))
+        table = spark.read.load(location, file_format, schemas.ddl(layout)).select(*layout)
     require_columns(location, stored, layout)
     return _numbered(table.drop("row_no")) if "row_no" in layout and "row_no" not in stored else table
 

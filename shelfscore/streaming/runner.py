@@ -40,7 +40,7 @@ class Landing:
         # A file source takes a single file only in the guise of a pattern.
         source = location if files.is_folder(spark, location) else re.sub(r"([^/]+)$", r"{\1}", location)
         if file_format != "csv":
-            return reader.load(source, file_format, ddl(layout))
+            return reader.load(source, file_format, ddl(layout)).select(*layout)
         header = read_header(spark, location)
         require_columns(location, header, layout)
         return read_csv(reader, source, layout, header)

@@ -71,10 +71,12 @@ def test_a_long_csv_file_is_parsed_by_several_tasks(spark):
     assert max(size for _, size in records.groupBy(F.spark_partition_id()).count().collect()) < 400
 
 
-def test_landed_rows_may_be_json_lines(spark, tmp_path):
-    (tmp_path / "pages.jsonl").write_text('{"page_id": 1, "fetched_at": "2026-06-01T23:59:00", "body": "{}"}\n')
-    page = tables.read_table(spark, str(tmp_path), schemas.STATS_PAGES).first()
-    assert (page.page_id, page.fetched_at, page.http_status, page.body) == (1, made_up.JUNE, None, "{}")
+def test_landed_rows_may_be_json_lines_in_a_folder_per_day(spark, tmp_path):
+    day = tmp_path / "day=2026-06-01"
+    day.mkdir()
+    (day / "pages.jsonl").write_text('{"page_id": 1, "fetched_at": "2026-06-01T23:59:00", "body": "{}"}\n')
+    pages = tables.read_table(spark, str(tmp_path), schemas.STATS_PAGES)
+    assert pages.collect() == [(1, None, None, made_up.JUNE, None, "{}")]
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
