@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear, and off the stack, for texts of any length.
-QUOTED = r"""'(?:[^'\\\r\n]++|\\(?s:.))*+'|"(?:[^"\\\r\n]++|\\(?s:.))*+\""""
 HEX_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
 OCTAL_ESCAPE = r"\\[0-7]{1,3}"
-ESCAPE_OR_PLAIN_RUN = rf"{HEX_ESCAPE}|{OCTAL_ESCAPE}|\\(?s:.)|[^\\]++"
+ESCAPE = rf"{HEX_ESCAPE}|{OCTAL_ESCAPE}|\\[^xuUN]"
+
+# Possessive quantifiers keep matching linear, and off the stack, for texts of any length.
+QUOTED = rf"""(?:'(?:[^'\\\r\n]++|{ESCAPE})*+'|"(?:[^"\\\r\n]++|{ESCAPE})*+")"""
+STRING = rf"{QUOTED}(?:\s*+{QUOTED})*+"
+PLAIN_STRING = r"'([^'\\\r\n]*+)'"
 
 # Python's single-character escapes and what they stand for.
 SIMPLE_ESCAPES = {
@@ -33,9 +36,11 @@ def parse_list_literal(text: Column, allow_none: bool = False) -> Column:
 
     With ``allow_none``, an element ``None`` is read as a null element.
     """
-    element = f"(?:{QUOTED}|None)" if allow_none else f"(?:{QUOTED})"
-    is_list = text.rlike(rf"^\s*+\[\s*+(?:{element}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z")
-    return F.when(is_list, F.transform(F.regexp_extract_all(text, F.lit(element), 0), _unquote))
+    element = f"(?:{STRING}|None)" if allow_none else STRING
+    values = F.transform(F.regexp_extract_all(text, F.lit(element), 0), _element_value)
+    # Nearly all lists hold only plain labels, which need no work per element.
+    plain_values = F.regexp_extract_all(text, F.lit(PLAIN_STRING), 1)
+    return F.when(_is_list_of(text, PLAIN_STRING), plain_values).when(_is_list_of(text, element), values)
 
 
 def to_list_literal(labels: Column) -> Column:
@@ -49,11 +54,20 @@ def _quote(label: Column) -> Column:
     return F.concat(F.lit("'"), label, F.lit("'"))
 
 
-def _unquote(element: Column) -> Column:
-    body = F.substring(element, 2, F.length(element) - 2)
-    pieces = F.regexp_extract_all(body, F.lit(ESCAPE_OR_PLAIN_RUN), 0)
-    unescaped = F.array_join(F.transform(pieces, _unescape), "")
-    return F.when(element.contains("\\"), unescaped).when(element != "None", body)
+def _is_list_of(text: Column, element: str) -> Column:
+    return text.rlike(rf"^\s*+\[\s*+(?:{element}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z")
+
+
+def _element_value(element: Column) -> Column:
+    """Adjacent strings are joined, as in Python."""
+    strings = F.regexp_extract_all(element, F.lit(QUOTED), 0)
+    return F.when(element != "None", F.array_join(F.transform(strings, _unquote), ""))
+
+
+def _unquote(quoted: Column) -> Column:
+    inside = F.substring(quoted, 2, F.length(quoted) - 2)
+    pieces = F.regexp_extract_all(inside, F.lit(rf"{ESCAPE}|[^\\]++"), 0)
+    return F.array_join(F.transform(pieces, _unescape), "")
 
 
 def _unescape(piece: Column) -> Column:

@@ -13,6 +13,9 @@ from shelfscore.operators.ordering import top_k
 SEED = 42
 BOOTSTRAP_BUCKETS = 4096
 
+# Multiples of this add up without rounding, so resampled means do not depend on the order of the rows.
+RESOLUTION = 2.0**-30
+
 
 def sample_rows(df: DataFrame, row_id: str, size: int, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows of each group, or all if it has fewer, with the group's size in ``n``.
@@ -59,14 +62,15 @@ def bootstrap_means(
 
     bucket = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(BOOTSTRAP_BUCKETS))
     buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.sum("value").alias("total"),
+        F.sum("value").alias("unrounded_total"),
+        F.sum(F.rint(F.col("value") / RESOLUTION) * RESOLUTION).alias("total"),
         F.count("*").alias("size"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
     groups = buckets.groupBy(*keys).agg(
         F.sum("size").alias("n"),
-        (F.sum("total") / F.sum("size")).alias("mean"),
+        (F.sum("unrounded_total") / F.sum("size")).alias("mean"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         intervals(F.sort_array(F.collect_list(F.struct("bucket", "total", "size")))).alias("bounds"),

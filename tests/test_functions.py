@@ -69,8 +69,10 @@ def test_list_literals_agree_with_python_in_both_directions(spark):
 
 def test_list_literal_edges(spark):
     rejected = ["['a'", "['a]", "['a',,]", "[,]", "['a'] x", "('a',)", "[1]", "[None]", "[['a']]", "['a\nb']", "", None]
+    rejected += [r"['\x4']", r"['C:\Users']"]
     long = ["\\'"] * 20_000
     cases = {" [ 'a' ,\n\"b\" , ] ": ["a", "b"], r"['\101\q\\n\a']": ["A\\q\\n\a"], repr(long): long}
+    cases["['a' \"b\", 'c''d']"] = ["ab", "cd"]
     assert_cases(spark, parse_list_literal, {**cases, **dict.fromkeys(rejected)})
 
 

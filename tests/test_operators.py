@@ -114,8 +114,9 @@ def test_samples_and_bootstraps_do_not_depend_on_the_layout(spark):
     sample = sampling.sample_rows(rows, "id", 50, ["side"]).collect()
     assert Counter((row.side, row.n) for row in sample) == {(True, 40): 40, (False, 2960): 50}
     assert_same_rows(sampling.sample_rows(shuffled, "id", 50, ["side"]), sample)
-    intervals = sampling.bootstrap_means(rows, ["side"], "id").collect()
-    assert_same_rows(sampling.bootstrap_means(shuffled, ["side"], "id"), intervals)
+    intervals, again = (sampling.bootstrap_means(table, ["side"], "id") for table in (rows, shuffled))
+    assert_same_rows(again, intervals.collect())
+    assert set(again.drop("mean").collect()) == set(intervals.drop("mean").collect())
 
 
 def test_bootstrap_keeps_its_width_when_rows_share_buckets(spark):
