@@ -104,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             for option, settings in _options(parameter).items():
                 command.add_argument("--" + option.replace("_", "-"), **settings)
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name:34}{inspect.getdoc(query)}" for name, query in all_queries().items())
     return parser
 
 
@@ -115,7 +118,7 @@ def _options(parameter: inspect.Parameter) -> dict[str, dict]:
     if parameter.annotation in OPTION_GROUPS:
         return OPTION_GROUPS[parameter.annotation]
     if parameter.name == "name":
-        return {"name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY", "help": "%(choices)s"}}
+        return {"name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY"}}
     if parameter.annotation is int:
         return {parameter.name: {"type": int, "default": parameter.default, "help": f"default: {parameter.default}"}}
     return {parameter.name: {"metavar": "LOCATION", "required": parameter.default is parameter.empty}}

@@ -17,7 +17,7 @@ from shelfscore.sources.files import child
 from shelfscore.sources.tables import read_release
 
 
-def rebuild(spark: SparkSession, pages: str, responses: str, docs: str, output: str) -> JobResult:
+def rebuild(spark: SparkSession, pages: str, responses: str, output: str, docs: str | None = None) -> JobResult:
     """Collect, clean, repair and audit, leaving ``raw_games``, ``release`` and ``audit_report`` in ``output``.
 
     Each finished stage leaves a marker, so a run on the same input files carries on where the last
@@ -28,7 +28,7 @@ def rebuild(spark: SparkSession, pages: str, responses: str, docs: str, output:
         "collect": lambda: collect(spark, pages, responses, output),
         "curate": lambda: curate(spark, child(output, "raw_games"), draft),
         "repair": lambda: repair(spark, child(draft, "release"), release),
-        "audit": lambda: audit(spark, release, docs, output),
+        "audit": lambda: audit(spark, release, output, docs),
     }
     markers = child(output, f"_finished/{_signature(spark, pages, responses, docs)}")
     progress = dict.fromkeys(stages, "finished earlier")
@@ -44,7 +44,7 @@ def rebuild(spark: SparkSession, pages: str, responses: str, docs: str, output:
         return JobResult({"release": read_release(spark, release)}, {"stages": progress})
 
 
-def _signature(spark: SparkSession, *inputs: str) -> str:
+def _signature(spark: SparkSession, *inputs: str | None) -> str:
     """Changes when files land in, or leave, one of the inputs."""
-    state = [(location, files.contents(spark, files.locate(spark, location))) for location in inputs]
+    state = [(location, files.contents(spark, files.locate(spark, location))) for location in inputs if location]
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

@@ -1,6 +1,6 @@
 """Jobs that check a release. They report what they find; a failed check does not stop them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import schemas
 from shelfscore.jobs.results import JobResult, deliver
@@ -11,10 +11,10 @@ from shelfscore.sources.files import child
 from shelfscore.sources.tables import read_release, read_table, store_csv, store_parquet
 
 
-def validate(spark: SparkSession, release: str, docs: str, output: str) -> JobResult:
+def validate(spark: SparkSession, release: str, output: str, docs: str | None = None) -> JobResult:
     """Run the checklist on a release, deliver its code book and profile, and give one verdict."""
     games = read_release(spark, release)
-    column_docs = read_table(spark, docs, schemas.COLUMN_DOCS)
+    column_docs = _code_book(spark, docs)
     tables = deliver(
         spark,
         output,
@@ -36,10 +36,10 @@ def validate(spark: SparkSession, release: str, docs: str, output: str) -> JobRe
     return JobResult(tables, facts)
 
 
-def audit(spark: SparkSession, release: str, docs: str, output: str) -> JobResult:
+def audit(spark: SparkSession, release: str, output: str, docs: str | None = None) -> JobResult:
     """Write one ``audit_report`` of a release's type mismatches and inconsistent rows, with examples."""
     games = read_release(spark, release, keep_stored_types=True)
-    findings = audit_plans.audit(games, read_table(spark, docs, schemas.COLUMN_DOCS))
+    findings = audit_plans.audit(games, _code_book(spark, docs))
     # There is at most one finding per column and rule, and people read the report as one file.
     ordered = findings.coalesce(1).sortWithinPartitions("category", "detail")
     return JobResult({"audit_report": store_csv(ordered, child(output, "audit_report"))})
@@ -53,3 +53,7 @@ def enforce_code_book(spark: SparkSession, release: str, output: str) -> JobResu
         "quarantined": store_parquet(quarantined, child(output, "quarantined")),
     }
     return JobResult(tables, {f"{name}_rows": table.count() for name, table in tables.items()})
+
+
+def _code_book(spark: SparkSession, docs: str | None) -> DataFrame:
+    return read_table(spark, docs, schemas.COLUMN_DOCS) if docs else codebook.standard_docs(spark)

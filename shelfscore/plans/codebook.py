@@ -1,13 +1,13 @@
-"""The hand-written code book, held against the columns that a release really has."""
+"""The code book, held against the columns that a release really has."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import fails, first_label
 from shelfscore.operators.ordering import first_per_key
 from shelfscore.operators.profiling import kind_of
 from shelfscore.operators.reshape import literal_table
-from shelfscore.schemas import FLAG_PREFIX
+from shelfscore.schemas import COLUMN_DOCS, FLAG_PREFIX
 
 # The entry whose name starts like this stands for every flag without an entry of its own.
 ANY_FLAG = f"{FLAG_PREFIX}X"
@@ -15,6 +15,37 @@ ANY_FLAG = f"{FLAG_PREFIX}X"
 # Kinds of columns and the word that announces each in a documented type, in order of precedence.
 KIND_WORDS = {"int": "int", "float": "float", "bool": "bool", "date": "date", "string": "categorical", "list": "list"}
 
+# The columns of a release as cleaning makes it: name, type, origin, description and rule.
+STANDARD_ENTRIES = (
+    ("appid", "int", "statistics service", "The key under which the game is listed.", "above 0, never repeated"),
+    ("name", "string", "statistics service", "The game's title.", "present, at most 255 characters"),
+    ("release_date", "date", "store", "The day the game came out.", "within the study period"),
+    ("year", "int", "computed", "The year the game came out, kept for filtering.", "that of release_date"),
+    ("developer", "string", "both services", "Who made the game; the store's word counts first.", "present"),
+    ("publisher", "string", "both services", "Who sells the game; the store's word counts first.", "may be null"),
+    ("price", "float", "computed", "The list price in dollars, without any discount.", "0 or more"),
+    ("is_free", "int", "computed", "Whether the list price is 0.", "1 if so, else 0"),
+    ("discount", "int", "statistics service", "Percent off when the game was crawled.", "null, or 0 to 100"),
+    ("price_group", "categorical", "computed", "The band of the list price.", "one of the four bands"),
+    ("positive_ratings", "int", "statistics service", "Ratings in favour.", "0 or more"),
+    ("negative_ratings", "int", "statistics service", "Ratings against.", "0 or more; 100 ratings in all"),
+    ("rating_ratio", "float", "computed", "The share of ratings in favour.", "0 to 1"),
+    ("wilson_score", "float", "computed", "That share, marked down for few ratings.", "0 to 1"),
+    ("owners_min", "int", "computed", "The lower end of the estimated owners.", "null in the lowest range"),
+    ("owners_max", "int", "computed", "The upper end of the estimated owners.", "owners_min or more"),
+    ("owners_midpoint", "int", "computed", "Half way between both ends, rounded down.", "null if an end is"),
+    ("owners_min_known", "bool", "computed", "False where the lower end is no measurement.", "present"),
+    ("ccu", "int", "statistics service", "The most players at one time; 0 if untracked.", "null, or 0 or more"),
+    ("genres", "list", "store", "The game's genre labels, in the store's order.", "agrees with the flags"),
+    (ANY_FLAG, "int", "computed", "Whether the game has the genre in the column's name.", "0 or 1"),
+)
+
+
+def standard_docs(spark: SparkSession) -> DataFrame:
+    """The code book that applies unless a release comes with its own."""
+    rows = [(no, *entry[:3], "stored", *entry[3:]) for no, entry in enumerate(STANDARD_ENTRIES, start=1)]
+    return literal_table(spark, rows, COLUMN_DOCS)
+
 
 def data_dictionary(games: DataFrame, docs: DataFrame) -> DataFrame:
     """One entry per column, with its ``type_status``: match, mismatch or undocumented.

@@ -21,8 +21,8 @@ def collect_raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from landed JSON to an audited release, and return the games read back from it."""
-    inputs = (location(data_dir, name) for name in ("stats_pages", "store_responses", "column_docs"))
-    release = rebuild(spark, *inputs, new_work_folder(spark)).tables["release"]
+    landed = location(data_dir, "stats_pages"), location(data_dir, "store_responses")
+    release = rebuild(spark, *landed, new_work_folder(spark), location(data_dir, "column_docs")).tables["release"]
     ratings = total_ratings().alias("total_ratings")
     return release.select("appid", "name", "developer", "release_date", "price", ratings, "wilson_score", "genres")
 

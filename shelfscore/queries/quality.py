@@ -17,8 +17,8 @@ from shelfscore.sources.tables import read_release
 
 def validate_published_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job, and return its ten-point checklist."""
-    inputs = location(data_dir, "published_games"), location(data_dir, "column_docs")
-    return jobs.validate(spark, *inputs, new_work_folder(spark)).tables["checklist"]
+    games, docs = location(data_dir, "published_games"), location(data_dir, "column_docs")
+    return jobs.validate(spark, games, new_work_folder(spark), docs).tables["checklist"]
 
 
 def release_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def release_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the audit job, and return its findings."""
-    inputs = location(data_dir, "published_games"), location(data_dir, "column_docs")
-    report = jobs.audit(spark, *inputs, new_work_folder(spark)).tables["audit_report"]
+    games, docs = location(data_dir, "published_games"), location(data_dir, "column_docs")
+    report = jobs.audit(spark, games, new_work_folder(spark), docs).tables["audit_report"]
     return report.select("category", "detail", "documented", "violations", "sample_json")
 
 

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,7 +30,10 @@ _folder_lock = threading.Lock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("shelfscore").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -158,7 +158,7 @@ def test_rebuild_resumes_after_a_stop_without_exposing_a_draft(spark, monkeypatc
         raise KeyboardInterrupt
 
     made_up.write_table(tmp_path / "pages/0.parquet", "stats_pages", [made_up.page(0, {"1500000": made_up.listing()})])
-    arguments = (spark, str(tmp_path / "pages"), sound["store_responses"], sound["column_docs"], str(tmp_path / "out"))
+    arguments = (spark, str(tmp_path / "pages"), sound["store_responses"], str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(rebuild, "repair", stop)
         rebuild.rebuild(*arguments)
@@ -185,8 +185,15 @@ def test_validation_delivers_everything_whatever_the_verdict(spark, capsys, requ
         assert (tmp_path / name / "_SUCCESS").exists()
 
 
+def test_a_fresh_release_passes_validation_against_the_standard_code_book(spark, tmp_path, sound):
+    curation.curate(spark, sound["raw_games"], str(tmp_path))
+    assert validation.validate(spark, str(tmp_path / "release"), str(tmp_path)).facts["verdict"] == "PASS"
+    entries = {entry["column_name"]: entry["type_status"] for entry in csv_rows(tmp_path / "code_book")}
+    assert entries == dict.fromkeys([*schemas.RELEASE_CORE, "genre_cozy"], "match")
+
+
 def test_the_audit_report_is_one_file_that_explains_type_mismatches(spark, tmp_path, awkward):
-    validation.audit(spark, awkward["published_games"], awkward["column_docs"], str(tmp_path))
+    validation.audit(spark, awkward["published_games"], str(tmp_path), awkward["column_docs"])
     price = next(row for row in csv_rows(tmp_path / "audit_report") if row["detail"] == "price")
     assert (price["actual"], price["documented"], price["description"]) == ("float", "floating point", 'Entry "4"')
     assert len(list((tmp_path / "audit_report").glob("*.csv"))) == 1
