@@ -16,7 +16,7 @@ from shelfscore.sources.tables import read_table, store_parquet
 def ingest_pages(spark: SparkSession, pages: str, output: str) -> JobResult:
     """Flatten landed pages into ``listings``; the pages that could not be used go to ``bad_pages``."""
     landed = read_table(spark, pages, schemas.STATS_PAGES)
-    bad = store_parquet(page_plans.bad_pages(page_plans.parse(landed)), child(output, "bad_pages"))
+    bad = store_parquet(page_plans.bad_pages(landed), child(output, "bad_pages"))
     listings = store_parquet(page_plans.typed_listings(landed, bad), child(output, "listings"))
     facts = {"bad_pages": dict(bad.groupBy("problem").count().collect())}
     return JobResult({"listings": listings, "bad_pages": bad}, facts)
@@ -35,9 +35,11 @@ def collect(spark: SparkSession, pages: str, responses: str, output: str) -> Job
 
     If no page counts, the job fails and writes nothing, so an earlier raw table stays as it is.
     """
+    landed = read_table(spark, pages, schemas.STATS_PAGES)
     answers = read_table(spark, responses, schemas.STORE_RESPONSES)
-    matched = checkpoint(collection.match_sources(read_table(spark, pages, schemas.STATS_PAGES), answers))
-    rows_after = {step.step_name: step.row_count for step in collection.collection_funnel(matched).collect()}
+    index = checkpoint(page_plans.page_index(landed))
+    matched = checkpoint(collection.match_sources(landed, index, answers))
+    rows_after = {step.step_name: step.row_count for step in collection.collection_funnel(index, matched).collect()}
     raw_games = collection.raw_games(matched)
     if not rows_after["listings"]:
         return JobResult({"raw_games": raw_games}, {"rows_after": rows_after}, failure=f"No page counts in {pages}.")

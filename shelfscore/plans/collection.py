@@ -21,6 +21,7 @@ def is_wanted() -> Column:
 
 def match_sources(
     landed_pages: DataFrame,
+    page_index: DataFrame,
     landed_responses: DataFrame,
     listing_fields: Sequence[str] = tuple(pages.LISTING),
     store_fields: Sequence[str] = responses.DETAILS,
@@ -29,8 +30,8 @@ def match_sources(
 
     Both sides are reduced to one row per key before the join, so repeated keys cannot skew it.
     """
-    listed = pages.counted_listings(landed_pages, listing_fields).drop("crawl_id", "page_no")
-    first_listings = first_per_key(listed, ["app_key"], ["fetched_at", "page_id"], F.count("*").alias("times_listed"))
+    listed = pages.listings(pages.parse(pages.counted(landed_pages, page_index), listing_fields))
+    first_listings = first_per_key(listed.drop("crawl_id", "page_no"), ["app_key"], ["fetched_at", "page_id"])
 
     usable = responses.parse(landed_responses).where(is_wanted() & F.col("usable"))
     first = F.min_by(F.struct("response_id", *store_fields), F.struct("fetched_at", "response_id"))
@@ -74,15 +75,17 @@ def unenriched(matched: DataFrame, landed_responses: DataFrame) -> DataFrame:
     return waiting.select("appid", F.zeroifnull("attempts").alias("attempts"), "last_status", reason.alias("reason"))
 
 
-def collection_funnel(matched: DataFrame) -> DataFrame:
+def collection_funnel(page_index: DataFrame, matched: DataFrame) -> DataFrame:
     """The rows left after each step from listings to raw games."""
     counts = {
-        "listings": F.zeroifnull(F.sum("times_listed")),
-        "unique_keys": F.count("*"),
+        "listings": F.zeroifnull(F.sum("members")),
+        "unique_keys": F.count("app_key"),
         "recent_ids": F.count_if(is_wanted()),
         "enriched": F.count("store"),
         "dated": F.count("release_date"),
         "in_period": F.count_if(in_study_period(F.year("release_date"))),
     }
     dated = matched.withColumn("release_date", store_date(F.col("store.date_text")))
-    return funnel(dated, {step: {"row_count": count} for step, count in counts.items()})
+    page_sizes = pages.counted(page_index, page_index).select("members")
+    keys_and_pages = dated.unionByName(page_sizes, allowMissingColumns=True)
+    return funnel(keys_and_pages, {step: {"row_count": count} for step, count in counts.items()})

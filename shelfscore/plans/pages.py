@@ -57,16 +57,21 @@ def is_good() -> Column:
     return F.col("problem").isNull()
 
 
-def bad_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that are not good, each once."""
-    return parsed.where(~is_good()).drop("body", "listings").distinct()
+def page_index(pages: DataFrame) -> DataFrame:
+    """Each landed page once, without its body but with its ``problem`` and its number of ``members``."""
+    return parse(pages).withColumn("members", F.size("listings")).drop("body", "listings").distinct()
 
 
-def counted(parsed: DataFrame, bad: DataFrame) -> DataFrame:
-    """The pages before their crawl's first bad page, each once: a crawl ends where the service gave up."""
-    stops = bad.groupBy("crawl_id").agg(F.min("page_no").alias("stop_page_no"))
-    before_stop = lookup(parsed, stops, ["crawl_id"], "left").where(fails(F.col("page_no") >= F.col("stop_page_no")))
-    return before_stop.drop("body", "stop_page_no").dropDuplicates(["page_id"])
+def bad_pages(pages: DataFrame) -> DataFrame:
+    """The landed pages that are not good, each once."""
+    return page_index(pages).where(~is_good()).drop("members")
+
+
+def counted(pages: DataFrame, index: DataFrame) -> DataFrame:
+    """The pages before their crawl's first bad page in ``index``: a crawl ends where the service gave up."""
+    stops = index.where(~is_good()).groupBy("crawl_id").agg(F.min("page_no").alias("stop_page_no"))
+    before_stop = fails(F.col("page_no") >= F.col("stop_page_no"))
+    return lookup(pages, stops, ["crawl_id"], "left").where(before_stop).drop("stop_page_no")
 
 
 def listings(parsed: DataFrame) -> DataFrame:
@@ -76,17 +81,13 @@ def listings(parsed: DataFrame) -> DataFrame:
     return members.select(*page_columns, "app_key", unsigned_integer(F.col("app_key")).alias("appid"), "listing.*")
 
 
-def counted_listings(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The listings of all counted pages, from landed pages."""
-    return listings(counted(parse(pages, fields), bad_pages(parse(pages))))
-
-
 def typed_listings(pages: DataFrame, bad: DataFrame) -> DataFrame:
-    """The listings of all counted pages, with their amounts as integers in the service's own units."""
+    """The listings of all counted pages, each page once, with their amounts as integers in the service's own units."""
     copied = ["name", "developer", "publisher", "owners", "positive", "negative"]
     usage = ["average_forever", "median_forever", "ccu"]
     amounts = ["price", "initialprice", "discount"]
-    return listings(counted(parse(pages, copied + usage + amounts), bad)).select(
+    parsed = parse(counted(pages, bad), copied + usage + amounts)
+    return listings(parsed.dropDuplicates(["page_id"])).select(
         "page_id",
         "app_key",
         "crawl_id",

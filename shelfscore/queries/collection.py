@@ -6,7 +6,7 @@ from shelfscore.functions.games import total_ratings
 from shelfscore.jobs import collection as jobs
 from shelfscore.jobs.rebuild import rebuild
 from shelfscore.plans import collection, pages, responses
-from shelfscore.session import new_work_folder
+from shelfscore.session import checkpoint, new_work_folder
 from shelfscore.sources.catalog import location, table
 
 
@@ -49,14 +49,14 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unenriched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that were listed but got no usable response from the store."""
-    return collection.unenriched(_matched(spark, data_dir, store_fields=[]), table(spark, data_dir, "store_responses"))
+    landed, answers = table(spark, data_dir, "stats_pages"), table(spark, data_dir, "store_responses")
+    matched = collection.match_sources(landed, pages.page_index(landed), answers, listing_fields=[], store_fields=[])
+    return collection.unenriched(matched, answers)
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left after each step of the collection job."""
-    return collection.collection_funnel(_matched(spark, data_dir, store_fields=["date_text"]))
-
-
-def _matched(spark: SparkSession, data_dir: str, store_fields: list[str]) -> DataFrame:
-    landed = table(spark, data_dir, "stats_pages"), table(spark, data_dir, "store_responses")
-    return collection.match_sources(*landed, listing_fields=[], store_fields=store_fields)
+    landed, answers = table(spark, data_dir, "stats_pages"), table(spark, data_dir, "store_responses")
+    index = checkpoint(pages.page_index(landed))
+    matched = collection.match_sources(landed, index, answers, listing_fields=[], store_fields=["date_text"])
+    return collection.collection_funnel(index, matched)

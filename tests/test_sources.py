@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -96,7 +97,23 @@ def test_work_folders_lie_in_the_configured_folder(spark):
     assert spark.conf.get(session.CHECKPOINT_SETTING) in session.new_work_folder(spark)
 
 
+class UnconfiguredContext:
+    """Stands in for a SparkContext that was started without a checkpoint folder."""
+
+    def __init__(self, master: str):
+        self.master, folders = master, [None]
+        self.getCheckpointDir, self.setCheckpointDir = lambda: folders[-1], folders.append
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    cluster = SimpleNamespace(sparkContext=UnconfiguredContext("yarn"), conf={})
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(cluster)
+    cluster.conf[session.CHECKPOINT_SETTING] = "hdfs:///shared"
+    assert session.shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_local_session_gets_one_folder_of_its_own():
+    local = SimpleNamespace(sparkContext=UnconfiguredContext("local[2]"), conf={})
+    folder = session.shared_folder(local)
+    assert Path(folder).is_dir() and session.shared_folder(local) == folder
