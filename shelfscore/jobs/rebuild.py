@@ -30,7 +30,7 @@ def rebuild(spark: SparkSession, pages: str, responses: str, output: str, docs:
         "repair": lambda: repair(spark, child(draft, "release"), release),
         "audit": lambda: audit(spark, release, output, docs),
     }
-    markers = child(output, f"_finished/{_signature(spark, pages, responses, docs)}")
+    markers = _marker_folder(spark, output, _signature(spark, pages, responses, docs))
     progress = dict.fromkeys(stages, "finished earlier")
     with exact_column_names(spark):
         for name, stage in stages.items():
@@ -44,6 +44,15 @@ def rebuild(spark: SparkSession, pages: str, responses: str, output: str, docs:
         return JobResult({"release": read_release(spark, release)}, {"stages": progress})
 
 
+def _marker_folder(spark: SparkSession, output: str, signature: str) -> str:
+    """The folder of finished stages. It starts afresh if the last run had other inputs."""
+    folder = child(output, "_finished")
+    if not files.exists(spark, child(folder, signature)):
+        with files.replacing(spark, folder) as fresh:
+            files.touch(spark, child(fresh, signature))
+    return folder
+
+
 def _signature(spark: SparkSession, *inputs: str | None) -> str:
     """Changes when files land in, or leave, one of the inputs."""
     state = [(location, files.contents(spark, files.locate(spark, location))) for location in inputs if location]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import fails, first_label
+from shelfscore.functions.logic import fails
 from shelfscore.functions.parsing import integer, json_document, unsigned_integer
 from shelfscore.operators.joins import lookup
 from shelfscore.schemas import ddl
@@ -37,19 +37,13 @@ EMPTY_BODY = r"^[ \t\r\n]*+(?:\{[ \t\r\n]*+\}|\[[ \t\r\n]*+\])[ \t\r\n]*+\z"
 def parse(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Pages with their body as a map ``listings``, and their ``problem``: null, failed, empty or malformed.
 
-    Only the given members of the listings are materialised.
+    Only the given members of the listings are materialised; without any, one cheap member stands in.
     """
     listing = ddl({field: LISTING[field] for field in fields or ["positive"]})
     parsed = pages.withColumn("listings", json_document(F.col("body"), f"map<string, struct<{listing}>>"))
-    problem = first_label(
-        {
-            "failed": fails(F.col("http_status") == 200),
-            None: F.size("listings") > 0,
-            "empty": F.col("body").rlike(EMPTY_BODY),
-        },
-        otherwise="malformed",
-    )
-    return parsed.withColumn("problem", problem)
+    failed, lists_nothing = fails(F.col("http_status") == 200), fails(F.size("listings") > 0)
+    why_nothing = F.when(F.col("body").rlike(EMPTY_BODY), "empty").otherwise("malformed")
+    return parsed.withColumn("problem", F.when(failed, "failed").when(lists_nothing, why_nothing))
 
 
 def is_good() -> Column:

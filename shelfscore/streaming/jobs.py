@@ -10,10 +10,10 @@ from shelfscore.streaming.runner import CATCH_UP, Landing, maintain
 
 
 def track_listings(spark: SparkSession, pages: str, output: str, landing: Landing = CATCH_UP) -> JobResult:
-    """Keep each game's earliest listing in ``first_listings``, and set unusable pages aside in ``bad_pages``."""
+    """Keep each game's earliest listing in ``first_listings``, and the unusable pages in ``pages_set_aside``."""
     landed = landing.read(spark, pages, schemas.STATS_PAGES)
     bad = page_plans.parse(landed).where(~page_plans.is_good()).drop("listings")
-    table = maintain(plans.first_listings(landed), output, "first_listings", ["appid"], landing, bad_pages=bad)
+    table = maintain(plans.first_listings(landed), output, "first_listings", ["appid"], landing, pages_set_aside=bad)
     return JobResult({"first_listings": table})
 
 

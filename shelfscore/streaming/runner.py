@@ -19,6 +19,9 @@ from shelfscore.streaming.keyed_table import KeyedTable
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -36,7 +39,7 @@ class Landing:
         """The files at a location as a stream with a declared schema."""
         location = files.locate(spark, location)
         file_format = self.file_format or stored_format(spark, location)
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
         # A file source takes a single file only in the guise of a pattern.
         source = location if files.is_folder(spark, location) else re.sub(r"([^/]+)$", r"{\1}", location)
         if file_format != "csv":
@@ -77,8 +80,8 @@ def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoints:
             for name, writer in writers.items():
                 running.append(writer.trigger(**trigger).start(checkpointLocation=files.child(checkpoints, name)))
         # Waiting on each in turn, briefly, lets the failure of any one of them surface.
-        while running := [query for query in running if not query.awaitTermination(1)]:
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()

@@ -175,6 +175,16 @@ def test_rebuild_resumes_after_a_stop_without_exposing_a_draft(spark, monkeypatc
     assert set(rebuild.rebuild(*arguments).facts["stages"].values()) == {"ran"}
 
 
+def test_rebuild_forgets_finished_stages_once_other_inputs_were_built(spark, tmp_path, sound):
+    landed = {}
+    for name in ("Otter", "Heron"):
+        pages = [made_up.page(0, {"1500000": made_up.listing(name=name)})]
+        landed[name] = made_up.write_table(tmp_path / f"{name}.parquet", "stats_pages", pages)
+    for name in ("Otter", "Heron", "Otter"):
+        result = rebuild.rebuild(spark, landed[name], sound["store_responses"], str(tmp_path / "out"))
+        assert result.tables["release"].first()["name"] == name
+
+
 @pytest.mark.parametrize(("tables", "verdict"), [("sound", "PASS"), ("awkward", "FAIL")])
 def test_validation_delivers_everything_whatever_the_verdict(spark, capsys, request, tmp_path, tables, verdict):
     inputs = request.getfixturevalue(tables)

@@ -1,5 +1,8 @@
 """Streams end up with the batch result, whatever the order of arrival, the batch borders and the stops."""
 
+import os
+import time
+
 import pandas as pd
 import pytest
 
@@ -69,10 +72,20 @@ def test_bad_pages_are_set_aside_with_their_body(spark, tmp_path):
     pages = [made_up.page(0, "<html>"), made_up.page(1, {"5": made_up.listing()})]
     landed = made_up.write_table(tmp_path / "pages.parquet", "stats_pages", pages)
     assert jobs.track_listings(spark, landed, str(tmp_path)).tables["first_listings"].count() == 1
-    set_aside = spark.read.parquet(str(tmp_path / "bad_pages"))
+    set_aside = spark.read.parquet(str(tmp_path / "pages_set_aside"))
     assert set_aside.select("body", "problem").collect() == [("<html>", "malformed")]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    for reading_id, age_in_days in enumerate([0, 400]):
+        rows = [made_up.reading(reading_id)]
+        landed = made_up.write_table(tmp_path / f"readings/{reading_id}.parquet", "stats_readings", rows)
+        written = time.time() - age_in_days * 86_400
+        os.utime(landed, (written, written))
+        result = jobs.track_ratings(spark, str(tmp_path / "readings"), str(tmp_path / "out"))
+    assert result.tables["latest_ratings"].first().valid_readings == 2
+
+
 def test_raw_games_may_land_as_csv(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     games = pd.DataFrame(made_up.uniform()["raw_games"], columns=list(schemas.RAW_GAMES)).drop(columns="row_no")
