@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A term counts as a combination of others if they leave less than this share of it unexplained.
-DEPENDENCE_TOLERANCE = 1e-11
+# Summing the few million rows of one task can itself be off by about a tenth of that.
+DEPENDENCE_TOLERANCE = 1e-9
 
 
 def cross_products(df: DataFrame, terms: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:

@@ -96,7 +96,7 @@ def genre_scores(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def genre_ranking(games: DataFrame) -> DataFrame:
     """All ``genre_scores``, ranked by weighted Wilson score."""
-    return top_k(genre_scores(games), len(games.columns), [F.desc_nulls_last("weighted_wilson"), "genre"])
+    return top_k(genre_scores(games), len(games.columns), [_best_score_first(), "genre"])
 
 
 def genre_metrics_long(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -157,7 +157,7 @@ def developer_ranking(
         .agg(*figures(*dict.fromkeys(["games", "weighted_wilson", *shown])))
         .where(F.col("games") >= study.MIN_DEVELOPER_GAMES)
     )
-    best = top_k(developers, top, [F.desc_nulls_last("weighted_wilson"), "developer"], by)
+    best = top_k(developers, top, [_best_score_first(), "developer"], by)
     return best.select(*by, "developer", "rank_no", *shown)
 
 
@@ -166,3 +166,8 @@ def developer_treemap(games: DataFrame, by: Sequence[str] = (), tiles: int = 30,
     best = developer_ranking(games, tiles, ["games", "weighted_wilson"], by)
     short_name = F.substring("developer", 1, label_length).alias("developer_short")
     return best.select(*by, "rank_no", "developer", short_name, "games", "weighted_wilson")
+
+
+def _best_score_first() -> Column:
+    """Means that differ only by the order of their summation are a tie, which the name then breaks."""
+    return F.round("weighted_wilson", 12).desc_nulls_last()

@@ -1,6 +1,6 @@
 """The results of ``queries.curation`` in DuckDB's SQL."""
 
-from shelfscore.queries.shared_sql import RAW_GAMES, WILSON_SCORE
+from shelfscore.queries.shared_sql import BEST_SCORE_FIRST, RAW_GAMES, WILSON_SCORE
 
 RANGE_END = r"""try_cast(
     regexp_extract(trim(replace(string_split(owners, ' .. ')[{}], ',', ''), ' '), '^-?\d+$') AS BIGINT)"""
@@ -115,7 +115,7 @@ developers AS (
     SELECT coalesce(developer_y, developer_x) AS developer, count(*) AS games, sum(n)::BIGINT AS total_ratings,
         sum(wilson_score * n) / sum(n) AS weighted_wilson, avg(initialprice / 100) AS avg_price
     FROM kept WHERE coalesce(developer_y, developer_x) IS NOT NULL GROUP BY 1 HAVING count(*) >= 3)
-SELECT developer, row_number() OVER (ORDER BY weighted_wilson DESC, developer)::INT AS rank_no, games, total_ratings,
+SELECT developer, row_number() OVER (ORDER BY {BEST_SCORE_FIRST}, developer)::INT AS rank_no, games, total_ratings,
     weighted_wilson, avg_price
 FROM developers QUALIFY rank_no <= 15"""
 

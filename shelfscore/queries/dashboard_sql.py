@@ -1,6 +1,7 @@
 """The results of ``queries.dashboard`` in DuckDB's SQL."""
 
 from shelfscore.queries.shared_sql import (
+    BEST_SCORE_FIRST,
     FILTER_MATCHES,
     PRICE_GROUP_FIGURES,
     PUBLISHED_GAMES,
@@ -44,7 +45,7 @@ developers AS (
     SELECT filter_id, developer, count(*) AS games, {WEIGHTED_WILSON} AS weighted_wilson
     FROM matches WHERE developer IS NOT NULL GROUP BY filter_id, developer HAVING count(*) >= 3)
 SELECT filter_id,
-    row_number() OVER (PARTITION BY filter_id ORDER BY weighted_wilson DESC NULLS LAST, developer)::INT AS rank_no,
+    row_number() OVER (PARTITION BY filter_id ORDER BY {BEST_SCORE_FIRST}, developer)::INT AS rank_no,
     developer, left(developer, 30) AS developer_short, games, weighted_wilson
 FROM developers QUALIFY rank_no <= 30"""
 

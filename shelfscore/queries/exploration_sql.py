@@ -1,6 +1,12 @@
 """The results of ``queries.exploration`` in DuckDB's SQL."""
 
-from shelfscore.queries.shared_sql import PRICE_GROUP_FIGURES, PUBLISHED_GAMES, WEIGHTED_RATING, WEIGHTED_WILSON
+from shelfscore.queries.shared_sql import (
+    BEST_SCORE_FIRST,
+    PRICE_GROUP_FIGURES,
+    PUBLISHED_GAMES,
+    WEIGHTED_RATING,
+    WEIGHTED_WILSON,
+)
 
 EXPLORATION_REPORT_SQL = f"""
 WITH {PUBLISHED_GAMES},
@@ -31,7 +37,7 @@ FROM genre_names LEFT JOIN genre_games USING (genre) GROUP BY genre QUALIFY rank
 
 GENRE_PERFORMANCE_SQL = f"""
 WITH {PUBLISHED_GAMES}
-SELECT *, row_number() OVER (ORDER BY weighted_wilson DESC NULLS LAST, genre)::INT AS rank_no
+SELECT *, row_number() OVER (ORDER BY {BEST_SCORE_FIRST}, genre)::INT AS rank_no
 FROM (SELECT genre, count(*) AS games, avg(w) AS avg_wilson, {WEIGHTED_RATING} AS weighted_rating,
              {WEIGHTED_WILSON} AS weighted_wilson, avg(p) AS avg_price
       FROM genre_games GROUP BY genre HAVING count(*) >= 30)"""
@@ -61,6 +67,6 @@ developers AS (
     SELECT developer, count(*) AS games, {WEIGHTED_RATING} AS weighted_rating, {WEIGHTED_WILSON} AS weighted_wilson,
         avg(p) AS avg_price
     FROM games WHERE developer IS NOT NULL GROUP BY developer HAVING count(*) >= 3)
-SELECT developer, row_number() OVER (ORDER BY weighted_wilson DESC NULLS LAST, developer)::INT AS rank_no, games,
+SELECT developer, row_number() OVER (ORDER BY {BEST_SCORE_FIRST}, developer)::INT AS rank_no, games,
     weighted_rating, weighted_wilson, avg_price
 FROM developers QUALIFY rank_no <= 20"""

@@ -75,6 +75,8 @@ faceted AS (
 WEIGHTED_WILSON = """sum(w * total_ratings) FILTER (total_ratings > 0)
     / sum(total_ratings) FILTER (total_ratings > 0 AND w IS NOT NULL)"""
 
+BEST_SCORE_FIRST = "round(weighted_wilson, 12) DESC NULLS LAST"
+
 WEIGHTED_RATING = """sum(r * total_ratings) FILTER (total_ratings > 0)
     / sum(total_ratings) FILTER (total_ratings > 0 AND r IS NOT NULL)"""
 
