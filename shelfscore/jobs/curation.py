@@ -10,7 +10,7 @@ from shelfscore.plans import curation, diagnosis, validation
 from shelfscore.plans.selection import EVERYTHING, Selection
 from shelfscore.session import exact_column_names
 from shelfscore.sources.files import MissingInput, child
-from shelfscore.sources.tables import read_release, read_table, store_csv, store_parquet
+from shelfscore.sources.tables import read_release, read_table, store_parquet
 
 PREVIEW_ROWS = 3
 
@@ -67,11 +67,17 @@ def curate_strictly(spark: SparkSession, raw: str, output: str) -> JobResult:
 
 
 def encode_genres(spark: SparkSession, raw: str, output: str) -> JobResult:
-    """Store every raw game's genres as ``genre_flags``, and count the games without a genre."""
-    raw_games = read_table(spark, raw, schemas.RAW_GAMES)
+    """Store every raw game's genres as ``genre_flags``, and count the games without a genre.
+
+    ``flag_arrays`` is that table without its column per genre, so its layout never depends on the data.
+    """
+    raw_games, location = read_table(spark, raw, schemas.RAW_GAMES), child(output, "genre_flags")
     with exact_column_names(spark):
-        encoded = store_csv(curation.encode_genres(raw_games), child(output, "genre_flags"))
-    return JobResult({"genre_flags": encoded}, {"games_without_genre": encoded.where(F.col("no_genre")).count()})
+        encoded = store_parquet(curation.encode_genres(raw_games), location)
+    fixed = {name: data_type for name, data_type in encoded.dtypes if not name.startswith(schemas.FLAG_PREFIX)}
+    arrays = spark.read.schema(schemas.ddl(fixed)).parquet(location)
+    facts = {"games_without_genre": arrays.where(F.col("no_genre")).count()}
+    return JobResult({"genre_flags": encoded, "flag_arrays": arrays}, facts)
 
 
 def review_quality(

@@ -1,5 +1,5 @@
 """One function of ``(spark, data_dir)`` per question, over a folder of ``NAME.parquet`` tables.
 
-Queries that stand for a whole job run that job, with its outputs in a new folder below the
+Queries that stand for a whole job run that job, with its outputs in a scratch folder below the
 shared checkpoint folder. The ``*_sql`` modules state the same results in DuckDB's SQL, for tests.
 """

@@ -59,8 +59,7 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw game's genres as 0/1 flags over the vocabulary of the whole table."""
-    encoded = jobs.encode_genres(spark, location(data_dir, "raw_games"), new_work_folder(spark))
-    return encoded.tables["genre_flags"].select("row_no", "appid", "genres", "flags", "no_genre")
+    return jobs.encode_genres(spark, location(data_dir, "raw_games"), new_work_folder(spark)).tables["flag_arrays"]
 
 
 def top_developers_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ import atexit
 import posixpath
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscore.sources.files import new_scratch_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -57,8 +58,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    """A new folder in the shared folder, which lasts as long as the application."""
+    return new_scratch_folder(spark, shared_folder(spark))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

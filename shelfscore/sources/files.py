@@ -1,6 +1,6 @@
 """Folders on any file system that Hadoop knows, and how one is replaced without a gap or a loss.
 
-Nothing here deletes. A replaced folder ``NAME`` moves to ``_versions/NAME`` beside it, where Spark's
+A replaced folder ``NAME`` is not deleted. It moves to ``_versions/NAME`` beside it, where Spark's
 readers ignore it and the storage's retention policy can expire it.
 """
 
@@ -74,6 +74,15 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder under a new random name. That folder, and no other, goes away when the application ends."""
+    folder = child(parent, f"work-{uuid.uuid4().hex}")
+    file_system, path = _open(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def locate(spark: SparkSession, location: str) -> str:
     """Where to read a table: at its location, or in its new version if a replacement stopped half way."""
     if exists(spark, location):

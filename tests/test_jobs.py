@@ -1,4 +1,7 @@
-"""What the jobs write and report, and how they behave when rerun, stopped or given bad input."""
+"""What the jobs write and report, and how they behave when rerun, stopped or given bad input.
+
+All inputs, the corrupted ones included, are made up for the tests.
+"""
 
 import csv
 import json
@@ -88,6 +91,15 @@ def test_cleaning_writes_flags_quarantine_and_checks(spark, tmp_path):
     assert result.facts["rows"] == 2 and result.facts["columns"]["publisher"] == "string, 2 null"
 
 
+def test_encoding_stores_a_column_per_genre_and_counts_games_without_any(spark, tmp_path):
+    raw = [made_up.raw_game(1, genres="['v2.0', 'a, b']"), made_up.raw_game(2, genres="['cut of")]
+    landed = made_up.write_table(tmp_path / "raw.parquet", "raw_games", raw)
+    result = curation.encode_genres(spark, landed, str(tmp_path))
+    flags = result.tables["genre_flags"].select("row_no", "`genre_a, b`", "`genre_v2.0`")
+    assert_same_rows(flags, [(1, 1, 1), (2, 0, 0)])
+    assert result.facts == {"games_without_genre": 1}
+
+
 def test_strict_cleaning_leaves_the_earlier_release_when_an_assertion_breaks(spark, capsys, tmp_path, sound):
     assert run(capsys, "curate-strictly", raw=sound["raw_games"], output=tmp_path / "out")[0] == 0
     before = sorted((tmp_path / "out").rglob("*"))
