@@ -1,7 +1,5 @@
 """Stored tables in Parquet, CSV or JSON lines. Types are always declared, never guessed from the data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +18,32 @@ def stored_format(spark: SparkSession, location: str) -> str:
     return next((FORMATS_BY_SUFFIX[suffix] for suffix in suffixes if suffix in FORMATS_BY_SUFFIX), "parquet")
 
 
-def require_columns(location: str, stored: Sequence[str], layout: Layout) -> None:
-    """Spark would fill absent columns with nulls, and a job given the wrong table would publish an empty result."""
+def checked_columns(spark: SparkSession, location: str, file_format: str, layout: Layout) -> list[str]:
+    """The columns that the files name, which must include the layout's, apart from ``row_no``.
+
+    Spark would fill absent columns with nulls, and a job given the wrong table would publish an
+    empty result. JSON lines and empty folders name no columns, and are taken to have the layout's.
+    """
+    if file_format == "csv":
+        stored = csv_files.read_header(spark, location)
+    elif file_format == "parquet" and any(files.entries(spark, location, recursive=True)):
+        stored = spark.read.parquet(location).columns
+    else:
+        stored = list(layout)
     if absent := [name for name in layout if name not in stored and name != "row_no"]:
         raise files.MissingInput(f"The table at {location} lacks the columns {', '.join(absent)}.")
+    return stored
 
 
 def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """A table with exactly the layout's columns. Files without ``row_no`` get it from their order."""
     location = files.locate(spark, location)
     file_format = stored_format(spark, location)
+    stored = checked_columns(spark, location, file_format, layout)
     if file_format == "csv":
-        stored = csv_files.read_header(spark, location)
         table = csv_files.read_csv(spark.read, location, layout, stored)
     else:
-        names_its_columns = file_format == "parquet" and any(files.entries(spark, location, recursive=True))
-        stored = spark.read.parquet(location).columns if names_its_columns else list(layout)
         table = spark.read.load(location, file_format, schemas.ddl(layout)).select(*layout)
-    require_columns(location, stored, layout)
     return _numbered(table.drop("row_no")) if "row_no" in layout and "row_no" not in stored else table
 
 

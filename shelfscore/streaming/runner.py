@@ -11,8 +11,8 @@ from shelfscore.operators.reshape import literal_table
 from shelfscore.schemas import Layout, ddl, layout_of
 from shelfscore.session import temporary_setting
 from shelfscore.sources import files
-from shelfscore.sources.csv_files import read_csv, read_header
-from shelfscore.sources.tables import require_columns, stored_format
+from shelfscore.sources.csv_files import read_csv
+from shelfscore.sources.tables import checked_columns, stored_format
 from shelfscore.streaming.keyed_table import KeyedTable
 
 # State grows with the number of games, so by default it is kept on disk rather than on the heap.
@@ -42,11 +42,10 @@ class Landing:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
         # A file source takes a single file only in the guise of a pattern.
         source = location if files.is_folder(spark, location) else re.sub(r"([^/]+)$", r"{\1}", location)
-        if file_format != "csv":
-            return reader.load(source, file_format, ddl(layout)).select(*layout)
-        header = read_header(spark, location)
-        require_columns(location, header, layout)
-        return read_csv(reader, source, layout, header)
+        stored = checked_columns(spark, location, file_format, layout)
+        if file_format == "csv":
+            return read_csv(reader, source, layout, stored)
+        return reader.load(source, file_format, ddl(layout)).select(*layout)
 
 
 CATCH_UP = Landing()

@@ -237,8 +237,9 @@ def test_a_missing_release_is_reported(spark, capsys, tmp_path, sound):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_the_wrong_table_is_refused_before_anything_is_written(spark, capsys, tmp_path, file_format):
     spark.range(3).toDF("appid").write.save(str(tmp_path / "wrong"), file_format, header=True)
-    status, report = run(capsys, "curate", raw=tmp_path / "wrong", output=tmp_path / "out")
-    assert status == 1 and "lacks the columns name," in report["failure"] and not (tmp_path / "out").exists()
+    for job in ("curate", "stream-genre-scores"):
+        status, report = run(capsys, job, raw=tmp_path / "wrong", output=tmp_path / "out")
+        assert status == 1 and "lacks the columns name," in report["failure"] and not (tmp_path / "out").exists()
     status, report = run(capsys, "predict", release=tmp_path / "wrong", output=tmp_path / "out")
     assert status == 1 and "cannot be resolved" in report["failure"] and not (tmp_path / "out").exists()
 
