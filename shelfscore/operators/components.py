@@ -14,7 +14,7 @@ LINKS_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to another, given links between texts ``a`` and ``b``.
+    """The ``component`` of each ``node`` that is linked to another, given links between ``a`` and ``b``.
 
     A component is named after an arbitrary member. Each step deals the links evenly to tasks of
     bounded size, so a hub is spread over all of them. Every node then merges into the node with the
@@ -22,11 +22,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     loses half of its nodes per step (Boegeholz et al. 2020, "In-database connected component analysis").
     """
     links, steps = _distinct_links(links), []
-    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_task))
-    while tasks > 1:
+    while (tasks := math.ceil(links.count() / links_per_task)) > 1:
         steps.append(_merge_targets(links.repartition(tasks, "a", "b"), seed=len(steps)))
         links = _distinct_links(_relabel(_relabel(links, "a", steps[-1]), "b", steps[-1]))
-        tasks = math.ceil(links.count() / links_per_task)
 
     # What the steps have left fits one task, which therefore sees each remaining component whole.
     components = _merge_targets(links.repartition(1), seed=len(steps))
@@ -42,7 +40,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     ends = links.select(F.xxhash64(F.lit(seed), "a"), "a", F.xxhash64(F.lit(seed), "b"), "b")
-    roots = ends.mapInPandas(_roots_within_task, "node string, priority bigint, root string")
+    node_type = dict(links.dtypes)["a"]
+    roots = ends.mapInPandas(_roots_within_task, f"node {node_type}, priority bigint, root {node_type}")
     return checkpoint(roots.groupBy("node").agg(F.min(F.struct("priority", "root"))["root"].alias("component")))
 
 
@@ -50,7 +49,7 @@ def _roots_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     """Union-find over one task's links, with nodes as (priority, name)."""
     parents = {}
 
-    def root_of(node: tuple[int, str]) -> tuple[int, str]:
+    def root_of(node: tuple) -> tuple:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]

@@ -62,6 +62,11 @@ def new_work_folder(spark: SparkSession) -> str:
     return new_scratch_folder(spark, shared_folder(spark))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session wants a shuffle of its data to have."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

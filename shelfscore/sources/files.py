@@ -27,11 +27,34 @@ class Contents:
     modified_ms: int
 
 
+class OwnFolder:
+    """A folder that this object made under a new random name, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "work") -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = child(parent, self.name)
+        self._file_system, self._path = _open(spark, self.location)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+
 def child(folder: str, name: str) -> str:
     """The location of an entry of a folder."""
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, so that it means the same on every machine."""
+    return _open(spark, location)[1].toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder."""
     file_system, path = _open(spark, location)
@@ -76,11 +99,9 @@ def touch(spark: SparkSession, location: str) -> None:
 
 def new_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder under a new random name. That folder, and no other, goes away when the application ends."""
-    folder = child(parent, f"work-{uuid.uuid4().hex}")
-    file_system, path = _open(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    folder = OwnFolder(spark, parent)
+    folder.remove_on_exit()
+    return folder.location
 
 
 def locate(spark: SparkSession, location: str) -> str:
