@@ -9,11 +9,11 @@ side; together they make up its *context*.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, permutations
 from operator import itemgetter
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.llm.rows import bytes_of, row_key
 from shelfscore.llm.tasks import map_rows
-from shelfscore.session import shuffle_partitions
+from shelfscore.session import shuffle_partitions, temporary_setting
 from shelfscore.sources import files
 from shelfscore.staging import releasing_shuffles, staging_area
 
@@ -35,6 +35,7 @@ POSITION_BITS = 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Two levels count as equal in size unless the older has more than this many times the entries.
 GROWTH = 1.5
+TRUST_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 @dataclass(frozen=True)
@@ -82,18 +83,26 @@ class SuffixIndex:
         The batch counts from the moment its level is recorded, which is the last step: after a
         failure, add it again. Merged levels are removed if this object wrote them.
         """
+        texts = docs.select(row_key(id_column, text_column), F.monotonically_increasing_id(), bytes_of(text_column))
+        with releasing_shuffles(self.spark), temporary_setting(self.spark, TRUST_SORTED_BUCKETS, "true"):
+            self._add_texts(texts)
+
+    def matches(self) -> DataFrame:
+        """Every entry whose suffix shares ``depth`` bytes with that of another, once or several times."""
+        folders = [files.child(self.location, level.matches_folder) for level in self._history()]
+        return self.spark.read.schema(ENTRY).parquet(*folders)
+
+    def _add_texts(self, texts: DataFrame) -> None:
         levels = self.levels()
         batch = levels[-1].last_batch + 1 if levels else 0
-        texts = docs.select(row_key(id_column, text_column), F.monotonically_increasing_id(), bytes_of(text_column))
         sort_blocks = partial(_block_arrays, batch=batch, min_bytes=self.min_bytes, depth=self.depth)
         matches = files.OwnFolder(self.spark, self.location, "matches")
-        with staging_area(self.spark) as stage, releasing_shuffles(self.spark):
+        with staging_area(self.spark) as stage:
             blocks = stage(map_rows(texts, sort_blocks, f"{ENTRY}, leads boolean, repeats boolean"))
-            array = self._write_array(blocks.where("leads").drop("leads", "repeats").repartition(self.shards, "suffix"))
-            across = _merge_scan(self._read_arrays([array, *(level.array_folder for level in levels)]), batch)
-            within = blocks.where("repeats").drop("leads", "repeats")
+            leaders, within = (blocks.where(flag).drop("leads", "repeats") for flag in ("leads", "repeats"))
+            array, entries = self._write_array(leaders.repartition(self.shards, "suffix")), leaders.count()
+            across = _merge_scan(self._read_array(array), (self._read_array(level.array_folder) for level in levels))
             within.unionByName(across).write.mode("append").parquet(matches.location)
-            entries = blocks.where("leads").count()
 
         first_batch, merging = batch, [array]
         while levels and levels[-1].entries <= GROWTH * entries:
@@ -101,17 +110,11 @@ class SuffixIndex:
             first_batch, entries = older.first_batch, entries + older.entries
             merging.append(older.array_folder)
         if len(merging) > 1:
-            # All places of a suffix that occurs twice are among the matches already, so one can stand for them.
-            array = self._write_array(self._read_arrays(merging).dropDuplicates(["suffix"]))
+            array = self._write_array(_merge(map(self._read_array, merging)))
         self._record("levels", astuple(Level(first_batch, batch, entries, array, matches.name)))
         for name in (set(merging) - {array}) & self._own_arrays.keys():
             self._own_arrays.pop(name).remove()
 
-    def matches(self) -> DataFrame:
-        """Every entry whose suffix shares ``depth`` bytes with that of another, once or several times."""
-        folders = [files.child(self.location, level.matches_folder) for level in self._history()]
-        return self.spark.read.schema(ENTRY).parquet(*folders)
-
     def _history(self) -> list[Level]:
         levels = (Level(*map(int, fields[:3]), *fields[3:]) for fields in self._records("levels"))
         return sorted(levels, key=lambda level: level.last_batch)
@@ -131,9 +134,6 @@ class SuffixIndex:
             writer.saveAsTable(table, "parquet", path=files.qualified(self.spark, folder.location))
         return folder.name
 
-    def _read_arrays(self, names: list[str]) -> DataFrame:
-        return reduce(DataFrame.union, map(self._read_array, names))
-
     def _read_array(self, name: str) -> DataFrame:
         layout = f"CLUSTERED BY (suffix) SORTED BY (suffix) INTO {self.shards} BUCKETS"
         location = files.qualified(self.spark, files.child(self.location, name))
@@ -182,8 +182,15 @@ def _block_arrays(docs: Iterator[tuple], batch: int, min_bytes: int, depth: int)
                 yield *entry, False, True
 
 
-def _merge_scan(arrays: DataFrame, batch: int) -> DataFrame:
-    """Merge the arrays shard by shard, and keep the runs of equal suffixes in which the new batch takes part."""
-    run = Window.partitionBy("suffix")
-    is_match = (F.count("*").over(run) > 1) & (F.max("batch").over(run) == batch)
-    return arrays.withColumn("is_match", is_match).where("is_match").drop("is_match")
+def _merge_scan(array: DataFrame, levels: Iterable[DataFrame]) -> DataFrame:
+    """The entries with an equal neighbour in the new array, or in its merge with one of the levels."""
+    neighbours = array.withColumn("run", F.count("*").over(Window.partitionBy("suffix")))
+    found = [neighbours.where(F.col("run") > 1).drop("run")]
+    for level in levels:
+        found += [one.join(other.hint("merge"), "suffix", "left_semi") for one, other in permutations((array, level))]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _merge(arrays: Iterable[DataFrame]) -> DataFrame:
+    """One entry per suffix. All places of a suffix that occurs twice are among the matches already."""
+    return reduce(DataFrame.union, (array.dropDuplicates(["suffix"]) for array in arrays)).dropDuplicates(["suffix"])
