@@ -114,7 +114,7 @@ def _link_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity, stage
 
 def _undecided(members: DataFrame, components: DataFrame, stage: Stage) -> DataFrame:
     """The members of buckets with several components, with the ``largest`` one and the number of ``outsiders``."""
-    labelled = members.join(components, "node", "left")
+    labelled = members.select("bucket", "node").join(components, "node", "left")
     labelled = stage(labelled.select("bucket", "node", F.coalesce("component", "node").alias("component")))
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
