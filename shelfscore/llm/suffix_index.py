@@ -30,6 +30,8 @@ from shelfscore.staging import releasing_shuffles, staging_area
 # ``suffix`` holds the first bytes at ``anchor``, and ``context`` a digest of the bytes from ``start``
 # to ``end``. ``batch`` and ``serial`` tell repeated rows apart.
 ENTRY = "suffix binary, context binary, doc binary, batch int, serial bigint, start int, anchor int, end int"
+# In a sorted array, the first of a run of equal suffixes ``leads``, and all of a longer run are ``repeats``.
+SORTED_ENTRY = f"{ENTRY}, leads boolean, repeats boolean"
 ENTRIES_PER_BLOCK = 100_000
 POSITION_BITS = 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -98,22 +100,22 @@ class SuffixIndex:
         sort_blocks = partial(_block_arrays, batch=batch, min_bytes=self.min_bytes, depth=self.depth)
         matches = files.OwnFolder(self.spark, self.location, "matches")
         with staging_area(self.spark) as stage:
-            blocks = stage(map_rows(texts, sort_blocks, f"{ENTRY}, leads boolean, repeats boolean"))
-            leaders, within = (blocks.where(flag).drop("leads", "repeats") for flag in ("leads", "repeats"))
-            array, entries = self._write_array(leaders.repartition(self.shards, "suffix")), leaders.count()
-            across = _merge_scan(self._read_array(array), (self._read_array(level.array_folder) for level in levels))
-            within.unionByName(across).write.mode("append").parquet(matches.location)
-
-        first_batch, merging = batch, [array]
+            blocks = stage(map_rows(texts, sort_blocks, SORTED_ENTRY))
+            name = self._write_array(_batch_array(blocks.where("leads"), self.shards))
+            array, entries = self._read_array(name), blocks.where("leads").count()
+            scans = (_merge_scan(array, self._read_array(level.array_folder)) for level in levels)
+            found = reduce(DataFrame.union, [blocks.where("repeats"), array.where("repeats"), *scans])
+            found.drop("leads", "repeats").write.mode("append").parquet(matches.location)
+
+        first_batch, superseded = batch, set()
         while levels and levels[-1].entries <= GROWTH * entries:
             older = levels.pop()
             first_batch, entries = older.first_batch, entries + older.entries
-            merging.append(older.array_folder)
-        if len(merging) > 1:
-            array = self._write_array(_merge(map(self._read_array, merging)))
-        self._record("levels", astuple(Level(first_batch, batch, entries, array, matches.name)))
-        for name in (set(merging) - {array}) & self._own_arrays.keys():
-            self._own_arrays.pop(name).remove()
+            superseded |= {name, older.array_folder}
+            name = self._write_array(_merge(self._read_array(name), self._read_array(older.array_folder)))
+        self._record("levels", astuple(Level(first_batch, batch, entries, name, matches.name)))
+        for folder in superseded & self._own_arrays.keys():
+            self._own_arrays.pop(folder).remove()
 
     def _history(self) -> list[Level]:
         levels = (Level(*map(int, fields[:3]), *fields[3:]) for fields in self._records("levels"))
@@ -135,10 +137,10 @@ class SuffixIndex:
         return folder.name
 
     def _read_array(self, name: str) -> DataFrame:
-        layout = f"CLUSTERED BY (suffix) SORTED BY (suffix) INTO {self.shards} BUCKETS"
+        layout = f"({SORTED_ENTRY}) USING parquet CLUSTERED BY (suffix) SORTED BY (suffix) INTO {self.shards} BUCKETS"
         location = files.qualified(self.spark, files.child(self.location, name))
         with self._table_name() as table:
-            self.spark.sql(f"CREATE TABLE {table} ({ENTRY}) USING parquet {layout} LOCATION {{at}}", at=location)
+            self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {{at}}", at=location)
             return self.spark.table(table)
 
     @contextmanager
@@ -182,15 +184,27 @@ def _block_arrays(docs: Iterator[tuple], batch: int, min_bytes: int, depth: int)
                 yield *entry, False, True
 
 
-def _merge_scan(array: DataFrame, levels: Iterable[DataFrame]) -> DataFrame:
-    """The entries with an equal neighbour in the new array, or in its merge with one of the levels."""
-    neighbours = array.withColumn("run", F.count("*").over(Window.partitionBy("suffix")))
-    found = [neighbours.where(F.col("run") > 1).drop("run")]
-    for level in levels:
-        found += [one.join(other.hint("merge"), "suffix", "left_semi") for one, other in permutations((array, level))]
-    return reduce(DataFrame.unionByName, found)
+def _batch_array(leaders: DataFrame, shards: int) -> DataFrame:
+    """Sort the leaders of all blocks into one array."""
+    run = Window.partitionBy("suffix").orderBy("suffix")
+    before, after = F.lag("batch").over(run), F.lead("batch").over(run)
+    flags = {"leads": before.isNull(), "repeats": F.coalesce(before, after).isNotNull()}
+    return leaders.repartition(shards, "suffix").withColumns(flags)
+
+
+def _merge_scan(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """The leaders of either array whose suffix the other has too."""
+    return _side_by_side(newer, older, "inner").select(F.inline(F.array("newer", "older")))
 
 
-def _merge(arrays: Iterable[DataFrame]) -> DataFrame:
-    """One entry per suffix. All places of a suffix that occurs twice are among the matches already."""
-    return reduce(DataFrame.union, (array.dropDuplicates(["suffix"]) for array in arrays)).dropDuplicates(["suffix"])
+def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """One leader per suffix. All places of a suffix that occurs twice are among the matches already."""
+    return _side_by_side(newer, older, "full").select(F.coalesce("older", "newer").alias("entry")).select("entry.*")
+
+
+def _side_by_side(newer: DataFrame, older: DataFrame, how: str) -> DataFrame:
+    left, right = (
+        array.where("leads").select("suffix", F.struct("*").alias(name))
+        for name, array in {"newer": newer, "older": older}.items()
+    )
+    return left.join(right.hint("merge"), "suffix", how)

@@ -78,10 +78,10 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_pat
     assert_same_rows(outcome(cut_repeats(documents(spark, rows), index).collect()), brute_force(rows, 60))
 
     older, newer = (index._read_array(level.array_folder) for level in index.levels())
-    assert "Exchange" not in physical_plan(suffix_index._merge_scan(newer, [older]))
-    merged = suffix_index._merge([older, newer])
+    assert "Exchange" not in physical_plan(suffix_index._merge_scan(newer, older))
+    merged = suffix_index._merge(newer, older)
     assert "Exchange" not in physical_plan(merged)
-    assert sorted(row.suffix for row in merged.collect()) == sorted({row.suffix for row in older.union(newer).collect()})
+    assert_same_rows(merged.select("suffix"), {row[:1] for row in older.collect() + newer.collect()})
     with pytest.raises(ValueError, match="was built with"):
         SuffixIndex(spark, str(tmp_path), min_bytes=61, depth=16)
 
