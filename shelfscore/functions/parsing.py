@@ -1,5 +1,7 @@
 """Parsers from text to numbers, dates and JSON values. Text that does not fit gives null."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,20 +73,23 @@ def store_date_layout(text: Column) -> Column:
 
 
 def json_document(text: Column, data_type: str) -> Column:
-    """Generator of exactly one row: the text parsed as ``data_type``, or null unless it is valid JSON.
+    """Generator of exactly one row: the text parsed as the map ``data_type``, or null unless it is valid JSON.
 
     Spark ignores whatever follows a document's first value. Parsing the text as the first of two
-    array elements exposes such a tail. A member of the wrong type only costs that member.
+    array elements exposes such a tail. The array and its second element bear a random name, which
+    no text can imitate. A member of the wrong type only costs that member.
 
     As a generator the result is a barrier to the optimizer, which would otherwise repeat the
     parsing inside every filter on it.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, suspect string", STRICT_JSON)
+    mark = f"mark_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{mark}":['), text, F.lit(f',{{"{mark}":null}}]}}'))
+    parsed = F.from_json(wrapped, f"{mark} array<{data_type}>, suspect string", STRICT_JSON)
 
     def document(result: Column) -> Column:
+        items = result[mark]
         well_formed = result["suspect"].isNull() | F.try_parse_json(result["suspect"]).isNotNull()
-        return F.when((F.size(result["items"]) == 2) & well_formed, F.get(result["items"], 0))
+        return F.when((F.size(items) == 2) & F.map_contains_key(F.get(items, 1), mark) & well_formed, F.get(items, 0))
 
     return F.explode(F.array(let(parsed, document)))
 
