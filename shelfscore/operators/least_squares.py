@@ -1,6 +1,6 @@
 """Linear least squares from cross products: one scan sums them, whatever the number of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Summing the few million rows of one task can itself be off by about a tenth of that.
 DEPENDENCE_TOLERANCE = 1e-9
 
+# Primes whose squares still fit a 64-bit integer.
+PRIMES = (2**31 - 1, 2**31 - 19)
+
 
 def cross_products(df: DataFrame, terms: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """The rows of X'X: for each ``term_no`` from 0, its summed ``products`` with all terms.
@@ -38,16 +41,35 @@ def cross_product_matrix(df: DataFrame, terms: Sequence[Column]) -> np.ndarray:
     return cross_product_matrices(df, terms, F.lit(0), 1)[0]
 
 
-def independent_terms(matrix: np.ndarray) -> list[int]:
-    """The terms of X'X that are neither all zero nor a linear combination of earlier ones."""
+def independent_terms(matrix: np.ndarray, proven: Container[int] = ()) -> list[int]:
+    """The terms of X'X that are no linear combination of earlier ones. ``proven`` ones need no safety margin."""
     unexplained, kept = matrix.astype(float), []
     for no in range(len(matrix)):
-        if unexplained[no, no] > DEPENDENCE_TOLERANCE * matrix[no, no]:
+        if unexplained[no, no] > (0 if no in proven else DEPENDENCE_TOLERANCE * matrix[no, no]):
             kept.append(no)
             unexplained -= np.outer(unexplained[no], unexplained[no] / unexplained[no, no])
     return kept
 
 
+def exact_dependence(counts: np.ndarray) -> tuple[list[int], set[int]]:
+    """For an X'X of whole numbers: the terms independent of earlier ones, and those that the others reproduce.
+
+    Elimination modulo a prime never rounds. It can only err by taking a multiple of the prime for
+    zero, so of the outcomes under two primes the one with fewer zeros is taken.
+    """
+    outcomes = (_eliminate(counts.astype(np.int64) % prime, prime) for prime in PRIMES)
+    return max(outcomes, key=lambda outcome: tuple(map(len, outcome)))
+
+
+def unexplained_squares(counts: np.ndarray) -> np.ndarray:
+    """For an X'X of whole numbers, the residual squares of each term's fit on all others, from one inverse."""
+    basis, reproduced = exact_dependence(counts)
+    residuals = np.zeros(len(counts))
+    residuals[basis] = 1 / _inverse(counts[np.ix_(basis, basis)]).diagonal()
+    residuals[sorted(reproduced)] = 0
+    return residuals
+
+
 @dataclass(frozen=True)
 class LinearFit:
     """An ordinary least-squares fit on the independent ``terms``; ``inverse`` is that of their X'X."""
@@ -58,13 +80,17 @@ class LinearFit:
     residual_squares: float
 
 
-def fit_term(matrix: np.ndarray, target: int) -> LinearFit:
-    """Fit one term of X'X on all the others, leaving out those that add nothing."""
-    others = [no for no in range(len(matrix)) if no != target]
-    terms = [others[place] for place in independent_terms(matrix[np.ix_(others, others)])]
-    lengths = np.sqrt(matrix.diagonal()[terms])
-    scale = np.outer(lengths, lengths)
-    inverse = np.linalg.inv(matrix[np.ix_(terms, terms)] / scale) / scale
+def fit_term(matrix: np.ndarray, target: int, flags: Sequence[int] = ()) -> LinearFit:
+    """Fit one term of X'X on all the others, leaving out those that add nothing.
+
+    The sums of ``flags``, terms of zeros and ones, are exact. A flag that other flags reproduce in
+    all but one of billions of rows can therefore be told from one that they reproduce in all.
+    """
+    others, counts = [no for no in range(len(matrix)) if no != target], matrix[np.ix_(flags, flags)]
+    narrowly = set(exact_dependence(counts)[0]) - set(independent_terms(counts))
+    proven = {others.index(flags[place]) for place in narrowly}
+    terms = [others[place] for place in independent_terms(matrix[np.ix_(others, others)], proven)]
+    inverse = _inverse(matrix[np.ix_(terms, terms)])
     coefficients = inverse @ matrix[terms, target]
     residual = float(matrix[target, target] - coefficients @ matrix[terms, target])
     exact = residual <= DEPENDENCE_TOLERANCE * matrix[target, target]
@@ -75,3 +101,24 @@ def ridge_coefficients(matrix: np.ndarray, penalty: float) -> np.ndarray:
     """Ridge fit of the last term of X'X on the others. The first is the intercept and is not penalised."""
     penalties = np.diag([0.0] + [penalty] * (len(matrix) - 2))
     return np.linalg.solve(matrix[:-1, :-1] + penalties, matrix[:-1, -1])
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(matrix.diagonal())
+    scale = np.outer(lengths, lengths)
+    return np.linalg.inv(matrix / scale) / scale
+
+
+def _eliminate(rows: np.ndarray, prime: int) -> tuple[list[int], set[int]]:
+    """Gauss-Jordan on the diagonal. Afterwards the column of a spare term holds its recipe from the basis."""
+    basis, spare = [], []
+    for no in range(len(rows)):
+        if not rows[no, no]:
+            spare.append(no)
+            continue
+        basis.append(no)
+        pivot_row = rows[no] * pow(int(rows[no, no]), -1, prime) % prime
+        touched = np.flatnonzero(rows[:, no])
+        rows[touched] = (rows[touched] - np.outer(rows[touched, no], pivot_row)) % prime
+        rows[no] = pivot_row
+    return basis, {*spare, *(no for no in basis if rows[no, spare].any())}

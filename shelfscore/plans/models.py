@@ -13,6 +13,7 @@ from shelfscore.operators.least_squares import (
     cross_product_matrix,
     fit_term,
     ridge_coefficients,
+    unexplained_squares,
 )
 from shelfscore.operators.reshape import literal_table
 from shelfscore.schemas import FLAG_PREFIX
@@ -34,8 +35,7 @@ def genre_vif(games: DataFrame) -> DataFrame:
     flags = _flag_terms(games)
     matrix = cross_product_matrix(games, list(flags.values()))
     rows = []
-    for no, genre in enumerate(flags):
-        count, unexplained = int(matrix[no, no]), fit_term(matrix, no).residual_squares
+    for genre, count, unexplained in zip(flags, map(int, matrix.diagonal()), unexplained_squares(matrix).tolist()):
         if unexplained == 0:
             rows.append((genre, count, None, "dependent" if count else "unused"))
         else:
@@ -64,7 +64,7 @@ def price_effect(games: DataFrame) -> DataFrame:
         **{FLAG_PREFIX + genre: flag for genre, flag in _flag_terms(games).items()},
     }
     matrix = cross_product_matrix(usable, [*terms.values(), score - mean_score])
-    fit = fit_term(matrix, len(terms))
+    fit = fit_term(matrix, len(terms), flags=[no for no, name in enumerate(terms) if name not in ("price", "year")])
 
     # Only the intercept changes when price and year are measured from zero again.
     to_origin = np.eye(len(terms))
