@@ -41,7 +41,7 @@ def with_row_numbers(df: DataFrame, name: str, order_by: Order, by: Sequence[str
     """
     sliced = _sorted_slices(df, [*by, *order_by])
     slices = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_total"), F.min("_place").alias("_start"))
-    numbered = lookup(sliced, _with_earlier_totals(slices, by), [*by, "_slice"])
+    numbered = _with_slice_totals(sliced, _with_earlier_totals(slices, by), by)
     number = F.col("_earlier") + F.col("_place") - F.col("_start") + 1
     return numbered.select(*map(column, df.columns), number.alias(name))
 
@@ -56,7 +56,7 @@ def with_centred_ranks(df: DataFrame, name: str, value: str, ties: str, by: Sequ
     slices = slices.withColumn("_all", F.sum("_total").over(Window.partitionBy(*by)))
     so_far = F.col("_earlier") + F.sum(ties).over(Window.partitionBy(*by, "_slice").orderBy("_place"))
     rank = so_far - (F.col(ties) + F.col("_all")) / 2
-    return lookup(sliced, slices, [*by, "_slice"]).select(*map(column, df.columns), rank.alias(name))
+    return _with_slice_totals(sliced, slices, by).select(*map(column, df.columns), rank.alias(name))
 
 
 def _one_per_key(
@@ -82,3 +82,8 @@ def _with_earlier_totals(slices: DataFrame, by: Sequence[str]) -> DataFrame:
     """The window sees one row per slice, so its size does not depend on the data."""
     so_far = F.sum("_total").over(Window.partitionBy(*by).orderBy("_slice"))
     return slices.withColumn("_earlier", so_far - F.col("_total"))
+
+
+def _with_slice_totals(sliced: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Without groups there is one total per partition, which needs no measuring before it is broadcast."""
+    return lookup(sliced, slices, [*by, "_slice"]) if by else sliced.join(F.broadcast(slices), "_slice")

@@ -1,20 +1,26 @@
-"""Repeatable samples and resamples. Chance comes from hashing row ids, so file layout plays no part."""
+"""Repeatable samples and resamples. Chance comes from hashing what identifies a row, never from file layout."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.functions.hashing import GOLDEN, scramble
+from shelfscore.functions.logic import column
 from shelfscore.operators.joins import lookup
-from shelfscore.operators.ordering import top_k
+from shelfscore.operators.ordering import top_k, with_row_numbers
+from shelfscore.schemas import POSITIONAL, ddl
 
 SEED = 42
-BOOTSTRAP_BUCKETS = 4096
 
-# Multiples of this add up without rounding, so resampled means do not depend on the order of the rows.
-RESOLUTION = 2.0**-30
+# Values are split into multiples of these two, which add up without rounding in any order.
+COARSE, FINE = 2.0**-15, 2.0**-30
+ROWS_PER_PRODUCT = 256
+LARGEST_WEIGHT = 9
 
 
 def sample_rows(df: DataFrame, row_id: str, size: int, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
@@ -28,9 +34,9 @@ def sample_rows(df: DataFrame, row_id: str, size: int, by: Sequence[str] = (), s
         sized = lookup(df, df.groupBy(*by).agg(F.count("*").alias("n")), by)
     else:
         sized = df.withColumn("n", F.lit(df.count()).cast("bigint"))
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / float(2**53)
-    contenders = sized.where(ticket * F.col("n") < 2 * size + 200)
-    return top_k(contenders, size, [ticket, row_id], by).drop("rank_no")
+    ticket = F.shiftrightunsigned("draw", 11) / float(2**53)
+    contenders = _with_draws(sized, row_id, seed).where(ticket * F.col("n") < 2 * size + 200)
+    return top_k(contenders, size, [ticket, row_id], by).drop("rank_no", "draw")
 
 
 def bootstrap_means(
@@ -43,38 +49,55 @@ def bootstrap_means(
 ) -> DataFrame:
     """``n`` and ``mean`` of each group's ``value``, with percentile bounds ``ci_low`` and ``ci_high``.
 
-    Every row is dealt into a random bucket, and the resamples draw buckets with replacement
-    (Chamandy et al. 2012, "Estimating Uncertainty for Massive Data Streams"). The buckets are
-    independent like the rows, so the means spread alike, but the data is read once instead of
-    once per resample. In small groups nearly every row has a bucket to itself.
+    In each resample, every row counts a Poisson number of times, drawn from its hash (Chamandy et
+    al. 2012, "Estimating Uncertainty for Massive Data Streams"). So the data is read once, and a
+    task shuffles only its sums per group and resample. A resample without rows has no mean.
     """
+    key_types = ddl({name: data_type for name, data_type in values.select(*keys).dtypes})
+    schema = f"{key_types}, n bigint, total double, low double, high double, sums array<array<double>>"
+    drawn = _with_draws(values.select(*keys, row_id, "value"), row_id, seed).drop(row_id)
+    partials = drawn.mapInPandas(partial(_resample_sums, keys=list(keys), resamples=resamples), schema)
 
-    def interval(buckets: np.ndarray) -> np.ndarray:
-        totals, sizes = (np.array([bucket[field] for bucket in buckets]) for field in ("total", "size"))
-        generator = np.random.default_rng(seed)
-        draws = (generator.integers(len(buckets), size=len(buckets)) for _ in range(resamples))
-        means = [totals[drawn].sum() / sizes[drawn].sum() for drawn in draws]
-        return np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
-
-    @F.pandas_udf("array<double>")
-    def intervals(groups: pd.Series) -> pd.Series:
-        return groups.map(interval)
-
-    bucket = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(BOOTSTRAP_BUCKETS))
-    buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.sum("value").alias("unrounded_total"),
-        F.sum(F.rint(F.col("value") / RESOLUTION) * RESOLUTION).alias("total"),
-        F.count("*").alias("size"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    groups = buckets.groupBy(*keys).agg(
-        F.sum("size").alias("n"),
-        (F.sum("unrounded_total") / F.sum("size")).alias("mean"),
+    coarse, fine, weight = (F.sum(F.col("sum")[str(part)]) for part in range(3))
+    per_resample = F.posexplode(F.arrays_zip(*(F.get("sums", part) for part in range(3)))).alias("resample", "sum")
+    means = partials.select("*", per_resample).groupBy(*keys, "resample")
+    means = means.agg(
+        *(F.sum(name).alias(name) for name in ("n", "total")),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
-        intervals(F.sort_array(F.collect_list(F.struct("bucket", "total", "size")))).alias("bounds"),
+        F.try_divide(coarse + fine, weight).alias("resampled"),
     )
     # A mean lies between the extremes, but rounding can push it just beyond them.
-    low, high = (F.least(F.greatest(F.get("bounds", side), "low"), "high") for side in (0, 1))
-    return groups.select(*keys, "n", "mean", low.alias("ci_low"), high.alias("ci_high"))
+    low, high = (
+        F.least(F.greatest(F.percentile("resampled", share), F.min("low")), F.max("high"))
+        for share in ((1 - confidence) / 2, (1 + confidence) / 2)
+    )
+    mean = (F.max("total") / F.max("n")).alias("mean")
+    return means.groupBy(*keys).agg(F.max("n").alias("n"), mean, low.alias("ci_low"), high.alias("ci_high"))
+
+
+def _with_draws(df: DataFrame, row_id: str, seed: int) -> DataFrame:
+    """A random ``draw`` per row. An id that only tells a position gives way to the row's rank by content."""
+    if df.schema[row_id].metadata != POSITIONAL:
+        return df.withColumn("draw", F.xxhash64(F.lit(seed), row_id))
+    ranked = with_row_numbers(df, "draw", [*(column(name) for name in df.columns if name != row_id), row_id])
+    return ranked.withColumn("draw", F.xxhash64(F.lit(seed), "draw"))
+
+
+def _resample_sums(batches: Iterator[pd.DataFrame], keys: list[str], resamples: int) -> Iterator[pd.DataFrame]:
+    """Per batch and group: the plain figures, and each resample's coarse sum, fine sum and weight."""
+    poisson_cdf = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(LARGEST_WEIGHT)])
+    weight_of = np.searchsorted(poisson_cdf, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+    # Each 64-bit hash serves four resamples.
+    streams = np.arange(math.ceil(resamples / 4), dtype=np.uint64) * GOLDEN
+    for batch in batches:
+        results = []
+        for key, group in batch.groupby(keys):
+            value, draws = group["value"].to_numpy(), group["draw"].to_numpy().view(np.uint64)
+            coarse = value - np.fmod(value, COARSE)
+            parts = np.stack([coarse, np.rint((value - coarse) / FINE) * FINE, np.ones(len(value))])
+            sums = np.zeros((3, resamples))
+            for rows in (slice(start, start + ROWS_PER_PRODUCT) for start in range(0, len(value), ROWS_PER_PRODUCT)):
+                sums += parts[:, rows] @ weight_of[scramble(draws[rows, None] + streams).view("<u2")[:, :resamples]]
+            results.append((*key, len(value), value.sum(), value.min(), value.max(), sums.tolist()))
+        yield pd.DataFrame(results)

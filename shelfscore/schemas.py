@@ -1,6 +1,6 @@
 """Declared layouts of the stored tables: column names, in order, with their Spark SQL types."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,12 @@ Layout = Mapping[str, str]
 
 FLAG_PREFIX = "genre_"
 
+# A private-use character, which stands before the number that sets a column apart from its namesakes.
+NAMESAKE_MARK = "\ue000"
+
+# Marks a ``row_no`` that is not stored but comes from a row's position, and changes with the file layout.
+POSITIONAL = {"positional": True}
+
 STATS_PAGES = {
     "page_id": "bigint",
     "crawl_id": "bigint",
@@ -120,6 +126,20 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(stored: Iterable[str]) -> list[str]:
+    """Names that Spark can tell apart: it takes ``genre_rpg`` for ``genre_RPG``, and files may repeat a name."""
+    names, seen = [], {""}
+    for place, name in enumerate(stored):
+        names.append(f"{name}{NAMESAKE_MARK}{place}" if name.lower() in seen or NAMESAKE_MARK in name else name)
+        seen.add(name.lower())
+    return names
+
+
+def stored_name(name: str) -> str:
+    """The inverse of ``distinct_names``: what a column is called in files and reports."""
+    return name.rsplit(NAMESAKE_MARK, 1)[0]
+
+
 def ddl(layout: Layout) -> str:
     """The layout as a schema string for Spark's readers."""
     return ", ".join(f"{quote(name)} {data_type}" for name, data_type in layout.items())
@@ -134,6 +154,6 @@ def release_layout(stored: Layout) -> Layout:
     """Declared types for the columns a release has; columns nobody declared stay as stored."""
     declared = {"row_no": "bigint", "total_ratings": "bigint", **RELEASE_CORE}
     return {
-        name: "int" if name.startswith(FLAG_PREFIX) else declared.get(name, stored_type)
+        name: "int" if name.startswith(FLAG_PREFIX) else declared.get(stored_name(name), stored_type)
         for name, stored_type in stored.items()
     }
