@@ -4,13 +4,17 @@ A replaced folder ``NAME`` is not deleted. It moves to ``_versions/NAME`` beside
 readers ignore it and the storage's retention policy can expire it.
 """
 
+import hashlib
+import re
 import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +59,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _open(spark, location)[1].toString()
 
 
+def open_in_task(location: str) -> tuple[FileSystem, str]:
+    """The file system and path of a ``qualified`` location, for tasks that stream a file themselves."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder."""
     file_system, path = _open(spark, location)
@@ -91,6 +100,22 @@ def contents(spark: SparkSession, location: str) -> Contents:
     return Contents(summary.getFileCount(), summary.getLength(), file_system.getFileStatus(path).getModificationTime())
 
 
+def signature(spark: SparkSession, *inputs: str | None) -> str:
+    """Changes when files land in, or leave, one of the inputs."""
+    state = [(qualified(spark, table), contents(spark, locate(spark, table))) for table in inputs if table]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small new file."""
+    file_system, path = _open(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, path = _open(spark, location)
