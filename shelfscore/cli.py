@@ -13,7 +13,7 @@ from shelfscore.jobs import analysis, collection, curation, exports, maintenance
 from shelfscore.jobs.results import JobResult
 from shelfscore.plans.selection import Selection
 from shelfscore.queries.registry import all_queries
-from shelfscore.session import build_session, exact_column_names
+from shelfscore.session import build_session
 from shelfscore.sources.files import MissingInput, child
 from shelfscore.sources.tables import store_csv
 from shelfscore.streaming import jobs as streams
@@ -67,6 +67,7 @@ OPTION_GROUPS = {
         "price_min": {"type": float, "help": "lowest price in dollars"},
         "price_max": {"type": float, "help": "highest price in dollars"},
         "genres": {"nargs": "+", "help": "keep games with any of these genres"},
+        "chart_year": {"type": int, "help": "narrow to one year, as a click on the year chart does"},
         "name_pattern": {"help": "a regular expression that the name must contain, in any case"},
         "developer": {"help": "the exact name of the developer"},
     },
@@ -85,8 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     values = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        with exact_column_names(spark):
-            result = job(spark, **values)
+        result = job(spark, **values)
     except (MissingInput, AnalysisException, ValueError) as unfit:
         result = JobResult({}, failure=str(unfit).splitlines()[0])
     report = {"facts": result.facts, "warnings": list(result.warnings), "failure": result.failure}

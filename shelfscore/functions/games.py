@@ -1,6 +1,7 @@
 """Scores, bands and genre flags of a game."""
 
 import math
+from collections.abc import Container
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from shelfscore import study
 from shelfscore.functions.logic import band, column
 from shelfscore.functions.numeric import floor_midpoint
 from shelfscore.functions.parsing import integer
-from shelfscore.schemas import FLAG_PREFIX
+from shelfscore.schemas import FLAG_PREFIX, stored_name
 
 # Normal quantile of a two-sided 95% interval.
 WILSON_Z = 1.96
@@ -105,6 +106,12 @@ def flag_columns(games: DataFrame) -> list[str]:
     return [name for name in games.columns if name.startswith(FLAG_PREFIX)]
 
 
-def genre_conditions(games: DataFrame) -> dict[str, Column]:
-    """For each genre of a release, the condition that a game has it: its flag is exactly 1."""
-    return {name.removeprefix(FLAG_PREFIX): column(name) == 1 for name in flag_columns(games)}
+def genre_names(games: DataFrame) -> list[str]:
+    """The genres that a release has flags for, in table order."""
+    return [stored_name(name).removeprefix(FLAG_PREFIX) for name in flag_columns(games)]
+
+
+def genre_conditions(games: DataFrame, only: Container[str] | None = None) -> dict[str, Column]:
+    """For each genre of a release, or ``only`` some, the condition that a game has it: its flag is exactly 1."""
+    flags = zip(genre_names(games), flag_columns(games))
+    return {genre: column(name) == 1 for genre, name in flags if only is None or genre in only}

@@ -8,7 +8,7 @@ from shelfscore.functions.numeric import finite
 from shelfscore.jobs.results import JobResult, deliver
 from shelfscore.operators.inference import MIN_GROUP_SIZE
 from shelfscore.plans import dashboard, distributions, exploration, hypotheses, models
-from shelfscore.plans.selection import EVERYTHING, Selection, all_slices
+from shelfscore.plans.selection import EVERYTHING, Selection
 from shelfscore.sources.files import child
 from shelfscore.sources.tables import read_release, read_table, store_parquet
 
@@ -19,14 +19,7 @@ def refresh_dashboard(spark: SparkSession, release: str, filters: str, output: s
     """Deliver the front page under every saved filter: headline figures, games per year and price correlation."""
     games = read_release(spark, release)
     saved = read_table(spark, filters, schemas.SAVED_FILTERS)
-    tables = deliver(
-        spark,
-        output,
-        overview=lambda: dashboard.overview(games, saved),
-        games_by_year=lambda: dashboard.games_by_year(games, saved),
-        price_correlation=lambda: hypotheses.price_correlation(all_slices(games, saved), ["filter_id"]),
-    )
-    return JobResult(tables)
+    return JobResult(deliver(spark, output, **dashboard.front_page(games, saved)))
 
 
 def explore(spark: SparkSession, release: str, output: str, selection: Selection = EVERYTHING) -> JobResult:
@@ -62,7 +55,7 @@ def feed_charts(spark: SparkSession, release: str, output: str, selection: Selec
         score_boxes=lambda: distributions.score_boxes(games),
         score_density=lambda: distributions.score_density(games),
         bootstrap_intervals=lambda: hypotheses.bootstrap_intervals(games),
-        scatter_points=lambda: dashboard.scatter_points(games),
+        scatter_points=lambda: dashboard.scatter_points(games, hover=dashboard.HOVER_COLUMNS),
         trend_lines=lambda: hypotheses.trend_lines(games),
         popularity_correlation=lambda: hypotheses.popularity_correlation(games),
     )

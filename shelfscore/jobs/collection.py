@@ -30,10 +30,11 @@ def extract_details(spark: SparkSession, responses: str, output: str) -> JobResu
     return JobResult({"details": details}, {"usable_responses": usable, "failed_responses": delivered - usable})
 
 
-def collect(spark: SparkSession, pages: str, responses: str, output: str) -> JobResult:
+def collect(spark: SparkSession, pages: str, responses: str, output: str, parquet_copy: str | None = None) -> JobResult:
     """Join both services' landed JSON into ``raw_games``, and list the ``unenriched`` games.
 
     If no page counts, the job fails and writes nothing, so an earlier raw table stays as it is.
+    A ``parquet_copy`` of the raw table spares later jobs parsing the CSV.
     """
     landed = read_table(spark, pages, schemas.STATS_PAGES)
     answers = read_table(spark, responses, schemas.STORE_RESPONSES)
@@ -44,6 +45,8 @@ def collect(spark: SparkSession, pages: str, responses: str, output: str) -> Job
     if not rows_after["listings"]:
         return JobResult({"raw_games": raw_games}, {"rows_after": rows_after}, failure=f"No page counts in {pages}.")
 
+    if parquet_copy:
+        store_parquet(collection.in_raw_layout(raw_games), parquet_copy)
     unenriched = collection.unenriched(matched, answers)
     tables = deliver(spark, output, raw_games=lambda: raw_games, unenriched=lambda: unenriched)
     price_range = tuple(raw_games.agg(F.min("price"), F.max("price")).first())

@@ -4,13 +4,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore import schemas
+from shelfscore.functions.games import flag_columns
 from shelfscore.jobs.results import JobResult, deliver
 from shelfscore.operators.profiling import missing_counts
+from shelfscore.operators.rules import run_checks
 from shelfscore.plans import curation, diagnosis, validation
 from shelfscore.plans.selection import EVERYTHING, Selection
-from shelfscore.session import exact_column_names
 from shelfscore.sources.files import MissingInput, child
-from shelfscore.sources.tables import read_release, read_table, store_parquet
+from shelfscore.sources.tables import read_release, read_table, store_csv, store_parquet
 
 PREVIEW_ROWS = 3
 
@@ -34,18 +35,24 @@ def curate(spark: SparkSession, raw: str, output: str) -> JobResult:
 
     ``games`` is the same data as Parquet, with each row's ``row_no`` in the raw table instead of the flags.
     """
+    cleaned = clean(spark, raw, output)
+    release = store_csv(curation.as_release(cleaned.tables["games"]), child(output, "release"))
+    flags = dict.fromkeys(map(schemas.stored_name, flag_columns(release)), "int, 0 null")
+    facts = {**cleaned.facts, "columns": cleaned.facts["columns"] | flags}
+    return JobResult({**cleaned.tables, "release": release}, facts)
+
+
+def clean(spark: SparkSession, raw: str, output: str) -> JobResult:
+    """All of ``curate`` that does not depend on the genres: ``games``, ``quarantine`` and ``checks``."""
     raw_games = read_table(spark, raw, schemas.RAW_GAMES)
     games = store_parquet(curation.curate(raw_games), child(output, "games"))
-    with exact_column_names(spark):
-        release = curation.as_release(games)
-        tables = deliver(
-            spark,
-            output,
-            release=lambda: release,
-            quarantine=lambda: curation.quarantined(raw_games),
-            checks=lambda: validation.release_checklist(release),
-            columns=lambda: missing_counts(release),
-        )
+    tables = deliver(
+        spark,
+        output,
+        quarantine=lambda: curation.quarantined(raw_games),
+        checks=lambda: run_checks(games, validation.core_checks(games)),
+        columns=lambda: missing_counts(games.drop("row_no")),
+    )
     columns = tables["columns"].collect()
     facts = {
         "rows": columns[0].rows,
@@ -72,8 +79,7 @@ def encode_genres(spark: SparkSession, raw: str, output: str) -> JobResult:
     ``flag_arrays`` is that table without its column per genre, so its layout never depends on the data.
     """
     raw_games, location = read_table(spark, raw, schemas.RAW_GAMES), child(output, "genre_flags")
-    with exact_column_names(spark):
-        encoded = store_parquet(curation.encode_genres(raw_games), location)
+    encoded = store_parquet(curation.encode_genres(raw_games), location)
     fixed = {name: data_type for name, data_type in encoded.dtypes if not name.startswith(schemas.FLAG_PREFIX)}
     arrays = spark.read.schema(schemas.ddl(fixed)).parquet(location)
     facts = {"games_without_genre": arrays.where(F.col("no_genre")).count()}
@@ -86,14 +92,18 @@ def review_quality(
     """Compare the raw table with the selected games of a release. A missing raw table only costs its own figures."""
     games = selection.apply(read_release(spark, release))
     try:
-        raw_games = read_table(spark, raw, schemas.RAW_GAMES)
+        raw_games, warnings = read_table(spark, raw, schemas.RAW_GAMES), []
     except MissingInput as missing:
-        tables = deliver(spark, output, quality_overview=lambda: diagnosis.quality_overview(None, games))
-        return JobResult(tables, warnings=[f"{missing} Only the release is described."])
+        raw_games, warnings = None, [f"{missing} Only the release is described."]
+    preview = {} if raw_games is None else {"raw_preview": raw_games.orderBy("row_no").limit(PREVIEW_ROWS)}
     tables = deliver(
         spark,
         output,
         quality_overview=lambda: diagnosis.quality_overview(raw_games, games),
-        raw_preview=lambda: raw_games.orderBy("row_no").limit(PREVIEW_ROWS),
+        price_boxes=lambda: diagnosis.price_boxes(raw_games, games),
+        **preview,
     )
-    return JobResult(tables, {"first_raw_rows": [row.asDict() for row in tables["raw_preview"].collect()]})
+    facts = {"column_count": len(games.drop("row_no").columns)}
+    if preview:
+        facts["first_raw_rows"] = [row.asDict() for row in tables["raw_preview"].collect()]
+    return JobResult(tables, facts, warnings)

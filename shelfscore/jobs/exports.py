@@ -1,19 +1,23 @@
 """Jobs that write CSV files for people, and that take such files back in."""
 
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import schemas
 from shelfscore.jobs.results import JobResult
-from shelfscore.operators.reshape import collect_bounded, literal_table
+from shelfscore.operators.reshape import literal_table
 from shelfscore.plans import dashboard, exports
-from shelfscore.plans.selection import EVERYTHING, Selection, selections
-from shelfscore.sources import csv_text
+from shelfscore.plans.selection import EVERYTHING, Selection, is_search, selections
+from shelfscore.sources import csv_folders, csv_text
 from shelfscore.sources.csv_files import write_csv
 from shelfscore.sources.files import MissingInput, child, locate
 from shelfscore.sources.tables import read_release, read_table, store_csv, store_parquet, stored_format
 
-# Each search has its pattern checked and planned, and gets a folder of its own.
-MAX_SEARCHES = 2000
+# Patterns are compiled once only if they are part of the plan, so each scan serves a batch of searches.
+SEARCHES_PER_SCAN = 256
 
 
 def export_release(spark: SparkSession, release: str, output: str) -> JobResult:
@@ -30,19 +34,24 @@ def export_selection(spark: SparkSession, release: str, output: str, selection:
 
 def export_searches(spark: SparkSession, release: str, filters: str, output: str) -> JobResult:
     """Write the hits of every saved search to ``hits/filter_id=N``. An invalid pattern only costs its own search."""
-    saved = selections(collect_bounded(read_table(spark, filters, schemas.SAVED_FILTERS), MAX_SEARCHES, "filters"))
-    errors = {key: error for key, selection in saved.items() if (error := selection.pattern_error(spark))}
-    searches = {key: selection for key, selection in saved.items() if selection.is_search and key not in errors}
-    hits = dashboard.search(read_release(spark, release), searches)
-    write_csv(hits, child(output, "hits"), partition_by=["filter_id"])
-    warnings = [f"Filter {key} has an invalid name pattern: {error}." for key, error in errors.items()]
-    return JobResult({"hits": hits}, {"searches": sorted(searches)}, warnings)
+    games, saved = read_release(spark, release), read_table(spark, filters, schemas.SAVED_FILTERS)
+    parts, searched, warnings = [], [], []
+    for batch in map(selections, batched(saved.where(is_search()).toLocalIterator(), SEARCHES_PER_SCAN)):
+        errors = {key: error for key, selection in batch.items() if (error := selection.pattern_error(spark))}
+        valid = {key: selection for key, selection in batch.items() if key not in errors}
+        parts.append(dashboard.search(games, valid))
+        searched += valid
+        warnings += [f"Filter {key} has an invalid name pattern: {error}." for key, error in errors.items()]
+    hits = reduce(DataFrame.union, parts or [dashboard.search(games, {})])
+    fruitless = set(searched) - {row.filter_id for row in hits.select("filter_id").distinct().collect()}
+    write_csv(hits, child(output, "hits"), partition_by="filter_id", empty_parts=fruitless)
+    return JobResult({"hits": hits}, {"searches": sorted(searched)}, warnings)
 
 
 def scan_exports(spark: SparkSession, source: str, output: str) -> JobResult:
     """Load a folder of CSV files, or a table of their contents, into one typed table of ``records``."""
-    export_files, failure = _read_exports(spark, source)
-    records = exports.scan(export_files)
+    _, read_records, failure = _open_exports(spark, source)
+    records = exports.scan(read_records)
     if failure:
         return JobResult({"records": records}, failure=failure)
     return JobResult({"records": store_parquet(records, child(output, "records"))})
@@ -50,19 +59,23 @@ def scan_exports(spark: SparkSession, source: str, output: str) -> JobResult:
 
 def verify_exports(spark: SparkSession, source: str, output: str) -> JobResult:
     """Write a ``manifest`` with the checksum, size and header verdict of each exported file."""
-    export_files, failure = _read_exports(spark, source)
-    manifest = exports.verify(export_files)
+    summaries, _, failure = _open_exports(spark, source)
+    manifest = exports.verify(summaries)
     if failure:
         return JobResult({"manifest": manifest}, failure=failure)
     return JobResult({"manifest": store_csv(manifest, child(output, "manifest"))})
 
 
-def _read_exports(spark: SparkSession, source: str) -> tuple[DataFrame, str | None]:
-    """The files; or none, and the reason."""
+def _open_exports(
+    spark: SparkSession, source: str
+) -> tuple[DataFrame, Callable[[Sequence[str]], DataFrame], str | None]:
+    """The files' summaries and a reader of their records; or those of no files, and the reason."""
     try:
         location = locate(spark, source)
     except MissingInput as missing:
-        return literal_table(spark, [], schemas.EXPORT_FILES), str(missing)
-    if stored_format(spark, location) == "csv":
-        return csv_text.read_files(spark, location), None
-    return read_table(spark, location, schemas.EXPORT_FILES), None
+        contents, failure = literal_table(spark, [], schemas.EXPORT_FILES), str(missing)
+    else:
+        if stored_format(spark, location) == "csv":
+            return csv_folders.summaries(spark, location), partial(csv_folders.records, spark, location), None
+        contents, failure = read_table(spark, location, schemas.EXPORT_FILES), None
+    return csv_text.summaries(contents), partial(csv_text.records, contents), failure

@@ -1,43 +1,57 @@
 """Jobs that change a stored release without collecting again."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfscore import schemas
 from shelfscore.jobs.results import JobResult
 from shelfscore.plans import readings as reading_plans
 from shelfscore.plans.repair import repair_types
-from shelfscore.session import exact_column_names
-from shelfscore.sources.csv_files import read_back, read_csv, read_header, write_csv
+from shelfscore.sources import csv_folders, files
+from shelfscore.sources.csv_files import read_back, read_header, write_csv
 from shelfscore.sources.files import MissingInput, child, locate
 from shelfscore.sources.tables import read_release, read_table, store_parquet, stored_format
+from shelfscore.staging import staging_area
 
 
 def repair(spark: SparkSession, table: str, output: str | None = None) -> JobResult:
     """Restore the column types of a CSV release and rewrite it in place, or at ``output`` if that is given.
 
-    The columns keep their order, and a single file becomes a folder of the same name. A stop at
-    any moment leaves the old or the new table whole.
+    All columns keep their order, also those named twice, and a single file becomes a folder of the
+    same name. A record with more fields than the header would lose some, so the job then refuses.
+    A stop at any moment leaves the old or the new table whole.
     """
     source, target = locate(spark, table), output or table
     if stored_format(spark, source) != "csv":
         raise MissingInput(f"No CSV table is stored at {table}.")
     header = read_header(spark, source)
-    as_text = dict.fromkeys(header, "string")
-    with exact_column_names(spark):
-        write_csv(repair_types(read_csv(spark.read, source, as_text, header)), target)
-        repaired = read_back(spark, target, schemas.release_layout(as_text))
-    facts = {"rows": repaired.count(), "column_count": len(as_text), "types": schemas.layout_of(repaired)}
-    return JobResult({"release": repaired}, facts)
+    names, fields = schemas.distinct_names(header), F.col("fields")
+    with staging_area(spark) as stage:
+        records = stage(csv_folders.table_cells(spark, source, header))
+        first_long = F.min(F.when(fields > len(header), F.struct("file_name", "record_no")))
+        rows, short, long = records.agg(F.count("*"), F.count_if(fields < len(header)), first_long).first()
+        if long:
+            failure = f"Nothing was changed. Record {long.record_no} of {long.file_name} has too many fields."
+            return JobResult({}, failure=failure)
+        write_csv(repair_types(records.select("cells.*").toDF(*names)), target)
+    repaired = read_back(spark, target, schemas.release_layout(dict.fromkeys(names, "string")))
+    types = {schemas.stored_name(name): data_type for name, data_type in repaired.dtypes}
+    warnings = [f"{short} records had too few fields, and were filled up with empty ones."] if short else []
+    return JobResult({"release": repaired}, {"rows": rows, "column_count": len(header), "types": types}, warnings)
 
 
 def refresh_ratings(spark: SparkSession, release: str, readings: str, output: str) -> JobResult:
     """Merge the newest valid readings into the table ``refreshed``; the others go to ``invalid_readings``.
 
-    The first run starts from the release, and later runs from the table that the last one left;
-    a new release therefore needs a new ``output``.
+    The first run starts from the release, and later runs from the table that the last one left.
+    Another release therefore needs another ``output``, and is refused otherwise.
     """
     new_readings = read_table(spark, readings, schemas.STATS_READINGS)
-    location = child(output, "refreshed")
+    location, origin = child(output, "refreshed"), child(output, "_release")
+    signature = files.signature(spark, release)
+    if set(files.entries(spark, origin)) - {signature}:
+        return JobResult({}, failure=f"{location} comes from another release than {release}. Choose a new output.")
+    files.touch(spark, child(origin, signature))
     try:
         target = spark.read.parquet(locate(spark, location))
     except MissingInput:

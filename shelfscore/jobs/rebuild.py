@@ -1,47 +1,51 @@
 """The whole way from landed JSON to an audited release."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 from shelfscore import schemas
 from shelfscore.jobs.collection import collect
-from shelfscore.jobs.curation import curate
-from shelfscore.jobs.maintenance import repair
+from shelfscore.jobs.curation import clean
 from shelfscore.jobs.results import JobResult
 from shelfscore.jobs.validation import audit
 from shelfscore.operators.reshape import literal_table
-from shelfscore.session import exact_column_names
+from shelfscore.plans.curation import as_release
+from shelfscore.plans.repair import repair_types
 from shelfscore.sources import files
 from shelfscore.sources.files import child
-from shelfscore.sources.tables import read_release
+from shelfscore.sources.tables import read_release, store_csv, store_parquet
 
 
 def rebuild(spark: SparkSession, pages: str, responses: str, output: str, docs: str | None = None) -> JobResult:
     """Collect, clean, repair and audit, leaving ``raw_games``, ``release`` and ``audit_report`` in ``output``.
 
     Each finished stage leaves a marker, so a run on the same input files carries on where the last
-    one stopped. Cleaning works in ``draft``; only the repaired, complete table becomes ``release``.
+    one stopped. The stages hand over in Parquet, within ``draft``; only the repaired, complete table
+    becomes ``release``. That is parsed once, so the audit and the result show what was really written.
     """
-    draft, release = child(output, "draft"), child(output, "release")
+    draft = child(output, "draft")
+    raw, written = child(draft, "raw_games"), child(draft, "release_as_written")
+
+    def publish() -> JobResult:
+        repaired = repair_types(as_release(read_release(spark, child(draft, "games"))))
+        return JobResult({"release": store_parquet(store_csv(repaired, child(output, "release")), written)})
+
     stages = {
-        "collect": lambda: collect(spark, pages, responses, output),
-        "curate": lambda: curate(spark, child(output, "raw_games"), draft),
-        "repair": lambda: repair(spark, child(draft, "release"), release),
-        "audit": lambda: audit(spark, release, output, docs),
+        "collect": lambda: collect(spark, pages, responses, output, parquet_copy=raw),
+        "curate": lambda: clean(spark, raw, draft),
+        "repair": publish,
+        "audit": lambda: audit(spark, written, output, docs),
     }
-    markers = _marker_folder(spark, output, _signature(spark, pages, responses, docs))
+    markers = _marker_folder(spark, output, files.signature(spark, pages, responses, docs))
     progress = dict.fromkeys(stages, "finished earlier")
-    with exact_column_names(spark):
-        for name, stage in stages.items():
-            if files.exists(spark, child(markers, name)):
-                continue
-            if failure := stage().failure:
-                nothing = literal_table(spark, [], schemas.RELEASE_CORE)
-                return JobResult({"release": nothing}, failure=f"Stage {name} failed. {failure}")
-            files.touch(spark, child(markers, name))
-            progress[name] = "ran"
-        return JobResult({"release": read_release(spark, release)}, {"stages": progress})
+    for name, stage in stages.items():
+        if files.exists(spark, child(markers, name)):
+            continue
+        if failure := stage().failure:
+            nothing = literal_table(spark, [], schemas.RELEASE_CORE)
+            return JobResult({"release": nothing}, failure=f"Stage {name} failed. {failure}")
+        files.touch(spark, child(markers, name))
+        progress[name] = "ran"
+    return JobResult({"release": read_release(spark, written)}, {"stages": progress})
 
 
 def _marker_folder(spark: SparkSession, output: str, signature: str) -> str:
@@ -51,9 +55,3 @@ def _marker_folder(spark: SparkSession, output: str, signature: str) -> str:
         with files.replacing(spark, folder) as fresh:
             files.touch(spark, child(fresh, signature))
     return folder
-
-
-def _signature(spark: SparkSession, *inputs: str | None) -> str:
-    """Changes when files land in, or leave, one of the inputs."""
-    state = [(location, files.contents(spark, files.locate(spark, location))) for location in inputs if location]
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

@@ -32,14 +32,16 @@ class JobResult:
             log.error(self.failure)
 
 
-def deliver(spark: SparkSession, output: str, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+def deliver(spark: SparkSession, output: str, **reports: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Compute each report, store it as CSV under its name in ``output``, and return them as stored.
 
     The reports are submitted side by side, so that the small last stages of one leave no executors idle.
+    Pass a function for a report whose planning already runs jobs.
     """
 
     def store(name: str) -> DataFrame:
-        return store_csv(reports[name](), child(output, name))
+        report = reports[name]
+        return store_csv(report if isinstance(report, DataFrame) else report(), child(output, name))
 
     with ThreadPoolExecutor(len(reports)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in reports}

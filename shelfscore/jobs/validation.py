@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import schemas
 from shelfscore.jobs.results import JobResult, deliver
-from shelfscore.operators.profiling import fingerprint
 from shelfscore.plans import audit as audit_plans
 from shelfscore.plans import codebook, validation
 from shelfscore.sources.files import child
@@ -13,19 +12,16 @@ from shelfscore.sources.tables import read_release, read_table, store_csv, store
 
 def validate(spark: SparkSession, release: str, output: str, docs: str | None = None) -> JobResult:
     """Run the checklist on a release, deliver its code book and profile, and give one verdict."""
-    games = read_release(spark, release)
+    games, as_stored = read_release(spark, release), read_release(spark, release, keep_stored_types=True)
     column_docs = _code_book(spark, docs)
     tables = deliver(
         spark,
         output,
-        checklist=lambda: validation.release_checklist(games),
-        integrity=lambda: validation.integrity_checklist(games),
         profile=lambda: validation.column_profile(games),
-        code_book=lambda: codebook.data_dictionary(games.drop("row_no"), column_docs),
-        missingness=lambda: validation.missingness(games),
-        redundancy=lambda: validation.redundancy(games),
-        checksum=lambda: fingerprint(games.drop("row_no")),
+        code_book=lambda: codebook.data_dictionary(as_stored.drop("row_no"), column_docs),
     )
+    variety = {row.column_name: row.distinct_values for row in tables["profile"].collect()}
+    tables |= deliver(spark, output, **validation.release_reports(games, variety.get("appid", 0)))
     checks = tables["checklist"].unionByName(tables["integrity"]).collect()
     failed = [check.check_name for check in checks if check.violations]
     facts = {

@@ -107,7 +107,7 @@ def one_way_anova(df: DataFrame, value: Column, factor: Column, by: Sequence[str
 def pearson_test(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -> DataFrame:
     """Pearson's ``r`` with its significance, strength and direction. Needs three pairs that vary."""
     n = F.count(finite_pair(x, y)[0])
-    return _judge_correlation(df.groupBy(*by).agg(n.alias("n"), correlation(x, y).alias("r")), by)
+    return judge_correlation(df.groupBy(*by).agg(n.alias("n"), correlation(x, y).alias("r")), by)
 
 
 def spearman_test(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +128,7 @@ def spearman_test(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -
     ranked = with_centred_ranks(y_values, "y_rank", "y", "ties", by)
     spread = F.sqrt(F.sum("x_squares") * F.sum(F.col("ties") * y_rank * y_rank))
     r = clip(F.try_divide(F.sum(F.col("x_sum") * y_rank), spread), -1.0, 1.0)
-    return _judge_correlation(ranked.groupBy(*by).agg(F.zeroifnull(F.sum("ties")).alias("n"), r.alias("r")), by)
+    return judge_correlation(ranked.groupBy(*by).agg(F.zeroifnull(F.sum("ties")).alias("n"), r.alias("r")), by)
 
 
 def trend_line(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -161,7 +161,8 @@ def mean_intervals(df: DataFrame, value: Column, by: Sequence[str], confidence_p
     )
 
 
-def _judge_correlation(coefficients: DataFrame, by: Sequence[str]) -> DataFrame:
+def judge_correlation(coefficients: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The result of ``pearson_test`` from each group's number of pairs ``n`` and coefficient ``r``."""
     n, r = F.col("n"), F.col("r")
     t = F.coalesce(r * F.sqrt(F.try_divide(n - 2, 1 - r * r)), F.lit(math.inf))
     return coefficients.withColumn("r", F.coalesce(F.when(n >= 3, r), F.lit(0.0))).select(

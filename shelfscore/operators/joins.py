@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import any_of
@@ -14,6 +14,11 @@ HOT_KEYS = 2000
 BYTES_PER_CELL = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a measured table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows`` with a ``table`` of scalar columns that has one row per key.
 
@@ -22,8 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     remaining rows, among which no key is frequent, are joined by a shuffle.
     """
     on, table = list(on), checkpoint(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(table) <= limit:
+    if _size_in_bytes(table) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
 
     frequent = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(HOT_KEYS)

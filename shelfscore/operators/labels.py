@@ -1,14 +1,13 @@
 """Vocabularies and one-hot flags for a column that holds lists of labels."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.operators.reshape import collect_bounded
-
-# Every label becomes a column, and far wider tables than this cannot be planned.
-MAX_FLAG_COLUMNS = 5000
+from shelfscore.functions.logic import holds
+from shelfscore.schemas import distinct_names, quote
 
 
 def label_counts(df: DataFrame, labels: Column) -> DataFrame:
@@ -17,11 +16,18 @@ def label_counts(df: DataFrame, labels: Column) -> DataFrame:
 
 
 def vocabulary(df: DataFrame, labels: Column) -> list[str]:
-    """All different labels, in code point order."""
-    found = collect_bounded(label_counts(df, labels), MAX_FLAG_COLUMNS, "labels to make columns of")
-    return sorted(row.label for row in found)
+    """All different labels, in code point order. They are collected because they become column names."""
+    return sorted(row.label for row in label_counts(df, labels).select("label").collect())
+
+
+def one_hot(labels: Column, known: Sequence[str]) -> Column:
+    """An array with a 0 or 1 for each known label: one expression, however many there are."""
+    listed = F.from_json(F.lit(json.dumps(list(known))), "array<string>")
+    return F.transform(listed, lambda label: holds(F.array_contains(labels, label)).cast("int"))
 
 
-def one_hot(labels: Column, known: Sequence[str], prefix: str = "") -> list[Column]:
-    """One 0/1 column per known label, named by prefix and label."""
-    return [F.array_contains(labels, label).eqNullSafe(True).cast("int").alias(prefix + label) for label in known]
+def with_flag_columns(df: DataFrame, flags: str, known: Sequence[str], prefix: str) -> DataFrame:
+    """Add each element of the ``one_hot`` array in column ``flags`` as a column, named by prefix and label."""
+    names = distinct_names(prefix + label for label in known)
+    elements = df.selectExpr("*", *(f"{quote(flags)}[{place}]" for place in range(len(known))))
+    return elements.toDF(*df.columns, *names)

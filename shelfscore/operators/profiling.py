@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column, named
 from shelfscore.functions.numeric import nan_to_null, percentage
-from shelfscore.operators.reshape import aggregate_to_rows, with_empty_groups
+from shelfscore.operators.reshape import Records, aggregate_to_rows, with_empty_groups
+from shelfscore.schemas import NAMESAKE_MARK, stored_name
 
 KINDS = {
     "tinyint": "int",
@@ -32,13 +33,18 @@ def kind_of(data_type: str) -> str:
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column, the number of ``missing`` values (null or NaN) and their share of all ``rows``."""
-    counts = aggregate_to_rows(
-        df,
-        (
-            {"column_name": name, "kind": kind_of(data_type), "rows": F.count("*"), "filled": F.count(value)}
-            for name, data_type, value in _cells(df)
-        ),
-    )
+    return missing_from_filled(aggregate_to_rows(df, filled_records(df)))
+
+
+def filled_records(df: DataFrame) -> Records:
+    """The aggregates behind ``missing_counts``."""
+    rows = F.count("*")
+    for name, data_type, value in _cells(df):
+        yield {"column_name": stored_name(name), "kind": kind_of(data_type), "rows": rows, "filled": F.count(value)}
+
+
+def missing_from_filled(counts: DataFrame) -> DataFrame:
+    """``missing_counts`` from aggregated ``filled_records``."""
     missing = F.col("rows") - F.col("filled")
     missing_pct = F.bround(percentage(missing, F.col("rows")), 2)
     return counts.select("column_name", "kind", "rows", missing.alias("missing"), missing_pct.alias("missing_pct"))
@@ -71,6 +77,7 @@ def exact_profile(df: DataFrame) -> DataFrame:
             F.bround(percentage(rows - non_null, rows), 2).alias("null_pct"),
             F.count_if("filled").alias("distinct_values"),
         )
+        .withColumn("column_name", F.regexp_replace("column_name", rf"{NAMESAKE_MARK}\d+\z", ""))
     )
 
 
@@ -101,7 +108,12 @@ def approximate_profile(df: DataFrame) -> DataFrame:
 
 
 def fingerprint(df: DataFrame) -> DataFrame:
-    """``row_count``, ``column_count`` and 16 hexadecimal digits that depend on every cell but no order.
+    """``row_count``, ``column_count`` and 16 hexadecimal digits that depend on every cell but no order."""
+    return df.agg(*named(fingerprint_record(df)))
+
+
+def fingerprint_record(df: DataFrame) -> dict[str, object]:
+    """The aggregates behind ``fingerprint``.
 
     Row hashes are added up, not XORed, so that a pair of repeated rows does not cancel out.
     Spark's hash skips nulls; a marker per cell keeps values from moving between columns unseen.
@@ -111,12 +123,8 @@ def fingerprint(df: DataFrame) -> DataFrame:
         value = F.to_json(column(name)) if kind_of(data_type) == "list" else column(name)
         cells += [column(name).isNull(), value]
     total = F.sum(F.xxhash64(*cells).cast("decimal(38, 0)"))
-    digest = F.sha2(F.concat_ws("/", F.lit(sorted(df.columns)), F.count("*"), total), 256)
-    return df.agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(df.columns)).alias("column_count"),
-        F.substring(digest, 1, 16).alias("fingerprint"),
-    )
+    digest = F.sha2(F.concat_ws("/", F.lit(sorted(map(stored_name, df.columns))), F.count("*"), total), 256)
+    return {"row_count": F.count("*"), "column_count": len(df.columns), "fingerprint": F.substring(digest, 1, 16)}
 
 
 def _cells(df: DataFrame) -> list[tuple[str, str, Column]]:

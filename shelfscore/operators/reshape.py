@@ -3,24 +3,16 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import named
 from shelfscore.functions.numeric import is_finite
 from shelfscore.schemas import Layout, ddl
+from shelfscore.session import checkpoint
 
-
-class TooManyRows(ValueError):
-    """A table that has to be small, such as a list of settings, is not."""
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a small table. Fails rather than truncate the table or exhaust memory."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise TooManyRows(f"There are more than {limit} {what}.")
-    return rows
+# Rows of a report, each mapping the same column names to constants or aggregate expressions.
+Records = Iterable[Mapping[str, object]]
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], layout: Layout) -> DataFrame:
@@ -64,13 +56,15 @@ def with_empty_groups(df: DataFrame, keys: Sequence[str], groups: Sequence[tuple
     return df.unionByName(placeholders, allowMissingColumns=True)
 
 
-def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, object]], by: Sequence[str] = ()) -> DataFrame:
-    """Several result rows per group from a single aggregation.
+def aggregate_to_rows(df: DataFrame, rows: Records, by: Sequence[str] = ()) -> DataFrame:
+    """Several result rows per group from a single aggregation."""
+    return df.groupBy(*by).agg(_as_array(rows).alias("records")).select(*by, F.inline_outer("records"))
 
-    Each of ``rows`` maps the same column names to constants or aggregate expressions.
-    """
-    records = F.array(*(F.struct(*named(row)) for row in rows))
-    return df.groupBy(*by).agg(records.alias("records")).select(*by, F.inline_outer("records"))
+
+def aggregate_to_tables(df: DataFrame, **reports: Records) -> dict[str, DataFrame]:
+    """Several small tables from a single aggregation, which runs at once."""
+    results = checkpoint(df.agg(*(_as_array(rows).alias(name) for name, rows in reports.items())))
+    return {name: results.select(F.inline(name)) for name in reports}
 
 
 def funnel(df: DataFrame, steps: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -81,3 +75,7 @@ def funnel(df: DataFrame, steps: Mapping[str, Mapping[str, Column]]) -> DataFram
         for no, (name, figures) in enumerate(steps.items())
     )
     return aggregate_to_rows(df, rows)
+
+
+def _as_array(rows: Records) -> Column:
+    return F.array(*(F.struct(*named(row)) for row in rows))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column
 from shelfscore.operators.ordering import top_k
-from shelfscore.operators.reshape import aggregate_to_rows, tag
+from shelfscore.operators.reshape import Records, aggregate_to_rows, tag
+from shelfscore.schemas import stored_name
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,14 @@ def within(value: Column, low: float, high: float = float("inf"), nulls_pass: bo
     return no_rows_where(outside, found)
 
 
-def unique(key: str) -> Check:
-    """Violated by each row beyond the first of its key, and by each row without a key."""
-    rows, keys = F.count("*"), F.count_distinct(key)
-    return Check(rows - keys, F.format_string(f"%d different values of {key} in %d rows", keys, rows), shuffles=True)
+def unique(key: str, known_keys: int | None = None) -> Check:
+    """Violated by each row beyond the first of its key, and by each row without a key.
+
+    Whoever has counted the different keys already saves a shuffle by passing ``known_keys``.
+    """
+    rows, keys = F.count("*"), F.count_distinct(key) if known_keys is None else F.lit(known_keys)
+    details = F.format_string(f"%d different values of {key} in %d rows", keys, rows)
+    return Check(rows - keys, details, shuffles=known_keys is None)
 
 
 def without_columns(df: DataFrame, unwanted: Sequence[str]) -> Check:
@@ -54,21 +59,25 @@ def status(violations: Column) -> Column:
     return F.when(violations == 0, "PASS").otherwise("FAIL")
 
 
+def check_records(checks: Mapping[str, Check]) -> Records:
+    """The aggregates behind each row of ``run_checks``."""
+    for name, check in checks.items():
+        violations = F.lit(check.violations).cast("bigint")
+        yield {
+            "check_name": name,
+            "status": status(violations),
+            "violations": violations,
+            "rows_checked": F.count("*"),
+            "details": check.details,
+        }
+
+
 def run_checks(df: DataFrame, checks: Mapping[str, Check], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``check_name``: ``status``, ``violations``, ``rows_checked`` and ``details``."""
-    rows_by_scan = defaultdict(list)
+    scans = defaultdict(dict)
     for name, check in checks.items():
-        violations = F.lit(check.violations).cast("bigint")
-        rows_by_scan[check.shuffles].append(
-            {
-                "check_name": name,
-                "status": status(violations),
-                "violations": violations,
-                "rows_checked": F.count("*"),
-                "details": check.details,
-            }
-        )
-    return reduce(DataFrame.unionByName, (aggregate_to_rows(df, rows, by) for rows in rows_by_scan.values()))
+        scans[check.shuffles][name] = check
+    return reduce(DataFrame.unionByName, (aggregate_to_rows(df, check_records(scan), by) for scan in scans.values()))
 
 
 def first_violations(df: DataFrame, rules: Mapping[str, Column], order_by: str, samples: int) -> DataFrame:
@@ -86,4 +95,4 @@ def first_violations(df: DataFrame, rules: Mapping[str, Column], order_by: str,
 
 def _json_safe(name: str, data_type: str) -> Column:
     """JSON has no NaN."""
-    return (F.nanvl(column(name), F.lit(None)) if data_type == "double" else column(name)).alias(name)
+    return (F.nanvl(column(name), F.lit(None)) if data_type == "double" else column(name)).alias(stored_name(name))

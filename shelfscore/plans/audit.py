@@ -10,6 +10,7 @@ from shelfscore.functions.numeric import floor_midpoint, nan_to_null
 from shelfscore.operators.reshape import literal_table
 from shelfscore.operators.rules import first_violations
 from shelfscore.plans.codebook import data_dictionary
+from shelfscore.schemas import stored_name
 from shelfscore.session import checkpoint
 
 FLAG_RULE = "Invalid one-hot values in "
@@ -32,7 +33,7 @@ def consistency_rules(games: DataFrame) -> dict[str, Column]:
         "Year out of range": ~in_study_period(F.col("year")),
         "owners_min > owners_max": low > high,
         "owners_midpoint mismatch": F.col("owners_midpoint") != floor_midpoint(low, high),
-        **{FLAG_RULE + name: fails(column(name).isin(0, 1)) for name in flag_columns(games)},
+        **{FLAG_RULE + stored_name(name): fails(column(name).isin(0, 1)) for name in flag_columns(games)},
     }
 
 

@@ -7,7 +7,7 @@ from shelfscore.functions.logic import fails, first_label
 from shelfscore.operators.ordering import first_per_key
 from shelfscore.operators.profiling import kind_of
 from shelfscore.operators.reshape import literal_table
-from shelfscore.schemas import COLUMN_DOCS, FLAG_PREFIX
+from shelfscore.schemas import COLUMN_DOCS, FLAG_PREFIX, stored_name
 
 # The entry whose name starts like this stands for every flag without an entry of its own.
 ANY_FLAG = f"{FLAG_PREFIX}X"
@@ -52,15 +52,16 @@ def data_dictionary(games: DataFrame, docs: DataFrame) -> DataFrame:
 
     A column that is documented twice gets its earlier entry.
     """
+    stored = {stored_name(name): data_type for name, data_type in games.dtypes}
     columns = literal_table(
         games.sparkSession,
-        [(name, no, kind_of(data_type)) for no, (name, data_type) in enumerate(games.dtypes, start=1)],
+        [(name, no, kind_of(data_type)) for no, (name, data_type) in enumerate(stored.items(), start=1)],
         {"column_name": "string", "column_no": "int", "actual_kind": "string"},
     )
-    name, flags = F.col("column_name"), [flag for flag in games.columns if flag.startswith(FLAG_PREFIX)]
+    name, flags = F.col("column_name"), [flag for flag in stored if flag.startswith(FLAG_PREFIX)]
     covered = F.when(name.startswith(ANY_FLAG), F.array(name, *map(F.lit, flags))).otherwise(F.array(name))
     candidates = docs.withColumn("target", F.explode(covered)).withColumn("borrowed", F.col("target") != name)
-    entries = first_per_key(candidates.where(F.col("target").isin(games.columns)), ["target"], ["borrowed", "entry_no"])
+    entries = first_per_key(candidates.where(F.col("target").isin(list(stored))), ["target"], ["borrowed", "entry_no"])
 
     doc_type = F.lower("doc_type")
     documented_kind = first_label({kind: doc_type.contains(word) for kind, word in KIND_WORDS.items()}, doc_type)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscore import schemas, study
 from shelfscore.functions.games import in_study_period
+from shelfscore.functions.list_literals import to_list_literal
 from shelfscore.functions.logic import fails, first_label
 from shelfscore.functions.parsing import integer, number, store_date
 from shelfscore.operators.ordering import first_per_key
@@ -61,6 +62,12 @@ def raw_games(matched: DataFrame) -> DataFrame:
     return games.select(*(name for name in schemas.RAW_GAMES if name != "row_no"))
 
 
+def in_raw_layout(games: DataFrame) -> DataFrame:
+    """Collected games with the types of the stored raw table, in which dates and genre lists are text."""
+    listed = games.withColumn("genres", to_list_literal(F.col("genres")))
+    return listed.select(*(F.col(name).try_cast(schemas.RAW_GAMES[name]).alias(name) for name in games.columns))
+
+
 def unenriched(matched: DataFrame, landed_responses: DataFrame) -> DataFrame:
     """The wanted games without a usable response, and why, so that they can be requested again."""
     requests = landed_responses.groupBy("app_key").agg(

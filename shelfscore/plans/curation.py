@@ -77,9 +77,9 @@ def curate(raw: DataFrame) -> DataFrame:
 
 def as_release(games: DataFrame) -> DataFrame:
     """The core columns, then one flag for each genre that the games have, sorted by name."""
-    genres = F.col("genres")
-    flags = labels.one_hot(genres, labels.vocabulary(games, genres), schemas.FLAG_PREFIX)
-    return games.select(*schemas.RELEASE_CORE, *flags)
+    known = labels.vocabulary(games, F.col("genres"))
+    encoded = games.select(*schemas.RELEASE_CORE, labels.one_hot(F.col("genres"), known).alias("flags"))
+    return labels.with_flag_columns(encoded, "flags", known, schemas.FLAG_PREFIX).drop("flags")
 
 
 def curation_funnel(raw: DataFrame) -> DataFrame:
@@ -154,9 +154,7 @@ def genre_vocabulary(raw: DataFrame) -> DataFrame:
 def encode_genres(raw: DataFrame) -> DataFrame:
     """Every raw game's genres over the table's vocabulary, as an array ``flags`` and as one column each."""
     known, genres = labels.vocabulary(raw, genre_list()), F.col("genres")
-    return raw.select("row_no", "appid", genre_list().alias("genres")).select(
-        "*",
-        F.array(*labels.one_hot(genres, known)).cast("array<int>").alias("flags"),
-        (F.size(genres) == 0).alias("no_genre"),
-        *labels.one_hot(genres, known, schemas.FLAG_PREFIX),
+    encoded = raw.select("row_no", "appid", genre_list().alias("genres")).withColumns(
+        {"flags": labels.one_hot(genres, known), "no_genre": F.size(genres) == 0}
     )
+    return labels.with_flag_columns(encoded, "flags", known, schemas.FLAG_PREFIX)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.games import genre_conditions, total_ratings
 from shelfscore.functions.logic import column, named
-from shelfscore.functions.numeric import finite, is_finite, nan_to_null
+from shelfscore.functions.numeric import correlation, finite, finite_pair, is_finite, nan_to_null
+from shelfscore.operators.inference import judge_correlation
 from shelfscore.operators.ordering import with_row_numbers
 from shelfscore.operators.reshape import literal_table, tag
 from shelfscore.operators.sampling import sample_rows
 from shelfscore.plans.selection import Selection, all_slices, slices
+from shelfscore.session import checkpoint
 
 DETAIL_COLUMNS = (
     "name",
@@ -26,22 +28,41 @@ DETAIL_COLUMNS = (
     "total_ratings",
 )
 SCATTER_POINTS = 2000
+SCATTER_COLUMNS = ("name", "price", "price_group", "owners_midpoint", "rating_ratio", "wilson_score", "total_ratings")
+HOVER_COLUMNS = ("year", "owners_min", "owners_max")
 
 
-def overview(games: DataFrame, filters: DataFrame) -> DataFrame:
-    """The headline figures under each filter; they are 0 where nothing matches."""
-    return (
+def front_page(games: DataFrame, filters: DataFrame) -> dict[str, DataFrame]:
+    """``overview``, ``games_by_year`` and ``price_correlation`` under each filter, from one scan of the games.
+
+    The headline figures of the overview are 0 where nothing matches.
+    """
+    # A filter without an id or any setting counts all games along the way.
+    everything = literal_table(games.sparkSession, [(None,)], {"filter_id": "bigint"})
+    filters = filters.unionByName(everything, allowMissingColumns=True)
+    price, score = F.col("price"), F.col("wilson_score")
+    cells = checkpoint(
         all_slices(games.withColumn("matched", F.lit(True)), filters)
-        .groupBy("filter_id")
+        .groupingSets([["filter_id"], ["filter_id", "year"]], "filter_id", "year")
         .agg(
+            (F.grouping("year") == 1).alias("all_years"),
             F.count("matched").alias("games"),
-            F.lit(games.count()).cast("bigint").alias("games_total"),
-            F.avg(finite("price")).alias("avg_price"),
-            F.avg(finite("wilson_score")).alias("avg_wilson"),
+            F.avg(finite(price)).alias("avg_price"),
+            F.avg(finite(score)).alias("avg_wilson"),
             F.sum(total_ratings()).alias("total_ratings"),
+            F.count(finite_pair(price, score)[0]).alias("n"),
+            correlation(price, score).alias("r"),
         )
-        .fillna(0)
     )
+    games_total = F.lit(cells.agg(F.max("games")).first()[0]).cast("bigint").alias("games_total")
+    saved = cells.where(F.isnotnull("filter_id"))
+    whole = saved.where("all_years")
+    overview = whole.select("filter_id", "games", games_total, "avg_price", "avg_wilson", "total_ratings")
+    return {
+        "overview": overview.fillna(0),
+        "games_by_year": saved.where(F.isnotnull("year")).select("filter_id", "year", "games"),
+        "price_correlation": judge_correlation(whole, ["filter_id"]),
+    }
 
 
 def games_by_year(games: DataFrame, filters: DataFrame) -> DataFrame:
@@ -82,13 +103,19 @@ def search(games: DataFrame, searches: Mapping[int, Selection]) -> DataFrame:
     return _best_first(_for_display(hits), by=["filter_id"])
 
 
-def scatter_points(games: DataFrame, size: int = SCATTER_POINTS) -> DataFrame:
-    """A repeatable sample of the scored games, with what the scatter plots show of them."""
+def scatter_points(
+    games: DataFrame, size: int = SCATTER_POINTS, by: Sequence[str] = (), hover: Sequence[str] = ()
+) -> DataFrame:
+    """A repeatable sample of the scored games of each group, with what the scatter plots show of them."""
     scored = games.where(is_finite(F.col("rating_ratio")) & is_finite(F.col("wilson_score")))
-    points = _for_display(scored).select(
-        "row_no", "name", "price", "price_group", "owners_midpoint", "rating_ratio", "wilson_score", "total_ratings"
-    )
-    return sample_rows(points, "row_no", size).drop("n").withColumn("log_ratings", F.log10("total_ratings"))
+    points = _for_display(scored).select(*by, "row_no", *SCATTER_COLUMNS, *hover)
+    return sample_rows(points, "row_no", size, by).drop("n").withColumn("log_ratings", F.log10("total_ratings"))
+
+
+def developer_choices(games: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The developers that a search within each group can choose from, numbered by name, with their games."""
+    developers = games.where(F.isnotnull("developer")).groupBy(*by, "developer").agg(F.count("*").alias("games"))
+    return with_row_numbers(developers, "choice_no", ["developer"], by)
 
 
 def _for_display(games: DataFrame) -> DataFrame:

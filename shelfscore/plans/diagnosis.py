@@ -74,7 +74,7 @@ def quality_overview(raw: DataFrame | None, games: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def price_boxes(raw: DataFrame, games: DataFrame) -> DataFrame:
+def price_boxes(raw: DataFrame | None, games: DataFrame) -> DataFrame:
     """Box plot figures of the price at each ``stage``: raw and published."""
     return box_plot(_chart_prices(raw, games), ["column_name"]).withColumnRenamed("column_name", "stage")
 

@@ -1,5 +1,7 @@
 """CSV files exported from other releases: loading them despite drifting headers, and verifying them."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,10 @@ from shelfscore.functions.list_literals import parse_list_literal
 from shelfscore.functions.logic import first_label
 from shelfscore.functions.parsing import integer, iso_date, number
 from shelfscore.schemas import FLAG_PREFIX, RELEASE_CORE
-from shelfscore.sources import csv_text
 
 
-def scan(export_files: DataFrame) -> DataFrame:
-    """The records of all files as one typed table. A cell that does not fit its type is null."""
+def scan(read_records: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+    """One typed table from a reader of named text cells. A cell that does not fit its type is null."""
     truth = F.lower("owners_min_known")
     columns = {
         "appid": integer(F.col("appid")),
@@ -23,22 +24,20 @@ def scan(export_files: DataFrame) -> DataFrame:
         "owners_min_known": first_label({True: truth == "true", False: truth == "false"}),
         "genres": parse_list_literal(F.col("genres")),
     }
-    return csv_text.records(export_files, list(columns)).withColumns(columns)
+    return read_records(list(columns)).withColumns(columns)
 
 
-def verify(export_files: DataFrame) -> DataFrame:
+def verify(summaries: DataFrame) -> DataFrame:
     """Each file's checksum and size, and whether its header is the core columns and then sorted flags."""
-    content, header = F.coalesce("content", F.lit("")), F.col("header")
-    first_line = F.regexp_extract(content, r"^(?:[^\r\n]++|\r(?!\n))*+", 0)
-    core = F.lit(list(RELEASE_CORE))
+    header, first_line, core = F.col("header"), F.col("first_line"), F.lit(list(RELEASE_CORE))
     flags = F.filter(header, lambda name: name.startswith(FLAG_PREFIX))
     extras = F.filter(header, lambda name: ~name.startswith(FLAG_PREFIX) & ~F.array_contains(core, name))
     names = F.when(first_line == "", F.array()).otherwise(F.split(first_line, ","))
-    return export_files.withColumn("header", names).select(
+    return summaries.withColumn("header", names).select(
         "file_id",
         "file_name",
-        F.substring(F.sha2(content, 256), 1, 16).alias("checksum"),
-        F.octet_length(content).cast("bigint").alias("size_bytes"),
+        F.substring("sha256", 1, 16).alias("checksum"),
+        "size_bytes",
         F.size(header).alias("column_count"),
         F.array_except(core, header).alias("missing_columns"),
         extras.alias("extra_columns"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column, first_label, holds
 from shelfscore.functions.parsing import iso_date_or_time, number, whole_number
-from shelfscore.schemas import FLAG_PREFIX
+from shelfscore.schemas import FLAG_PREFIX, stored_name
 
 WHOLE_NUMBER_COLUMNS = (
     "year",
@@ -31,7 +31,7 @@ def repair_types(release: DataFrame) -> DataFrame:
     """
     families = defaultdict(list)
     for name in release.columns:
-        if repair := _repair_for(name):
+        if repair := _repair_for(stored_name(name)):
             families[repair].append(name)
 
     # Columns of a kind pass through their parser as one array, so the plan holds each parser once.

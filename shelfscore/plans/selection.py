@@ -1,23 +1,23 @@
 """Dashboard selections, as plain predicates that Spark can push into the scan."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.functions.games import genre_conditions
-from shelfscore.functions.logic import all_of, any_of, column, fails, true_labels
+from shelfscore.functions.games import genre_conditions, genre_names
+from shelfscore.functions.logic import all_of, any_of, column, holds
 from shelfscore.functions.numeric import nan_to_null
-from shelfscore.operators.reshape import tag
-from shelfscore.schemas import FLAG_PREFIX
+from shelfscore.operators.joins import BYTES_PER_CELL, broadcast_limit
 
 ANY_DEVELOPER = "All"
-
-# Beyond this many filters, planning their predicates costs more than joining them.
-MAX_INLINED_FILTERS = 40
+GENRES_PER_MASK = 62
+SMALLEST_BATCH_BYTES = 1024
 
 # Ignore case, let classes such as \w cover all of Unicode, and end lines only at \n.
 PATTERN_FLAGS = "(?iUd)"
@@ -35,11 +35,6 @@ class Selection:
     name_pattern: str | None = None
     developer: str | None = None
 
-    @property
-    def is_search(self) -> bool:
-        """Whether a name pattern or a particular developer is asked for."""
-        return bool(self.name_pattern) or self._names_a_developer
-
     @property
     def _names_a_developer(self) -> bool:
         return bool(self.developer) and self.developer != ANY_DEVELOPER
@@ -56,9 +51,8 @@ class Selection:
             low = -math.inf if self.price_min is None else self.price_min
             high = math.inf if self.price_max is None else self.price_max
             conditions.append(F.col("price").between(low, high) if low <= high else F.lit(False))
-        flags = {FLAG_PREFIX + genre for genre in self.genres or () if genre is not None}.intersection(games.columns)
-        if flags:
-            conditions.append(any_of(column(flag) == 1 for flag in sorted(flags)))
+        if flags := genre_conditions(games, only=self.genres or ()):
+            conditions.append(any_of(flags.values()))
         return all_of(conditions)
 
     def finds(self, games: DataFrame) -> Column:
@@ -88,6 +82,11 @@ class Selection:
 EVERYTHING = Selection()
 
 
+def is_search() -> Column:
+    """Whether a saved filter asks for a name pattern or a particular developer."""
+    return holds(F.col("name_pattern") != "") | holds(~F.col("developer").isin("", ANY_DEVELOPER))
+
+
 def selections(saved: Iterable[Row]) -> dict[int, Selection]:
     """Rows of a table of saved filters as selections, by ``filter_id``."""
     rows = (row.asDict() for row in saved)
@@ -97,12 +96,20 @@ def selections(saved: Iterable[Row]) -> dict[int, Selection]:
 def slices(games: DataFrame, saved: DataFrame) -> DataFrame:
     """Each game once per saved filter that it matches, with the ``filter_id``: one scan serves all filters.
 
-    A few filters become predicates, which read only the columns they name. More are joined.
+    The filters are measured and broadcast, so the games are never shuffled. Filters beyond the
+    broadcast limit, which takes some hundred thousand, are served in batches of one scan each.
     """
-    few = saved.take(MAX_INLINED_FILTERS + 1)
-    if len(few) > MAX_INLINED_FILTERS:
-        return _joined_slices(games, saved)
-    return tag(games, "filter_id", {key: chosen.matches(games) for key, chosen in selections(few).items()}, "bigint")
+    known = F.array_intersect("genres", F.lit(genre_names(games)).cast("array<string>"))
+    listed = saved.select("years", F.posexplode_outer(known).alias("place", "genre"))
+    entries = F.when(F.coalesce("place", F.lit(0)) == 0, F.greatest(F.size("years"), F.lit(1)))
+    count, genres = listed.agg(F.sum(entries), F.collect_set("genre")).first()
+
+    masks = {f"mask_{no}": chosen for no, chosen in enumerate(batched(sorted(genres), GENRES_PER_MASK))}
+    filters = _by_year(saved, masks)
+    size = (count or 0) * len(filters.columns) * BYTES_PER_CELL
+    batches = max(1, math.ceil(size / max(broadcast_limit(games.sparkSession), SMALLEST_BATCH_BYTES)))
+    parts = (filters.where(F.pmod(F.xxhash64("filter_id"), batches) == batch) for batch in range(batches))
+    return reduce(DataFrame.union, (_matching(games, part, masks) for part in parts))
 
 
 def all_slices(games: DataFrame, saved: DataFrame) -> DataFrame:
@@ -110,25 +117,35 @@ def all_slices(games: DataFrame, saved: DataFrame) -> DataFrame:
     return slices(games, saved).unionByName(saved.select("filter_id"), allowMissingColumns=True)
 
 
-def _joined_slices(games: DataFrame, saved: DataFrame) -> DataFrame:
-    """``Selection.matches`` as a join, in which a game meets only the filters that are open to its year."""
-    flags, any_year = genre_conditions(games), F.lit("any")
-    years = F.when(F.size("years") > 0, F.array_distinct("years").cast("array<string>")).otherwise(F.array(any_year))
-    filters = saved.select(
+def _by_year(saved: DataFrame, masks: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each filter once per year that it names, with its genres as bits."""
+    return saved.select(
         "filter_id",
         "chart_year",
         F.coalesce("price_min", "price_max").isNull().alias("any_price"),
         F.coalesce("price_min", F.lit(-math.inf)).alias("price_min"),
         nan_to_null(F.coalesce("price_max", F.lit(math.inf))).alias("price_max"),
-        F.array_intersect("genres", F.lit(list(flags))).alias("chosen_genres"),
-        F.explode(years).alias("year_key"),
+        *(_bits(F.array_contains("genres", genre) for genre in genres).alias(name) for name, genres in masks.items()),
+        holds(F.size("years") > 0).alias("names_years"),
+        F.explode(F.when(F.size("years") > 0, F.array_distinct("years")).otherwise(F.lit([0]))).alias("year_key"),
     )
-    keyed = games.withColumn("flagged_genres", true_labels(flags))
-    keyed = keyed.withColumn("year_key", F.explode(F.array(F.col("year").cast("string"), any_year)))
+
+
+def _matching(games: DataFrame, filters: DataFrame, masks: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``Selection.matches`` as a join, in which a game meets only the filters that are open to its year."""
+    flags = genre_conditions(games, only=[genre for genres in masks.values() for genre in genres])
+    keys = F.array(F.struct(F.lit(True), F.col("year").cast("bigint").alias("col2")), F.struct(F.lit(False), F.lit(0)))
+    keyed = games.select("*", *(_bits(map(flags.get, genres)).alias(f"own_{name}") for name, genres in masks.items()))
+    any_genre = all_of(F.col(name) == 0 for name in masks)
     return (
-        keyed.join(filters, "year_key")
+        keyed.select("*", F.inline(keys).alias("names_years", "year_key"))
+        .join(F.broadcast(filters), ["names_years", "year_key"])
         .where(F.isnull("chart_year") | (F.col("year") == F.col("chart_year")))
         .where(F.col("any_price") | F.col("price").between(F.col("price_min"), F.col("price_max")))
-        .where(fails(F.size("chosen_genres") > 0) | F.arrays_overlap("chosen_genres", "flagged_genres"))
+        .where(any_genre | any_of(F.col(name).bitwiseAND(F.col(f"own_{name}")) != 0 for name in masks))
         .select(*map(column, games.columns), "filter_id")
     )
+
+
+def _bits(conditions: Iterable[Column]) -> Column:
+    return sum(holds(condition).cast("bigint") * 2**place for place, condition in enumerate(conditions))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfscore import schemas, study
 from shelfscore.functions.games import PRICE_GROUPS, flag_columns, genre_conditions, in_study_period, total_ratings
-from shelfscore.functions.logic import all_of, column, fails, first_label, holds, true_labels
+from shelfscore.functions.logic import all_of, column, fails, first_label, holds, named, true_labels
 from shelfscore.functions.numeric import correlation, nan_to_null
 from shelfscore.operators import profiling
 from shelfscore.operators.joins import lookup
 from shelfscore.operators.ordering import top_k
-from shelfscore.operators.rules import Check, no_rows_where, run_checks, unique, within, without_columns
+from shelfscore.operators.reshape import aggregate_to_tables
+from shelfscore.operators.rules import Check, check_records, no_rows_where, run_checks, unique, within, without_columns
 from shelfscore.plans.audit import free_but_priced
 
 MAX_NAME_LENGTH = 255
@@ -30,11 +31,26 @@ GAP_HANDLING = {
 }
 
 
-def release_checklist(games: DataFrame) -> DataFrame:
-    """The ten checks that a release should pass. A missing value fails the check of its column."""
+def release_reports(games: DataFrame, different_appids: int) -> dict[str, DataFrame]:
+    """The ten-point checklist, integrity, missingness, redundancy and checksum, all from one aggregation."""
     listed, flagged = _genre_sets(games)
-    checks = {
-        "AppID Uniqueness": unique("appid"),
+    encoding = no_rows_where(listed != flagged, "Flags and genre list must name the same labels")
+    reports = aggregate_to_tables(
+        games,
+        checklist=check_records({**core_checks(games, different_appids), "Genre Encoding": encoding}),
+        integrity=check_records(_integrity_checks(games)),
+        missingness=profiling.filled_records(games),
+        redundancy=[_redundancy_record(games)],
+        checksum=[profiling.fingerprint_record(games.drop("row_no"))],
+    )
+    gaps = _explained_gaps(profiling.missing_from_filled(reports["missingness"]), len(games.columns))
+    return {**reports, "missingness": gaps}
+
+
+def core_checks(games: DataFrame, different_appids: int | None = None) -> dict[str, Check]:
+    """The checks that the core columns of a release should pass. A missing value fails that of its column."""
+    return {
+        "AppID Uniqueness": unique("appid", different_appids),
         "Price Non-Negativity": within(nan_to_null("price"), 0),
         "Rating Ratio Bounds": within(nan_to_null("rating_ratio"), 0, 1),
         "Wilson Score Bounds": within(nan_to_null("wilson_score"), 0, 1),
@@ -43,9 +59,7 @@ def release_checklist(games: DataFrame) -> DataFrame:
         "Redundant Columns": without_columns(games, DERIVABLE_COLUMNS + UNMERGED_CREDITS),
         "MNAR owners_min": _owners_masked(),
         "is_free/price Consistency": _free_games_cost_nothing(),
-        "Genre Encoding": no_rows_where(listed != flagged, "Flags and genre list must name the same labels"),
     }
-    return run_checks(games, checks)
 
 
 def slice_checklist(games: DataFrame, by: list[str]) -> DataFrame:
@@ -66,14 +80,7 @@ def slice_checklist(games: DataFrame, by: list[str]) -> DataFrame:
 
 def integrity_checklist(games: DataFrame) -> DataFrame:
     """The last look before a release goes out: its column order, and that every game is identified."""
-    stored = [name for name in games.columns if name != "row_no"]
-    expected = [*schemas.RELEASE_CORE, *sorted(flag_columns(games))]
-    checks = {
-        "column_order": Check(int(stored != expected), f"{len(stored)} columns stored, {len(expected)} expected"),
-        "appid_present": no_rows_where(F.isnull("appid"), "Every game needs an appid"),
-        "name_present": no_rows_where(F.isnull("name"), "Every game needs a name"),
-    }
-    return run_checks(games, checks)
+    return run_checks(games, _integrity_checks(games))
 
 
 def column_profile(games: DataFrame) -> DataFrame:
@@ -86,32 +93,12 @@ def missingness(games: DataFrame) -> DataFrame:
 
     Only ``owners_min`` is missing not at random (MNAR): it is unknown because it is small.
     """
-    name = F.col("column_name")
-    gaps = profiling.missing_counts(games).where(F.col("missing") > 0)
-    labelled = gaps.select(
-        name,
-        "missing",
-        "missing_pct",
-        F.when(name == "owners_min", "MNAR").otherwise("MCAR").alias("mechanism"),
-        first_label({text: name == key for key, text in GAP_HANDLING.items()}, "Nothing is done").alias("handling"),
-    )
-    return top_k(labelled, len(games.columns), [F.desc("missing"), name])
+    return _explained_gaps(profiling.missing_counts(games), len(games.columns))
 
 
 def redundancy(games: DataFrame) -> DataFrame:
     """One row: whether derivable columns are gone, and whether those kept still agree with their sources."""
-    year_mismatches = F.count_if(fails(F.col("year") == F.year("release_date")))
-    ratio_error = F.abs(F.col("rating_ratio") - F.try_divide("positive_ratings", total_ratings()))
-    return games.agg(
-        F.count("*").alias("row_count"),
-        F.lit("total_ratings" in games.columns).alias("has_total_ratings"),
-        F.lit("owners" in games.columns).alias("has_owners_text"),
-        F.count_if(total_ratings().isNull()).alias("totals_underivable"),
-        year_mismatches.alias("year_mismatches"),
-        (year_mismatches == 0).alias("year_redundant"),
-        F.count_if((total_ratings() > 0) & fails(ratio_error <= RATIO_TOLERANCE)).alias("ratio_mismatches"),
-        correlation(F.col("rating_ratio"), F.col("wilson_score")).alias("score_correlation"),
-    )
+    return games.agg(*named(_redundancy_record(games)))
 
 
 def flag_mismatches(games: DataFrame) -> DataFrame:
@@ -151,6 +138,43 @@ def split_by_constraints(games: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(sound).select(*stored), judged.where(~sound).select(*stored, failed.alias("failed"))
 
 
+def _integrity_checks(games: DataFrame) -> dict[str, Check]:
+    stored = [name for name in games.columns if name != "row_no"]
+    expected = [*schemas.RELEASE_CORE, *sorted(flag_columns(games), key=schemas.stored_name)]
+    return {
+        "column_order": Check(int(stored != expected), f"{len(stored)} columns stored, {len(expected)} expected"),
+        "appid_present": no_rows_where(F.isnull("appid"), "Every game needs an appid"),
+        "name_present": no_rows_where(F.isnull("name"), "Every game needs a name"),
+    }
+
+
+def _explained_gaps(counts: DataFrame, columns: int) -> DataFrame:
+    name = F.col("column_name")
+    labelled = counts.where(F.col("missing") > 0).select(
+        name,
+        "missing",
+        "missing_pct",
+        F.when(name == "owners_min", "MNAR").otherwise("MCAR").alias("mechanism"),
+        first_label({text: name == key for key, text in GAP_HANDLING.items()}, "Nothing is done").alias("handling"),
+    )
+    return top_k(labelled, columns, [F.desc("missing"), name])
+
+
+def _redundancy_record(games: DataFrame) -> dict[str, object]:
+    year_mismatches = F.count_if(fails(F.col("year") == F.year("release_date")))
+    ratio_error = F.abs(F.col("rating_ratio") - F.try_divide("positive_ratings", total_ratings()))
+    return {
+        "row_count": F.count("*"),
+        "has_total_ratings": "total_ratings" in games.columns,
+        "has_owners_text": "owners" in games.columns,
+        "totals_underivable": F.count_if(total_ratings().isNull()),
+        "year_mismatches": year_mismatches,
+        "year_redundant": year_mismatches == 0,
+        "ratio_mismatches": F.count_if((total_ratings() > 0) & fails(ratio_error <= RATIO_TOLERANCE)),
+        "score_correlation": correlation(F.col("rating_ratio"), F.col("wilson_score")),
+    }
+
+
 def _owners_masked() -> Check:
     invented = ~F.col("owners_min_known") & F.isnotnull("owners_min")
     return no_rows_where(invented, "owners_min must be null where it is not known")

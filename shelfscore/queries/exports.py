@@ -6,6 +6,7 @@ from shelfscore.jobs import exports as jobs
 from shelfscore.plans import exports
 from shelfscore.plans.selection import Selection
 from shelfscore.session import new_work_folder
+from shelfscore.sources import csv_text
 from shelfscore.sources.catalog import location, table
 
 MID_PRICED_THINKING_GAMES = Selection(years=(2023, 2024, 2025), price_min=5, price_max=30, genres=("puzzle", "tactics"))
@@ -41,4 +42,4 @@ def scan_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported file's checksum and size, and whether its header has the published layout."""
-    return exports.verify(table(spark, data_dir, "export_files")).drop("file_name")
+    return exports.verify(csv_text.summaries(table(spark, data_dir, "export_files"))).drop("file_name")

@@ -1,7 +1,9 @@
 """CSV that loses nothing: RFC 4180 quoting, null as an empty field and empty text as ``""``."""
 
+import csv
+import io
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,18 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfscore.functions.list_literals import parse_list_literal, to_list_literal
 from shelfscore.functions.logic import column
 from shelfscore.functions.numeric import nan_to_null
-from shelfscore.schemas import Layout, ddl
-from shelfscore.sources import files
+from shelfscore.schemas import Layout, ddl, distinct_names, stored_name
+from shelfscore.sources import csv_folders, files
 
 Reader = DataFrameReader | DataStreamReader
 
 # Files with line breaks inside quotes cannot be split, so their size sets a reader's parallelism.
 RECORDS_PER_FILE = 1_000_000
 
+# The parser sets aside room for this many fields, so only a header of unknown width asks for so much.
+MOST_FIELDS = 1_000_000
+SPARE_FIELDS = 20_000
+
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
     **QUOTING,
@@ -32,37 +38,59 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**QUOTING, "multiLine": True, "nullValue": uuid.uuid4().hex}
 
 
-def write_csv(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the folder at ``location`` with the table as UTF-8 CSV files, each with a header."""
+def write_csv(df: DataFrame, location: str, partition_by: str | None = None, empty_parts: Iterable[int] = ()) -> None:
+    """Replace the folder at ``location`` with the table as UTF-8 CSV files, each with a header.
+
+    ``empty_parts`` are values of the column ``partition_by`` that have no rows but get a file too.
+    """
     special = [(name, data_type) for name, data_type in df.dtypes if data_type.startswith(("double", "array"))]
     cells = df.withColumns({name: _to_cell(column(name), data_type) for name, data_type in special})
+    names, header = list(map(stored_name, df.columns)), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(name for name in names if name != partition_by)
     with files.replacing(df.sparkSession, location) as folder:
-        cells.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+        writer = cells.toDF(*names).write.options(**WRITE_OPTIONS)
+        (writer.partitionBy(partition_by) if partition_by else writer).csv(folder)
+        for value in empty_parts:
+            part = files.child(folder, f"{partition_by}={value}/part-empty.csv")
+            files.write_text(df.sparkSession, part, header.getvalue())
 
 
 def read_back(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """The table that ``write_csv`` wrote with this layout."""
     lists = {name: data_type for name, data_type in layout.items() if data_type.startswith("array")}
     stored_types = ["string" if name in lists else data_type for name, data_type in layout.items()]
-    table = _scan(spark.read.option("lineSep", "\n"), location, list(layout), stored_types).toDF(*layout)
+    header = list(map(stored_name, layout))
+    table = _scan(spark.read.option("lineSep", "\n"), location, header, stored_types).toDF(*layout)
     return table.withColumns({name: _from_cell(column(name), data_type) for name, data_type in lists.items()})
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
     """The column names of a CSV table exactly as written, without reading its records."""
-    header = spark.read.options(**READ_OPTIONS).csv(location).first()
+    header = spark.read.options(**READ_OPTIONS, maxColumns=MOST_FIELDS).csv(location).first()
     if header is None:
         raise files.MissingInput(f"The CSV table at {location} has no header.")
     return [name or "" for name in header]
 
 
-def read_csv(reader: Reader, location: str, layout: Layout, header: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, layout: Layout, header: Sequence[str]) -> DataFrame:
     """Those of the layout's columns that the header has, from CSV files written by any program.
 
     Of columns named twice the first counts. Cells that don't fit their type are null.
     """
-    text = _scan(reader, location, header, ["string"] * len(header))
-    cells = {name: column(text.columns[header.index(name)]) for name in layout if name in header}
+    # Where records end in CRLF, Spark's reader would turn a CRLF inside quotes into LF as well.
+    if spark.read.text(location, lineSep="\n").first().value.endswith("\r"):
+        return _typed(csv_folders.table_cells(spark, location, header).select("cells.*"), layout, header)
+    return _typed(_scan(spark.read, location, header, ["string"] * len(header)), layout, header)
+
+
+def stream_csv(reader: DataStreamReader, location: str, layout: Layout, header: Sequence[str]) -> DataFrame:
+    """Like ``read_csv`` for a stream, except that in a file of CRLF records every CRLF is read as LF."""
+    return _typed(_scan(reader, location, header, ["string"] * len(header)), layout, header)
+
+
+def _typed(text: DataFrame, layout: Layout, header: Sequence[str]) -> DataFrame:
+    fields = dict(zip(reversed(header), reversed(text.columns[: len(header)])))
+    cells = {name: column(fields[stored_name(name)]) for name in layout if stored_name(name) in fields}
     return text.select(*(_from_cell(cell, layout[name]).alias(name) for name, cell in cells.items()))
 
 
@@ -72,6 +100,7 @@ def _scan(reader: Reader, location: str, header: Sequence[str], types: Sequence[
     by_position = len({name.lower() for name in header if name}) < len(header)
     names = [f"field_{no}" for no in range(len(header))] if by_position else header
     reader = reader.options(**READ_OPTIONS, header=True, enforceSchema=by_position)
+    reader = reader.option("maxColumns", len(header) + SPARE_FIELDS)
     return reader.csv(location, ddl(dict(zip(names, types, strict=True))))
 
 

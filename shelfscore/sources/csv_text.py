@@ -6,26 +6,27 @@ expressions instead, so that every file's columns can be found by name.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import let
-from shelfscore.sources import files
 
 # RFC 4180: a doubled quote reads as two quoted runs in a row, which is all that splitting needs.
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
+FIRST_LINE = r"^(?:[^\r\n]++|\r(?!\n))*+"
 
-# The records of a longer file are dealt out to many tasks before their fields are parsed.
-LONG_FILE_BYTES = 4 * 1024 * 1024
 
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file of a folder: ``file_id`` (a hash of the name), ``file_name`` and ``content``."""
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(files.locate(spark, folder))
-    name = F.substring_index("path", "/", -1)
-    content = F.col("content").cast("string")
-    return stored.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), content)
+def summaries(csv_files: DataFrame) -> DataFrame:
+    """Each file's ``sha256``, ``size_bytes`` and ``first_line``. A null content is empty."""
+    content = F.coalesce("content", F.lit(""))
+    return csv_files.select(
+        "file_id",
+        "file_name",
+        F.sha2(content, 256).alias("sha256"),
+        F.octet_length(content).cast("bigint").alias("size_bytes"),
+        F.regexp_extract(content, FIRST_LINE, 0).alias("first_line"),
+    )
 
 
 def records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -34,11 +35,8 @@ def records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     A record is malformed, and all its cells null, if it has another number of fields than its
     header. Blank lines aren't records. Absent columns and empty fields give null.
     """
-    is_long = F.octet_length("content") > LONG_FILE_BYTES
-    spread_out = _split_records(csv_files.where(is_long), names).repartition("file_id", "record_no")
-    numbered = _split_records(csv_files.where(~is_long), names).unionByName(spread_out)
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    parsed = numbered.withColumn("fields", fields)
+    parsed = _split_records(csv_files, names).withColumn("fields", fields)
 
     malformed = F.size("fields") != F.col("width")
     cells = F.transform("places", lambda place: let(F.get("fields", place), _unquote))

@@ -1,13 +1,20 @@
 """Stored tables in Parquet, CSV or JSON lines. Types are always declared, never guessed from the data."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore import schemas
 from shelfscore.functions.logic import column
-from shelfscore.schemas import Layout
+from shelfscore.operators.reshape import literal_table
+from shelfscore.schemas import POSITIONAL, Layout, distinct_names, stored_name
+from shelfscore.session import exact_column_names
 from shelfscore.sources import csv_files, files
+from shelfscore.staging import staged
 
+ROWS_PER_FILE = 2**33
+URL_SCHEME = "^[^/]*/+"
 FORMATS_BY_SUFFIX = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
 
 
@@ -40,11 +47,12 @@ def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     location = files.locate(spark, location)
     file_format = stored_format(spark, location)
     stored = checked_columns(spark, location, file_format, layout)
+    needs_numbers = "row_no" in layout and "row_no" not in stored
     if file_format == "csv":
-        table = csv_files.read_csv(spark.read, location, layout, stored)
-    else:
-        table = spark.read.load(location, file_format, schemas.ddl(layout)).select(*layout)
-    return _numbered(table.drop("row_no")) if "row_no" in layout and "row_no" not in stored else table
+        table = csv_files.read_csv(spark, location, layout, stored)
+        return _numbered_by_task(table) if needs_numbers else table
+    table = spark.read.load(location, file_format, schemas.ddl(layout))
+    return (_numbered_by_file(table) if needs_numbers else table).select(*layout)
 
 
 def read_release(spark: SparkSession, location: str, keep_stored_types: bool = False) -> DataFrame:
@@ -55,23 +63,34 @@ def read_release(spark: SparkSession, location: str, keep_stored_types: bool = F
     location = files.locate(spark, location)
     if stored_format(spark, location) == "csv":
         header = csv_files.read_header(spark, location)
-        declared = schemas.release_layout(dict.fromkeys(header, "string"))
-        release = csv_files.read_csv(spark.read, location, declared, header)
-    else:
+        declared = schemas.release_layout(dict.fromkeys(distinct_names(dict.fromkeys(header)), "string"))
+        release = csv_files.read_csv(spark, location, declared, header)
+        return release if "row_no" in header else _numbered_by_task(release)
+
+    with exact_column_names(spark):
         release = spark.read.parquet(location)
-        declared = schemas.release_layout(schemas.layout_of(release))
-        wrong = [name for name, stored_type in release.dtypes if stored_type != declared[name]]
-        if wrong and not keep_stored_types:
-            release = release.withColumns({name: column(name).try_cast(declared[name]) for name in wrong})
-    return release if "row_no" in release.columns else _numbered(release)
+        release = release if "row_no" in release.columns else _numbered_by_file(release)
+        if (names := distinct_names(release.columns)) != release.columns:
+            # Parquet columns are found by name while the scan runs, so namesakes must be read within this block.
+            release = staged(release.toDF(*names))
+    declared = schemas.release_layout(schemas.layout_of(release))
+    wrong = [name for name, stored_type in release.dtypes if stored_type != declared[name]]
+    if wrong and not keep_stored_types:
+        release = release.withColumns({name: column(name).try_cast(declared[name]) for name in wrong})
+    return release
 
 
 def store_parquet(df: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location``, and return it as stored."""
-    spark = df.sparkSession
-    with files.replacing(spark, location) as folder:
-        df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(location)
+    spark, names = df.sparkSession, list(map(stored_name, df.columns))
+    if names == df.columns:
+        with files.replacing(spark, location) as folder:
+            df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(location)
+    readable = staged(df)
+    with files.replacing(spark, location) as folder, exact_column_names(spark):
+        readable.toDF(*names).write.parquet(folder)
+    return readable
 
 
 def store_csv(df: DataFrame, location: str) -> DataFrame:
@@ -80,6 +99,17 @@ def store_csv(df: DataFrame, location: str) -> DataFrame:
     return csv_files.read_back(df.sparkSession, location, schemas.layout_of(df))
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    """Numbers rise within each file, with gaps, and are the same whenever the same files are read."""
-    return df.select(F.monotonically_increasing_id().alias("row_no"), "*")
+def _numbered_by_file(scan: DataFrame) -> DataFrame:
+    """Number Parquet rows by file name and place in the file, which leaves filters free to reach the scan."""
+    paths = sorted(re.sub(URL_SCHEME, "", path) for path in scan.inputFiles())
+    one_per_file = literal_table(scan.sparkSession, list(enumerate(paths)), {"_file_no": "bigint", "_file": "string"})
+    stored = [column(name) for name in scan.columns if name != "row_no"]
+    path = F.regexp_replace("_metadata.file_path", URL_SCHEME, "")
+    placed = scan.select(*stored, path.alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    row_no = (F.col("_file_no") * ROWS_PER_FILE + F.col("_place")).alias("row_no", metadata=POSITIONAL)
+    return placed.join(F.broadcast(one_per_file), "_file", "left").select(row_no, *stored)
+
+
+def _numbered_by_task(df: DataFrame) -> DataFrame:
+    """Numbers that rise within each CSV file. Their gaps depend on how the files are dealt to tasks."""
+    return df.select(F.monotonically_increasing_id().alias("row_no", metadata=POSITIONAL), "*")

@@ -11,7 +11,7 @@ from shelfscore.operators.reshape import literal_table
 from shelfscore.schemas import Layout, ddl, layout_of
 from shelfscore.session import temporary_setting
 from shelfscore.sources import files
-from shelfscore.sources.csv_files import read_csv
+from shelfscore.sources.csv_files import stream_csv
 from shelfscore.sources.tables import checked_columns, stored_format
 from shelfscore.streaming.keyed_table import KeyedTable
 
@@ -44,7 +44,7 @@ class Landing:
         source = location if files.is_folder(spark, location) else re.sub(r"([^/]+)$", r"{\1}", location)
         stored = checked_columns(spark, location, file_format, layout)
         if file_format == "csv":
-            return read_csv(reader, source, layout, stored)
+            return stream_csv(reader, source, layout, stored)
         return reader.load(source, file_format, ddl(layout)).select(*layout)
 
 

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfscore.queries.shared_sql import FILTER_MATCHES
 from shelfscore.session import CHECKPOINT_SETTING, build_session
 from tests import made_up
 from tests.helpers import open_tables
@@ -46,3 +48,11 @@ def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
 @pytest.fixture(scope="session")
 def sql(data_dir: str) -> duckdb.DuckDBPyConnection:
     return open_tables(data_dir)
+
+
+@pytest.fixture(scope="session")
+def slices(sql: duckdb.DuckDBPyConnection) -> dict[int, pd.DataFrame]:
+    """The games that each saved filter matches."""
+    matches = sql.sql(f"WITH {FILTER_MATCHES} FROM matches").df()
+    filters = sql.sql("SELECT filter_id FROM saved_filters").fetchall()
+    return {key: matches[matches.filter_id == key] for (key,) in filters}

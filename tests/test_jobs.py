@@ -12,7 +12,9 @@ import pytest
 
 from shelfscore import cli, schemas
 from shelfscore.jobs import analysis, collection, curation, exports, maintenance, rebuild, validation
+from shelfscore.plans import dashboard, exploration, hypotheses
 from shelfscore.plans.selection import Selection
+from shelfscore.session import temporary_setting
 from shelfscore.sources import files
 from shelfscore.sources.catalog import location
 from shelfscore.sources.tables import read_release
@@ -112,6 +114,8 @@ def test_strict_cleaning_leaves_the_earlier_release_when_an_assertion_breaks(spa
 def test_quality_review_does_without_the_raw_table(spark, tmp_path, sound):
     full = curation.review_quality(spark, sound["raw_games"], sound["published_games"], str(tmp_path))
     assert [row["row_no"] for row in full.facts["first_raw_rows"]] == [1, 2, 3]
+    assert len(csv_rows(tmp_path / "price_boxes")) == 2
+    assert full.facts["column_count"] == len(made_up.TABLES["published_games"]) - 1
     partial = curation.review_quality(spark, str(tmp_path / "absent"), sound["published_games"], str(tmp_path))
     assert partial.warnings and {row["subject"] for row in csv_rows(tmp_path / "quality_overview")} == {"published"}
 
@@ -172,7 +176,7 @@ def test_rebuild_resumes_after_a_stop_without_exposing_a_draft(spark, monkeypatc
     made_up.write_table(tmp_path / "pages/0.parquet", "stats_pages", [made_up.page(0, {"1500000": made_up.listing()})])
     arguments = (spark, str(tmp_path / "pages"), sound["store_responses"], str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(rebuild, "repair", stop)
+        patch.setattr(rebuild, "repair_types", stop)
         rebuild.rebuild(*arguments)
     raw_files = sorted((tmp_path / "out/raw_games").iterdir())
     assert not (tmp_path / "out/release").exists()
@@ -333,3 +337,101 @@ def test_diagnosis_leaves_the_raw_table_alone(spark, capsys, tmp_path, awkward):
     assert run(capsys, "diagnose", raw=awkward["raw_games"], output=tmp_path)[0] == 0
     assert len({row["topic"] for row in csv_rows(tmp_path / "diagnosis")}) == 5
     assert Path(awkward["raw_games"]).read_bytes() == before
+
+
+def test_thousands_of_labels_each_get_their_flag(spark, tmp_path):
+    labels = [f"label {no:04d}" for no in range(5001)]
+    games = [made_up.raw_game(1, genres=repr(labels)), made_up.raw_game(2, genres=repr(labels[-1:]))]
+    raw = made_up.write_table(tmp_path / "raw.parquet", "raw_games", games)
+    assert len(curation.curate_strictly(spark, raw, str(tmp_path)).facts["columns"]) == 5021
+    rows = csv_rows(tmp_path / "release")
+    assert [[label for label in labels if row[f"genre_{label}"] == "1"] for row in rows] == [labels, labels[-1:]]
+    arrays = curation.encode_genres(spark, raw, str(tmp_path)).tables["flag_arrays"]
+    assert_same_rows(arrays.select("flags"), [([1] * 5001,), ([0] * 5000 + [1],)])
+
+
+def test_labels_that_differ_only_in_case_work_in_any_session(spark, tmp_path):
+    games = [made_up.raw_game(no, genres=repr([label])) for no, label in enumerate(["RPG", "rpg", "rpg"], start=1)]
+    curation.curate(spark, made_up.write_table(tmp_path / "raw.parquet", "raw_games", games), str(tmp_path))
+    validation.enforce_code_book(spark, str(tmp_path / "release"), str(tmp_path))
+    for stored in (str(tmp_path / "release"), str(tmp_path / "accepted")):
+        release = read_release(spark, stored)
+        assert_same_rows(exploration.genre_counts(release), [("rpg", 2, 1), ("RPG", 1, 2)])
+        assert Selection(genres=["rpg"]).apply(release).count() == 2
+        report = validation.audit(spark, stored, str(tmp_path)).tables["audit_report"]
+        assert [row.detail for row in report.collect()] == ["All checks passed"]
+    assert validation.validate(spark, str(tmp_path / "release"), str(tmp_path)).facts["verdict"] == "PASS"
+    assert {"genre_RPG", "genre_rpg"} < {row["column_name"] for row in csv_rows(tmp_path / "profile")}
+
+
+def test_samples_of_a_fresh_release_do_not_depend_on_its_files(spark, tmp_path):
+    games = [made_up.raw_game(no, name=f"Game {no % 150}", positive=200 + no % 150) for no in range(1, 201)]
+    outcomes = []
+    for parts in (1, 5):
+        for part in range(parts):
+            made_up.write_table(tmp_path / f"{parts}/raw/{part}.parquet", "raw_games", games[part::parts])
+        with temporary_setting(spark, "spark.sql.files.maxPartitionNum", str(parts)):
+            curation.curate(spark, str(tmp_path / f"{parts}/raw"), str(tmp_path / str(parts)))
+            release = read_release(spark, str(tmp_path / f"{parts}/release"))
+            sample, intervals = dashboard.scatter_points(release, 30), hypotheses.bootstrap_intervals(release)
+            outcomes.append([sorted(table.drop("row_no", "mean").collect()) for table in (sample, intervals)])
+    assert outcomes[0] == outcomes[1]
+
+
+def test_searches_are_served_in_batches_and_get_a_file_even_without_hits(spark, monkeypatch, tmp_path, sound):
+    monkeypatch.setattr(exports, "SEARCHES_PER_SCAN", 2)
+    patterns = [".", "no such name", ".", "(", ".", *[None] * 2001]
+    saved = [{"filter_id": no, "name_pattern": pattern} for no, pattern in enumerate(patterns)]
+    filters = made_up.write_table(tmp_path / "filters.parquet", "saved_filters", saved)
+    result = exports.export_searches(spark, sound["published_games"], filters, str(tmp_path))
+    assert result.facts == {"searches": [0, 1, 2, 4]} and len(result.warnings) == 1
+    assert [len(csv_rows(tmp_path / f"hits/filter_id={no}")) for no in (0, 1, 2, 4)] == [61, 0, 61, 61]
+    headers = {path.parent.name: path.read_text().splitlines()[0] for path in tmp_path.glob("hits/*/*.csv")}
+    assert len(headers) == 4 and len(set(headers.values())) == 1
+
+
+def test_repair_keeps_quoted_line_ends_and_repeated_columns(spark, tmp_path):
+    (tmp_path / "games.csv").write_bytes(b'name,note,ccu,note\r\n"a\r\nb",x,2e3,y\r\n"",z\r\n')
+    result = maintenance.repair(spark, str(tmp_path / "games.csv"))
+    (written,) = (tmp_path / "games.csv").glob("*.csv")
+    assert written.read_bytes() == b'name,note,ccu,note\n"a\r\nb",x,2000,y\n"",z,,\n'
+    assert result.facts["column_count"] == 4 and len(result.warnings) == 1 and result.tables["release"].count() == 2
+
+
+def test_repair_refuses_a_record_with_a_surplus_field(spark, tmp_path):
+    text = "name,ccu\na,1\nb,2,surplus\n"
+    (tmp_path / "games.csv").write_text(text)
+    assert "Record 2 of games.csv" in maintenance.repair(spark, str(tmp_path / "games.csv")).failure
+    assert (tmp_path / "games.csv").read_text() == text
+
+
+def test_exports_in_subfolders_and_empty_ones_all_count(spark, tmp_path):
+    for day, text in enumerate(["appid\n1\n", "appid\n1\n", ""]):
+        (tmp_path / f"in/day={day}").mkdir(parents=True)
+        (tmp_path / f"in/day={day}/games.csv").write_text(text)
+    records = exports.scan_exports(spark, str(tmp_path / "in"), str(tmp_path)).tables["records"]
+    assert records.select("file_id", "record_no").distinct().count() == 2
+    manifest = exports.verify_exports(spark, str(tmp_path / "in"), str(tmp_path)).tables["manifest"]
+    sizes = [(f"day={day}/games.csv", size) for day, size in enumerate([8, 8, 0])]
+    assert_same_rows(manifest.select("file_name", "size_bytes"), sizes)
+
+
+def test_validation_reports_the_stored_type_of_a_column(spark, tmp_path, sound):
+    games = read_release(spark, sound["published_games"])
+    games.withColumn("ccu", games.ccu.cast("string")).write.parquet(str(tmp_path / "texts"))
+    code_book = validation.validate(spark, str(tmp_path / "texts"), str(tmp_path)).tables["code_book"]
+    wrong = code_book.where("type_status = 'mismatch'").select("column_name", "actual_kind")
+    assert_same_rows(wrong, [("ccu", "string")])
+
+
+def test_refresh_refuses_another_release_for_the_same_output(spark, tmp_path, awkward, sound):
+    rest = sound["stats_readings"], str(tmp_path)
+    assert not maintenance.refresh_ratings(spark, sound["published_games"], *rest).failure
+    assert "another release" in maintenance.refresh_ratings(spark, awkward["published_games"], *rest).failure
+
+
+def test_a_body_cannot_pose_as_json_by_imitating_the_parser(spark, tmp_path):
+    bodies = ['{"1500000":{"positive":1}},null],"x":[1', '1],"items":[{"1500000":{}}', '{"1500000":{}}]}']
+    pages = [made_up.page(no, body) for no, body in enumerate(bodies)]
+    landed = made_up.write_table(tmp_path / "p.parquet", "stats_pages", pages)
+    assert collection.ingest_pages(spark, landed, str(tmp_path)).facts == {"bad_pages": {"malformed": 3}}

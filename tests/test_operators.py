@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscore.operators import joins, labels, least_squares, order_statistics, ordering, profiling, sampling, shapes
+from shelfscore.operators import joins, least_squares, order_statistics, ordering, profiling, sampling, shapes
 from shelfscore.operators.components import connected_components
-from shelfscore.operators.reshape import TooManyRows, literal_table
+from shelfscore.operators.reshape import literal_table
 from shelfscore.session import temporary_setting
 from tests import brute_force
 from tests.helpers import assert_same_rows
@@ -119,7 +119,7 @@ def test_samples_and_bootstraps_do_not_depend_on_the_layout(spark):
     assert set(again.drop("mean").collect()) == set(intervals.drop("mean").collect())
 
 
-def test_bootstrap_keeps_its_width_when_rows_share_buckets(spark):
+def test_bootstrap_of_a_large_group_matches_normal_theory(spark):
     rows = spark.range(400_000).withColumns({"side": F.col("id") >= 0, "value": F.col("id") / 400_000})
     interval, error = sampling.bootstrap_means(rows, ["side"], "id").first(), (12 * 400_000) ** -0.5
     theory = [0.5 - 1.96 * error, 0.5 + 1.96 * error]
@@ -158,6 +158,19 @@ def test_least_squares_leaves_out_terms_that_add_nothing(spark):
     assert fit.coefficients == pytest.approx([2, 0, 0.5], abs=1e-9)
 
 
-def test_a_vocabulary_too_large_for_columns_is_an_error(spark):
-    with pytest.raises(TooManyRows):
-        labels.vocabulary(spark.range(labels.MAX_FLAG_COLUMNS + 1), F.array(F.col("id").cast("string")))
+def test_bootstrap_of_two_rows_spans_both_whatever_their_ids(spark):
+    pairs = [(338, 49), *((no, no + 1) for no in range(0, 60, 2))]
+    rows = [(str(pair), row_no, value) for pair in pairs for row_no, value in zip(pair, (0.1, 0.9))]
+    values = literal_table(spark, rows, {"pair": "string", "row_no": "bigint", "value": "double"})
+    bounds = sampling.bootstrap_means(values, ["pair"], "row_no").select("ci_low", "ci_high")
+    assert_same_rows(bounds, [(0.1, 0.9)] * len(pairs))
+
+
+def test_one_row_in_billions_makes_a_flag_independent():
+    nearly = np.array([[2e9, 2e9], [2e9, 2e9 + 1]])
+    assert least_squares.unexplained_squares(nearly) == pytest.approx([1, 1], rel=1e-5)
+    with_target = np.array([[2e9, 2e9, 1e9], [2e9, 2e9 + 1, 1e9 + 1], [1e9, 1e9 + 1, 1e9 + 1]])
+    assert least_squares.fit_term(with_target, 2, flags=[0, 1]).terms == [0, 1]
+    # The third flag is the sum of the first two, the fourth is never set, and the fifth stands alone.
+    flags = np.array([[1, 0, 1, 0, 0], [0, 1, 1, 0, 0], [0, 0, 0, 0, 1]])
+    assert least_squares.unexplained_squares(flags.T @ flags * 3e9) == pytest.approx([0, 0, 0, 0, 3e9])

@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether a query still works on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfscore.plans import pages
+from shelfscore import schemas
+from shelfscore.operators.reshape import literal_table
+from shelfscore.plans import dashboard, pages
 from shelfscore.plans.selection import Selection
 from shelfscore.queries.registry import all_queries
+from shelfscore.session import temporary_setting
 from shelfscore.sources.catalog import release, table
+from shelfscore.sources.tables import read_release
 
 
 @pytest.fixture
@@ -78,3 +83,52 @@ def test_sketches_come_from_one_scan_and_merge_in_two_stages(spark, data_dirs, p
 )
 def test_hot_groups_shrink_before_the_shuffle(spark, data_dirs, plan_of, name, reduction):
     assert reduction in plan_of(all_queries()[name](spark, data_dirs["sample"]))
+
+
+def test_many_filters_do_not_shuffle_the_games(spark, data_dirs, plan_of):
+    rows = [(no, [2022 + no % 5] * (no % 2), float(no % 30), None, None, None, None, None) for no in range(500)]
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        saved = literal_table(spark, rows, schemas.SAVED_FILTERS)
+        plan = plan_of(dashboard.games_by_year(release(spark, data_dirs["sample"]), saved))
+    assert steps(plan, "Exchange") == steps(plan, "BroadcastHashJoin") == 1
+    assert re.search(r"Exchange \(\d+\)\s+\+- HashAggregate", plan)
+
+
+def test_a_selection_is_pushed_into_a_release_without_row_numbers(spark, tmp_path, data_dirs, plan_of):
+    location = str(tmp_path / "no numbers, 100%")
+    release(spark, data_dirs["awkward"]).drop("row_no").repartition(3).write.parquet(location)
+    games = read_release(spark, location)
+    assert "In(year" in re.search("PushedFilters: (.*)", plan_of(Selection(years=[2023, 2024]).apply(games)))[1]
+    assert games.select("row_no").dropna().distinct().count() == games.count() > 0
+
+
+def scans_run_by(spark, name: str, data_dir: str) -> list[str]:
+    """The description of every file scan in the final plans of a query, those of its job's writes included."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    before = history.executionsList().last().executionId()
+    with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        all_queries()[name](spark, data_dir).collect()
+    bus.waitUntilEmpty()
+    runs = map(history.execution, range(before + 1, history.executionsList().last().executionId() + 1))
+    plans = (run.get().physicalPlanDescription() for run in runs if run.isDefined())
+    return [scan for plan in plans for scan in re.findall(r"\(\d+\) Scan (?:parquet|csv).*?ReadSchema: \S+", plan, re.S)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table_name"), [("dashboard_overview", "published_games"), ("scan_export_files", "export_files")]
+)
+def test_a_job_reads_its_table_once(spark, data_dirs, name, table_name):
+    assert sum(f"{table_name}.parquet" in scan for scan in scans_run_by(spark, name, data_dirs["uniform"])) == 1
+
+
+def test_validation_reads_each_column_once_for_its_profile_and_once_for_all_else(spark, data_dirs):
+    scans = scans_run_by(spark, "validate_published_games", data_dirs["uniform"])
+    schemas_read = (scan.partition("ReadSchema")[2] for scan in scans if "published_games.parquet" in scan)
+    assert max(Counter(re.findall(r"[<,](\w+):", "".join(schemas_read))).values()) == 2
+
+
+def test_a_rebuild_parses_the_release_once_and_the_raw_table_never(spark, data_dirs):
+    parsed = [scan for scan in scans_run_by(spark, "rebuild_from_landing", data_dirs["uniform"]) if "Scan csv" in scan]
+    assert [sum(f"/{name}]" in scan for scan in parsed) for name in ("release", "raw_games")] == [1, 0]

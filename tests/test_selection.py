@@ -1,26 +1,24 @@
-"""Saved filters select the same games whether they are inlined or joined."""
+"""Saved filters select the right games without shuffling them, in one batch or in several."""
 
 import math
 
 import pytest
 
 from shelfscore import schemas
+from shelfscore.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from shelfscore.operators.reshape import literal_table
 from shelfscore.plans import selection
 from shelfscore.queries.shared_sql import FILTER_MATCHES
+from shelfscore.session import temporary_setting
 from shelfscore.sources.catalog import release, table
 from tests.helpers import assert_same_rows
 
 
-@pytest.fixture(params=["inlined", "joined"], autouse=True)
-def way(request, monkeypatch):
-    if request.param == "joined":
-        monkeypatch.setattr(selection, "MAX_INLINED_FILTERS", 0)
-
-
-def test_slices(spark, data_dir, sql):
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_slices(spark, data_dir, sql, broadcast_limit):
     games = release(spark, data_dir)
-    sliced = selection.slices(games, table(spark, data_dir, "saved_filters"))
+    with temporary_setting(spark, BROADCAST_LIMIT_SETTING, str(broadcast_limit)):
+        sliced = selection.slices(games, table(spark, data_dir, "saved_filters"))
     assert sliced.columns == [*games.columns, "filter_id"]
     expected = sql.sql(f"WITH {FILTER_MATCHES} SELECT filter_id, row_no FROM matches").fetchall()
     assert_same_rows(sliced.select("filter_id", "row_no"), expected)
@@ -31,3 +29,11 @@ def test_no_price_lies_within_a_limit_that_is_not_a_number(spark, data_dirs):
     rows = [(no, None, low, high, None, None, None, None) for no, (low, high) in enumerate(limits)]
     saved = literal_table(spark, rows, schemas.SAVED_FILTERS)
     assert selection.slices(release(spark, data_dirs["awkward"]), saved).isEmpty()
+
+
+def test_filters_may_name_more_genres_than_one_mask_holds(spark):
+    flags = (f"int(id = {no}) AS genre_{no}" for no in range(70))
+    games = spark.range(70).selectExpr("id", "2023 AS year", "1.0D AS price", *flags)
+    rows = [(no, None, None, None, [str(no)], None, None, None) for no in range(70)]
+    sliced = selection.slices(games, literal_table(spark, rows, schemas.SAVED_FILTERS))
+    assert_same_rows(sliced.select("filter_id", "id"), [(no, no) for no in range(70)])

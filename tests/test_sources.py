@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscore import schemas, session
 from shelfscore.operators.reshape import literal_table
-from shelfscore.sources import csv_text, files, tables
+from shelfscore.sources import csv_folders, csv_text, files, tables
 from tests import made_up
 from tests.helpers import assert_same_rows
 from tests.test_functions import TRICKY_CHARACTERS
@@ -63,13 +63,22 @@ def test_a_csv_file_without_a_header_is_no_table(spark, tmp_path):
         tables.read_table(spark, str(tmp_path), schemas.RAW_GAMES)
 
 
-def test_a_long_csv_file_is_parsed_by_several_tasks(spark):
-    filler = "x" * (csv_text.LONG_FILE_BYTES // 1000)
-    long = "note,appid\n" + "".join(f"{filler},{no}\n" for no in range(1, 1001))
-    contents = literal_table(spark, [(1, "long.csv", long), (2, "short.csv", "appid\n1")], schemas.EXPORT_FILES)
-    records = csv_text.records(contents, ["appid"])
-    assert_same_rows(records, [(2, 1, False, "1"), *((1, no, False, str(no)) for no in range(1, 1001))])
-    assert max(size for _, size in records.groupBy(F.spark_partition_id()).count().collect()) < 400
+def test_a_folder_gives_the_same_records_and_summaries_as_a_table_of_its_files(spark, tmp_path):
+    long = "note,appid\n" + "".join(f"{'x' * 500},{no}\n" for no in range(10_000))
+    texts = [long, *(row["content"] or "" for row in made_up.awkward()["export_files"])]
+    for no, text in enumerate(texts):
+        (tmp_path / f"{no}.csv").write_bytes(text.encode())
+    rows = [(None, f"{no}.csv", text) for no, text in enumerate(texts)]
+    contents = literal_table(spark, rows, schemas.EXPORT_FILES).withColumn("file_id", F.xxhash64("file_name"))
+    names = ["appid", "name", "genres"]
+    assert_same_rows(csv_folders.records(spark, str(tmp_path), names), csv_text.records(contents, names).collect())
+    assert_same_rows(csv_folders.summaries(spark, str(tmp_path)), csv_text.summaries(contents).collect())
+
+
+def test_line_ends_inside_quotes_survive_in_a_file_of_crlf_records(spark, tmp_path):
+    (tmp_path / "release.csv").write_bytes(b'name,developer\r\n"a\r\nb\nc",""\r\n\r\n,"d\r"\r\n')
+    release = tables.read_release(spark, str(tmp_path))
+    assert_same_rows(release.drop("row_no"), [("a\r\nb\nc", ""), (None, "d\r")])
 
 
 def test_landed_rows_may_be_json_lines_in_a_folder_per_day(spark, tmp_path):
