@@ -30,6 +30,7 @@ MAIN_VARIABLES = (*PLOTTED_VARIABLES, "total_ratings")
 
 # Dearer games are rare bundles and special editions, which would squeeze the rest into a few bins.
 HISTOGRAM_PRICE_LIMIT = 60
+PRICE_BINS = 40
 
 BY_VARIABLE = ["column_name"]
 BY_FACET = ["facet", "label"]
@@ -41,11 +42,11 @@ def variables(games: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
     return finite_values(games, columns, keep)
 
 
-def scores_by_facet(games: DataFrame, *facets: str) -> DataFrame:
+def scores_by_facet(games: DataFrame, *facets: str, by: Sequence[str] = ()) -> DataFrame:
     """Each finite Wilson score as ``value``, once for the game's group under each facet."""
     scored = games.where(is_finite(F.col("wilson_score")))
     labelled = with_facets(scored, facet_labels(*facets).items())
-    return labelled.select(*BY_FACET, "row_no", F.col("wilson_score").alias("value"))
+    return labelled.select(*by, *BY_FACET, "row_no", F.col("wilson_score").alias("value"))
 
 
 def describe(games: DataFrame, names: Sequence[str] = NUMERIC_VARIABLES) -> DataFrame:
@@ -58,19 +59,21 @@ def describe_free_and_paid(games: DataFrame) -> DataFrame:
     return shapes.describe(scores_by_facet(games, "is_free"), ["label"])
 
 
-def histograms(games: DataFrame, names: Sequence[str] = PLOTTED_VARIABLES, bins: int = 30) -> DataFrame:
+def histograms(
+    games: DataFrame, names: Sequence[str] = PLOTTED_VARIABLES, bins: int = 30, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``games`` in each of ``bins`` equal bins of each variable."""
-    return shapes.histogram(variables(games, names), BY_VARIABLE, bins).withColumnRenamed("count", "games")
+    return shapes.histogram(variables(games, names, by), [*by, *BY_VARIABLE], bins).withColumnRenamed("count", "games")
 
 
-def price_histogram(games: DataFrame, bins: int = 40) -> DataFrame:
+def price_histogram(games: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
     """The histogram of the prices below ``HISTOGRAM_PRICE_LIMIT``."""
     return histograms(games.where(F.col("price") < HISTOGRAM_PRICE_LIMIT), ["price"], bins).drop("column_name")
 
 
-def score_boxes(games: DataFrame) -> DataFrame:
+def score_boxes(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Box plot figures of the score per price group, for free and paid games, and per tier."""
-    return shapes.box_plot(scores_by_facet(games, "price_group", "is_free", "tier"), BY_FACET)
+    return shapes.box_plot(scores_by_facet(games, "price_group", "is_free", "tier", by=by), [*by, *BY_FACET])
 
 
 def score_density(games: DataFrame) -> DataFrame:
@@ -109,6 +112,13 @@ def shape_verdicts(games: DataFrame) -> DataFrame:
     return moments(games).join(F.broadcast(one_per_variable), "column_name", "left")
 
 
+def group_shape_verdicts(games: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``shape_verdicts`` for each group and variable that has values."""
+    values, keys = variables(games, MAIN_VARIABLES, keep=[*by, "row_no"]), [*by, *BY_VARIABLE]
+    verdicts = normality.shapiro_wilk_tests(values, keys, "row_no").select(*keys, "p_value", "is_normal")
+    return shapes.moments(values, keys).join(verdicts, keys, "left")
+
+
 def score_divergence(games: DataFrame) -> DataFrame:
     """The gap between the two scores per number of ``digits`` of the rating count; 0 covers all games."""
     ratio, wilson = F.col("rating_ratio"), F.col("wilson_score")

@@ -76,12 +76,12 @@ def price_group_summary(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def genre_counts(games: DataFrame, top: int = 15) -> DataFrame:
+def genre_counts(games: DataFrame, top: int = 15, by: Sequence[str] = ()) -> DataFrame:
     """The most common genres; a genre that no game has counts 0."""
     genres = genre_conditions(games)
-    tagged = tag(games, "genre", genres).select("genre", F.lit(True).alias("flagged"))
-    complete = with_empty_groups(tagged, ["genre"], [(genre,) for genre in genres])
-    return top_k(complete.groupBy("genre").agg(F.count("flagged").alias("games")), top, [F.desc("games"), "genre"])
+    counts = games.groupBy(*by).agg(F.array(*map(F.count_if, genres.values())).cast("array<bigint>").alias("counts"))
+    named_counts = F.explode(F.map_from_arrays(F.lit(list(genres)).cast("array<string>"), "counts"))
+    return top_k(counts.select(*by, named_counts.alias("genre", "games")), top, [F.desc("games"), "genre"], by)
 
 
 def genre_scores(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -121,6 +121,17 @@ def genre_cooccurrence(games: DataFrame) -> DataFrame:
     return cells.select("genre_a", "genre_b", F.zeroifnull(F.get("products", "no")).alias("games"))
 
 
+def shared_genres(games: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The cells of ``genre_cooccurrence`` that are not 0, for each group."""
+    conditions = genre_conditions(games)
+    genres = sorted(conditions)
+    names = F.lit(genres).cast("array<string>")
+    matrix = cross_products(games, [holds(conditions[genre]).cast("int") for genre in genres] or [F.lit(0)], by)
+    cells = matrix.select("*", F.posexplode(F.slice("products", 1, F.col("term_no") + 1)).alias("no", "games"))
+    pair = F.get(names, "term_no").alias("genre_a"), F.get(names, "no").alias("genre_b")
+    return cells.where(F.col("games") > 0).select(*by, *pair, "games")
+
+
 def genre_trends(games: DataFrame) -> DataFrame:
     """Each genre's releases, share of all releases, price and score per year of the study period."""
     year, count = F.col("year"), F.col("games")

@@ -35,7 +35,12 @@ def price_group_anova(games: DataFrame, by: Sequence[str]) -> DataFrame:
 def tier_anova_by_year(games: DataFrame) -> DataFrame:
     """Whether the score differs between popularity tiers, for each release year."""
     scored = games.where(F.col("year").isNotNull() & is_finite(F.col("wilson_score")))
-    return inference.one_way_anova(scored, F.col("wilson_score"), tier_no(), ["year"])
+    return tier_anova(scored, ["year"])
+
+
+def tier_anova(games: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Whether the score differs between popularity tiers."""
+    return inference.one_way_anova(games, F.col("wilson_score"), tier_no(), by)
 
 
 def price_correlation(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,25 +62,31 @@ def popularity_correlation(games: DataFrame, by: Sequence[str] = ()) -> DataFram
     return reduce(DataFrame.unionByName, rows)
 
 
-def trend_lines(games: DataFrame) -> DataFrame:
-    """The lines of score on price, overall and per price group, and on the logarithm of owners."""
+def trend_lines(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The lines of score on price, overall and per price group, and on the logarithm of owners.
+
+    The whole table always has both overall lines; a group has only those with a point.
+    """
     lines = {"price": F.lit("all"), "price_by_group": F.col("price_group"), "log_owners": F.lit("all")}
     x, score = F.col("x"), F.col("wilson_score")
     points = with_facets(games, lines.items()).select(
+        *by,
         F.col("facet").alias("line_name"),
         "label",
         F.when(F.col("facet") == "log_owners", F.log10(known_owners())).otherwise(F.col("price")).alias("x"),
         score,
     )
     keys, always = ["line_name", "label"], [("price", "all"), ("log_owners", "all")]
-    complete = with_empty_groups(points.where(is_finite(x) & is_finite(score)), keys, always)
-    return inference.trend_line(complete, x, score, keys)
+    points = points.where(is_finite(x) & is_finite(score))
+    return inference.trend_line(points if by else with_empty_groups(points, keys, always), x, score, [*by, *keys])
 
 
-def mean_intervals(games: DataFrame, confidence_pcts: Sequence[int] = CONFIDENCE_LEVELS) -> DataFrame:
+def mean_intervals(
+    games: DataFrame, confidence_pcts: Sequence[int] = CONFIDENCE_LEVELS, by: Sequence[str] = ()
+) -> DataFrame:
     """The mean score of each price group, and of free and paid games, with t intervals."""
-    scores = scores_by_facet(games, "price_group", "is_free")
-    return inference.mean_intervals(scores, F.col("value"), BY_FACET, confidence_pcts)
+    scores = scores_by_facet(games, "price_group", "is_free", by=by)
+    return inference.mean_intervals(scores, F.col("value"), [*by, *BY_FACET], confidence_pcts)
 
 
 def bootstrap_intervals(games: DataFrame) -> DataFrame:

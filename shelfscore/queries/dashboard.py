@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.jobs.analysis import refresh_dashboard
-from shelfscore.plans import dashboard, exploration, hypotheses
+from shelfscore.plans import dashboard, distributions, exploration, hypotheses
 from shelfscore.plans.selection import all_slices, slices
 from shelfscore.session import new_work_folder
 from shelfscore.sources.catalog import location, release, table
@@ -67,5 +67,57 @@ def popularity_correlation_by_filter(spark: SparkSession, data_dir: str) -> Data
     return hypotheses.popularity_correlation(all_slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
 
 
+def genre_counts_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most common genres under each filter that matches a game."""
+    return exploration.genre_counts(slices(*_games_and_filters(spark, data_dir)), by=BY_FILTER)
+
+
+def genre_pairs_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres that occur together under each filter, and in how many games."""
+    return exploration.shared_genres(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+
+
+def score_boxes_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plot figures of the score per tier, per price group and for free and paid games, under each filter."""
+    return distributions.score_boxes(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+
+
+def price_histogram_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prices under each filter, in forty bins between the lowest and the highest."""
+    sliced = slices(*_games_and_filters(spark, data_dir))
+    return distributions.histograms(sliced, ["price"], distributions.PRICE_BINS, BY_FILTER).drop("column_name")
+
+
+def scatter_sample_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of 2,000 games under each filter, with what a scatter plot shows on hovering."""
+    sliced = slices(*_games_and_filters(spark, data_dir))
+    return dashboard.scatter_points(sliced, by=BY_FILTER, hover=dashboard.HOVER_COLUMNS)
+
+
+def trend_lines_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of score on price and on owners under each filter, fitted to all of its games."""
+    return hypotheses.trend_lines(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+
+
+def anova_tiers_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the score differs between popularity tiers under each filter."""
+    return hypotheses.tier_anova(all_slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+
+
+def mean_intervals_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean score of each price group, and of free and paid games, with t intervals under each filter."""
+    return hypotheses.mean_intervals(slices(*_games_and_filters(spark, data_dir)), by=BY_FILTER)
+
+
+def normality_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skewness, kurtosis and the Shapiro-Wilk verdict of the main variables under each filter."""
+    return distributions.group_shape_verdicts(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+
+
+def developers_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The developers that a search can choose from under each filter."""
+    return dashboard.developer_choices(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+
+
 def _games_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return release(spark, data_dir), table(spark, data_dir, "saved_filters")
