@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from shelfscore.llm.rows import bytes_of, packed, row_key, text_of, unpacked
 from shelfscore.llm.spans import SPANS, merged, without
 from shelfscore.llm.suffix_automaton import SuffixAutomaton
-from shelfscore.llm.tasks import map_values
 from shelfscore.staging import staged
+from shelfscore.tasks import map_values
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Lower-cases the bytes of words and blanks all others, which keeps every offset.

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column
 from shelfscore.llm.rows import bytes_of, packed, text_of, unpacked
-from shelfscore.llm.tasks import map_values
 from shelfscore.operators.joins import lookup
 from shelfscore.operators.ordering import top_k
 from shelfscore.staging import staging_area
+from shelfscore.tasks import map_values
 
 UNDETERMINED = "und"
+GUESS = "struct<language: string, margin: double>"
 EXCERPT_CHARS = 384
 COMPRESSION_LEVEL = 5
 # Each piece of a text starts from the dictionary again, or a long text would mostly refer to itself.
@@ -81,7 +82,7 @@ def identify_language(
     letter, like any text when there is no dictionary, is ``und`` with score 0, and rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    guess = map_values(bytes_of(text_column), lambda: _classifier(shared.value), "struct<language: string, margin: double>")
+    guess = map_values(bytes_of(text_column), lambda: _classifier(shared.value), GUESS)
     language, margin = F.col("guess.language"), F.col("guess.margin")
     return unpacked(
         packed(docs, guess=guess),

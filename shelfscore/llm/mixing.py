@@ -117,7 +117,10 @@ def _budgets(sources: DataFrame, recipe: Recipe, stage: Stage) -> DataFrame:
     while True:
         is_capped = cap <= weight * level
         total, supplied, open_weight, now_capped = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight)), F.count_if(is_capped)
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, cap)),
+            F.sum(F.when(~is_capped, weight)),
+            F.count_if(is_capped),
         ).first()
         if now_capped == capped or not open_weight:
             break

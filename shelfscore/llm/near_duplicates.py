@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from shelfscore.functions.logic import column
 from shelfscore.llm.rows import bytes_of, packed, row_key, salted_join, unpacked
 from shelfscore.llm.similarity_sketch import Similarity, least_difference
-from shelfscore.llm.tasks import map_rows, map_values
 from shelfscore.operators.components import connected_components
 from shelfscore.staging import Stage, staged, staging_area
+from shelfscore.tasks import map_rows, map_values
 
 NODES_PER_BLOCK = 128
 EFFORT_GROWTH = 16

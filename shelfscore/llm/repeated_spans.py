@@ -17,10 +17,10 @@ from shelfscore.functions.logic import column
 from shelfscore.llm.rows import bytes_of, packed, row_key, salted_join, unpacked
 from shelfscore.llm.spans import SPANS, merged, without
 from shelfscore.llm.suffix_index import SuffixIndex
-from shelfscore.llm.tasks import map_rows, map_values
 from shelfscore.session import shared_folder
 from shelfscore.sources.files import OwnFolder
 from shelfscore.staging import Stage, staged, staging_area
+from shelfscore.tasks import map_rows, map_values
 
 # A context split at its anchor. Both halves read away from the anchor, so ``before`` is reversed.
 HALVES = "doc binary, anchor int, before binary, after binary"

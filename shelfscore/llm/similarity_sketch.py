@@ -7,10 +7,8 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN, FIRST_MULTIPLIER, SECOND_MULTIPLIER = np.array(
-    [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
-)
+from shelfscore.functions.hashing import GOLDEN, scramble
+
 EMPTY_BIN = np.iinfo(np.uint64).max
 ROUND_SHIFT = 48
 PARITY_BITS_PER_SHINGLE = 3
@@ -66,7 +64,7 @@ class Similarity:
         if not len(hashes):
             return digest, 0, None, None
         sketch = fast_sketch(hashes, self.bands * self.rows_per_band)
-        placed = _scramble(sketch + np.arange(len(sketch), dtype=np.uint64) * GOLDEN)
+        placed = scramble(sketch + np.arange(len(sketch), dtype=np.uint64) * GOLDEN)
         buckets = placed.reshape(-1, self.rows_per_band).sum(axis=1).view(np.int64)
         return digest, len(hashes), buckets, parity_map(hashes)
 
@@ -83,7 +81,7 @@ def fast_sketch(hashes: np.ndarray, bins: int) -> np.ndarray:
     at_once = math.ceil(bins * (math.log(bins) + 1) / len(hashes))
     for first in range(0, 2 * bins, at_once):
         rounds = np.arange(first, min(first + at_once, 2 * bins), dtype=np.uint64)[:, None]
-        draws = _scramble(hashes + rounds * GOLDEN)
+        draws = scramble(hashes + rounds * GOLDEN)
         chosen = np.where(rounds < bins, (draws & 0xFFFFFFFF) * bins >> 32, rounds % bins)
         values = rounds << ROUND_SHIFT | draws >> (64 - ROUND_SHIFT)
         np.minimum.at(sketch, chosen.ravel().view(np.int64), values.ravel())
@@ -95,7 +93,7 @@ def fast_sketch(hashes: np.ndarray, bins: int) -> np.ndarray:
 def parity_map(hashes: np.ndarray) -> bytes:
     """A bit per cell, set if an odd number of the elements fall into it. The cells are a power of two."""
     cells = max(64, 1 << (PARITY_BITS_PER_SHINGLE * len(hashes)).bit_length())
-    counts = np.bincount((_scramble(hashes) & (cells - 1)).view(np.int64), minlength=cells)
+    counts = np.bincount((scramble(hashes) & (cells - 1)).view(np.int64), minlength=cells)
     return np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
@@ -106,9 +104,3 @@ def least_difference(parity: int, cells: int, other_parity: int, other_cells: in
         wide //= 2
         differing = (differing >> wide) ^ (differing & ((1 << wide) - 1))
     return differing.bit_count()
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> 30) * FIRST_MULTIPLIER
-    values = (values ^ values >> 27) * SECOND_MULTIPLIER
-    return values ^ values >> 31

@@ -9,11 +9,11 @@ side; together they make up its *context*.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
-from itertools import groupby, islice, permutations
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -21,11 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscore.functions.hashing import GOLDEN
 from shelfscore.llm.rows import bytes_of, row_key
-from shelfscore.llm.tasks import map_rows
 from shelfscore.session import shuffle_partitions, temporary_setting
 from shelfscore.sources import files
 from shelfscore.staging import releasing_shuffles, staging_area
+from shelfscore.tasks import map_rows
 
 # ``suffix`` holds the first bytes at ``anchor``, and ``context`` a digest of the bytes from ``start``
 # to ``end``. ``batch`` and ``serial`` tell repeated rows apart.
@@ -34,7 +35,6 @@ ENTRY = "suffix binary, context binary, doc binary, batch int, serial bigint, st
 SORTED_ENTRY = f"{ENTRY}, leads boolean, repeats boolean"
 ENTRIES_PER_BLOCK = 100_000
 POSITION_BITS = 20
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Two levels count as equal in size unless the older has more than this many times the entries.
 GROWTH = 1.5
 TRUST_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
@@ -159,7 +159,7 @@ def anchored_contexts(data: bytes, min_bytes: int, depth: int) -> Iterator[tuple
     for offset in range(0, windows, piece):
         count = min(piece, windows - offset)
         grams = np.ndarray(count + choices - 1, "<u8", data, offset, strides=(1,))
-        best = (grams * ODD_MULTIPLIER >> POSITION_BITS << POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
+        best = (grams * GOLDEN >> POSITION_BITS << POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
         covered = 1
         while covered < choices:
             step = min(covered, choices - covered)

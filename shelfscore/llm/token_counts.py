@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.llm.rows import packed, row_key, text_of, unpacked
-from shelfscore.llm.tasks import map_rows, map_values
 from shelfscore.llm.tokenizer_files import ENCODERS_BY_SUFFIX, Encoder
 from shelfscore.staging import staged
+from shelfscore.tasks import map_rows, map_values
 
 WIDENING = 8
 ENCODED_CHUNK = "key binary, start int, tokens bigint, head map<int, int>, tail map<int, int>"
@@ -48,7 +48,7 @@ def count_tokens(
 
     rows = packed(docs, key=row_key(id_column, text_column), text=F.make_valid_utf8(text_of(text_column)))
     is_long = F.coalesce(F.octet_length(F.col("row")[text_column]) > chunk_chars + overlap_chars, F.lit(False))
-    short = rows.where(~is_long).select("row", map_values(F.col("text"), lambda: load().count, "bigint").alias("tokens"))
+    short = rows.where(~is_long).withColumn("tokens", map_values(F.col("text"), lambda: load().count, "bigint"))
 
     pending, counts = rows.where(is_long).select("key", "text"), []
     while True:

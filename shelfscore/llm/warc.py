@@ -16,17 +16,14 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column
 from shelfscore.llm.rows import bytes_of, salted_join
-from shelfscore.llm.tasks import map_rows
 from shelfscore.llm.warc_records import (
     GZIP_MAGIC,
     GZIP_WINDOW,
@@ -41,7 +38,9 @@ from shelfscore.llm.warc_records import (
     plain_successor,
 )
 from shelfscore.sources import files
+from shelfscore.sources.files import open_in_task
 from shelfscore.staging import Stage, staged, staging_area
+from shelfscore.tasks import map_rows
 
 SPLIT_BYTES = 16 * 1024 * 1024
 GZIP_LEVEL = 3
@@ -156,7 +155,7 @@ def _write_archive(pages: Iterator[tuple], folder: str, compress: bool, date: st
     first = next(pages, None)
     if first is None:
         return
-    file_system, path = _resolve(folder)
+    file_system, path = open_in_task(folder)
     name = f"part-{TaskContext.get().partitionId():06d}.warc{'.gz' if compress else ''}"
     attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
     file_system.create_dir(path)
@@ -206,7 +205,7 @@ def _read_chains(splits: Iterator[tuple], strict: bool) -> Iterator[tuple]:
 @contextmanager
 def _reading(file: str, start: int, end: int) -> Iterator[Read]:
     """Random access to a file, of which the given range is fetched in one request."""
-    file_system, path = _resolve(file)
+    file_system, path = open_in_task(file)
     with file_system.open_input_file(path) as source:
         size = source.size()
         held = source.read_at(min(end, size) - start, start)
@@ -218,7 +217,3 @@ def _reading(file: str, start: int, end: int) -> Iterator[Read]:
             return source.read_at(stop - offset, offset)
 
         yield read
-
-
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))

@@ -62,7 +62,8 @@ def test_hot_suffixes_that_span_many_blocks(spark, monkeypatch):
     def noise():
         return "".join(chance.choices("ab\0", k=chance.randint(0, 25)))
 
-    rows = [(no, noise() + chance.choice(["a hot passage, 20 by", "short and hot", "ab" * 9]) + noise()) for no in range(400)]
+    passages = ["a hot passage, 20 by", "short and hot", "ab" * 9]
+    rows = [(no, noise() + chance.choice(passages) + noise()) for no in range(400)]
     result = remove_repeated_spans(documents(spark, rows), min_bytes=24, batches=1).collect()
     assert_same_rows(outcome(result), brute_force(rows, 24))
 

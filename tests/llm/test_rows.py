@@ -9,7 +9,8 @@ from tests.helpers import assert_same_rows
 
 def test_an_output_replaces_the_column_of_its_name(spark):
     rows = packed(spark.sql("SELECT 1 AS Size, 2 AS `a.b`, 3 AS row"), size=F.lit(4))
-    assert unpacked(rows, size=F.col("size"), new=F.lit(5)).first().asDict() == {"size": 4, "a.b": 2, "row": 3, "new": 5}
+    result = unpacked(rows, size=F.col("size"), new=F.lit(5))
+    assert result.first().asDict() == {"size": 4, "a.b": 2, "row": 3, "new": 5}
 
 
 def test_a_hot_key_is_spread_over_all_tasks(spark):
