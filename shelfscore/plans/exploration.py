@@ -23,7 +23,7 @@ from shelfscore.functions.logic import first_label, holds
 from shelfscore.functions.numeric import finite, percentage, sample_std, weighted_mean
 from shelfscore.operators.least_squares import cross_products
 from shelfscore.operators.ordering import top_k
-from shelfscore.operators.reshape import literal_table, tag, with_empty_groups, with_facets
+from shelfscore.operators.reshape import literal_table, tag, with_facets
 
 
 def figures(*names: str) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfscore.functions.list_literals import parse_list_literal, to_list_literal
 from shelfscore.functions.logic import column
 from shelfscore.functions.numeric import nan_to_null
-from shelfscore.schemas import Layout, ddl, distinct_names, stored_name
+from shelfscore.schemas import Layout, ddl, stored_name
 from shelfscore.sources import csv_folders, files
 
 Reader = DataFrameReader | DataStreamReader

@@ -113,7 +113,7 @@ def scans_run_by(spark, name: str, data_dir: str) -> list[str]:
     bus.waitUntilEmpty()
     runs = map(history.execution, range(before + 1, history.executionsList().last().executionId() + 1))
     plans = (run.get().physicalPlanDescription() for run in runs if run.isDefined())
-    return [scan for plan in plans for scan in re.findall(r"\(\d+\) Scan (?:parquet|csv).*?ReadSchema: \S+", plan, re.S)]
+    return re.findall(r"\(\d+\) Scan (?:parquet|csv).*?ReadSchema: \S+", "\n".join(plans), re.DOTALL)
 
 
 @pytest.mark.parametrize(
