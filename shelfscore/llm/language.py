@@ -4,7 +4,6 @@ A text compresses best when the compressor has just seen text in the same langua
 therefore nothing but a sample of each language, used as a raw-content dictionary of Zstandard.
 """
 
-import math
 import string
 from collections import defaultdict
 from collections.abc import Callable, Mapping
@@ -40,7 +39,7 @@ def learn_dictionaries(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> dict[str, bytes]:
-    """A dictionary for each language, from rows with a language and a letter in their text.
+    """A dictionary for each language, the most common first, from rows with a language and a letter in their text.
 
     Each holds excerpts of ``EXCERPT_CHARS`` from up to ``samples_per_language`` documents, chosen by
     hash so that reruns agree. Many languages share ``max_samples`` evenly, which bounds the model.
@@ -61,12 +60,12 @@ def learn_dictionaries(
         share = (2 * wanted + 32) / F.col("documents")
         thinned = lookup(labelled, counts, ["language"]).where(F.col("ticket") / 2.0**64 + 0.5 <= share)
         start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-        excerpt = F.substring("text", start.cast("int"), EXCERPT_CHARS).cast("binary")
-        candidates = thinned.groupBy("language", excerpt.alias("excerpt")).agg(F.min("ticket").alias("ticket"))
+        excerpt = F.substring("text", start.cast("int"), EXCERPT_CHARS).cast("binary").alias("excerpt")
+        candidates = thinned.groupBy("language", "documents", excerpt).agg(F.min("ticket").alias("ticket"))
         chosen = top_k(candidates, wanted, ["ticket", "excerpt"], by=["language"]).collect()
 
     excerpts = defaultdict(list)
-    for row in sorted(chosen, key=lambda row: (row.language, row.rank_no)):
+    for row in sorted(chosen, key=lambda row: (-row.documents, row.language, row.rank_no)):
         excerpts[row.language].append(_normalised(row.excerpt.decode(errors="replace")))
     return {language: b" ".join(parts) for language, parts in excerpts.items()}
 
@@ -76,7 +75,7 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, from the whole text alone.
 
-    ``lang_pred`` is the language that compresses the text best, the first by name in a tie.
+    ``lang_pred`` is the language that compresses the text best, in a tie the earlier one.
     ``score`` is its margin: the share of bytes that it saves against the runner-up, which may be no
     dictionary at all. A margin below ``min_margin`` is ``rejected``. A text that is null or has no
     letter, like any text when there is no dictionary, is ``und`` with score 0, and rejected.
@@ -101,8 +100,9 @@ def _classifier(dictionaries: Mapping[str, bytes]) -> Callable[[bytes], tuple[st
         if not compressors or not any(map(str.isalpha, text)):
             return None, 0.0
         normal = _normalised(text)
-        (best, language), *others = sorted((_size(normal, one), name) for name, one in compressors.items())
-        runner_up = min(others[0][0] if others else math.inf, _size(normal, unprimed))
+        sizes = {language: _size(normal, compressor) for language, compressor in compressors.items()}
+        language = min(sizes, key=sizes.get)
+        best, runner_up = sizes.pop(language), min([*sizes.values(), _size(normal, unprimed)])
         return language, max(0.0, 1 - best / runner_up)
 
     return classify

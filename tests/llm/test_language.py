@@ -33,7 +33,7 @@ def test_odd_rows(spark):
 def test_a_tie_is_rejected(spark):
     twins = dict.fromkeys(["y", "x"], prose(1, 500).encode())
     row = identify_language(documents(spark, [(1, prose(2, 50))]), twins).first()
-    assert (row.lang_pred, row.score, row.rejected) == ("x", 0, True)
+    assert (row.lang_pred, row.score, row.rejected) == ("y", 0, True)
 
 
 def test_the_sample_is_bounded_and_independent_of_the_layout(spark):
