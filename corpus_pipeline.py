@@ -20,7 +20,8 @@ from shelfscore.staging import staged, staging_area
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that none of them clearly fits.
 
-    Null texts and texts without a letter go. A document needs no label of its own to stay.
+    Null texts and texts without a letter go. A document needs no label of its own to stay, but
+    if none has one, nothing is learned and all go.
     """
     identified = identify_language(packed(docs, text=F.col("text")), learn_dictionaries(docs))
     return unpacked(identified.where(~F.col("rejected")))
@@ -43,7 +44,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of nearly equal bytes, adding ``size``, ``shard`` and ``slot``."""
+    """Shuffle the documents into shards of nearly equal bytes, adding ``size``, ``shard`` and ``slot``.
+
+    The repeats of a document are equal rows, and so get neighbouring slots.
+    """
     return assign_shards(docs, SHARDS)
 
 

@@ -17,7 +17,6 @@ from shelfscore.functions.logic import column
 from shelfscore.llm.rows import BLANKS, packed, text_of, unpacked
 from shelfscore.operators.joins import lookup
 from shelfscore.operators.ordering import with_row_numbers
-from shelfscore.operators.reshape import literal_table
 from shelfscore.staging import Stage, staged, staging_area
 
 
@@ -139,9 +138,9 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     if not values or not all(0 <= weight < math.inf for weight in values):
         raise ValueError("There must be weights, and they must be finite and not negative.")
     if isinstance(weights, Mapping):
-        table = literal_table(sources.sparkSession, list(zip(weights, values)), {"name": "string", "weight": "double"})
-        keyed = table.select(_source_key(F.col("name")).alias("source"), "weight")
-        return sources.join(keyed, "source", "left").fillna({"weight": 0.0})
+        keys = F.array(*(_source_key(F.lit(source)) for source in weights))
+        listed = F.try_element_at(F.map_from_arrays(keys, F.lit(values)), "source")
+        return sources.withColumn("weight", F.coalesce(listed, F.lit(0.0)))
     numbered = with_row_numbers(sources, "place", ["source"])
     return numbered.withColumn("weight", F.get(F.lit(values), ((F.col("place") - 1) % len(values)).cast("int")))
 
