@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.operators.reshape import with_empty_groups
+
 # A term counts as a combination of others if they leave less than this share of it unexplained.
 # Summing the few million rows of one task can itself be off by about a tenth of that.
 DEPENDENCE_TOLERANCE = 1e-9
@@ -19,13 +21,16 @@ def cross_products(df: DataFrame, terms: Sequence[Column], by: Sequence[str] = (
     """The rows of X'X: for each ``term_no`` from 0, its summed ``products`` with all terms.
 
     A data row adds only to the matrix rows of its non-zero terms, which for genre flags are few.
-    A term that is zero throughout has no row.
+    A term that is zero throughout has null products, or within a group of ``by`` no row.
     """
     names = [f"term_{no}" for no in range(len(terms))]
     design = df.select(*by, *(term.alias(name) for term, name in zip(terms, names, strict=True)))
     factors = design.select("*", F.posexplode(F.array(*names)).alias("term_no", "factor"))
     products = F.array(*(F.sum(F.col("factor") * F.col(name)) for name in names))
-    return factors.where(F.col("factor") != 0).groupBy(*by, "term_no").agg(products.alias("products"))
+    factors = factors.where(F.col("factor") != 0)
+    if not by:
+        factors = with_empty_groups(factors, ["term_no"], [(no,) for no in range(len(terms))])
+    return factors.groupBy(*by, "term_no").agg(products.alias("products"))
 
 
 def cross_product_matrices(df: DataFrame, terms: Sequence[Column], part: Column, parts: int) -> np.ndarray:

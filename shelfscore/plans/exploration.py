@@ -23,7 +23,7 @@ from shelfscore.functions.logic import first_label, holds
 from shelfscore.functions.numeric import finite, percentage, sample_std, weighted_mean
 from shelfscore.operators.least_squares import cross_products
 from shelfscore.operators.ordering import top_k
-from shelfscore.operators.reshape import literal_table, tag, with_facets
+from shelfscore.operators.reshape import tag, with_facets
 
 
 def figures(*names: str) -> list[Column]:
@@ -107,29 +107,19 @@ def genre_metrics_long(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return long.select(*by, "genre", "metric", "games", "score")
 
 
-def genre_cooccurrence(games: DataFrame) -> DataFrame:
+def genre_cooccurrence(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The games that have both of two genres: the lower triangle of the flags' X'X, with its diagonal.
 
     Pairs are formed only from that matrix, which has one row per flag, and never from the games.
+    A group of ``by`` lacks the cells of a ``genre_a`` that none of its games has.
     """
     conditions = genre_conditions(games)
     genres = sorted(conditions)
-    rows = literal_table(games.sparkSession, list(enumerate(genres)), {"term_no": "int", "genre_a": "string"})
-    matrix = cross_products(games, [holds(conditions[genre]).cast("int") for genre in genres] or [F.lit(0)])
-    earlier = F.slice(F.lit(genres).cast("array<string>"), 1, F.col("term_no") + 1)
-    cells = rows.join(F.broadcast(matrix), "term_no", "left").select("*", F.posexplode(earlier).alias("no", "genre_b"))
-    return cells.select("genre_a", "genre_b", F.zeroifnull(F.get("products", "no")).alias("games"))
-
-
-def shared_genres(games: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The cells of ``genre_cooccurrence`` that are not 0, for each group."""
-    conditions = genre_conditions(games)
-    genres = sorted(conditions)
     names = F.lit(genres).cast("array<string>")
     matrix = cross_products(games, [holds(conditions[genre]).cast("int") for genre in genres] or [F.lit(0)], by)
-    cells = matrix.select("*", F.posexplode(F.slice("products", 1, F.col("term_no") + 1)).alias("no", "games"))
-    pair = F.get(names, "term_no").alias("genre_a"), F.get(names, "no").alias("genre_b")
-    return cells.where(F.col("games") > 0).select(*by, *pair, "games")
+    cells = matrix.select("*", F.posexplode(F.slice(names, 1, F.col("term_no") + 1)).alias("no", "genre_b"))
+    both = F.zeroifnull(F.get("products", "no"))
+    return cells.select(*by, F.get(names, "term_no").alias("genre_a"), "genre_b", both.alias("games"))
 
 
 def genre_trends(games: DataFrame) -> DataFrame:

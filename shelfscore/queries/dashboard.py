@@ -74,7 +74,7 @@ def genre_counts_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_pairs_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that occur together under each filter, and in how many games."""
-    return exploration.shared_genres(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+    return exploration.genre_cooccurrence(slices(*_games_and_filters(spark, data_dir)), BY_FILTER).where("games > 0")
 
 
 def score_boxes_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
