@@ -251,6 +251,8 @@ def test_the_wrong_table_is_refused_before_anything_is_written(spark, capsys, tm
 def test_exploration_reports_the_extent_of_the_selection(spark, capsys, tmp_path, sound):
     _, report = run(capsys, "explore", release=sound["published_games"], output=tmp_path, price_min=1, genres="puzzle")
     assert report["facts"] == {"rows": 30, "year_range": [2023, 2023], "price_range": [9.99, 9.99]}
+    _, report = run(capsys, "explore", release=sound["published_games"], output=tmp_path, chart_year=2024)
+    assert report["facts"]["rows"] == 0
 
 
 @pytest.mark.parametrize(("job", "reports"), [("charts", 11), ("assumptions", 7)])

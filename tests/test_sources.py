@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscore import schemas, session
 from shelfscore.operators.reshape import literal_table
 from shelfscore.sources import csv_folders, csv_text, files, tables
+from shelfscore.staging import staged, staging_area
 from tests import made_up
 from tests.helpers import assert_same_rows
 from tests.test_functions import TRICKY_CHARACTERS
@@ -106,6 +107,15 @@ def test_work_folders_lie_in_the_configured_folder(spark):
     assert spark.conf.get(session.CHECKPOINT_SETTING) in session.new_work_folder(spark)
 
 
+def test_a_staging_area_removes_its_own_tables_and_no_others(spark):
+    lasting = staged(spark.range(3))
+    with staging_area(spark) as stage:
+        (address,) = stage(spark.range(0, 2, numPartitions=1)).inputFiles()
+        assert Path.from_uri(address).is_relative_to(spark.conf.get(session.CHECKPOINT_SETTING))
+        assert Path.from_uri(address).exists()
+    assert not Path.from_uri(address).exists() and lasting.count() == 3
+
+
 class UnconfiguredContext:
     """Stands in for a SparkContext that was started without a checkpoint folder."""
 
