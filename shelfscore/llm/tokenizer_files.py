@@ -4,11 +4,14 @@ A *restart* is a place in a text from which a tokenizer goes on without regard t
 """
 
 import re
+from collections.abc import Callable
 from typing import Protocol
 
 # How far a tokenizer may look ahead when it decides where a word ends, apart from special tokens.
 LOOKAHEAD = 4
 WORD_MARK = "▁"
+SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 1_000_000, 32
 
 
 class Encoder(Protocol):
@@ -24,6 +27,22 @@ class Encoder(Protocol):
         """The number of tokens, and for the offset of each restart the number of tokens before it."""
 
 
+class _WordCounts(dict):
+    """The tokens of each word with a space before it, remembered within a fixed amount of memory."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        super().__init__()
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        tokens = self._count(" " + word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = tokens
+        return tokens
+
+
 class SplittingEncoder:
     """A tokenizer that splits text into words by a pattern, and encodes each word by itself.
 
@@ -39,15 +58,34 @@ class SplittingEncoder:
         self._tokenizer.no_padding()
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.margin = LOOKAHEAD + max((len(token.content) for token in special), default=0)
+        self._word_counts = _WordCounts(self._count_whole) if self._restarts_at_spaces() else None
 
     def count(self, text: str) -> int:
-        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+        if self._word_counts is None:
+            return self._count_whole(text)
+        first, *others = SPACE_AFTER_WORD.split(text)
+        return self._count_whole(first) + sum(map(self._word_counts.__getitem__, others))
 
     def restarts(self, text: str) -> tuple[int, dict[int, int]]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
         return len(words), {offsets[at][0]: at for at in range(1, len(words)) if words[at] != words[at - 1]}
 
+    def _count_whole(self, text: str) -> int:
+        return len(self._tokenizer.encode(text, add_special_tokens=False))
+
+    def _restarts_at_spaces(self) -> bool:
+        """No branch of the byte-level pattern goes on from a visible character to a space."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        splitter, special = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not any(token.lstrip or token.rstrip or " " in token.content for token in special)
+        )
+
 
 class PieceEncoder:
     """SentencePiece. If no piece of the vocabulary reaches over the start of a word, each word is a restart."""

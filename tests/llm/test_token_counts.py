@@ -2,12 +2,13 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfscore.llm import queries
+from shelfscore.llm import queries, tokenizer_files
 from shelfscore.llm.token_counts import count_tokens
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_extras_intact, documents, odd_documents, stored_rows
@@ -32,12 +33,23 @@ def test_query_matches_the_library(spark, sample_dir):
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
 
 
+def awkward_texts(count):
+    chance = random.Random(6)
+    fragments = ["<|endoftext|>", "'ll", "'", "s", " ", " ", "   ", "\n", "\r\n", "\xa0", "\x1f", "\x85", "\u180e", "▁"]
+    fragments += ["e\u0301", "😀", "漢字", "。", "the", "ing", "İ", "2024", "!!", "<s>"]
+    return ["".join(chance.choices(fragments, k=chance.choice([5, 20, 400]))) for _ in range(count)]
+
+
+def test_remembered_words_add_up_to_the_whole_text(monkeypatch):
+    monkeypatch.setattr(tokenizer_files, "REMEMBERED_WORDS", 100)
+    encoder = tokenizer_files.SplittingEncoder(Path(tokenizer_path(queries.TOKENIZER_FILE)).read_bytes())
+    texts = awkward_texts(1500)
+    assert list(map(encoder.count, texts)) == list(map(whole_text_counter(queries.TOKENIZER_FILE), texts))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_tiny_chunks_of_awkward_texts(spark, name):
-    chance = random.Random(6)
-    fragments = ["<|endoftext|>", "'ll", "'", "s", " ", " ", "   ", "\n", "\r\n", " ", "\x1f", "\x85", "▁", "é"]
-    fragments += ["😀", "漢字", "。", "the", "ing", "İ", "2024", "!!", "<s>"]
-    texts = ["".join(chance.choices(fragments, k=chance.choice([5, 20, 400]))) for _ in range(120)]
+    texts = awkward_texts(120)
     # No overlap of the first width can align these.
     texts += ["ab" * 700, f"start {'x' * 301} end " * 4, f"a{' ' * 333}b c" * 3]
     rows, count = [*odd_documents(), *enumerate(texts, 100)], whole_text_counter(name)
