@@ -45,7 +45,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss mask as read back from the result."""
-    formatted = chat.format_chats(turns).withColumn("turns", chat.parse_turns(F.col("text")))
+    # A digest needs all segments of its conversation, so one shuffle by conversation serves both steps.
+    formatted = chat.format_chats(turns.repartition("conv_id")).withColumn("turns", chat.parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     loss = chat.loss_texts(F.col("text"), F.col("loss_spans"))
     segment = F.struct(
