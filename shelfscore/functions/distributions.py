@@ -43,6 +43,11 @@ def normal_cdf(z: Column) -> Column:
     return 0.5 + F.signum(z) * (0.5 - F.exp(-size * size / 2) * ratio)
 
 
+def normal_p_value(z: Column) -> Column:
+    """Both tails of the standard normal distribution, accurate far beyond ``normal_cdf``; null for null."""
+    return _per_row(normal_tails, z)
+
+
 def f_p_value(f: Column, between_dof: Column, within_dof: Column) -> Column:
     """The upper tail of the F distribution; null if an argument is."""
     return _per_row(f_tail, f, between_dof, within_dof)
@@ -58,6 +63,12 @@ def t_critical_value(confidence: Column, dof: Column) -> Column:
     return _per_row(t_critical, confidence, dof)
 
 
+def normal_tails(z: float) -> float:
+    """P(|Z| > |z|); 0 below ``SMALLEST_P_VALUE``."""
+    tails = math.erfc(abs(z) / math.sqrt(2))
+    return 0.0 if tails < SMALLEST_P_VALUE else tails
+
+
 def f_tail(f: float, between_dof: float, within_dof: float) -> float:
     """P(F > f), as a regularised incomplete beta function; 0 below ``SMALLEST_P_VALUE``."""
     if math.isnan(f) or not (between_dof > 0 and within_dof > 0):

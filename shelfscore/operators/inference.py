@@ -69,14 +69,21 @@ def one_way_anova(df: DataFrame, value: Column, factor: Column, by: Sequence[str
 
     Needs two levels, two values in every level, and different values in at least one.
     """
-    value, size, mean = F.when(factor.isNotNull(), finite(value)), F.col("size"), F.col("mean")
     # Without groups the whole table is one, which still needs a key for its mean to be joined on.
     df, keys = (df, by) if by else (df.withColumn("whole_table", F.lit(True)), ["whole_table"])
-    levels = checkpoint(
-        df.groupBy(*keys, factor.alias("level")).agg(
-            F.count(value).alias("size"), F.avg(value).alias("mean"), sample_variance(value).alias("variance")
-        )
-    )
+    return anova_of_levels(level_moments(df, value, factor, keys), by)
+
+
+def level_moments(df: DataFrame, value: Column, factor: Column, by: Sequence[str]) -> DataFrame:
+    """``size``, ``mean`` and ``variance`` of the values at each ``level`` of ``factor``, computed at once."""
+    value = F.when(factor.isNotNull(), finite(value))
+    moments = F.count(value).alias("size"), F.avg(value).alias("mean"), sample_variance(value).alias("variance")
+    return checkpoint(df.groupBy(*by, factor.alias("level")).agg(*moments))
+
+
+def anova_of_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The result of ``one_way_anova`` from ``level_moments``."""
+    keys, size, mean = by or ["whole_table"], F.col("size"), F.col("mean")
     grand_means = levels.groupBy(*keys).agg(F.try_divide(F.sum(size * mean), F.sum(size)).alias("grand_mean"))
     ss_between = F.sum(size * (mean - F.col("grand_mean")) ** 2)
     ss_within = F.sum((size - 1) * F.col("variance"))
@@ -144,21 +151,24 @@ def trend_line(df: DataFrame, x: Column, y: Column, by: Sequence[str] = ()) -> D
 
 def mean_intervals(df: DataFrame, value: Column, by: Sequence[str], confidence_pcts: Sequence[int]) -> DataFrame:
     """Each group's mean with Student's t interval, once per confidence level in percent."""
-    if not all(0 < level < 100 for level in confidence_pcts):
-        raise ValueError(f"Confidence levels lie strictly between 0 and 100, unlike {list(confidence_pcts)}.")
     value = finite(value)
     groups = df.groupBy(*by).agg(F.count(value).alias("n"), F.avg(value).alias("mean"), sample_std(value).alias("std"))
-    levels = groups.where(F.col("n") > 0).withColumn("confidence_pct", F.explode(F.lit(list(confidence_pcts))))
+    intervals = with_t_intervals(groups.where(F.col("n") > 0), confidence_pcts)
+    return intervals.select(*by, "confidence_pct", "n", "mean", "std", "ci_low", "ci_high")
+
+
+def with_t_intervals(groups: DataFrame, confidence_pcts: Sequence[int]) -> DataFrame:
+    """Each row with ``n``, ``mean`` and ``std`` once per ``confidence_pct``, with ``ci_low`` and ``ci_high``."""
+    check_confidence(confidence_pcts)
+    levels = groups.withColumn("confidence_pct", F.explode(F.lit(list(confidence_pcts))))
     margin = t_critical_value(F.col("confidence_pct") / 100, F.col("n") - 1) * F.col("std") / F.sqrt("n")
-    return levels.select(
-        *by,
-        "confidence_pct",
-        "n",
-        "mean",
-        "std",
-        (F.col("mean") - margin).alias("ci_low"),
-        (F.col("mean") + margin).alias("ci_high"),
-    )
+    return levels.withColumns({"ci_low": F.col("mean") - margin, "ci_high": F.col("mean") + margin})
+
+
+def check_confidence(confidence_pcts: Sequence[int]) -> None:
+    """Refuse confidence levels for which no interval exists."""
+    if not all(0 < level < 100 for level in confidence_pcts):
+        raise ValueError(f"Confidence levels lie strictly between 0 and 100, unlike {list(confidence_pcts)}.")
 
 
 def judge_correlation(coefficients: DataFrame, by: Sequence[str]) -> DataFrame:

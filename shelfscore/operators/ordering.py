@@ -1,11 +1,11 @@
-"""First and last rows, top-k lists, row numbers and ranks, without one task per group."""
+"""First and last rows, top-k lists, row numbers, ranks, running totals and runs, without one task per group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscore.functions.logic import column
+from shelfscore.functions.logic import all_of, column
 from shelfscore.operators.joins import lookup
 from shelfscore.session import checkpoint
 
@@ -59,6 +59,44 @@ def with_centred_ranks(df: DataFrame, name: str, value: str, ties: str, by: Sequ
     return _with_slice_totals(sliced, slices, by).select(*map(column, df.columns), rank.alias(name))
 
 
+def with_running_totals(
+    df: DataFrame, amounts: Mapping[str, Column], order_by: Order, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each group's sums of the non-null ``amounts`` up to and including the row.
+
+    ``by`` must hold no nulls, and ``order_by`` leave no ties.
+    """
+    summed = _with_sums_so_far(_sorted_slices(df, [*by, *order_by]), amounts, by)
+    return summed.select(*map(column, df.columns), *amounts)
+
+
+def with_runs(df: DataFrame, state: Sequence[str], order_by: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's runs of consecutive rows with equal ``state`` from 1, in ``run_no``.
+
+    ``successor`` is the group's next row as a struct, or null, and ``changes`` tells whether that
+    starts another run. ``by`` must hold no nulls, and ``order_by`` leave no ties. The last row of a
+    slice finds its successor among the first rows of all slices, which are broadcast.
+    """
+    sliced, row = _sorted_slices(df, [*by, *order_by]), F.struct(*map(column, df.columns))
+    heads = sliced.groupBy("_slice").agg(F.min_by(row, "_place").alias("_head"))
+    next_heads = heads.withColumn("_head", F.lead("_head").over(Window.orderBy("_slice")))
+    following = F.coalesce(F.lead(row).over(Window.partitionBy("_slice").orderBy("_place")), "_head")
+    successor, changes = F.col("successor"), F.col("changes").cast("bigint")
+
+    def unchanged(names: Sequence[str]) -> Column:
+        return all_of(successor[name].eqNullSafe(column(name)) for name in names)
+
+    linked = (
+        sliced.join(F.broadcast(next_heads), "_slice")
+        .withColumn("successor", following)
+        .withColumn("successor", F.when(unchanged(by), successor))
+        .withColumn("changes", successor.isNotNull() & ~unchanged(state))
+    )
+    run_no = (F.col("_changes") - changes + 1).alias("run_no")
+    counted = _with_sums_so_far(linked, {"_changes": changes}, by)
+    return counted.select(*map(column, df.columns), run_no, "successor", "changes")
+
+
 def _one_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -78,6 +116,20 @@ def _sorted_slices(df: DataFrame, order_by: Order) -> DataFrame:
     return checkpoint(ordered.withColumns(places))
 
 
+def _with_sums_so_far(sliced: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """Sum within slices, and add what earlier ones carry over.
+
+    Only the last group of a slice can go on in the next, so one row per slice is broadcast.
+    """
+    in_slice = Window.partitionBy("_slice", *by).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    summed = checkpoint(sliced.withColumns({name: F.sum(amount).over(in_slice) for name, amount in amounts.items()}))
+    tails = last_per_key(summed.select("_slice", "_place", *by, *amounts), ["_slice"], ["_place"])
+    so_far = F.struct(*(F.sum(name).over(Window.partitionBy(*by).orderBy("_slice")).alias(name) for name in amounts))
+    carried = tails.withColumn("_carried", so_far).withColumn("_slice", F.lead("_slice").over(Window.orderBy("_slice")))
+    joined = summed.join(F.broadcast(carried.select("_slice", *by, "_carried")), ["_slice", *by], "left")
+    return joined.withColumns({name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in amounts})
+
+
 def _with_earlier_totals(slices: DataFrame, by: Sequence[str]) -> DataFrame:
     """The window sees one row per slice, so its size does not depend on the data."""
     so_far = F.sum("_total").over(Window.partitionBy(*by).orderBy("_slice"))

@@ -43,10 +43,10 @@ def finite_values(df: DataFrame, variables: Mapping[str, Column], keep: Sequence
     return wide.unpivot(list(keep), list(variables), "column_name", "value").where(is_finite(F.col("value")))
 
 
-def for_every_variable(summary: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """A summary of ``finite_values`` by ``column_name``, in which variables without values have ``n`` 0."""
+def for_every_variable(summary: DataFrame, variables: Sequence[str], counts: Sequence[str] = ("n",)) -> DataFrame:
+    """A summary of ``finite_values`` by ``column_name``, in which variables without values have ``counts`` of 0."""
     names = literal_table(summary.sparkSession, [(name,) for name in variables], {"column_name": "string"})
-    return names.join(F.broadcast(summary), "column_name", "left").fillna({"n": 0})
+    return names.join(F.broadcast(summary), "column_name", "left").fillna(0, list(counts))
 
 
 def with_empty_groups(df: DataFrame, keys: Sequence[str], groups: Sequence[tuple]) -> DataFrame:
