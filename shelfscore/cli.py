@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from shelfscore.jobs import analysis, collection, curation, exports, maintenance, rebuild, validation
+from shelfscore.jobs import analysis, collection, curation, exports, maintenance, panels, rebuild, validation
 from shelfscore.jobs.results import JobResult
 from shelfscore.plans.selection import Selection
 from shelfscore.queries.registry import all_queries
@@ -32,6 +32,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "extract-details": collection.extract_details,
     "collect": collection.collect,
     "diagnose": curation.diagnose,
+    "reconcile": curation.reconcile,
+    "drift": curation.measure_drift,
     "curate": curation.curate,
     "curate-strictly": curation.curate_strictly,
     "encode-genres": curation.encode_genres,
@@ -43,11 +45,16 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "enforce-code-book": validation.enforce_code_book,
     "rebuild": rebuild.rebuild,
     "dashboard": analysis.refresh_dashboard,
+    "exploration-page": panels.exploration_page,
+    "statistics-page": panels.statistics_page,
+    "scatter-plots": panels.feed_scatter_plots,
+    "developer-choices": panels.list_developers,
     "explore": analysis.explore,
     "charts": analysis.feed_charts,
     "statistics": analysis.run_statistics,
     "assumptions": analysis.check_assumptions,
     "predict": analysis.predict,
+    "price-history": analysis.trace_prices,
     "export-release": exports.export_release,
     "export-selection": exports.export_selection,
     "export-searches": exports.export_searches,

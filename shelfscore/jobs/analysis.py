@@ -7,12 +7,11 @@ from shelfscore import schemas
 from shelfscore.functions.numeric import finite
 from shelfscore.jobs.results import JobResult, deliver
 from shelfscore.operators.inference import MIN_GROUP_SIZE
-from shelfscore.plans import dashboard, distributions, exploration, hypotheses, models
+from shelfscore.plans import dashboard, distributions, exploration, hypotheses, models, prices
 from shelfscore.plans.selection import EVERYTHING, Selection
 from shelfscore.sources.files import child
 from shelfscore.sources.tables import read_release, read_table, store_parquet
-
-MIN_ROWS_TO_ANALYSE = 5
+from shelfscore.study import MIN_GAMES_TO_ANALYSE
 
 
 def refresh_dashboard(spark: SparkSession, release: str, filters: str, output: str) -> JobResult:
@@ -111,7 +110,15 @@ def predict(spark: SparkSession, release: str, output: str) -> JobResult:
     return JobResult({"predictions": predictions}, models.held_out_errors(predictions).first().asDict())
 
 
+def trace_prices(spark: SparkSession, readings: str, output: str) -> JobResult:
+    """Store each game's periods of unchanged price as ``price_history``, and count the invalid readings."""
+    landed = read_table(spark, readings, schemas.STATS_READINGS)
+    history = store_parquet(prices.price_history(landed), child(output, "price_history"))
+    invalid = dict(prices.invalid_counts(landed).collect())
+    return JobResult({"price_history": history}, {"invalid_readings": sum(invalid.values()), "failed": invalid})
+
+
 def _too_little_data(games: DataFrame) -> str | None:
-    if (rows := len(games.select("row_no").take(MIN_ROWS_TO_ANALYSE))) < MIN_ROWS_TO_ANALYSE:
-        return f"Too little data: {rows} games are selected, and at least {MIN_ROWS_TO_ANALYSE} are needed."
+    if (rows := len(games.select("row_no").take(MIN_GAMES_TO_ANALYSE))) < MIN_GAMES_TO_ANALYSE:
+        return f"Too little data: {rows} games are selected, and at least {MIN_GAMES_TO_ANALYSE} are needed."
     return None

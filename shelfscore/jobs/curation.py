@@ -8,7 +8,7 @@ from shelfscore.functions.games import flag_columns
 from shelfscore.jobs.results import JobResult, deliver
 from shelfscore.operators.profiling import missing_counts
 from shelfscore.operators.rules import run_checks
-from shelfscore.plans import curation, diagnosis, validation
+from shelfscore.plans import curation, diagnosis, drift, reconciliation, validation
 from shelfscore.plans.selection import EVERYTHING, Selection
 from shelfscore.sources.files import MissingInput, child
 from shelfscore.sources.tables import read_release, read_table, store_csv, store_parquet
@@ -30,6 +30,22 @@ def diagnose(spark: SparkSession, raw: str, output: str) -> JobResult:
     return JobResult(tables)
 
 
+def reconcile(spark: SparkSession, raw: str, output: str) -> JobResult:
+    """Store the ``findings`` on which the two services disagree, with both values, and count them per field."""
+    raw_games = read_table(spark, raw, schemas.RAW_GAMES)
+    findings = store_parquet(reconciliation.findings(raw_games), child(output, "findings"))
+    tables = deliver(spark, output, finding_counts=reconciliation.finding_counts(findings))
+    rows = {f"{field}: {finding}": count for field, finding, count in sorted(tables["finding_counts"].collect())}
+    return JobResult({"findings": findings, **tables}, {"rows": rows})
+
+
+def measure_drift(spark: SparkSession, raw: str, release: str, output: str) -> JobResult:
+    """Report how far cleaning the raw table would move the release, and which flags it would add or drop."""
+    new, old = curation.curate(read_table(spark, raw, schemas.RAW_GAMES)), read_release(spark, release)
+    tables = deliver(spark, output, drift=drift.release_drift(new, old))
+    return JobResult(tables, drift.flag_changes(tables["drift"], old))
+
+
 def curate(spark: SparkSession, raw: str, output: str) -> JobResult:
     """Clean the raw table into a CSV ``release``, with its ``checks`` and a ``quarantine`` of corrupt rows.
 

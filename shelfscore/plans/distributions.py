@@ -112,11 +112,11 @@ def shape_verdicts(games: DataFrame) -> DataFrame:
     return moments(games).join(F.broadcast(one_per_variable), "column_name", "left")
 
 
-def group_shape_verdicts(games: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``shape_verdicts`` for each group and variable that has values."""
-    values, keys = variables(games, MAIN_VARIABLES, keep=[*by, "row_no"]), [*by, *BY_VARIABLE]
-    verdicts = normality.shapiro_wilk_tests(values, keys, "row_no").select(*keys, "p_value", "is_normal")
-    return shapes.moments(values, keys).join(verdicts, keys, "left")
+def group_shape_verdicts(games: DataFrame, by: Sequence[str], names: Sequence[str] = MAIN_VARIABLES) -> DataFrame:
+    """The moments and the whole Shapiro-Wilk test of each group and variable with at least three values."""
+    values, keys = variables(games, names, keep=[*by, "row_no"]), [*by, *BY_VARIABLE]
+    verdicts = normality.shapiro_wilk_tests(values, keys, "row_no").drop("n", "sample_size")
+    return shapes.moments(values, keys).join(verdicts, keys)
 
 
 def score_divergence(games: DataFrame) -> DataFrame:

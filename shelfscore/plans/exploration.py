@@ -94,9 +94,9 @@ def genre_scores(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def genre_ranking(games: DataFrame) -> DataFrame:
+def genre_ranking(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All ``genre_scores``, ranked by weighted Wilson score."""
-    return top_k(genre_scores(games), len(games.columns), [_best_score_first(), "genre"])
+    return top_k(genre_scores(games, by), len(games.columns), [_best_score_first(), "genre"], by)
 
 
 def genre_metrics_long(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -107,16 +107,20 @@ def genre_metrics_long(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return long.select(*by, "genre", "metric", "games", "score")
 
 
-def genre_cooccurrence(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def genre_cooccurrence(games: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
     """The games that have both of two genres: the lower triangle of the flags' X'X, with its diagonal.
 
     Pairs are formed only from that matrix, which has one row per flag, and never from the games.
-    A group of ``by`` lacks the cells of a ``genre_a`` that none of its games has.
+    A group of ``by`` lacks the cells of a ``genre_a`` that none of its games has, unless ``groups``
+    lists the groups to report.
     """
     conditions = genre_conditions(games)
     genres = sorted(conditions)
     names = F.lit(genres).cast("array<string>")
     matrix = cross_products(games, [holds(conditions[genre]).cast("int") for genre in genres] or [F.lit(0)], by)
+    if groups is not None:
+        every_row = groups.select(*by, F.posexplode(names).alias("term_no", "genre"))
+        matrix = every_row.join(matrix, [*by, "term_no"], "left")
     cells = matrix.select("*", F.posexplode(F.slice(names, 1, F.col("term_no") + 1)).alias("no", "genre_b"))
     both = F.zeroifnull(F.get("products", "no"))
     return cells.select(*by, F.get(names, "term_no").alias("genre_a"), "genre_b", both.alias("games"))

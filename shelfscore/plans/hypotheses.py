@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.distributions import SIGNIFICANCE
-from shelfscore.functions.games import known_owners, tier_no
+from shelfscore.functions.games import facet_labels, known_owners, tier_no
+from shelfscore.functions.logic import named
 from shelfscore.functions.numeric import is_finite
 from shelfscore.operators import inference
 from shelfscore.operators.inference import MIN_GROUP_SIZE
 from shelfscore.operators.reshape import with_empty_groups, with_facets
 from shelfscore.operators.sampling import bootstrap_means
+from shelfscore.operators.two_samples import pairwise_mann_whitney
 from shelfscore.plans.distributions import BY_FACET, scores_by_facet
 
 CONFIDENCE_LEVELS = (90, 95, 99)
@@ -43,6 +45,11 @@ def tier_anova(games: DataFrame, by: Sequence[str]) -> DataFrame:
     return inference.one_way_anova(games, F.col("wilson_score"), tier_no(), by)
 
 
+def rank_tests(games: DataFrame) -> DataFrame:
+    """Which two price groups, and which two tiers, differ in score, without assuming normal scores."""
+    return pairwise_mann_whitney(scores_by_facet(games, "price_group", "tier"), ["facet"])
+
+
 def price_correlation(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pearson's correlation of price and score."""
     return inference.pearson_test(games, F.col("price"), F.col("wilson_score"), by)
@@ -96,31 +103,42 @@ def bootstrap_intervals(games: DataFrame) -> DataFrame:
 
 def summary(games: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> DataFrame:
     """The four main tests side by side, each with its effect size and a sentence on what it found."""
-    welch = paid_versus_free(games, min_group_size=min_group_size).withColumn("n", F.col("n_free") + F.col("n_paid"))
-    better = F.when(F.col("t_stat") > 0, "Paid games score higher").otherwise("Free games score higher")
-    relation = F.format_string("Price and score are related: %s, %s", "direction", F.lower("strength"))
+    return labelled_summary(games, min_group_size).drop("effect")
+
 
-    scores = with_empty_groups(scores_by_facet(games, "price_group", "tier"), ["facet"], [("price_group",), ("tier",)])
-    anovas = inference.one_way_anova(scores, F.col("value"), F.col("label"), ["facet"])
+def labelled_summary(games: DataFrame, min_group_size: int = MIN_GROUP_SIZE, by: Sequence[str] = ()) -> DataFrame:
+    """The ``summary`` of each group, with the conventional name of each ``effect`` size."""
+    welch = paid_versus_free(games, by, min_group_size).withColumn("n", F.col("n_free") + F.col("n_paid"))
+    better = F.when(F.col("t_stat") > 0, "Paid games score higher").otherwise("Free games score higher")
+    pearson = price_correlation(games, by).withColumnRenamed("strength", "effect")
+    relation = F.format_string("Price and score are related: %s, %s", "direction", F.lower("effect"))
+
+    # Games without a label or a score stay, so that a group of nothing else still gets its tests.
+    labels = facet_labels("price_group", "tier")
+    scores = games.select(*by, "wilson_score", *named(labels)).unpivot([*by, "wilson_score"], list(labels), *BY_FACET)
+    if not by:
+        scores = with_empty_groups(scores, ["facet"], [(facet,) for facet in labels])
+    anovas = inference.one_way_anova(scores, F.col("wilson_score"), F.col("label"), [*by, "facet"])
     anova_name = F.when(F.col("facet") == "tier", "anova_popularity").otherwise("anova_price")
     difference = F.format_string("Scores differ by %s; the effect is %s", "facet", F.lower("effect"))
     rows = [
-        _summary_row(welch, F.lit("welch"), "t_stat", "cohens_d", better),
-        _summary_row(price_correlation(games), F.lit("pearson"), "r", "r_squared", relation),
-        _summary_row(anovas, anova_name, "f_stat", "eta_squared", difference),
+        welch.select(*by, *_summary_columns(F.lit("welch"), "t_stat", "cohens_d", better)),
+        pearson.select(*by, *_summary_columns(F.lit("pearson"), "r", "r_squared", relation)),
+        anovas.select(*by, *_summary_columns(anova_name, "f_stat", "eta_squared", difference)),
     ]
     return reduce(DataFrame.unionByName, rows)
 
 
-def _summary_row(test: DataFrame, name: Column, statistic: str, effect_size: str, finding: Column) -> DataFrame:
+def _summary_columns(name: Column, statistic: str, effect_size: str, finding: Column) -> list[Column | str]:
     significant = F.col("p_value") < SIGNIFICANCE
     no_finding = F.when(F.col(statistic) == 0, "Too few games, or too alike, to tell").otherwise("Within chance")
-    return test.select(
+    return [
         name.alias("test_name"),
         "n",
         F.col(statistic).alias("statistic"),
         "p_value",
         F.col(effect_size).alias("effect_size"),
+        "effect",
         significant.alias("significant"),
         F.when(significant, finding).otherwise(no_finding).alias("interpretation"),
-    )
+    ]

@@ -32,6 +32,18 @@ def small_sample_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.small_samples(table(spark, data_dir, "raw_games"))
 
 
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the reconciliation job, and return each field of a raw game on which the services disagree."""
+    findings = jobs.reconcile(spark, location(data_dir, "raw_games"), new_work_folder(spark)).tables["findings"]
+    return findings.drop("stats_value", "store_value")
+
+
+def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far prices, ratings, scores and genres of the newly cleaned games lie from the current release."""
+    inputs = location(data_dir, "raw_games"), location(data_dir, "published_games")
+    return jobs.measure_drift(spark, *inputs, new_work_folder(spark)).tables["drift"]
+
+
 def curate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job, and return the core columns of the games it kept."""
     return jobs.curate(spark, location(data_dir, "raw_games"), new_work_folder(spark)).tables["games"]

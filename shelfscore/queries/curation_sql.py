@@ -153,3 +153,46 @@ SELECT row_no, appid, name,
     whole[2] AS discount, whole[3] AS positive_ratings, whole[4] AS negative_ratings, whole[5] AS total_ratings,
     whole[6] AS owners_min, whole[7] AS owners_max, whole[8] AS ccu, coalesce(COLUMNS('^genre_') >= 1, false)::INT
 FROM counts"""
+
+RECONCILE_SOURCES_SQL = """
+WITH texts AS (
+    SELECT row_no, 'name' AS field, appid, name AS stats, store_name AS store FROM raw_games
+    UNION ALL SELECT row_no, 'developer', appid, developer_x, developer_y FROM raw_games
+    UNION ALL SELECT row_no, 'publisher', appid, publisher_x, publisher_y FROM raw_games),
+prices AS (SELECT row_no, appid, price, initialprice * (100 - discount::HUGEINT) / 100 AS cents FROM raw_games),
+compared AS (
+    SELECT row_no, field, appid,
+        CASE WHEN stats IS NULL AND store IS NULL THEN 'both_missing' WHEN stats IS NULL THEN 'stats_missing'
+             WHEN store IS NULL THEN 'store_missing' WHEN stats = store THEN NULL
+             WHEN lower(trim(stats, ' ')) = lower(trim(store, ' ')) THEN 'spelling' ELSE 'conflict' END AS finding
+    FROM texts
+    UNION ALL SELECT row_no, 'price', appid,
+        CASE WHEN abs(round_even(100 * price, 0) - cents) < 1 THEN NULL
+             WHEN abs(price - cents) < 1 THEN 'cents' ELSE 'conflict' END
+    FROM prices WHERE isfinite(price) AND cents IS NOT NULL
+    UNION ALL SELECT row_no, 'is_free', appid, 'conflict' FROM raw_games WHERE is_free <> (initialprice = 0))
+FROM compared WHERE finding IS NOT NULL"""
+
+RELEASE_DRIFT_SQL = f"""
+WITH {RAW_GAMES},
+sides AS (
+    SELECT true AS is_new, initialprice / 100 AS price, n, wilson_score, labels FROM kept
+    UNION ALL SELECT false, price, positive_ratings + negative_ratings, wilson_score, coalesce(genres, [])
+    FROM published_games),
+vocabulary AS (SELECT DISTINCT label FROM (SELECT unnest(labels) AS label FROM sides) WHERE label IS NOT NULL),
+observed AS (
+    SELECT is_new, 'price' AS variable, price AS x FROM sides
+    UNION ALL SELECT is_new, 'total_ratings', n FROM sides
+    UNION ALL SELECT is_new, 'wilson_score', round(wilson_score, 9) FROM sides
+    UNION ALL SELECT is_new, 'genre_' || label, list_contains(labels, label)::INT FROM sides, vocabulary),
+steps AS (
+    SELECT *, abs(sum(is_new::INT) OVER so_far / nullif(sum(is_new::INT) OVER whole, 0)
+                  - sum(1 - is_new::INT) OVER so_far / nullif(sum(1 - is_new::INT) OVER whole, 0)) AS gap
+    FROM observed WHERE isfinite(x)
+    WINDOW whole AS (PARTITION BY variable), so_far AS (PARTITION BY variable ORDER BY x)),
+variable_names AS (
+    SELECT unnest(['price', 'total_ratings', 'wilson_score']) AS variable
+    UNION ALL SELECT 'genre_' || label FROM vocabulary)
+SELECT variable, count(x) FILTER (is_new) AS n_new, count(x) FILTER (NOT is_new) AS n_old,
+    avg(x) FILTER (is_new) AS mean_new, avg(x) FILTER (NOT is_new) AS mean_old, max(gap) AS ks_distance
+FROM variable_names LEFT JOIN steps USING (variable) GROUP BY variable"""

@@ -1,20 +1,42 @@
 """The dashboard's panels under every saved filter."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.jobs.analysis import refresh_dashboard
-from shelfscore.plans import dashboard, distributions, exploration, hypotheses
+from shelfscore.jobs.panels import exploration_page, feed_scatter_plots, statistics_page
+from shelfscore.jobs.results import JobResult
+from shelfscore.plans import dashboard, distributions, exploration, hypotheses, panels
+from shelfscore.plans.panels import BY_FILTER, FilteredGames
 from shelfscore.plans.selection import all_slices, slices
 from shelfscore.session import new_work_folder
 from shelfscore.sources.catalog import location, release, table
 
-BY_FILTER = ["filter_id"]
-
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job, and return the headline figures of each filter."""
-    inputs = location(data_dir, "published_games"), location(data_dir, "saved_filters")
-    return refresh_dashboard(spark, *inputs, new_work_folder(spark)).tables["overview"]
+    return _run(refresh_dashboard, spark, data_dir)["overview"]
+
+
+def exploration_panels_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the exploration page, and return each filter's genre pairs, price bins and score boxes per tier."""
+    return _run(exploration_page, spark, data_dir)["panels"]
+
+
+def statistics_panels_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the statistics page, and return each filter's group means with intervals and analyses of variance."""
+    return _run(statistics_page, spark, data_dir)["panels"]
+
+
+def scatter_feed_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored game under each filter, with its hover fields and its place on its price group's trend line."""
+    return _run(feed_scatter_plots, spark, data_dir)["points"]
+
+
+def developer_choices_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search's drop-down list of developers under each filter, in the order in which it is shown."""
+    return panels.developer_choices(FilteredGames(*_games_and_filters(spark, data_dir)))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +132,19 @@ def mean_intervals_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normality_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skewness, kurtosis and the Shapiro-Wilk verdict of the main variables under each filter."""
-    return distributions.group_shape_verdicts(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
+    """Skewness, kurtosis and the Shapiro-Wilk test of score, price and ratings under each filter with enough games."""
+    return panels.normality_table(FilteredGames(*_games_and_filters(spark, data_dir)))
 
 
 def developers_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The developers that a search can choose from under each filter."""
+    """The developers under each filter, numbered by name, with their number of games."""
     return dashboard.developer_choices(slices(*_games_and_filters(spark, data_dir)), BY_FILTER)
 
 
 def _games_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return release(spark, data_dir), table(spark, data_dir, "saved_filters")
+
+
+def _run(job: Callable[..., JobResult], spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
+    games, filters = location(data_dir, "published_games"), location(data_dir, "saved_filters")
+    return job(spark, release=games, filters=filters, output=new_work_folder(spark)).tables

@@ -52,3 +52,55 @@ FROM developers QUALIFY rank_no <= 30"""
 PRICE_GROUPS_BY_FILTER_SQL = f"""
 WITH {FILTER_MATCHES}
 SELECT filter_id, {PRICE_GROUP_FIGURES} FROM matches GROUP BY filter_id, price_group HAVING group_no > 0"""
+
+# analysable: the matches of the filters that have at least five.
+ANALYSABLE_MATCHES = f"""{FILTER_MATCHES},
+analysable AS (FROM matches QUALIFY count(*) OVER (PARTITION BY filter_id) >= 5)"""
+
+EXPLORATION_PANELS_BY_FILTER_SQL = f"""
+WITH {ANALYSABLE_MATCHES},
+shown AS (SELECT DISTINCT filter_id FROM analysable),
+pair_counts AS (
+    SELECT filter_id, a.genre AS subject, b.genre AS metric, count(*) AS games
+    FROM analysable JOIN flags a USING (row_no) JOIN flags b USING (row_no) WHERE a.flag = 1 AND b.flag = 1
+    GROUP BY ALL),
+pairs AS (
+    SELECT filter_id, a.genre AS subject, b.genre AS metric FROM shown, genre_names a, genre_names b
+    WHERE a.genre >= b.genre),
+extremes AS (
+    SELECT filter_id, min(p) - if(min(p) = max(p), 0.5, 0) AS lo, max(p) + if(min(p) = max(p), 0.5, 0) AS hi
+    FROM analysable GROUP BY filter_id),
+bin_counts AS (
+    SELECT filter_id, least(39, floor((p - lo) / (hi - lo) * 40))::BIGINT AS bin_no, count(*) AS games
+    FROM analysable JOIN extremes USING (filter_id) WHERE p IS NOT NULL GROUP BY ALL),
+bins AS (SELECT filter_id, unnest(range(40)) AS bin_no FROM shown),
+quartiles AS (
+    SELECT filter_id, tier, quantile_cont(w, 0.25) AS q25, quantile_cont(w, 0.5) AS q50, quantile_cont(w, 0.75) AS q75
+    FROM analysable WHERE w IS NOT NULL GROUP BY ALL),
+boxes AS (
+    SELECT filter_id, tier, q25, q50, q75, count(w)::DOUBLE AS n,
+        min(w) FILTER (w >= q25 - 1.5 * (q75 - q25)) AS whisker_low,
+        max(w) FILTER (w <= q75 + 1.5 * (q75 - q25)) AS whisker_high
+    FROM analysable JOIN quartiles USING (filter_id, tier) GROUP BY filter_id, tier, q25, q50, q75)
+SELECT filter_id, 'genres' AS panel, subject, metric, coalesce(games, 0)::DOUBLE AS metric_value
+    FROM pairs LEFT JOIN pair_counts USING (filter_id, subject, metric)
+UNION ALL SELECT filter_id, 'price', bin_no::VARCHAR, 'games', coalesce(games, 0)
+    FROM bins LEFT JOIN bin_counts USING (filter_id, bin_no)
+UNION ALL SELECT filter_id, 'tier', tier::VARCHAR, metric, figure
+    FROM boxes UNPIVOT (figure FOR metric IN (n, q25, q50, q75, whisker_low, whisker_high))"""
+
+SCATTER_FEED_BY_FILTER_SQL = f"""
+WITH {ANALYSABLE_MATCHES},
+fits AS (
+    SELECT filter_id, price_group, regr_slope(w, p) AS slope, regr_intercept(w, p) AS intercept
+    FROM analysable WHERE w IS NOT NULL AND p IS NOT NULL GROUP BY filter_id, price_group HAVING min(p) < max(p))
+SELECT filter_id, row_no, name, year, if(isnan(price), NULL, price) AS price, price_group,
+    if(isnan(rating_ratio), NULL, rating_ratio) AS rating_ratio, wilson_score, total_ratings,
+    owners_min, owners_max, owners_midpoint, intercept + slope * p AS trend_score
+FROM matches LEFT JOIN fits USING (filter_id, price_group) WHERE w IS NOT NULL"""
+
+DEVELOPER_CHOICES_BY_FILTER_SQL = f"""
+WITH {FILTER_MATCHES}
+SELECT filter_id, row_number() OVER (PARTITION BY filter_id ORDER BY developer) AS choice_no, developer AS choice
+    FROM matches WHERE developer IS NOT NULL GROUP BY filter_id, developer
+UNION ALL SELECT filter_id, 0, 'All' FROM saved_filters"""

@@ -18,6 +18,11 @@ def anova_popularity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypotheses.tier_anova_by_year(release(spark, data_dir))
 
 
+def pairwise_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price groups and which tiers differ from each other in score, by Holm-adjusted Mann-Whitney tests."""
+    return hypotheses.rank_tests(release(spark, data_dir))
+
+
 def popularity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of owners and score, on a log scale and by rank."""
     return hypotheses.popularity_correlation(release(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscore.jobs.analysis import trace_prices
 from shelfscore.jobs.maintenance import refresh_ratings
 from shelfscore.plans import readings
 from shelfscore.session import new_work_folder
@@ -22,6 +23,11 @@ def refresh_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed.select("appid", "merge_action", "reading_id", "name", "developer", *ratings)
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the price history job, and return each game's periods of one price with the ratings gained in them."""
+    return trace_prices(spark, location(data_dir, "stats_readings"), new_work_folder(spark)).tables["price_history"]
+
+
 def stream_first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's earliest listing, from the pages read as a stream."""
     tracked = streams.track_listings(spark, location(data_dir, "stats_pages"), new_work_folder(spark))

@@ -68,3 +68,22 @@ WITH days AS (
     FROM (SELECT DISTINCT * FROM stats_readings) r GROUP BY fetch_date)
 SELECT fetch_date, rule_name, readings, violations, if(violations = 0, 'PASS', 'FAIL') AS status
 FROM days UNPIVOT (violations FOR rule_name IN (price, counts, min_ratings, discount, name))"""
+
+PRICE_HISTORY_SQL = """
+WITH marked AS (
+    SELECT *, (lag(initialprice) OVER in_time IS DISTINCT FROM initialprice
+               OR lag(discount) OVER in_time IS DISTINCT FROM discount) AS starts
+    FROM (SELECT DISTINCT * FROM stats_readings)
+    WHERE initialprice >= 0 AND initialprice < 100000 AND discount BETWEEN 0 AND 100 AND positive >= 0 AND negative >= 0
+    WINDOW in_time AS (PARTITION BY appid ORDER BY fetched_at, reading_id)),
+numbered AS (
+    SELECT *, (sum(starts::INT) OVER (PARTITION BY appid ORDER BY fetched_at, reading_id))::BIGINT AS period_no
+    FROM marked),
+periods AS (
+    SELECT appid, period_no, initialprice, discount, min(fetched_at) AS valid_from, count(*) AS readings,
+        list(positive ORDER BY fetched_at, reading_id) AS ups, list(negative ORDER BY fetched_at, reading_id) AS downs
+    FROM numbered GROUP BY ALL)
+SELECT appid, period_no, valid_from, lead(valid_from) OVER in_order AS valid_to, initialprice / 100 AS price,
+    discount, readings, coalesce(lead(ups[1]) OVER in_order, ups[-1]) - ups[1] AS positive_gained,
+    coalesce(lead(downs[1]) OVER in_order, downs[-1]) - downs[1] AS negative_gained
+FROM periods WINDOW in_order AS (PARTITION BY appid ORDER BY period_no)"""

@@ -16,3 +16,6 @@ PRICE_LIMIT_CENTS = 100_000
 # Fewest games for which a genre or developer gets a score.
 MIN_GENRE_GAMES = 30
 MIN_DEVELOPER_GAMES = 3
+
+# Fewest selected games for which charts are drawn and tests are run.
+MIN_GAMES_TO_ANALYSE = 5

@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows
 
 TOLERANCE = 1e-7
-VARIABLES = {"rating_ratio": "r", "price": "p", "wilson_score": "w", "total_ratings": "total_ratings"}
+VARIABLES = {"price": "p", "wilson_score": "w", "total_ratings": "total_ratings"}
 
 
 def flags_of(games: pd.DataFrame) -> pd.DataFrame:
@@ -28,6 +28,10 @@ def faceted_scores(slices: dict[int, pd.DataFrame], facets: list[str]) -> dict[t
     return groups
 
 
+def with_enough_games(slices: dict[int, pd.DataFrame]) -> dict[int, pd.DataFrame]:
+    return {key: games for key, games in slices.items() if len(games) >= 5}
+
+
 def test_genre_counts(spark, data_dir, slices):
     expected = []
     for key, games in slices.items():
@@ -107,18 +111,41 @@ def test_mean_intervals(spark, data_dir, slices):
     assert_same_rows(dashboard.mean_intervals_by_filter(spark, data_dir), expected, TOLERANCE)
 
 
+def test_statistics_panels(spark, data_dir, slices):
+    analysable, expected = with_enough_games(slices), []
+    groups = faceted_scores(analysable, ["price_group", "is_free", "tier"])
+    for (key, facet, label), values in groups.items():
+        n, mean, spread, anova = len(values), values.mean(), (None, None, None), (None, None, None)
+        if facet != "is_free":
+            anova = brute_force.anova(analysable[key], facet)[4:7]
+        elif min(len(groups.get((key, facet, side), ())) for side in ("free", "paid")) < 30:
+            continue
+        if n > 1:
+            margin = brute_force.t_quantile(0.975, n - 1) * values.std(ddof=1) / math.sqrt(n)
+            spread = (values.std(ddof=1), mean - margin, mean + margin)
+        expected.append((key, facet, label, n, mean, *spread, *anova))
+    assert_same_rows(dashboard.statistics_panels_by_filter(spark, data_dir), expected, TOLERANCE)
+
+
 def test_normality(spark, data_dir, slices):
     result = {row[:2]: row for row in dashboard.normality_by_filter(spark, data_dir).collect()}
-    columns = {(key, name): games[source] for key, games in slices.items() for name, source in VARIABLES.items()}
-    groups = {group: values.dropna().astype(float) for group, values in columns.items() if values.notna().any()}
+    groups = {
+        (key, name): games.set_index("row_no")[source].dropna().astype(float)
+        for key, games in with_enough_games(slices).items()
+        for name, source in VARIABLES.items()
+        if games[source].count() >= 3
+    }
     assert set(result) == set(groups)
     for group, values in groups.items():
-        assert result[group].n == len(values)
-        if len(values) >= 4 and brute_force.varies(values):
-            assert_same_rows([result[group][3:5]], [(values.skew(), values.kurt())], TOLERANCE)
-            if len(values) <= 3000:
-                p_value = shapiro_wilk(np.sort(values))[1]
-                assert_same_rows([result[group][5:]], [(p_value, p_value >= 0.05)], TOLERANCE)
+        row = result[group]
+        skewness, kurtosis = (values.skew(), values.kurt()) if brute_force.varies(values) else (0.0, 0.0)
+        assert_same_rows([row[2:5]], [(len(values), skewness, kurtosis if len(values) > 3 else None)], TOLERANCE)
+        assert row.sample_rows == sorted(set(row.sample_rows)) and len(row.sample_rows) == min(len(values), 3000)
+        sample, verdict = values.loc[row.sample_rows], (None, None, None)
+        if brute_force.varies(sample):
+            w_stat, p_value = shapiro_wilk(np.sort(sample))
+            verdict = (w_stat, p_value, p_value >= 0.05)
+        assert_same_rows([row[6:]], [verdict], TOLERANCE)
 
 
 def test_developer_choices(spark, data_dir, slices):
