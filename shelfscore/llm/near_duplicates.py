@@ -12,11 +12,11 @@ from functools import lru_cache, partial
 from itertools import count, groupby, islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column
-from shelfscore.llm.rows import bytes_of, packed, row_key, salted_join, unpacked
+from shelfscore.llm.rows import BLANKS, bytes_of, one_row_per_key, packed, row_key, salted_join, text_of, unpacked
 from shelfscore.llm.similarity_sketch import Similarity, least_difference
 from shelfscore.operators.components import connected_components
 from shelfscore.staging import Stage, staged, staging_area
@@ -53,10 +53,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, the one with the smallest id, and all rows without words."""
     groups = _groups(docs, similarity, id_column, text_column)
-    winners = groups.where(F.col("key") == F.col("winner.key")).groupBy("key").agg(F.max("size").alias("size"))
-    rows = packed(docs, key=row_key(id_column, text_column)).join(winners, "key")
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    return unpacked(numbered.where((F.col("copy") == 1) | (F.col("size") == 0)))
+    winning = groups.where((F.col("key") == F.col("winner.key")) & (F.col("size") > 0))
+    winners = winning.groupBy("key").agg(F.count("*").alias("group_size"))
+    has_words = text_of(text_column).rlike(f"[^{BLANKS}]")
+    rows = packed(docs.where(has_words), key=row_key(id_column, text_column))
+    return unpacked(one_row_per_key(rows, winners)).union(docs.where(~has_words))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
@@ -73,7 +74,8 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
         )
         nodes = stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        components = _link_nodes(nodes, rows, similarity, stage)
+        repeats = sketched.groupBy("key").agg(F.count("*").alias("group_size"))
+        components = _link_nodes(nodes, rows, repeats, similarity, stage)
         linked = nodes.join(components, "node").select("content", "component", "first")
         winners = linked.groupBy("component").agg(F.count("*").alias("group_size"), F.min("first").alias("winner"))
         elected = salted_join(linked, stage(winners), "component", F.col("content")).select("content", "winner")
@@ -85,15 +87,17 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
         return staged(worded.unionByName(wordless, allowMissingColumns=True).select("id", "key", "size", "winner"))
 
 
-def _link_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+def _link_nodes(
+    nodes: DataFrame, rows: DataFrame, repeats: DataFrame, similarity: Similarity, stage: Stage
+) -> DataFrame:
+    """The ``component`` of each ``node`` that has a link. ``repeats`` counts the rows of each key."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("group_size"), F.min("node").alias("largest"))
     buckets = stage(sizes.where(F.col("group_size") > 1).withColumn("outsiders", F.col("group_size") - 1))
     members = stage(salted_join(banded, buckets, "bucket", F.col("node")).withColumn("component", F.col("node")))
 
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.key")
-    texts = stage(rows.join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"]).select("node", "data"))
+    texts = stage(one_row_per_key(rows, stage(wanted.join(repeats, "key"))).select("node", "data"))
     verdicts = None
     for effort in (EFFORT_GROWTH**number for number in count()):
         proposals = stage(_propose(members, nodes, similarity, effort))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.logic import column, named
 from shelfscore.session import shuffle_partitions
+from shelfscore.staging import staged
 
 # ASCII white space, as the inside of a character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -49,10 +50,28 @@ def salted_join(
     of the ``HOT_KEYS`` largest groups are dealt out by a hash of ``spread``, and the table's row is
     copied to each share. Only those keys are broadcast; any other holds under 1/``HOT_KEYS`` of the rows.
     """
-    sizes = (table if sizes is None else sizes).select(key, "group_size")
-    largest = sizes.where(F.col("group_size") > ROWS_PER_SALT).orderBy(F.desc("group_size"), key).limit(HOT_KEYS)
+    largest = _largest_groups(table if sizes is None else sizes, key)
     wanted = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(rows.sparkSession)))
     hot, salts = F.broadcast(largest.select(key, wanted.alias("_salts"))), F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
     copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def one_row_per_key(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Any one of the rows with each ``wanted`` ``key``, beside the other columns of ``wanted``.
+
+    ``wanted`` has one row per key, and says in ``group_size`` how many of the rows have it. The rows
+    of the ``HOT_KEYS`` largest groups are combined within each task before anything is shuffled.
+    That takes a second scan, which is spared where no key is frequent.
+    """
+    hot = staged(_largest_groups(wanted, "key").select("key"))
+    if not hot.isEmpty():
+        frequent, others = (rows.join(F.broadcast(hot), "key", how) for how in ("left_semi", "left_anti"))
+        rows = others.unionByName(frequent.dropDuplicates(["key"]))
+    return rows.join(wanted.drop("group_size").hint("shuffle_hash"), "key").dropDuplicates(["key"])
+
+
+def _largest_groups(sizes: DataFrame, key: str) -> DataFrame:
+    large = sizes.select(key, "group_size").where(F.col("group_size") > ROWS_PER_SALT)
+    return large.orderBy(F.desc("group_size"), key).limit(HOT_KEYS)

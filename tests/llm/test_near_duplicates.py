@@ -70,6 +70,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_extras_intact(kept)
 
 
+def test_rows_repeated_en_masse(spark):
+    rows = [*[(None, prose(50, 90))] * 200, *[(None, None)] * 200, *[(3, prose(51, 90))] * 200]
+    kept = drop_near_duplicates(documents(spark, [*rows, (8, prose(50, 91)), (9, prose(51, 91))])).collect()
+    assert_same_rows([row[:2] for row in kept], [(3, prose(51, 90)), (8, prose(50, 91)), *[(None, None)] * 200])
+    assert_extras_intact(kept)
+
+
 @pytest.mark.parametrize("size", [1, 3, 40, 3000])
 def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(size):
     generator, agreements = np.random.default_rng(size), []
