@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,11 @@ def deliver(spark: SparkSession, output: str, **reports: DataFrame | Callable[[]
         report = reports[name]
         return store_csv(report if isinstance(report, DataFrame) else report(), child(output, name))
 
-    with ThreadPoolExecutor(len(reports)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in reports}
-    return {name: report.result() for name, report in running.items()}
+    return dict(zip(reports, side_by_side(spark, *(partial(store, name) for name in reports))))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that do not depend on each other, whose Spark jobs are submitted at the same time."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

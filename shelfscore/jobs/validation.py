@@ -1,9 +1,11 @@
 """Jobs that check a release. They report what they find; a failed check does not stop them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import schemas
-from shelfscore.jobs.results import JobResult, deliver
+from shelfscore.jobs.results import JobResult, deliver, side_by_side
 from shelfscore.plans import audit as audit_plans
 from shelfscore.plans import codebook, validation
 from shelfscore.sources.files import child
@@ -14,14 +16,16 @@ def validate(spark: SparkSession, release: str, output: str, docs: str | None =
     """Run the checklist on a release, deliver its code book and profile, and give one verdict."""
     games, as_stored = read_release(spark, release), read_release(spark, release, keep_stored_types=True)
     column_docs = _code_book(spark, docs)
-    tables = deliver(
+    describe_columns = partial(
+        deliver,
         spark,
         output,
         profile=lambda: validation.column_profile(games),
         code_book=lambda: codebook.data_dictionary(as_stored.drop("row_no"), column_docs),
     )
+    tables, reports = side_by_side(spark, describe_columns, partial(validation.release_reports, games))
     variety = {row.column_name: row.distinct_values for row in tables["profile"].collect()}
-    tables |= deliver(spark, output, **validation.release_reports(games, variety.get("appid", 0)))
+    tables |= deliver(spark, output, **validation.with_appid_check(reports, variety.get("appid", 0)))
     checks = tables["checklist"].unionByName(tables["integrity"]).collect()
     failed = [check.check_name for check in checks if check.violations]
     facts = {

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +38,14 @@ def within(value: Column, low: float, high: float = float("inf"), nulls_pass: bo
     return no_rows_where(outside, found)
 
 
-def unique(key: str, known_keys: int | None = None) -> Check:
-    """Violated by each row beyond the first of its key, and by each row without a key.
+def unique(key: str) -> Check:
+    """Violated by each row beyond the first of its key, and by each row without a key."""
+    return replace(unique_by_counts(key, F.count("*"), F.count_distinct(key)), shuffles=True)
 
-    Whoever has counted the different keys already saves a shuffle by passing ``known_keys``.
-    """
-    rows, keys = F.count("*"), F.count_distinct(key) if known_keys is None else F.lit(known_keys)
-    details = F.format_string(f"%d different values of {key} in %d rows", keys, rows)
-    return Check(rows - keys, details, shuffles=known_keys is None)
+
+def unique_by_counts(key: str, rows: Column, keys: Column) -> Check:
+    """``unique`` for whoever has counted the rows and their different keys already."""
+    return Check(rows - keys, F.format_string(f"%d different values of {key} in %d rows", keys, rows))
 
 
 def without_columns(df: DataFrame, unwanted: Sequence[str]) -> Check:

@@ -11,9 +11,19 @@ from shelfscore.operators import profiling
 from shelfscore.operators.joins import lookup
 from shelfscore.operators.ordering import top_k
 from shelfscore.operators.reshape import aggregate_to_tables
-from shelfscore.operators.rules import Check, check_records, no_rows_where, run_checks, unique, within, without_columns
+from shelfscore.operators.rules import (
+    Check,
+    check_records,
+    no_rows_where,
+    run_checks,
+    unique,
+    unique_by_counts,
+    within,
+    without_columns,
+)
 from shelfscore.plans.audit import free_but_priced
 
+UNIQUE_APPIDS = "AppID Uniqueness"
 MAX_NAME_LENGTH = 255
 RATIO_TOLERANCE = 1e-9
 
@@ -31,13 +41,17 @@ GAP_HANDLING = {
 }
 
 
-def release_reports(games: DataFrame, different_appids: int) -> dict[str, DataFrame]:
-    """The ten-point checklist, integrity, missingness, redundancy and checksum, all from one aggregation."""
+def release_reports(games: DataFrame) -> dict[str, DataFrame]:
+    """The checklist, integrity, missingness, redundancy and checksum, all from one aggregation.
+
+    That shuffles no keys, so the checklist lacks the point that ``with_appid_check`` adds.
+    """
+    checks = {name: check for name, check in core_checks(games).items() if name != UNIQUE_APPIDS}
     listed, flagged = _genre_sets(games)
     encoding = no_rows_where(listed != flagged, "Flags and genre list must name the same labels")
     reports = aggregate_to_tables(
         games,
-        checklist=check_records({**core_checks(games, different_appids), "Genre Encoding": encoding}),
+        checklist=check_records({**checks, "Genre Encoding": encoding}),
         integrity=check_records(_integrity_checks(games)),
         missingness=profiling.filled_records(games),
         redundancy=[_redundancy_record(games)],
@@ -47,10 +61,18 @@ def release_reports(games: DataFrame, different_appids: int) -> dict[str, DataFr
     return {**reports, "missingness": gaps}
 
 
-def core_checks(games: DataFrame, different_appids: int | None = None) -> dict[str, Check]:
+def with_appid_check(reports: dict[str, DataFrame], different_appids: int) -> dict[str, DataFrame]:
+    """``release_reports`` with all ten points of the checklist."""
+    rows = F.col("row_count")
+    (record,) = check_records({UNIQUE_APPIDS: unique_by_counts("appid", rows, F.lit(different_appids))})
+    uniqueness = reports["checksum"].select(*named({**record, "rows_checked": rows}))
+    return {**reports, "checklist": uniqueness.unionByName(reports["checklist"])}
+
+
+def core_checks(games: DataFrame) -> dict[str, Check]:
     """The checks that the core columns of a release should pass. A missing value fails that of its column."""
     return {
-        "AppID Uniqueness": unique("appid", different_appids),
+        UNIQUE_APPIDS: unique("appid"),
         "Price Non-Negativity": within(nan_to_null("price"), 0),
         "Rating Ratio Bounds": within(nan_to_null("rating_ratio"), 0, 1),
         "Wilson Score Bounds": within(nan_to_null("wilson_score"), 0, 1),
