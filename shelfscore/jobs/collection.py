@@ -1,6 +1,6 @@
 """Jobs on the landed JSON of the statistics service and the store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore import schemas
@@ -47,7 +47,7 @@ def collect(spark: SparkSession, pages: str, responses: str, output: str, parque
 
     if parquet_copy:
         store_parquet(collection.in_raw_layout(raw_games), parquet_copy)
-    unenriched = collection.unenriched(matched, answers)
-    tables = deliver(spark, output, raw_games=lambda: raw_games, unenriched=lambda: unenriched)
-    price_range = tuple(raw_games.agg(F.min("price"), F.max("price")).first())
-    return JobResult(tables, {"rows_after": rows_after, "price_range": price_range})
+    prices = Observation()
+    observed = raw_games.observe(prices, F.min("price").alias("lowest"), F.max("price").alias("highest"))
+    tables = deliver(spark, output, raw_games=observed, unenriched=collection.unenriched(matched, answers))
+    return JobResult(tables, {"rows_after": rows_after, "price_range": (prices.get["lowest"], prices.get["highest"])})

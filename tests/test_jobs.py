@@ -69,6 +69,13 @@ def test_collection_writes_every_field_and_a_rerun_replaces_it(spark, tmp_path,
     assert set(result.facts["rows_after"].values()) == {1} and result.facts["price_range"] == (4.99, 4.99)
 
 
+def test_collection_without_an_enriched_game_has_no_price_range(spark, tmp_path, sound):
+    unanswered = made_up.write_table(tmp_path / "responses.parquet", "store_responses", [])
+    result = collection.collect(spark, sound["stats_pages"], unanswered, str(tmp_path))
+    assert result.facts["price_range"] == (None, None) and not result.failure
+    assert not csv_rows(tmp_path / "raw_games") and len(csv_rows(tmp_path / "unenriched")) == 1
+
+
 def test_collection_without_a_counted_page_fails_and_writes_nothing(spark, capsys, tmp_path, sound):
     pages = [made_up.page(0, None, http_status=None), made_up.page(1, {"1500000": made_up.listing()})]
     landed = made_up.write_table(tmp_path / "pages.parquet", "stats_pages", pages)
