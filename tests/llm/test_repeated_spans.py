@@ -39,6 +39,22 @@ def test_query_matches_brute_force(spark, sample_dir):
     assert_same_rows(queries.repeated_spans(spark, sample_dir), expected)
 
 
+def test_query_judges_shared_passages_by_their_bytes_not_their_words(spark, tmp_path):
+    # Made-up passages of 80 words each.
+    too_short = " ".join(f"a{no:03}" for no in range(80))
+    long_enough = too_short.replace("a", "b") + "."
+    rows = [(1, f"<{too_short}>"), (2, f"[{too_short}]"), (3, f"<{long_enough}>"), (4, f"[{long_enough}]")]
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (1, 401, 0, 0, sha256(f"<{too_short}>".encode()).hexdigest()),
+        (2, 401, 0, 0, sha256(f"[{too_short}]".encode()).hexdigest()),
+        (3, 402, 400, 1, sha256(b"<>").hexdigest()),
+        (4, 402, 400, 1, sha256(b"[]").hexdigest()),
+    ]
+    result = queries.repeated_spans(spark, str(tmp_path))
+    assert_same_rows(result.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), expected)
+
+
 def test_odd_rows_and_the_exact_limit(spark):
     long_enough, too_short = prose(20, 100)[:400], prose(21, 100)[:399]
     rows = [
