Slice scores before pairing labels in pairwise_rank_tests

Symptom: pairwise_rank_tests wrote 138 MB of shuffle and read 186 MB for a 45 MB table of 750,000 games.
Evidence: Each distinct score was repeated once per other label, and those 2.5 to 2.7 million rows were shuffled three times (48, 31 and 38 MB); the first was read twice to find range borders.
Fix: Cut the distinct scores into slices first, pair the labels and sum inside each slice's task, and take running totals over one row per pair and slice. The number of slices grows with the data, and no broadcast is added.
Effect: at 1 GB of input CPU 422 -> 314 s, shuffle 0.79 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1087 -> 675 s, shuffle 2.98 -> 1.15 GB, spill 0.02 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 457 -> 334 s, shuffle 0.79 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -97,6 +97,18 @@ def with_runs(df: DataFrame, state: Sequence[str], order_by: Order, by: Sequence
     return counted.select(*map(column, df.columns), run_no, "successor", "changes")
 
 
+def in_slices(df: DataFrame, name: str, order_by: Order, slices: int) -> DataFrame:
+    """Cut the ordered rows into ``slices`` of similar size, numbered in ``name``. Tied rows stay together.
+
+    The result is partitioned by that number, so windows and aggregations within slices need no
+    further shuffle, however many rows are derived from each row first.
+    """
+    # Sorted rows compress better in the second shuffle.
+    ordered = df.repartitionByRange(slices, *order_by).sortWithinPartitions(*order_by)
+    # Slice borders come from a sample, so the checkpoint is what makes all readers agree on them.
+    return checkpoint(ordered.withColumn(name, F.spark_partition_id())).repartitionById(slices, name)
+
+
 def _one_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -5,6 +5,7 @@ how often the ``first`` and the ``second`` sample hold it. Ties therefore cost n
 distinct values are sorted across many tasks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.distributions import SIGNIFICANCE, normal_p_value
 from shelfscore.operators.joins import lookup
-from shelfscore.operators.ordering import with_running_totals
-from shelfscore.session import checkpoint
+from shelfscore.operators.order_statistics import SORT_LIMIT
+from shelfscore.operators.ordering import in_slices, with_running_totals
+from shelfscore.session import checkpoint, shuffle_partitions
 
 
 def kolmogorov_smirnov(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,20 +33,29 @@ def kolmogorov_smirnov(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(_cumulated(tallies, keys), sizes, keys).groupBy(*sizes.columns).agg(F.max(gap).alias("ks_distance"))
 
 
-def mann_whitney(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mann_whitney(tallies: DataFrame, keys: Sequence[str], slice_no: str | None = None) -> DataFrame:
     """``u_stat``, the pairs of values in which the first sample's is higher, with a two-sided ``p_value``.
 
     Ties count half, and reduce the variance of the normal approximation. Equal values give a p-value of 1.
+
+    If the tallies are already ``in_slices`` by value, ``slice_no`` names that column. Only one row per key
+    and slice is then shuffled, and a value's counts may be spread over several rows.
     """
     first, second = F.col("first").cast("double"), F.col("second").cast("double")
-    ties, so_far = first + second, F.col("first_so_far") + F.col("second_so_far")
-    sums = _cumulated(tallies, keys).groupBy(*keys)
+    # Both sums have a part within each range of values, and a part against all lower ranges.
+    if slice_no:
+        ranges = _sums_within_slices(tallies, [*keys, slice_no])
+    else:
+        # Each value is a range of its own, in which all pairs are tied.
+        ranges = tallies.withColumns({"u_within": first * second / 2, "spread_within": F.lit(0.0)})
+    size, so_far = first + second, F.col("first_so_far") + F.col("second_so_far")
+    sums = _cumulated(ranges, keys).groupBy(*keys)
     sums = sums.agg(
         F.sum("first").alias("n_first"),
         F.sum("second").alias("n_second"),
-        F.sum(first * (F.col("second_so_far") - second / 2)).alias("u_stat"),
+        F.sum(F.col("u_within") + first * (F.col("second_so_far") - second)).alias("u_stat"),
         # A third of n^3 - sum(ties^3), in a form that loses no digits when nearly all values are tied.
-        F.sum(ties * (so_far - ties) * so_far).alias("spread"),
+        F.sum(F.col("spread_within") + size * (so_far - size) * so_far).alias("spread"),
     )
     n_first, n_second = F.col("n_first").cast("double"), F.col("n_second").cast("double")
     n, pairs = n_first + n_second, n_first * n_second
@@ -64,21 +75,25 @@ def pairwise_mann_whitney(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """``mann_whitney`` between the finite ``value`` of every two levels of ``label`` in a group.
 
     ``p_adjusted`` allows for the group's number of comparisons, by Holm's method. Rows are never
-    paired: each distinct value of a level is tallied once for every other level.
+    paired: each distinct value of a level is tallied once for every other level. That happens after
+    the values are cut into slices, so the tallies are summed in the task that makes them.
     """
     in_group, own, other = Window.partitionBy(*by), F.col("level_no"), F.col("other_no")
     cells = checkpoint(values.groupBy(*by, "label", "value").count())
-    levels = cells.select(*by, "label").distinct()
+    levels = cells.groupBy(*by, "label").agg(F.count("*").alias("cells"))
     numbers = {"level_no": F.row_number().over(in_group.orderBy("label")), "levels": F.count("*").over(in_group)}
     levels = checkpoint(levels.withColumns(numbers))
+    numbered = lookup(cells, levels.drop("cells"), [*by, "label"]).drop("label")
+    pair = F.least(own, other).alias("no_a"), F.greatest(own, other).alias("no_b")
+    counts = _count_where(own < other).alias("first"), _count_where(own > other).alias("second")
     tallies = (
-        lookup(cells, levels, [*by, "label"])
+        # With the value first, a group that has many levels is spread over all slices.
+        in_slices(numbered, "slice_no", ["value", *by], _slice_count(levels))
         .withColumn("other_no", F.explode(F.sequence(F.lit(1), F.col("levels").cast("int"))))
         .where(own != other)
-        .groupBy(*by, F.least(own, other).alias("no_a"), F.greatest(own, other).alias("no_b"), "value")
-        .agg(_count_where(own < other).alias("first"), _count_where(own > other).alias("second"))
+        .select(*by, *pair, "slice_no", "value", *counts)
     )
-    tests = mann_whitney(tallies, [*by, "no_a", "no_b"])
+    tests = mann_whitney(tallies, [*by, "no_a", "no_b"], "slice_no")
     for side in "ab":
         names = levels.select(*by, own.alias(f"no_{side}"), F.col("label").alias(f"label_{side}"))
         tests = tests.join(names, [*by, f"no_{side}"])
@@ -96,6 +111,27 @@ def with_holm_adjustment(tests: DataFrame, by: Sequence[str]) -> DataFrame:
     return adjusted.withColumn("significant", F.col("p_adjusted") < SIGNIFICANCE)
 
 
+def _slice_count(levels: DataFrame) -> int:
+    """Enough slices for the tallies. Spark would size tasks by the shuffled values, which are far fewer."""
+    tallies = levels.agg(F.sum(F.col("cells") * (F.col("levels") - 1))).first()[0] or 0
+    return max(shuffle_partitions(levels.sparkSession), math.ceil(tallies / SORT_LIMIT))
+
+
+def _sums_within_slices(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One tally for each slice of a key, at its lowest value, with the sums of a test of that slice alone."""
+    by_value = Window.partitionBy(*keys).orderBy("value")
+    up_to = by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = by_value.rangeBetween(Window.currentRow, Window.currentRow)
+    size = F.col("first") + F.col("second")
+    so_far, ties = F.sum(size).over(up_to), F.sum(size).over(tied)
+    terms = {
+        "u_within": F.col("first") * (F.sum("second").over(up_to) - F.sum("second").over(tied) / 2),
+        "spread_within": size.cast("double") * (so_far - ties) * so_far,
+    }
+    sums = (F.sum(name).alias(name) for name in ("first", "second", *terms))
+    return checkpoint(tallies.withColumns(terms).groupBy(*keys).agg(F.min("value").alias("value"), *sums))
+
+
 def _cumulated(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     amounts = {"first_so_far": F.col("first"), "second_so_far": F.col("second")}
     return with_running_totals(tallies, amounts, ["value"], keys)
@@ -106,4 +142,4 @@ def _mean(side: str) -> Column:
 
 
 def _count_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    return F.when(condition, F.col("count")).otherwise(0)

@@ -6,17 +6,27 @@ from itertools import accumulate, combinations, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.operators.joins import BROADCAST_LIMIT_SETTING
 from shelfscore.operators.ordering import with_running_totals, with_runs
 from shelfscore.operators.reshape import literal_table
-from shelfscore.operators.two_samples import kolmogorov_smirnov, mann_whitney
+from shelfscore.operators.two_samples import kolmogorov_smirnov, mann_whitney, pairwise_mann_whitney
+from shelfscore.plans.hypotheses import rank_tests
 from shelfscore.queries.inference import pairwise_rank_tests
 from shelfscore.queries.shared_sql import FACETED_SCORES
 from shelfscore.session import PARTITIONS_SETTING, temporary_setting
 from tests.helpers import assert_same_rows
 
 TALLIES = {"key": "string", "value": "double", "first": "bigint", "second": "bigint"}
+GAMES = {
+    "row_no": "bigint",
+    "price_group": "string",
+    "wilson_score": "double",
+    "owners_min_known": "boolean",
+    "owners_midpoint": "double",
+}
 
 
 def rank_test(a: np.ndarray, b: np.ndarray) -> tuple:
@@ -35,6 +45,26 @@ def skewed_rows() -> list[tuple]:
     return [(key, place, 1 if 150 < place < 330 else chance.randrange(3)) for place, key in enumerate(keys)]
 
 
+@pytest.fixture
+def six_levels(spark) -> DataFrame:
+    """600 distinct values, each of which takes part in five of the fifteen comparisons."""
+    return spark.range(600).selectExpr("'all' AS facet", "id % 6 AS label", "double(id) AS value")
+
+
+@pytest.fixture
+def stored(spark, monkeypatch) -> list[DataFrame]:
+    """Collects the tables that are checkpointed during a test, since later plans no longer show their steps."""
+    tables, frame = [], type(spark.range(0))
+    store = frame.checkpoint
+
+    def recorded(df: DataFrame) -> DataFrame:
+        tables.append(df)
+        return store(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return tables
+
+
 def test_pairwise_rank_tests(spark, data_dir, sql):
     scores, expected = sql.sql(f"WITH {FACETED_SCORES} FROM faceted WHERE facet <> 'is_free'").df(), []
     for facet, rows in scores.groupby("facet"):
@@ -46,6 +76,46 @@ def test_pairwise_rank_tests(spark, data_dir, sql):
     assert_same_rows(pairwise_rank_tests(spark, data_dir), expected, 1e-7)
 
 
+@pytest.mark.parametrize(("partitions", "broadcast_limit"), [("1", "1000000"), ("13", "1000000"), ("5", "0")])
+def test_rank_tests_of_odd_rows_cross_slice_borders(spark, partitions, broadcast_limit):
+    chance = random.Random(3)
+    scores = {
+        "": [-0.0, 0.0, 0.5, 1.0],
+        "ends": [0.0, 0.01, 0.99, 1.0],
+        "flat": [0.5] * 60,
+        "lone": [0.5],
+        "wide": [round(chance.random(), 2) for _ in range(150)],
+    }
+    labelled = [(label, score) for label, own in scores.items() for score in own]
+    ignored = [(None, 0.5), ("wide", None), ("wide", math.nan), ("flat", math.inf), ("unscored", None)]
+    rows = [(no, *row, None, None) for no, row in enumerate(labelled + ignored)]
+    twice = {label: np.array(own * 2) for label, own in scores.items()}
+    expected = [("price_group", a, b, *rank_test(twice[a], twice[b])) for a, b in combinations(sorted(twice), 2)]
+    with (
+        temporary_setting(spark, PARTITIONS_SETTING, partitions),
+        temporary_setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit),
+    ):
+        tests = rank_tests(literal_table(spark, rows * 2, GAMES))
+        assert_same_rows(tests.drop("p_adjusted", "significant"), expected)
+
+
+def test_values_are_not_shuffled_once_per_comparison(six_levels, stored, capsys):
+    assert pairwise_mann_whitney(six_levels, ["facet"]).count() == 15
+    assert max(table.count() for table in stored) == six_levels.count()
+    for table in stored:
+        table.explain()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    (after_pairing,) = (plan.partition("Generate")[0] for plan in plans if "Generate" in plan)
+    assert "Exchange" not in after_pairing
+
+
+def test_more_tallies_make_more_slices(six_levels, stored, monkeypatch):
+    monkeypatch.setattr("shelfscore.operators.two_samples.SORT_LIMIT", 300)
+    pairwise_mann_whitney(six_levels, ["facet"])
+    sliced = next(table for table in stored if "slice_no" in table.columns)
+    assert sliced.select("slice_no").distinct().count() == 600 * 5 / 300
+
+
 def test_rank_test_at_the_extremes(spark):
     rows = [
         *[("tied", 0.5, 4, 9)],
